@@ -1,0 +1,210 @@
+"""Learn from a stream of JSON messages.
+
+After each delivery the model is published together with the delivery's number. A restarted job loads it
+and skips a repeated delivery, so weights and offsets always agree.
+"""
+
+import time
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicktable.functions import sql
+from clicktable.functions.seeded import held_out
+from clicktable.models.base import Model
+from clicktable.models.factorized import click_model
+from clicktable.models.scoring import score
+from clicktable.models.weights import Weights, fresh_weights, load_weights, save_weights
+from clicktable.operators.gradients import KEY, gradient_sums, parameter_inputs
+from clicktable.operators.lookup import LookupTable
+from clicktable.operators.metrics import evaluate
+from clicktable.operators.ordering import positions
+from clicktable.session import parallelism
+from clicktable.sources.messages import ARRIVAL_ORDER, INTAKE_LIMIT
+from clicktable.sources.storage import materialize
+from clicktable.sources.versions import VersionStore
+from clicktable.streaming.decoding import JsonDecoding, MessageJob, model_rows
+from clicktable.streaming.job import AppendTable
+from clicktable.streaming.monitoring import GAUGE_SCHEMA, seconds_between
+from clicktable.training.settings import Settings
+from clicktable.training.trainer import Trainer
+
+STREAM_SETTINGS = Settings(batch_size=65_536, sync_every=1, rate=0.001, weight_decay=0.00001)
+
+_VERSIONS_KEPT = 3
+
+
+def _interval(seconds: int) -> str:
+    return f"floor(unix_seconds(received_ts) / {seconds})"
+
+
+class OnlineLinearModel(MessageJob):
+    """Takes one gradient step of the linear click model per interval of ``received_ts``.
+
+    An interval may span deliveries. Beside each ``weight`` the table therefore keeps its value ``before``
+    the newest interval and that interval's ``gradient_sum`` so far, from which the step is completed later.
+    A message that comes after its interval has closed joins the open one.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, rate: float = 0.01, seconds: int = 600):
+        super().__init__(spark, out)
+        self._rate, self._seconds = rate, seconds
+        self.versions = VersionStore(spark, str(self.folder / "model"), _VERSIONS_KEPT)
+
+    def _stored(self) -> tuple[DataFrame, dict]:
+        saved = self.versions.latest()
+        if saved is not None:
+            return saved.read("weights"), saved.details
+        columns = "'' AS field, 0L AS code, 0D AS weight, 0D AS before, 0D AS gradient_sum"
+        return self.spark.sql(f"SELECT {columns} WHERE false"), {"delivery": -1, "interval": None, "records": 0}
+
+    def handle(self, usable, delivery):
+        stored, progress = self._stored()
+        if progress["delivery"] >= delivery:
+            return
+        current, seen = progress["interval"], progress["records"]
+        rows = model_rows(usable).withColumn("interval", F.greatest(F.expr(_interval(self._seconds)), F.lit(current)))
+        # The steps rewrite only the parameters that this delivery uses.
+        used = parameter_inputs(rows).select(*KEY).distinct()
+        table, size = materialize(used.join(stored, KEY, "left").fillna(0.0)), None
+        for interval, count in sorted(rows.groupBy("interval").count().collect()):
+            if interval != current:
+                table = table.withColumns({"before": F.col("weight"), "gradient_sum": F.lit(0.0)})
+                current, seen = interval, 0
+            seen += count
+            start = LookupTable(table.select(*KEY, "before"), KEY, size)
+            sums = gradient_sums(rows.where(F.col("interval") == interval), "message_id", start)
+            total = F.col("gradient_sum") + F.zeroifnull("before_gradient")
+            stepped = {"gradient_sum": total, "weight": F.col("before") - self._rate / seen * total}
+            table = materialize(table.join(sums, KEY, "left").withColumns(stepped).drop("before_gradient"))
+            size = start.size
+        weights = table.unionByName(stored.join(table, KEY, "left_anti"))
+        self.versions.save({"weights": weights}, delivery=delivery, interval=current, records=seen)
+
+    def weights(self) -> DataFrame:
+        """``field, code, weight`` of the newest published model."""
+        return self._stored()[0].select(*KEY, "weight")
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """When continuous training takes snapshots and reports, in steps, and evaluates, in stream seconds."""
+
+    first_snapshot: int = 50
+    snapshot_every: int = 500
+    report_every: int = 5
+    auc_seconds: int = 180
+
+    def wants_snapshot(self, steps: Iterable[int]) -> bool:
+        past = (step - self.first_snapshot for step in steps)
+        return any(distance >= 0 and distance % self.snapshot_every == 0 for distance in past)
+
+    def wants_report(self, steps: Iterable[int]) -> bool:
+        return any(step % self.report_every == 0 for step in steps)
+
+
+class ContinuousTraining(MessageJob):
+    """Trains a click model once on each usable message, in arrival order, and holds a share out to judge it.
+
+    ``snapshots`` keeps the model of the scheduled steps. ``gauges`` records each step's ``lag``; ``loss``,
+    ``throughput`` and ``step_seconds`` at each report; ``save_seconds`` of snapshots; and the ``auc`` of
+    each finished interval's held-out records. Nothing that is saved depends on the number of workers.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        model: Model | None = None,
+        settings: Settings = STREAM_SETTINGS,
+        schedule: Schedule = Schedule(),
+        held_out_share: float = 0.2,
+    ):
+        super().__init__(spark, out)
+        self.model = model or click_model(dropout=0.9)
+        self._settings, self._schedule, self._held_out_share = settings, schedule, held_out_share
+        self.versions = VersionStore(spark, str(self.folder / "model"), _VERSIONS_KEPT)
+        self.snapshots = VersionStore(spark, str(self.folder / "snapshots"))
+        self.gauges = AppendTable(self.folder / "gauges", f"{GAUGE_SCHEMA}, step bigint")
+        self._held_out = AppendTable(
+            self.folder / "held_out",
+            f"message_id bigint, sent_ts timestamp, received_ts timestamp, usable boolean, "
+            f"{JsonDecoding.decoded_columns}",
+        )
+
+    @property
+    def intake_limit(self) -> int:
+        """How many records the source should deliver at a time."""
+        return INTAKE_LIMIT * (self._settings.workers or parallelism(self.spark))
+
+    def weights(self, with_state: bool = False) -> Weights:
+        """The newest published weights, or fresh ones."""
+        saved = self.versions.latest()
+        return load_weights(saved, with_state) if saved else fresh_weights(self.spark, self.model, self._settings.seed)
+
+    def handle(self, usable, delivery):
+        saved = self.versions.latest()
+        progress = saved.details if saved else {"delivery": -1, "auc_interval": None, "auc_delivery": 0}
+        if progress["delivery"] >= delivery:
+            return
+        is_held_out = held_out("message_id", share=self._held_out_share)
+        self._held_out.append(delivery, usable.where(is_held_out))
+        count, interval = usable.select(
+            F.count_if(~is_held_out), F.max(F.expr(_interval(self._schedule.auc_seconds)))
+        ).first()
+
+        trainer = Trainer(self.model, self._settings, self.weights(with_state=True))
+        gauges = self._train(trainer, model_rows(usable.where(~is_held_out)), count)
+        opened, since = progress["auc_interval"], progress["auc_delivery"]
+        if interval is not None and (opened is None or interval > opened):
+            gauges = gauges.unionByName(self._auc(trainer, range(since, delivery + 1), opened, interval))
+            opened, since = interval, delivery
+        self.gauges.append(delivery, gauges)
+        save_weights(self.versions, trainer.weights, delivery=delivery, auc_interval=opened, auc_delivery=since)
+
+    def _train(self, trainer: Trainer, rows: DataFrame, count: int) -> DataFrame:
+        """Step through the delivery's training rows, and return the gauges of those steps."""
+        ordered = positions(trainer.bind(rows, "message_id", "sent_ts", *ARRIVAL_ORDER), ARRIVAL_ORDER)
+        steps = ordered.groupBy(F.expr(f"{trainer.steps + 1} + pos DIV {trainer.rows_per_step} AS step")).agg(
+            F.expr("max(received_ts) AS ts"),
+            F.expr(f"{seconds_between('min_by(sent_ts, pos)', 'max(received_ts)')} AS value"),
+        )
+        reports, unreported, began = [], [], time.monotonic()
+        for merge in trainer.run(ordered.drop("sent_ts", *ARRIVAL_ORDER), count):
+            unreported.append(merge)
+            values = {}
+            if self._schedule.wants_report(merge.steps):
+                seconds = time.monotonic() - began
+                values["loss"] = sum(m.loss_sum for m in unreported) / sum(m.batches for m in unreported)
+                values["throughput"] = sum(m.rows for m in unreported) / seconds
+                values["step_seconds"] = seconds / sum(len(m.steps) for m in unreported)
+                unreported, began = [], time.monotonic()
+            if self._schedule.wants_snapshot(merge.steps):
+                saving = time.monotonic()
+                save_weights(self.snapshots, trainer.weights)
+                values["save_seconds"] = time.monotonic() - saving
+            reports += [f"({trainer.steps}L, {sql.text(name)}, {sql.double(v)})" for name, v in values.items()]
+        gauges = steps.withColumn("name", F.lit("lag"))
+        if reports:
+            reported = self.spark.sql(f"VALUES {', '.join(reports)} AS reports (step, name, value)")
+            gauges = gauges.unionByName(reported.join(steps.drop("value"), "step"))
+        return gauges
+
+    def _auc(self, trainer: Trainer, deliveries: range, first: int | None, end: int) -> DataFrame:
+        """The current model's AUC on the held-out records of the intervals from ``first`` up to ``end``."""
+        seconds = self._schedule.auc_seconds
+        rows = model_rows(self._held_out.read(deliveries)).withColumn("period", F.expr(_interval(seconds)))
+        finished = rows.where(f"period < {end}" if first is None else f"period >= {first} AND period < {end}")
+        scored = score(finished, "message_id", self.model, trainer.weights, ["label", "period"])
+        return evaluate(scored.withColumnRenamed("label", "y"), ["auc"], ["period"]).selectExpr(
+            f"timestamp_seconds((period + 1) * {seconds}) AS ts",
+            "'auc' AS name",
+            "auc AS value",
+            f"{trainer.steps}L AS step",
+        )
+
+    def held_out_predictions(self) -> DataFrame:
+        """``message_id, label, p`` of all held-out records under the newest model."""
+        return score(model_rows(self._held_out.read()), "message_id", self.model, self.weights(), ["label"])
