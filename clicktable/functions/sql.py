@@ -42,7 +42,7 @@ def unpack(array_column: str, columns: Sequence[str]) -> list[str]:
 
 def label_at(labels: Sequence[str], place: str) -> str:
     """The label at a 0-based place."""
-    return f"{array(map(text, labels))}[{place}]"
+    return f"get({array(map(text, labels))}, {place})"
 
 
 def place_of(labels: Sequence[str], label: str) -> str:

@@ -31,7 +31,7 @@ from clicktable.training.settings import Settings
 
 # The full-length schedule of each job.
 CLICK_SETTINGS = Settings(epochs=100, batch_size=1024, rate=0.00005, weight_decay=0.001)
-SHARDED_SETTINGS = Settings(epochs=100, batch_size=1024, rate=0.0005, weight_decay=0.0001)
+SHARDED_SETTINGS = Settings(epochs=100, batch_size=1024, sync_every=1, rate=0.0005, weight_decay=0.0001)
 HYBRID_SETTINGS = Settings(epochs=100, batch_size=128, rate=0.00005, weight_decay=0.00001)
 CROSS_ATTENTION_SETTINGS = Settings(epochs=100, batch_size=1024, rate=0.001)
 EARLY_STOPPING_SETTINGS = Settings(epochs=10, batch_size=256, rate=0.001, l2=0.00001)

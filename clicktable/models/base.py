@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
+from math import log
 from typing import ClassVar
 
 import numpy as np
@@ -19,6 +20,8 @@ from clicktable.models.inputs import WEIGHT, Batch, Layout
 from clicktable.models.layers import Activation, Layers
 from clicktable.models.tensor import Tensor
 
+_RATE_MARGIN = 1e-4
+
 
 @dataclass(frozen=True)
 class Task:
@@ -33,6 +36,10 @@ class Task:
     def predict(self, logit: Tensor) -> Tensor:
         return logit.sigmoid() if self.kind == "binary" else logit
 
+    def logit_of(self, mean: float) -> float:
+        """The logit that predicts about ``mean``."""
+        return log((mean + _RATE_MARGIN) / (1 - mean + _RATE_MARGIN)) if self.kind == "binary" else mean
+
 
 @dataclass
 class Model:
@@ -89,11 +96,20 @@ class Model:
         parts = {WEIGHT: table_widths(self.linear_features, 1), "vec": table_widths(self.features)}
         return Layout([*self.features, *self.linear_features], parts)
 
-    def starting_layers(self, seed: int) -> dict[str, np.ndarray]:
-        """Repeatable random values for all of the network's tensors."""
+    def starting_layers(self, seed: int, label_means: Sequence[float] = ()) -> dict[str, np.ndarray]:
+        """Repeatable random values for all of the network's tensors.
+
+        Given the mean of each task's training labels, its bias starts out predicting that mean. Otherwise
+        the first steps are spent on pushing every weight towards it.
+        """
         layers = Layers({}, create=np.random.default_rng(seed))
         self.forward(layers, Batch.blank(self.layout()))
-        return {name: tensor.value for name, tensor in layers.tensors.items()}
+        arrays = {name: tensor.value for name, tensor in layers.tensors.items()}
+        biases = ["bias"] if "bias" in arrays else [f"bias{line + 1}" for line in range(len(self.tasks))]
+        for name, task, mean in zip(biases, self.tasks, label_means):
+            if name in arrays:
+                arrays[name] += task.logit_of(mean)
+        return arrays
 
     def deep(self, layers: Layers, x: Tensor, name: str = "deep", hidden: Sequence[int] | None = None) -> Tensor:
         """A network with this model's activation and dropout."""

@@ -10,8 +10,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from clicktable.models.inputs import Batch, Layout
 from clicktable.models.tensor import Tensor
@@ -30,24 +31,32 @@ def apply_to_blocks(
     tasks: int,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
-    values: Column | None = None,
 ) -> DataFrame:
     """Call ``work(rows, embeddings)`` for each value of the column ``_block``, spread over ``tasks`` tasks.
 
-    An id that is not in ``packed`` has null ``values``, unless the given expression fills them.
+    An id that is not in ``packed`` has empty ``values``.
     """
     # Hashing would leave some tasks idle and give others several blocks.
     rows = bound.repartitionById(tasks, BLOCK)
     requests = layout.keys(rows, BLOCK).withColumnRenamed(BLOCK, "_asker")
-    answers = requests.join(packed, KEY, "left").repartitionById(tasks, "_asker")
-    if values is not None:
-        answers = answers.withColumn("values", values)
+    answers = without_null_lists(requests.join(packed, KEY, "left")).repartitionById(tasks, "_asker")
     return rows.groupBy(BLOCK).cogroup(answers.groupBy("_asker")).applyInArrow(work, schema)
 
 
+def without_null_lists(rows: DataFrame) -> DataFrame:
+    """Make null arrays empty. Spark takes quadratic time to convert a run of null arrays to Arrow."""
+    lists = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]
+    return rows.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
+
+
+def is_filled(column: pa.ChunkedArray) -> np.ndarray:
+    """Which of a column's lists are neither null nor empty."""
+    return pc.list_value_length(column).fill_null(0).to_numpy() > 0
+
+
 def matrix(column: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
-    """A column of equally long lists as a matrix, with zeros for a null list."""
-    present = column.is_valid().to_numpy()
+    """A column of equally long lists as a matrix, with zeros for a null or empty list."""
+    present = is_filled(column)
     result = np.zeros((len(column), width), dtype)
     result[present] = pc.list_flatten(column).to_numpy().reshape(int(present.sum()), width)
     return result

@@ -4,6 +4,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+_UNDERFLOW = 1e-12
+
 
 class Tensor:
     """An array. If it depends on a trainable one, ``sources`` pairs each operand with its chain rule."""
@@ -73,7 +75,8 @@ class Tensor:
         return _result(self.value.swapaxes(first, second), (self, lambda g: g.swapaxes(first, second)))
 
     def sum(self, axis: int = -1):
-        return _result(self.value.sum(axis), (self, lambda g: np.broadcast_to(np.expand_dims(g, axis), self.shape)))
+        total = _sum_over(self.value, [axis % self.value.ndim])
+        return _result(total, (self, lambda g: np.broadcast_to(np.expand_dims(g, axis), self.shape)))
 
     def largest(self, k: int):
         """The ``k`` largest values along the last axis, descending."""
@@ -104,9 +107,14 @@ class Tensor:
 
     def softmax(self):
         """Shares along the last axis."""
-        y = np.exp(self.value - self.value.max(-1, keepdims=True))
-        y /= y.sum(-1, keepdims=True)
-        return _result(y, (self, lambda g: y * (g - (g * y).sum(-1, keepdims=True))))
+        # One shift for all rows is much cheaper to find than one per row, and nearly always enough.
+        for axis in (None, -1):
+            y = np.exp(self.value - self.value.max(axis, keepdims=True))
+            totals = _sum_over(y, [y.ndim - 1])
+            if totals.min() > _UNDERFLOW:
+                break
+        y /= totals[..., None]
+        return _result(y, (self, lambda g: y * (g - np.einsum("...i,...i", g, y)[..., None])))
 
 
 def plain(operand):
@@ -157,4 +165,10 @@ def _sum_to(shape: tuple, gradient: np.ndarray) -> np.ndarray:
     if gradient.shape == shape:
         return gradient
     padded = (1,) * (gradient.ndim - len(shape)) + shape
-    return gradient.sum(tuple(axis for axis, size in enumerate(padded) if size == 1)).reshape(shape)
+    return _sum_over(gradient, [axis for axis, size in enumerate(padded) if size == 1]).reshape(shape)
+
+
+def _sum_over(values: np.ndarray, axes: Sequence[int]) -> np.ndarray:
+    # On short axes this is several times faster than ``ndarray.sum``.
+    every = list(range(values.ndim))
+    return np.einsum(values, every, [axis for axis in every if axis not in axes])

@@ -1,6 +1,6 @@
 """A model's weights, in memory and as stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -46,10 +46,12 @@ def output_shapes(model: Model, layers: Mapping[str, np.ndarray]) -> dict[str, t
     return {name: output.shape[1:] for name, output in outputs.items()}
 
 
-def fresh_weights(spark: SparkSession, model: Model, seed: int = 1024) -> Weights:
+def fresh_weights(
+    spark: SparkSession, model: Model, seed: int = 1024, label_means: Sequence[float] = ()
+) -> Weights:
     """A random network and no embeddings yet: an id gets its row when training first meets it."""
     empty = spark.sql("SELECT 0 AS table, 0L AS code, array(0F) AS values WHERE false")
-    return Weights(model.layout().unpack(empty), model.starting_layers(seed))
+    return Weights(model.layout().unpack(empty), model.starting_layers(seed, label_means))
 
 
 def read_layers(table: DataFrame, column: str = "vec") -> dict[str, np.ndarray]:

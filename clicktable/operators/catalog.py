@@ -56,7 +56,7 @@ def input_layout(catalog: DataFrame) -> DataFrame:
     declaration = """struct(
         decl_id,
         struct(feature, kind, IF(kind = 'sparse', 1, coalesce(width, 1)) AS width) AS own,
-        struct(length_name AS feature, 'length' AS kind, 1 AS width) AS length)"""
+        struct(IF(kind = 'varlen', length_name, NULL) AS feature, 'length' AS kind, 1 AS width) AS length)"""
     accepted = catalog.join(rejected_sets(catalog), "feature_set", "left_anti")
     sets = accepted.groupBy("feature_set").agg(F.expr(f"sort_array(collect_list({declaration})) AS declarations"))
     placed = sets.selectExpr("feature_set", f"posexplode({_PLACE_NAMES}) AS (turn, name)")

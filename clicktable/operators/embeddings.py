@@ -4,7 +4,6 @@ An id without a row in its table has the zero vector.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,10 @@ from clicktable.functions import arrays, sql
 from clicktable.functions.seeded import normal_draws
 from clicktable.operators.catalog import dense_entries
 from clicktable.operators.lookup import FieldTable, LookupTable, values_by_slot
+from clicktable.operators.vocabulary import field_offsets
+from clicktable.session import parallelism
 
-_CODES_PER_TASK = 250_000
+_CODES_PER_TASK = 1_000_000
 
 # Pooling conventions: what a mean adds to the count, and how far a maximum lowers invalid entries.
 MEAN_GUARD = 1e-8
@@ -39,11 +40,13 @@ def random_embeddings(
 
     A number depends only on the seed, field, code and place, so a larger vocabulary keeps the earlier rows.
     """
-    fields = (
-        spark.range(0, size, 1, 1 + size // _CODES_PER_TASK).selectExpr(f"{sql.text(name)} AS field", "id AS code")
-        for name, size in sizes.items()
+    total, starts = sum(sizes.values()), field_offsets(sizes)
+    owner = " ".join(
+        f"WHEN id >= {start} THEN struct({sql.text(name)} AS field, id - {start} AS code)"
+        for name, start in reversed(starts.items())
     )
-    codes = reduce(lambda earlier, later: earlier.union(later), fields)
+    serials = spark.range(0, total, 1, max(parallelism(spark), total // _CODES_PER_TASK))
+    codes = serials.selectExpr(f"inline(array(CASE {owner} END))")
     drawn = codes.withColumn("draws", normal_draws(["field", "code"], 1 + dim, deviation, seed))
     return drawn.selectExpr("field", "code", "draws[0] AS weight", f"slice(draws, 2, {dim}) AS vec")
 

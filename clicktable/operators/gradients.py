@@ -21,6 +21,8 @@ from clicktable.sources.storage import materialize
 KEY = ["field", "code"]
 BIAS = "bias"
 
+_FIELDS = (*TOKEN_FIELDS, *COUNTERS, BIAS)
+
 
 def parameter_table(weights: LinearWeights) -> DataFrame:
     """All of a linear model's numbers as ``field, code, weight``."""
@@ -30,31 +32,36 @@ def parameter_table(weights: LinearWeights) -> DataFrame:
     return by_code.union(by_code.sparkSession.sql(f"VALUES {rows}"))
 
 
-def parameter_inputs(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per row and parameter it uses: ``field, code`` and the ``input`` that multiplies the weight."""
-    terms = [f"{sql.text(field)}, BIGINT({field}), 1D" for field in TOKEN_FIELDS]
-    terms += [f"{sql.text(counter)}, 0L, DOUBLE({counter})" for counter in COUNTERS]
-    terms += [f"{sql.text(BIAS)}, 0L, 1D"]
-    return rows.selectExpr(*map(sql.name, keep), f"stack({len(terms)}, {', '.join(terms)}) AS (field, code, input)")
+def examples(rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
+    """Each row as ``example, label``, the ``codes`` of the parameters it uses and the ``inputs`` they weigh."""
+    codes = [f"BIGINT({field})" for field in TOKEN_FIELDS] + ["0L"] * (len(COUNTERS) + 1)
+    inputs = ["1D"] * len(TOKEN_FIELDS) + [f"DOUBLE({counter})" for counter in COUNTERS] + ["1D"]
+    packed = [f"{sql.array(codes)} AS codes", f"{sql.array(inputs)} AS inputs"]
+    return rows.selectExpr(f"{sql.name(row_key)} AS example", "label", *packed, *keep)
+
 
+def terms(packed: DataFrame, *keep: str) -> DataFrame:
+    """One row per example and parameter: ``field, code, input``."""
+    kept = list(map(sql.name, keep))
+    slots = packed.selectExpr(*kept, "inputs", "posexplode(codes) AS (slot, code)")
+    return slots.selectExpr(*kept, f"{sql.label_at(_FIELDS, 'slot')} AS field", "code", "inputs[slot] AS input")
 
-def gradient_sums(rows: DataFrame, row_key: str, parameters: LookupTable) -> DataFrame:
-    """The gradient of the summed log loss, for each parameter that ``rows`` use.
+
+def gradient_sums(packed: DataFrame, parameters: LookupTable) -> DataFrame:
+    """The gradient of the summed log loss, for each parameter that the ``examples`` use.
 
     Every weight column of ``parameters`` is a model of its own and gets a column ``<name>_gradient``, so
     several models share the passes over the rows. Absent weights count as 0.
     """
-    models = [column for column in parameters.table.columns if column not in KEY]
-    logits = (
-        parameters.attach(parameter_inputs(rows, row_key))
-        .groupBy(row_key)
-        .agg(*(F.expr(f"coalesce(sum({sql.name(model)} * input), 0D)").alias(model) for model in models))
-    )
-    errors = rows.join(logits.hint("merge"), row_key).withColumns(
-        {model: F.expr(f"1 / (1 + exp(-{sql.name(model)})) - label") for model in models}
+    models = {column: sql.name(column) for column in parameters.table.columns if column not in KEY}
+    sums = (F.expr(f"coalesce(sum({model} * input), 0D) AS {model}") for model in models.values())
+    logits = parameters.attach(terms(packed, "example")).groupBy("example").agg(*sums)
+    errors = packed.join(logits.hint("merge"), "example").selectExpr(
+        "codes", "inputs", *(f"1 / (1 + exp(-{model})) - label AS {model}" for model in models.values())
     )
-    sums = (F.expr(f"sum({sql.name(model)} * input)").alias(f"{model}_gradient") for model in models)
-    return parameter_inputs(errors, *models).groupBy(*KEY).agg(*sums)
+    sums = (F.expr(f"sum({model} * input) AS {sql.name(f'{name}_gradient')}") for name, model in models.items())
+    # The result is already partitioned by key, so a merge join with the weights costs it no further stage.
+    return terms(errors, *models).groupBy(*KEY).agg(*sums).hint("merge")
 
 
 def gradient_step(rows: DataFrame, row_key: str, parameters: DataFrame, rate: float = 0.01) -> DataFrame:
@@ -62,7 +69,7 @@ def gradient_step(rows: DataFrame, row_key: str, parameters: DataFrame, rate: fl
 
     New codes are inserted. Unused ones keep their weight and have a null gradient.
     """
-    sums = gradient_sums(rows, row_key, LookupTable(parameters, KEY))
+    sums = gradient_sums(examples(rows, row_key), LookupTable(parameters, KEY))
     return (
         parameters.join(sums, KEY, "full")
         .withColumn("gradient", F.try_divide("weight_gradient", F.lit(rows.count())))
@@ -89,7 +96,7 @@ def optimizer_steps(
         *(F.col("weight").alias(name) for name in rules),
         *(F.lit(0.0).alias(column) for columns in states.values() for column in columns),
     )
-    count, size = max(1, rows.count()), None
+    packed, count, size = examples(rows, row_key), max(1, rows.count()), None
     for step in range(1, steps + 1):
         current = LookupTable(table.select(*KEY, *rules), KEY, size)
         changes = {}
@@ -97,7 +104,7 @@ def optimizer_steps(
             gradient = F.zeroifnull(f"{name}_gradient") / count + weight_decay * F.col(name)
             changes[name], state = rule.update(F.col(name), gradient, list(map(F.col, states[name])), step)
             changes.update(zip(states[name], state))
-        stepped = table.join(gradient_sums(rows, row_key, current), KEY, "left").withColumns(changes)
+        stepped = table.join(gradient_sums(packed, current), KEY, "left").withColumns(changes)
         table, size = materialize(stepped.select(*table.columns)), current.size
     return table.select(*KEY, *rules)
 

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.functions.seeded import held_out
+from clicktable.functions.seeded import HELD_OUT_SHARE, held_out
 from clicktable.operators.ordering import positions, shuffled_positions
 
 
-def split_by_hash(rows: DataFrame, key: str, seed: int = 2021, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+def split_by_hash(rows: DataFrame, key: str, seed: int = 2021, share: float = HELD_OUT_SHARE) -> tuple[DataFrame, DataFrame]:
     """Training rows, and about ``share`` test rows. Needs no shuffle, and new rows never move old ones."""
     is_test = held_out(key, seed, share)
     return rows.where(~is_test), rows.where(is_test)
@@ -24,7 +24,7 @@ def _exact(share: float) -> Fraction:
     return Fraction(share).limit_denominator(1_000_000)
 
 
-def split_exact(rows: DataFrame, key: str, seed: int = 2021, share: float = 0.2) -> DataFrame:
+def split_exact(rows: DataFrame, key: str, seed: int = 2021, share: float = HELD_OUT_SHARE) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``ceil(share * n)`` random rows, ``train`` for the others."""
     part = _exact(share)
     split = F.expr(f"IF(pos * {part.denominator} < n_rows * {part.numerator}, 'test', 'train')")

@@ -4,6 +4,7 @@ The jobs' own defaults run for up to a hundred epochs at a low rate. These queri
 too, but for a few epochs at a higher rate.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 from math import ceil
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktable.features import CONTEXT, HISTORY, ITEM, NEGATIVES, USER, display_features
+from clicktable.functions.seeded import HELD_OUT_SHARE
 from clicktable.jobs import training as jobs
 from clicktable.models.base import Model, Task
 from clicktable.models.factorized import FactorizationMachine, Hybrid, Linear, RegionMixture
@@ -25,97 +27,107 @@ from clicktable.sources.tables import read_table
 from clicktable.training.fitting import task_metrics
 from clicktable.training.settings import Settings
 
-_SMALLEST_BATCH = 16
+_ROW_KEYS = {"encoded_impressions": "row_id", "sequence_samples": "sample_id"}
+_SMALLEST_BATCH = 8
+_LARGEST_LOCAL_BATCH = 2048
 
 
-def batch_size_for(rows: DataFrame, steps: int) -> int:
-    """The rows per worker and step that get through ``rows`` in about ``steps`` steps, within a block."""
+def short_schedule(settings: Settings, rows: DataFrame, epochs: int, steps: int, rate: float) -> Settings:
+    """``settings`` with batches that get through the training share of ``rows`` in about ``steps`` steps.
+
+    Batches stop growing at a fixed size, so a large table takes more steps.
+    """
     spark = rows.sparkSession
-    return min(max(_SMALLEST_BATCH, ceil(rows.count() / steps / parallelism(spark))), rows_per_block(spark))
+    largest = rows_per_block(spark) // settings.sync_every if settings.sync_every else _LARGEST_LOCAL_BATCH
+    # The split is by hash, so leave some slack: a last step of a few rows would move the weights at random.
+    fitting = ceil(1.03 * rows.count() * (1 - HELD_OUT_SHARE) / steps / parallelism(spark))
+    return replace(settings, epochs=epochs, rate=rate, batch_size=max(_SMALLEST_BATCH, min(fitting, largest)))
 
 
-def _train_on_log(spark: SparkSession, data_dir: str, job, settings: Settings, **options) -> DataFrame:
+def _train_on_log(spark: SparkSession, data_dir: str, job: Callable, settings: Settings, **schedule) -> DataFrame:
+    short = short_schedule(settings, read_table(spark, data_dir, "impressions"), **schedule)
     impressions = read_table(spark, data_dir, "impressions", spread_by="row_id")
-    return job(impressions, scratch_folder(spark, "training"), settings, **options).read("predictions")
+    return job(impressions, scratch_folder(spark, "training"), short).read("predictions")
 
 
-def _train_declared(rows: DataFrame, model: Model, **changes) -> DataFrame:
-    out, settings = scratch_folder(rows.sparkSession, "training"), replace(jobs.DECLARED_SETTINGS, **changes)
-    return jobs.train_with_holdout(model, rows, rows.columns[0], out, settings).read("predictions")
+def _train_declared(spark: SparkSession, data_dir: str, table: str, model: Model, rate: float) -> DataFrame:
+    rows, out = read_table(spark, data_dir, table), scratch_folder(spark, "training")
+    settings = short_schedule(jobs.DECLARED_SETTINGS, rows, epochs=2, steps=40, rate=rate)
+    return jobs.train_with_holdout(model, rows, _ROW_KEYS[table], out, settings).read("predictions")
 
 
 def train_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main batch job: prepare the click log and train the pairwise-plus-deep model."""
-    settings = replace(jobs.CLICK_SETTINGS, epochs=2, batch_size=256, rate=0.002)
-    return _train_on_log(spark, data_dir, jobs.train_click_model, settings, dropout=0.5)
+    job = partial(jobs.train_click_model, dropout=0.5)
+    return _train_on_log(spark, data_dir, job, jobs.CLICK_SETTINGS, epochs=2, steps=20, rate=0.005)
 
 
 def train_click_model_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the click model with gradients averaged at every step, in few and therefore large steps."""
-    batch_size = batch_size_for(read_table(spark, data_dir, "impressions"), steps=7)
-    settings = replace(jobs.SHARDED_SETTINGS, epochs=1, batch_size=batch_size, rate=0.005)
-    return _train_on_log(spark, data_dir, jobs.train_click_model_sharded, settings, dropout=0.5)
+    job = partial(jobs.train_click_model_sharded, dropout=0.5)
+    return _train_on_log(spark, data_dir, job, jobs.SHARDED_SETTINGS, epochs=1, steps=6, rate=0.006)
 
 
 def train_declared_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear, pairwise and deep model, starting at the click log."""
-    settings = replace(jobs.HYBRID_SETTINGS, epochs=2, rate=0.002)
-    return _train_on_log(spark, data_dir, jobs.train_declared_hybrid, settings)
+    job = jobs.train_declared_hybrid
+    return _train_on_log(spark, data_dir, job, jobs.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
 
 
 def train_index_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model that takes every field as an index and a value."""
-    settings = replace(jobs.HYBRID_SETTINGS, epochs=2, rate=0.003)
-    return _train_on_log(spark, data_dir, jobs.train_index_value_model, settings)
+    job = jobs.train_index_value_model
+    return _train_on_log(spark, data_dir, job, jobs.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
 
 
 def train_cross_attention_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model that attends across the token fields."""
-    settings = replace(jobs.CROSS_ATTENTION_SETTINGS, epochs=2, batch_size=128, rate=0.002)
-    return _train_on_log(spark, data_dir, jobs.train_cross_attention_model, settings)
+    job = jobs.train_cross_attention_model
+    return _train_on_log(spark, data_dir, job, jobs.CROSS_ATTENTION_SETTINGS, epochs=2, steps=20, rate=0.005)
 
 
 def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the hybrid model until the last quarter stops improving, and list its predictions per epoch."""
     rows, out = read_table(spark, data_dir, "encoded_impressions"), scratch_folder(spark, "training")
-    return jobs.fit_with_early_stopping(Hybrid(display_features()), rows, "row_id", out).read("predictions")
+    settings = short_schedule(jobs.EARLY_STOPPING_SETTINGS, rows, epochs=10, steps=60, rate=0.02)
+    results = jobs.fit_with_early_stopping(Hybrid(display_features()), rows, "row_id", out, settings)
+    return results.read("predictions")
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear click model over all codes and counters."""
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return _train_declared(rows, Linear(display_features()), epochs=2, batch_size=32, rate=0.01)
+    return _train_declared(spark, data_dir, "encoded_impressions", Linear(display_features()), rate=0.02)
 
 
 def train_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit linear weights and factorized pairs of the token fields."""
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return _train_declared(rows, FactorizationMachine(display_features()), epochs=2, batch_size=32, rate=0.005)
+    model = FactorizationMachine(display_features())
+    return _train_declared(spark, data_dir, "encoded_impressions", model, rate=0.02)
 
 
 def train_region_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four logistic models and the soft split between them."""
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return _train_declared(rows, RegionMixture(display_features()), epochs=2, batch_size=32, rate=0.01)
+    model = RegionMixture(display_features())
+    return _train_declared(spark, data_dir, "encoded_impressions", model, rate=0.02)
 
 
 def train_dwell_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the factorized model to the seconds an ad stays in view."""
     model = FactorizationMachine([USER, ITEM, CONTEXT], tasks=[Task("dwell", "regression")])
-    samples = read_table(spark, data_dir, "sequence_samples")
-    return _train_declared(samples, model, epochs=3, batch_size=32, rate=0.02).withColumnRenamed("p", "prediction")
+    predictions = _train_declared(spark, data_dir, "sequence_samples", model, rate=0.05)
+    return predictions.withColumnRenamed("p", "prediction")
 
 
 def train_click_and_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn click and conversion rates jointly, over all samples."""
-    samples = read_table(spark, data_dir, "sequence_samples")
-    return _train_declared(samples, ClickThenConvert([USER, ITEM, CONTEXT]), epochs=2, batch_size=32, rate=0.005)
+    model = ClickThenConvert([USER, ITEM, CONTEXT])
+    return _train_declared(spark, data_dir, "sequence_samples", model, rate=0.008)
 
 
 def train_history_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a click model that weighs a user's earlier items by their relevance."""
-    samples, model = read_table(spark, data_dir, "sequence_samples"), HistoryAttention([USER, ITEM, HISTORY, CONTEXT])
-    return _train_declared(samples, model, epochs=2, batch_size=32, rate=0.005)
+    model = HistoryAttention([USER, ITEM, HISTORY, CONTEXT], tasks=[Task("ctr")])
+    return _train_declared(spark, data_dir, "sequence_samples", model, rate=0.008)
 
 
 def train_named_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +147,7 @@ def train_named_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def train(name: str, table: str, features: list, options: dict) -> DataFrame:
         model = architecture(name, features, **options)
-        predictions = _train_declared(read_table(spark, data_dir, table), model, epochs=2, batch_size=64, rate=0.003)
+        predictions = _train_declared(spark, data_dir, table, model, rate=0.008)
         quality = task_metrics(model, predictions, ["auc", "logloss"]).drop("n_skipped")
         return quality.select(F.lit(name).alias("architecture"), "*")
 

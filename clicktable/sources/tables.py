@@ -1,12 +1,13 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet`` and read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktable.columns import COUNTERS, TOKEN_FIELDS
 from clicktable.session import parallelism
 from clicktable.sources.storage import Location
 
-_SPLIT_BYTES = 128 << 20
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 << 20, 128 << 20
 _FILES_PER_CORE = 4
 
 
@@ -59,16 +60,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | N
     """Read one table.
 
     ``spread_by`` names a unique key and suits plans that work hard on every row: a table stored in too few
-    and too small files to occupy the cluster is then dealt to all cores by that key. Larger tables are
-    left as they are.
+    pieces to occupy the cluster is then dealt to all cores by that key. Other tables are left as they are.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread_by is None:
-        return table
-    cores = parallelism(spark)
-    files, size = Location(spark, path).files_and_bytes()
-    return table.repartition(cores, spread_by) if files < cores and size < cores * _SPLIT_BYTES else table
+    if spread_by is not None and _leaves_most_cores_idle(table, Location(spark, path)):
+        return table.repartition(parallelism(spark), spread_by)
+    return table
+
+
+def _leaves_most_cores_idle(table: DataFrame, stored: Location) -> bool:
+    cores = parallelism(table.sparkSession)
+    files, size = stored.files_and_bytes()
+    if 4 * files > cores or size > cores * _LARGEST_SPLIT:
+        return False
+    # Only splits that hold a row group have work to do; counting them reads no column.
+    return size <= _SMALLEST_SPLIT or 4 * table.select(F.spark_partition_id()).distinct().count() <= cores
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

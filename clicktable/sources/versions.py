@@ -7,11 +7,11 @@ needs atomic renames, as Spark's own streaming checkpoints do, and one writer at
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clicktable.session import run_together
@@ -35,11 +35,25 @@ class Version:
 
     def write(self, **tables: DataFrame) -> None:
         """Add Parquet tables to a draft."""
+        self._declare(tables)
+        writes = [partial(table.write.parquet, self.path(name)) for name, table in tables.items()]
+        run_together(self.folder.spark, *writes)
+
+    def write_parts(self, rows: DataFrame, part: Column, names: Sequence[str]) -> None:
+        """Add the tables ``names`` to a draft in one pass, putting each row into the one that ``part`` names."""
+        self._declare(dict.fromkeys(names, rows))
+        rows.withColumn("part", part).write.mode("append").partitionBy("part").parquet(str(self.folder))
+        for name in names:
+            written = self.folder / f"part={name}"
+            if written.exists():
+                written.rename_to(self.folder / name)
+            else:
+                rows.limit(0).write.parquet(self.path(name))
+
+    def _declare(self, tables: Mapping[str, DataFrame]) -> None:
         if self.number is not None:
             raise ValueError("a published version cannot be changed")
         self.schemas.update({name: table.schema.jsonValue() for name, table in tables.items()})
-        writes = [partial(table.write.parquet, self.path(name)) for name, table in tables.items()]
-        run_together(self.folder.spark, *writes)
 
     def read(self, name: str) -> DataFrame:
         return self.folder.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.path(name))

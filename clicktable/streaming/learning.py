@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktable.functions import sql
-from clicktable.functions.seeded import held_out
+from clicktable.functions.seeded import HELD_OUT_SHARE, held_out
 from clicktable.models.base import Model
 from clicktable.models.factorized import click_model
 from clicktable.models.scoring import score
 from clicktable.models.weights import Weights, fresh_weights, load_weights, save_weights
-from clicktable.operators.gradients import KEY, gradient_sums, parameter_inputs
+from clicktable.operators.gradients import KEY, examples, gradient_sums, terms
 from clicktable.operators.lookup import LookupTable
 from clicktable.operators.metrics import evaluate
 from clicktable.operators.ordering import positions
@@ -26,10 +26,11 @@ from clicktable.sources.messages import ARRIVAL_ORDER, INTAKE_LIMIT
 from clicktable.sources.storage import materialize
 from clicktable.sources.versions import VersionStore
 from clicktable.streaming.decoding import JsonDecoding, MessageJob, model_rows
-from clicktable.streaming.job import AppendTable
+from clicktable.streaming.job import AppendTable, cached
 from clicktable.streaming.monitoring import GAUGE_SCHEMA, seconds_between
+from clicktable.training.fitting import count_and_label_means
 from clicktable.training.settings import Settings
-from clicktable.training.trainer import Trainer
+from clicktable.training.trainer import Trainer, mean_loss
 
 STREAM_SETTINGS = Settings(batch_size=65_536, sync_every=1, rate=0.001, weight_decay=0.00001)
 
@@ -64,24 +65,32 @@ class OnlineLinearModel(MessageJob):
         stored, progress = self._stored()
         if progress["delivery"] >= delivery:
             return
-        current, seen = progress["interval"], progress["records"]
-        rows = model_rows(usable).withColumn("interval", F.greatest(F.expr(_interval(self._seconds)), F.lit(current)))
-        # The steps rewrite only the parameters that this delivery uses.
-        used = parameter_inputs(rows).select(*KEY).distinct()
-        table, size = materialize(used.join(stored, KEY, "left").fillna(0.0)), None
-        for interval, count in sorted(rows.groupBy("interval").count().collect()):
+        opened = "NULL" if progress["interval"] is None else progress["interval"]
+        interval = f"greatest({_interval(self._seconds)}, {opened}) AS period"
+        with cached(self.balance(examples(model_rows(usable), "message_id", interval), "example")) as packed:
+            # The steps rewrite only the parameters that this delivery or the unfinished step uses.
+            keys = terms(packed).select(*KEY).union(stored.where("gradient_sum != 0").select(*KEY))
+            used = keys.distinct().join(stored, KEY, "left").fillna(0.0)
+            table, current, seen = self._step_through(packed, used, progress["interval"], progress["records"])
+        weights = table.unionByName(stored.join(table, KEY, "left_anti"))
+        self.versions.save({"weights": weights}, delivery=delivery, interval=current, records=seen)
+
+    def _step_through(self, packed: DataFrame, table: DataFrame, current: int | None, seen: int) -> tuple:
+        """The table after the examples' intervals, the newest interval, and its number of records so far."""
+        table, size = materialize(table), None
+        for interval, count in sorted(packed.groupBy("period").count().collect()):
             if interval != current:
-                table = table.withColumns({"before": F.col("weight"), "gradient_sum": F.lit(0.0)})
+                table = table.selectExpr(*KEY, "weight", "weight AS before", "0D AS gradient_sum")
                 current, seen = interval, 0
             seen += count
-            start = LookupTable(table.select(*KEY, "before"), KEY, size)
-            sums = gradient_sums(rows.where(F.col("interval") == interval), "message_id", start)
-            total = F.col("gradient_sum") + F.zeroifnull("before_gradient")
-            stepped = {"gradient_sum": total, "weight": F.col("before") - self._rate / seen * total}
-            table = materialize(table.join(sums, KEY, "left").withColumns(stepped).drop("before_gradient"))
-            size = start.size
-        weights = table.unionByName(stored.join(table, KEY, "left_anti"))
-        self.versions.save({"weights": weights}, delivery=delivery, interval=current, records=seen)
+            start = LookupTable(table.selectExpr(*KEY, "before"), KEY, size)
+            sums = gradient_sums(packed.where(f"period = {interval}"), start)
+            total = "(gradient_sum + coalesce(before_gradient, 0D))"
+            stepped = table.join(sums, KEY, "left").selectExpr(
+                *KEY, f"before - {sql.double(self._rate / seen)} * {total} AS weight", "before", f"{total} AS gradient_sum"
+            )
+            table, size = materialize(stepped), start.size
+        return table, current, seen
 
     def weights(self) -> DataFrame:
         """``field, code, weight`` of the newest published model."""
@@ -120,7 +129,7 @@ class ContinuousTraining(MessageJob):
         model: Model | None = None,
         settings: Settings = STREAM_SETTINGS,
         schedule: Schedule = Schedule(),
-        held_out_share: float = 0.2,
+        held_out_share: float = HELD_OUT_SHARE,
     ):
         super().__init__(spark, out)
         self.model = model or click_model(dropout=0.9)
@@ -139,10 +148,10 @@ class ContinuousTraining(MessageJob):
         """How many records the source should deliver at a time."""
         return INTAKE_LIMIT * (self._settings.workers or parallelism(self.spark))
 
-    def weights(self, with_state: bool = False) -> Weights:
+    def weights(self) -> Weights:
         """The newest published weights, or fresh ones."""
         saved = self.versions.latest()
-        return load_weights(saved, with_state) if saved else fresh_weights(self.spark, self.model, self._settings.seed)
+        return load_weights(saved, with_state=False) if saved else fresh_weights(self.spark, self.model)
 
     def handle(self, usable, delivery):
         saved = self.versions.latest()
@@ -151,12 +160,13 @@ class ContinuousTraining(MessageJob):
             return
         is_held_out = held_out("message_id", share=self._held_out_share)
         self._held_out.append(delivery, usable.where(is_held_out))
-        count, interval = usable.select(
-            F.count_if(~is_held_out), F.max(F.expr(_interval(self._schedule.auc_seconds)))
-        ).first()
+        rows = model_rows(usable.where(~is_held_out))
+        count, means = count_and_label_means(self.model, rows)
+        start = load_weights(saved) if saved else fresh_weights(self.spark, self.model, self._settings.seed, means)
+        trainer = Trainer(self.model, self._settings, start)
+        gauges = self._train(trainer, rows, count)
 
-        trainer = Trainer(self.model, self._settings, self.weights(with_state=True))
-        gauges = self._train(trainer, model_rows(usable.where(~is_held_out)), count)
+        interval = usable.selectExpr(f"max({_interval(self._schedule.auc_seconds)})").first()[0]
         opened, since = progress["auc_interval"], progress["auc_delivery"]
         if interval is not None and (opened is None or interval > opened):
             gauges = gauges.unionByName(self._auc(trainer, range(since, delivery + 1), opened, interval))
@@ -177,7 +187,7 @@ class ContinuousTraining(MessageJob):
             values = {}
             if self._schedule.wants_report(merge.steps):
                 seconds = time.monotonic() - began
-                values["loss"] = sum(m.loss_sum for m in unreported) / sum(m.batches for m in unreported)
+                values["loss"] = mean_loss(unreported)
                 values["throughput"] = sum(m.rows for m in unreported) / seconds
                 values["step_seconds"] = seconds / sum(len(m.steps) for m in unreported)
                 unreported, began = [], time.monotonic()

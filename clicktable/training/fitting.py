@@ -3,7 +3,10 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import product
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +16,10 @@ from clicktable.models.base import Model
 from clicktable.models.scoring import Scorer
 from clicktable.models.weights import Weights, fresh_weights
 from clicktable.operators.metrics import evaluate, require_metrics
+from clicktable.session import rows_per_block
 from clicktable.sources.storage import materialize
 from clicktable.training.settings import Settings
-from clicktable.training.trainer import Trainer
+from clicktable.training.trainer import Trainer, mean_loss
 
 log = logging.getLogger(__name__)
 
@@ -43,28 +47,56 @@ class Epoch:
 Hook = Callable[[Epoch], bool | None]
 
 
-def task_outcomes(model: Model, predictions: DataFrame) -> DataFrame:
-    """``task, is_binary, y, p``: one row per scored row and task."""
+def count_and_label_means(model: Model, rows: DataFrame) -> tuple[int, list[float]]:
+    """The number of training rows and each task's mean label. Refuses labels that a task cannot learn."""
+    labels = [F.col(task.label).cast("double") for task in model.tasks]
+    fitting = [y.between(0, 1) if task.kind == "binary" else F.abs(y) < inf for y, task in zip(labels, model.tasks)]
+    count, means, good = rows.agg(F.count("*"), F.array(*map(F.avg, labels)), F.array(*map(F.count_if, fitting))).first()
+    for task, usable in zip(model.tasks, good):
+        if usable < count:
+            raise ValueError(f"{count - usable} rows have no valid {task.kind} label in {task.label!r}")
+    return count, means if count else []
+
+
+def task_metrics(
+    model: Model, predictions: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), small: bool = False
+) -> DataFrame:
+    """The named metrics of each of the model's tasks. ``small`` promises at most a block of rows."""
     outcomes = (
         f"struct({sql.text(task.label)} AS task, {task.kind == 'binary'} AS is_binary, "
         f"DOUBLE({sql.name(task.label)}) AS y, {sql.name(output)} AS p)"
         for task, output in zip(model.tasks, model.outputs)
     )
-    return predictions.selectExpr(f"inline({sql.array(outcomes)})")
-
-
-def task_metrics(model: Model, predictions: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The named metrics of each of the model's tasks."""
-    return evaluate(task_outcomes(model, predictions), metrics, ["task"], binary=F.col("is_binary"))
-
-
-def _metric_values(model: Model, predictions: DataFrame, metrics: Sequence[str], prefix: str) -> dict:
-    found = {row.task: row for row in task_metrics(model, predictions, metrics).collect()} if metrics else {}
-    values = {}
-    for task in model.tasks:
-        stem = prefix if len(model.tasks) == 1 else f"{prefix}{task.label}_"
-        values |= {stem + name: found[task.label][name] if task.label in found else None for name in metrics}
-    return values
+    each_task = predictions.selectExpr(*by, f"inline({sql.array(outcomes)})")
+    return evaluate(each_task, metrics, [*by, "task"], binary=F.col("is_binary"), small_groups=small)
+
+
+class _Judge:
+    """Scores the validation rows, and perhaps the training rows, in one pass and measures the result."""
+
+    def __init__(self, model: Model, row_key: str, metrics: Sequence[str], parts: dict[str, DataFrame]):
+        self._model, self._row_key, self._metrics, self._prefixes = model, row_key, metrics, list(parts)
+        marked = [rows.withColumn("_prefix", F.lit(prefix)) for prefix, rows in parts.items()]
+        if marked:
+            self._rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), marked)
+            self._count = self._rows.count()
+
+    def __call__(self, weights: Weights) -> tuple[dict, DataFrame | None]:
+        """The metric values by name, and the validation rows' predictions."""
+        if not self._prefixes:
+            return {}, None
+        labels = [task.label for task in self._model.tasks]
+        scorer = Scorer(self._model, weights)
+        scored = materialize(scorer.score(self._rows, self._row_key, [*labels, "_prefix"], self._count))
+        small = self._count <= rows_per_block(scored.sparkSession)
+        measured = task_metrics(self._model, scored, self._metrics, ["_prefix"], small).collect()
+        found = {(row["_prefix"], row.task): row.asDict() for row in measured}
+        values = {}
+        for prefix, label, name in product(self._prefixes, labels, self._metrics):
+            stem = prefix if len(labels) == 1 else f"{prefix}{label}_"
+            values[stem + name] = found.get((prefix, label), {}).get(name)
+        validated = scored.where(F.col("_prefix") == VALIDATION).drop("_prefix")
+        return values, validated if VALIDATION in self._prefixes else None
 
 
 def fit(
@@ -85,39 +117,23 @@ def fit(
     scoring them. With ``resume`` the fit goes on after that epoch, up to ``settings.epochs`` in all.
     """
     require_metrics(metrics)
-    last = resume or Epoch(0, fresh_weights(rows.sparkSession, model, settings.seed), [], None)
+    count, label_means = count_and_label_means(model, rows)
+    last = resume or Epoch(0, fresh_weights(rows.sparkSession, model, settings.seed, label_means), [], None)
     trainer = Trainer(model, settings, last.weights)
-    bound, count = trainer.bind(rows, row_key), rows.count()
-    validation_count = None if validation is None else validation.count()
-    labels = [task.label for task in model.tasks]
-
-    def validate(scorer: Scorer) -> DataFrame | None:
-        if validation is not None:
-            return materialize(scorer.score(validation, row_key, labels, validation_count))
-        return None
-
+    bound = trainer.bind(rows, row_key)
+    parts = {"": rows if training_metrics else None, VALIDATION: validation}
+    judge = _Judge(model, row_key, metrics, {prefix: part for prefix, part in parts.items() if part is not None})
     if last.number >= settings.epochs:
-        return Epoch(last.number, last.weights, last.history, validate(Scorer(model, last.weights)))
+        return replace(last, predictions=judge(last.weights)[1])
 
     for number in range(last.number + 1, settings.epochs + 1):
         began = time.monotonic()
-        merges = list(trainer.run(trainer.order(bound, count, number), count))
-        batches = sum(merge.batches for merge in merges)
-        values = {
-            "epoch": number,
-            "loss": sum(merge.loss_sum for merge in merges) / batches if batches else None,
-            "samples_per_second": count / (time.monotonic() - began),
-        }
+        loss = mean_loss(list(trainer.run(trainer.order(bound, count, number), count)))
+        values = {"epoch": number, "loss": loss, "samples_per_second": count / (time.monotonic() - began)}
         weights = trainer.weights
-        scorer = Scorer(model, weights)
-        if training_metrics:
-            values |= _metric_values(model, scorer.score(rows, row_key, labels, count), metrics, "")
-        predictions = validate(scorer)
-        if predictions is not None:
-            values |= _metric_values(model, predictions, metrics, VALIDATION)
-        log.info("finished an epoch: %s", values)
-
-        last = Epoch(number, weights, [*last.history, values], predictions)
+        measured, predictions = judge(weights)
+        last = Epoch(number, weights, [*last.history, values | measured], predictions)
+        log.info("finished an epoch: %s", last.values)
         stops = [hook(last) for hook in hooks]
         if any(stops):
             break

@@ -29,7 +29,7 @@ class Settings:
     workers: how many workers share the rows; by default one per core.
     sync_every: steps between two merges of the workers' results. At 1, the workers' gradients are averaged
         and applied once, so all of them start every step from the same weights. Above 1, each worker
-        steps on its own copy and their changes are merged, which needs far fewer shuffles. By default
+        steps on its own copy and the copies are averaged, which needs far fewer shuffles. By default
         workers merge once per block of rows.
     rate: the learning rate of a named optimizer; by default its usual one.
     loss: a name or function, or one for each task; by default log loss or squared error, by task kind.

@@ -1,48 +1,47 @@
 """One pass over a table of rows, shared among workers.
 
 Rows are dealt to steps and workers. Between two merges, each worker gets its rows and, through a join, just
-the embeddings they use. What the workers report is aggregated by id and joined back into the embedding
-table, which is then written to the shared folder. Only the fixed-size network is collected and broadcast.
+the embeddings they use. The workers' reports are shuffled by id to the shards of the embedding table, and
+the new table is written to the shared folder. Only the fixed-size network is collected and broadcast.
 """
 
 from collections.abc import Iterator
-from math import ceil, isfinite
+from math import ceil, inf, isfinite
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicktable.functions import sql
-from clicktable.functions.arrays import dimension
-from clicktable.functions.seeded import normal_draws, random_long
+from clicktable.functions.seeded import random_long
 from clicktable.models.base import Model
-from clicktable.models.blocks import BLOCK, KEY, apply_to_blocks, matrix
+from clicktable.models.blocks import BLOCK, KEY, apply_to_blocks, without_null_lists
 from clicktable.models.weights import STATE, Weights, output_shapes
 from clicktable.operators.ordering import positions, shuffled_positions
-from clicktable.session import parallelism, rows_per_block
+from clicktable.session import parallelism, rows_per_block, shuffle_width
 from clicktable.sources.storage import Location, materialize, scratch_folder
+from clicktable.training.merging import NETWORK, REPORT_SCHEMA, TABLE_SCHEMA, merge_shard, read_network
 from clicktable.training.settings import Settings
-from clicktable.training.worker import NETWORK, REPORT_SCHEMA, STEP, NetworkRows, Worker
+from clicktable.training.worker import STEP, FlatNetwork, Worker
 
-# After about this many steps, a worker has moved an embedding as far as its rows can tell.
-_SETTLING_STEPS = 8
-
-# What the sum of the workers' changes is multiplied by. The network and frequent ids get the mean, since
-# every worker heads for the same place. Rare ids get the sum, since each worker saw a separate part of
-# their few rows. Ids in between get a blend.
-_CHANGE_FACTOR = f"""IF(table = {NETWORK}, 1D / count(*),
-    least(sum(uses), {_SETTLING_STEPS}) / sum(least(uses, {_SETTLING_STEPS})))"""
+# A shard of the embedding table holds at most about this many blocks' worth of rows.
+_BLOCKS_PER_SHARD = 16
 
 
 class Merge(NamedTuple):
-    """The steps that one merge covered, their rows, and the sum of their batches' mean losses."""
+    """The steps that one merge covered, their number of rows, and their mean batch loss."""
 
     steps: range
     rows: int
-    batches: int
-    loss_sum: float
+    loss: float
+
+
+def mean_loss(merges: list[Merge]) -> float | None:
+    """The mean batch loss over all steps of ``merges``."""
+    steps = sum(len(merge.steps) for merge in merges)
+    return sum(merge.loss * len(merge.steps) for merge in merges) / steps if steps else None
 
 
 class Trainer:
@@ -61,14 +60,15 @@ class Trainer:
         self._sync_every = min(settings.sync_every or self._stretch, self._stretch)
         self._stretch -= self._stretch % self._sync_every
 
-        self._packing = NetworkRows(weights.layers, self._layout.width)
-        self._network = self._packing.join(weights.layers)
+        self._flat = FlatNetwork(weights.layers)
+        self._network = self._flat.join(weights.layers)
         self._network_state = self._restored_state(weights)
         state = STATE if STATE in weights.embeddings.columns and weights.steps else f"NULL AS {STATE}"
         self._active = self._layout.pack(weights.embeddings, state).selectExpr(
             *KEY, "CAST(values AS ARRAY<FLOAT>) AS values", f"CAST({STATE} AS ARRAY<FLOAT>) AS {STATE}"
         )
         self._resting: DataFrame | None = None
+        self._table_bound = inf
 
     def _restored_state(self, weights: Weights) -> list[np.ndarray]:
         size = self._rule.state_size
@@ -77,7 +77,7 @@ class Trainer:
         if any(np.size(weights.layer_state.get(name, ())) != size * w.size for name, w in weights.layers.items()):
             raise ValueError("the saved optimizer state does not fit the chosen optimizer")
         return [
-            self._packing.join({name: np.hsplit(state, size)[slot] for name, state in weights.layer_state.items()})
+            self._flat.join({name: np.hsplit(state, size)[slot] for name, state in weights.layer_state.items()})
             for slot in range(size)
         ]
 
@@ -88,17 +88,14 @@ class Trainer:
     @property
     def weights(self) -> Weights:
         """The current weights with their optimizer state."""
-        layers = self._packing.split(self._network)
-        slots = [self._packing.split(state) for state in self._network_state]
+        layers = self._flat.split(self._network)
+        slots = [self._flat.split(state) for state in self._network_state]
         state = {name: np.hstack([array[:, :0], *(slot[name] for slot in slots)]) for name, array in layers.items()}
         return Weights(self._layout.unpack(self._embeddings, STATE), layers, state, self.steps)
 
     def bind(self, rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
         """Reduce ``rows`` to the model's inputs and labels, their unique key and the columns ``keep``."""
-        labels = (
-            f"coalesce(DOUBLE({sql.name(task.label)}), raise_error({sql.text(f'null label in {task.label}')}))"
-            for task in self.model.tasks
-        )
+        labels = (f"DOUBLE({sql.name(task.label)})" for task in self.model.tasks)
         marked = rows.selectExpr("*", f"{sql.name(row_key)} AS _key", f"{sql.array(labels)} AS _labels")
         return self._layout.bind(marked, ["_key", "_labels", *keep])
 
@@ -123,7 +120,9 @@ class Trainer:
             for span in _cut(steps, self._sync_every, origin):
                 size = min(count - (span[0] - 1 - before) * self.rows_per_step, len(span) * self.rows_per_step)
                 own = rows if span == steps else rows.where(f"{STEP} BETWEEN {span[0]} AND {span[-1]}")
-                yield self._merge(own, span, size)
+                loss = self._merge(own, span, size)
+                if loss is not None:
+                    yield Merge(span, size, loss)
 
     def _stretches(self, dealt: DataFrame, steps: range, origin: int) -> Iterator[tuple[range, DataFrame]]:
         """Cut a pass so that no merge reads more rows than those of its own stretch."""
@@ -141,7 +140,7 @@ class Trainer:
             if len(stretch) > self._sync_every:
                 self._set_aside_unused(rows)
             yield stretch, rows
-            self._active, self._resting = self._embeddings, None
+            self._active, self._resting, self._table_bound = self._embeddings, None, inf
         staged.discard()
 
     def _set_aside_unused(self, rows: DataFrame) -> None:
@@ -150,93 +149,61 @@ class Trainer:
         self._resting = materialize(self._active.join(used, KEY, "left_anti"))
         self._active = self._active.join(used, KEY, "left_semi")
 
-    def _merge(self, rows: DataFrame, steps: range, count: int) -> Merge:
-        """Let the workers process ``rows``, and fold their reports into the weights."""
-        in_step = self._sync_every == 1
-        model, settings, packing, width = self.model, self.settings, self._packing, self._layout.width
-        shared = self._spark.sparkContext.broadcast((self._network, [] if in_step else self._network_state))
+    def _merge(self, rows: DataFrame, steps: range, count: int) -> float | None:
+        """Let the workers process ``rows``, fold their reports into the weights, and return the loss."""
+        model, settings, flat, width = self.model, self.settings, self._flat, self._layout.width
+        step = steps[0] if self._sync_every == 1 else None
+        shared = self._spark.sparkContext.broadcast((self._network, [] if step else self._network_state))
 
         def work(own_rows: pa.Table, embeddings: pa.Table) -> pa.Table:
-            network, state = shared.value
-            worker = Worker(model, settings, packing, network, own_rows, embeddings)
-            return worker.gradient_report() if in_step else worker.change_report(state)
-
-        offered = self._active.drop(STATE) if in_step else self._active
-        reports = apply_to_blocks(rows, self._layout, offered, self.workers, work, REPORT_SCHEMA, self._started())
-        state_width = 0 if in_step else width * self._rule.state_size
-        totals = reports.groupBy(*KEY).agg(
-            F.expr(f"{sql.array(f'sum(change[{place}])' for place in range(width))} AS change"),
-            F.expr(f"CAST({sql.array(f'sum(state[{k}]) / count(*)' for k in range(state_width))} AS ARRAY<FLOAT>) AS state"),
-            F.expr(f"{f'1D / {count}' if in_step else _CHANGE_FACTOR} AS factor"),
-            F.expr("sum(loss) AS loss"),
-            F.expr("sum(batches) AS batches"),
-        )
-        scaled = sql.array(f"change[{place}] * factor" for place in range(width))
-        joined = self._active.join(totals.withColumn("change", F.expr(scaled)), KEY, "full")
-        updated = self._stepped(steps[0]) if in_step else self._moved()
-        result = (
-            F.when(F.col("table") == NETWORK, F.expr("struct(CAST(change AS ARRAY<FLOAT>) AS values, state)"))
-            .when(F.col("change").isNull(), F.expr(f"struct(values, {STATE} AS state)"))
-            .otherwise(updated)
-        )
-        merged = materialize(
-            joined.withColumn("values", self._started())
-            .withColumn("result", result)
-            .selectExpr(*KEY, "result.values", f"result.state AS {STATE}", "loss", "batches")
-        )
+            worker = Worker(model, settings, flat, own_rows, embeddings)
+            return worker.gradient_report(shared.value[0]) if step else worker.weight_report(*shared.value)
+
+        def fold(shard: pa.Table) -> pa.Table:
+            reported, stored = shard["numbers"].is_valid(), shard["numbers"].is_null()
+            return merge_shard(shard.filter(reported), shard.filter(stored), settings, width, step, count)
+
+        offered = self._active.drop(STATE) if step else self._active
+        reports = apply_to_blocks(rows, self._layout, offered, self.workers, work, REPORT_SCHEMA)
+        both = without_null_lists(reports.unionByName(self._active, allowMissingColumns=True))
+        merged = materialize(_sharded(both, self._shard_count(count)).applyInArrow(fold, TABLE_SCHEMA))
         shared.destroy()
 
-        self._active = merged.where(F.col("table") != NETWORK).drop("loss", "batches")
-        network = merged.where(F.col("table") == NETWORK).toArrow().sort_by("code")
-        if network.num_rows:
-            self._update_network(network, steps[0] if in_step else None)
-        self.steps = steps[-1]
-        loss_sum = float(network["loss"].to_numpy().sum())
-        if not isfinite(loss_sum):
+        self._active, self.steps = merged.where(f"table != {NETWORK}"), steps[-1]
+        pieces = merged.where(f"table = {NETWORK}").toArrow()
+        return self._update_network(pieces, step, count) if pieces.num_rows else None
+
+    def _shard_count(self, new_rows: int) -> int:
+        """Enough shards for each to fit a task. The table is counted only when it may have outgrown them."""
+        per_shard = _BLOCKS_PER_SHARD * rows_per_block(self._spark)
+        if self._table_bound > self.workers * per_shard:
+            self._table_bound = self._active.count()
+        shards = max(self.workers, ceil(self._table_bound / per_shard))
+        self._table_bound += new_rows * len(self._layout.slot_tables)
+        return shards
+
+    def _update_network(self, pieces: pa.Table, step: int | None, count: int) -> float:
+        """Take ``step`` on the workers' gradients of ``count`` rows, or else adopt their mean network."""
+        vectors = 1 if step else 1 + self._rule.state_size
+        (mean, *state), loss = read_network(pieces, len(self._network), vectors)
+        if not isfinite(loss):
             raise FloatingPointError(f"the loss is no longer finite at step {self.steps}; lower the rate")
-        return Merge(steps, count, int(network["batches"].to_numpy().sum()), loss_sum)
-
-    def _update_network(self, network: pa.Table, step: int | None) -> None:
-        """Apply the workers' mean gradient of ``step``, or else their mean change."""
-        width, size = self._layout.width, self._rule.state_size
-        mean = matrix(network["values"], width, np.float32)
-        if step is None:
-            self._network = self._network + mean
-            self._network_state = np.hsplit(matrix(network[STATE], size * width, np.float32), size) if size else []
+        if step:
+            gradient = mean * (min(count, self.workers) / count) + self.settings.weight_decay * self._network
+            self._network, state = self._rule.update(self._network, gradient, self._network_state, step)
         else:
-            gradient = mean + self.settings.weight_decay * self._network
-            self._network, self._network_state = self._rule.update(self._network, gradient, self._network_state, step)
-
-    def _started(self) -> Column:
-        """An embedding's numbers, which for a new id are its repeatable random start."""
-        keys = [sql.label_at(self._layout.tables, "table"), "code"]
-        drawn = normal_draws(keys, self._layout.width, self.settings.init_deviation, self.settings.seed)
-        return F.coalesce("values", F.when(F.col("table") != NETWORK, drawn.cast("array<float>")))
-
-    def _moved(self) -> Column:
-        """``values, state`` after adding the workers' merged change."""
-        values = sql.array(f"FLOAT(values[{place}] + change[{place}])" for place in range(self._layout.width))
-        return F.expr(f"struct({values} AS values, state)")
-
-    def _stepped(self, step: int) -> Column:
-        """``values, state`` after one optimizer step on the workers' mean gradient."""
-        width, slots = self._layout.width, range(self._rule.state_size)
-
-        def update(weight: Column, place: Column) -> Column:
-            gradient = F.col("change")[place] + self.settings.weight_decay * weight
-            state = [F.coalesce(F.col(STATE)[place + slot * width], F.lit(0.0)) for slot in slots]
-            weight, state = self._rule.update(weight, gradient, state, step)
-            return F.array(weight, *state).cast("array<float>")
+            self._network = mean
+        self._network_state = state
+        return loss
 
-        def regroup(places: Column) -> Column:
-            values, *state = (dimension(places, slot) for slot in range(1 + len(slots)))
-            return F.struct(values.alias("values"), F.concat(F.slice(values, 1, 0), *state).alias("state"))
 
-        return F.transform(F.array(F.transform("values", update)), regroup)[0]
+def _sharded(rows: DataFrame, shards: int) -> GroupedData:
+    numbered = rows.selectExpr("*", f"INT(pmod(xxhash64(table, code), {shards})) AS _shard")
+    return numbered.repartitionById(min(shards, shuffle_width(rows.sparkSession)), "_shard").groupBy("_shard")
 
 
 def _cut(steps: range, length: int, origin: int) -> list[range]:
     """Cut consecutive steps after every step that lies a multiple of ``length`` past ``origin``."""
-    first = steps.start - (steps.start - 1 - origin) % length
-    pieces = (range(max(start, steps.start), min(start + length, steps.stop)) for start in range(first, steps.stop, length))
+    starts = range(steps.start - (steps.start - 1 - origin) % length, steps.stop, length)
+    pieces = (range(max(start, steps.start), min(start + length, steps.stop)) for start in starts)
     return [piece for piece in pieces if piece]

@@ -1,8 +1,4 @@
-"""What one task does with its share of the rows between two merges.
-
-It reports rows of ``table, code`` and numbers, which Spark adds up across workers. The network is cut into
-rows as wide as an embedding and reported under a table of its own, so one aggregation merges everything.
-"""
+"""What one task does with its share of the rows between two merges."""
 
 from collections.abc import Mapping
 
@@ -13,31 +9,26 @@ from clicktable.models.base import Model
 from clicktable.models.blocks import BLOCK, Block, chunks, matrix
 from clicktable.models.layers import Layers
 from clicktable.models.tensor import gradients
-from clicktable.models.weights import STATE, list_array
+from clicktable.models.weights import STATE
+from clicktable.training.merging import report, start_new_embeddings, step_rows
 from clicktable.training.settings import Settings
 
-NETWORK = -1
 STEP = "_step"
-REPORT_SCHEMA = (
-    "table int, code bigint, change array<float>, state array<float>, uses int, loss double, batches int"
-)
 
 
-class NetworkRows:
-    """Lays a network's matrices end to end as rows of a fixed width, and reads them back."""
+class FlatNetwork:
+    """Lays a network's matrices end to end in one vector, and reads them back."""
 
-    def __init__(self, layers: Mapping[str, np.ndarray], width: int):
+    def __init__(self, layers: Mapping[str, np.ndarray]):
         self._shapes = {name: array.shape for name, array in layers.items()}
-        self._ends = np.cumsum([array.size for array in layers.values()])
-        self._width = width
+        self._ends = np.cumsum([array.size for array in layers.values()], dtype=np.int64)
 
     def join(self, layers: Mapping[str, np.ndarray | float]) -> np.ndarray:
         pieces = [np.broadcast_to(layers[name], shape).ravel() for name, shape in self._shapes.items()]
-        padding = np.zeros(-self._ends[-1] % self._width)
-        return np.concatenate([*pieces, padding], dtype=np.float32).reshape(-1, self._width)
+        return np.concatenate([[], *pieces], dtype=np.float32)
 
-    def split(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        pieces = np.split(rows.ravel(), self._ends)
+    def split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+        pieces = np.split(vector, self._ends)
         return {name: piece.reshape(shape) for (name, shape), piece in zip(self._shapes.items(), pieces)}
 
     def constant(self, linear: float, other: float) -> np.ndarray:
@@ -48,101 +39,68 @@ class NetworkRows:
 class Worker:
     """One worker's rows, and its own copies of the network and of the embeddings they use."""
 
-    def __init__(
-        self,
-        model: Model,
-        settings: Settings,
-        packing: NetworkRows,
-        network: np.ndarray,
-        rows: pa.Table,
-        embeddings: pa.Table,
-    ):
-        self._model, self._settings, self._packing, self._network = model, settings, packing, network
+    def __init__(self, model: Model, settings: Settings, flat: FlatNetwork, rows: pa.Table, embeddings: pa.Table):
+        self._model, self._settings, self._flat = model, settings, flat
         rows = rows.sort_by([("pos", "ascending"), ("_key", "ascending")])
         self._block = Block(model.layout(), rows, embeddings, np.float32)
+        start_new_embeddings(self._block.values, self._block.embeddings, settings)
         self._labels = matrix(rows["_labels"], len(model.tasks), np.float32)
         self._losses = settings.losses(model.tasks)
         self._number = rows[BLOCK][0].as_py()
         steps, starts = np.unique(rows[STEP].to_numpy(), return_index=True)
         self._batches = list(zip(steps.tolist(), starts.tolist(), [*starts[1:].tolist(), rows.num_rows]))
-        self._loss = 0.0
-        self._penalized = bool(settings.l1 or settings.l2 or settings.layer_l2)
-        if self._penalized:
-            self._network_rates = packing.constant(settings.l1, 0), packing.constant(settings.l2, settings.layer_l2)
-
-    def gradient_report(self) -> pa.Table:
-        """The gradient of the summed loss of the worker's one batch."""
-        ((step, start, stop),) = self._batches
-        of_network, used, of_embeddings = self._gradient(step, start, stop)
-        change = np.concatenate([of_network, of_embeddings])
-        return self._report(used, change, change[:, :0], np.ones(len(used)))
-
-    def change_report(self, network_state: list[np.ndarray]) -> pa.Table:
-        """Take a step for each of the worker's batches, and report how far the weights moved."""
-        rule, decay, values = self._settings.rule(), self._settings.weight_decay, self._block.values
-        stored = matrix(self._block.embeddings[STATE], rule.state_size * values.shape[1], np.float32)
-        state = stored.reshape(len(stored), rule.state_size, values.shape[1]).swapaxes(0, 1)
-        network_before, values_before, uses = self._network, values.copy(), np.zeros(len(stored))
-
-        def update(weights: np.ndarray, gradient: np.ndarray, own_state, step: int) -> tuple:
-            return rule.update(weights, gradient + decay * weights if decay else gradient, own_state, step)
-
+        self._mean_loss = 0.0
+        self._network_rates = None
+        if settings.l1 or settings.l2 or settings.layer_l2:
+            self._network_rates = flat.constant(settings.l1, 0.0), flat.constant(settings.l2, settings.layer_l2)
+
+    def gradient_report(self, network: np.ndarray) -> pa.Table:
+        """Report the gradient of the summed loss of the worker's one batch."""
+        (batch,) = self._batches
+        of_network, used, of_embeddings = self._gradient(network, *batch)
+        return report([of_network], self._mean_loss, self._block.embeddings.take(used), of_embeddings)
+
+    def weight_report(self, network: np.ndarray, network_state: list[np.ndarray]) -> pa.Table:
+        """Take a step for each of the worker's batches. Report the resulting weights and their state."""
+        settings, values, rule = self._settings, self._block.values, self._settings.rule()
+        state = matrix(self._block.embeddings[STATE], rule.state_size * values.shape[1], np.float32)
         for step, start, stop in self._batches:
-            of_network, used, of_embeddings = self._gradient(step, start, stop)
-            self._network, network_state = update(self._network, of_network / (stop - start), network_state, step)
-            values[used], new_state = update(values[used], of_embeddings / (stop - start), state[:, used], step)
-            for slot, numbers in enumerate(new_state):
-                state[slot, used] = numbers
-            uses[used] += 1
-
-        used = np.flatnonzero(uses)
-        change = np.concatenate([self._network - network_before, values[used] - values_before[used]])
-        states = np.concatenate([np.hstack([self._network[:, :0], *network_state]), stored[used]])
-        return self._report(used, change, states, uses[used])
-
-    def _gradient(self, step: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            of_network, used, of_embeddings = self._gradient(network, step, start, stop)
+            of_network /= stop - start
+            of_network += settings.weight_decay * network
+            network, network_state = rule.update(network, of_network, network_state, step)
+            step_rows(values, state, used, of_embeddings / (stop - start), settings, step)
+        numbers = np.hstack([values[: len(state)], state])
+        return report([network, *network_state], self._mean_loss, self._block.embeddings, numbers)
+
+    def _gradient(self, network: np.ndarray, step: int, start: int, stop: int) -> tuple[np.ndarray, ...]:
         """A batch's summed loss, derived by the network and by the embedding rows that the batch uses."""
         model, block, settings = self._model, self._block, self._settings
         noise = np.random.default_rng([settings.seed, step, self._number])
-        layers = Layers(self._packing.split(self._network), noise=noise)
-        total, of_network, of_slots = 0.0, 0.0, []
+        layers = Layers(self._flat.split(network), noise=noise)
+        total, of_network, of_slots = 0.0, np.zeros_like(network), []
         for chunk in chunks(start, stop):
             batch, embedded = block.batch(chunk, trainable=True)
             outputs = model.forward(layers, batch)
             per_task = zip(self._losses, self._labels[chunk].T, model.outputs)
             loss = sum(measure(y, outputs[name]) for measure, y, name in per_task) + model.extra_loss(outputs)
             by_slot, *by_tensor = gradients(loss, [embedded, *layers.tensors.values()])
-            total += float(loss.value.sum())
-            of_network += self._packing.join(dict(zip(layers.tensors, by_tensor)))
+            for so_far, gradient in zip(self._flat.split(of_network).values(), by_tensor):
+                so_far += gradient
             of_slots.append(by_slot.reshape(-1, block.layout.width))
+            total += float(loss.value.sum())
 
         index = block.index[start:stop].ravel()
         order = np.argsort(index, kind="stable")[: np.count_nonzero(index != block.blank)]
         used, firsts = np.unique(index[order], return_index=True)
         of_embeddings = np.add.reduceat(np.concatenate(of_slots)[order], firsts)
 
-        if self._penalized:
-            total += _add_penalty(of_network, self._network, *self._network_rates)
+        if self._network_rates:
+            total += _add_penalty(of_network, network, *self._network_rates)
             total += _add_penalty(of_embeddings, block.values[used], settings.l1, settings.l2)
-        self._loss += total / (stop - start)
+        self._mean_loss += total / (stop - start) / len(self._batches)
         return of_network, used, of_embeddings
 
-    def _report(self, used: np.ndarray, change: np.ndarray, state: np.ndarray, uses: np.ndarray) -> pa.Table:
-        """The network's rows, then those of the ``used`` embeddings. The first row also carries the loss."""
-        size, embeddings = len(self._network), self._block.embeddings
-        first = np.arange(len(change)) == 0
-        return pa.table(
-            {
-                "table": np.concatenate([np.full(size, NETWORK, np.int32), embeddings["table"].to_numpy()[used]]),
-                "code": np.concatenate([np.arange(size), embeddings["code"].to_numpy()[used]]),
-                "change": list_array(change.astype(np.float32, copy=False)),
-                "state": list_array(state.astype(np.float32, copy=False)),
-                "uses": np.concatenate([np.full(size, len(self._batches)), uses]).astype(np.int32),
-                "loss": np.where(first, self._loss, 0.0),
-                "batches": first * np.int32(len(self._batches)),
-            }
-        )
-
 
 def _add_penalty(gradient: np.ndarray, weights: np.ndarray, l1, l2) -> float:
     """Add the penalty's derivative to ``gradient`` and return its value."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -51,3 +52,9 @@ def assert_same_rows(found: DataFrame | Iterable[dict], expected: Iterable[dict]
 
     for one, other in zip(sorted(found, key=identity), sorted(expected, key=identity)):
         assert is_close(one, other, tolerance), f"\nfound    {one}\nexpected {other}"
+
+
+def brute_force_auc(labels: Iterable, scores: Iterable) -> float:
+    """The share of all pairs of a positive and a negative that the positive wins, ties counting half."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    return float(np.mean(np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1) / 2)
