@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from clicktable.functions.optimizers import OPTIMIZERS
 from clicktable.jobs import preparation, raw_logs, scoring, training
@@ -13,7 +13,7 @@ from clicktable.models.factorized import click_model
 from clicktable.session import session_builder
 from clicktable.sources.click_log import read_lines
 from clicktable.sources.messages import kafka_messages, replay
-from clicktable.streaming.learning import STREAM_SETTINGS, ContinuousTraining
+from clicktable.streaming.continuous import STREAM_SETTINGS, ContinuousTraining
 from clicktable.training.settings import Settings
 
 _TRAINING_JOBS = {
@@ -41,10 +41,6 @@ def _settings(defaults: Settings, arguments: argparse.Namespace) -> Settings:
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
-def _impressions(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return raw_logs.load_impressions(spark, arguments.source, f"{arguments.out}/ingested")
-
-
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(raw_logs.ingest_files(spark, arguments.source, arguments.out, arguments.labelled).folder)
 
@@ -59,20 +55,20 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {"min_count": arguments.min_count, "fit_on_all": not arguments.fit_on_train}
-    print(preparation.prepare(_impressions(spark, arguments), arguments.out, **options).folder)
+    impressions = raw_logs.load_impressions(arguments.source, arguments.out)
+    print(preparation.prepare(impressions, arguments.out, **options).folder)
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, defaults = _TRAINING_JOBS[arguments.model]
     settings = _settings(defaults, arguments)
     options = {} if arguments.dropout is None else {"dropout": arguments.dropout}
-    results = job(_impressions(spark, arguments), arguments.out, settings, resume=arguments.resume, **options)
+    results = job(arguments.source, arguments.out, settings, resume=arguments.resume, **options)
     print(results.folder)
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    impressions = _impressions(spark, arguments)
-    scoring.evaluate_checkpoint(impressions, arguments.checkpoints, f"{arguments.out}/encoders").show()
+    scoring.evaluate_checkpoint(arguments.source, arguments.checkpoints, arguments.out).show()
 
 
 def _train_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

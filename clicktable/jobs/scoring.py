@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from clicktable.jobs.preparation import apply_encoders, fit_encoders
+from clicktable.jobs.raw_logs import ClickLog, load_impressions
 from clicktable.models.base import Model
 from clicktable.models.factorized import click_model
 from clicktable.models.scoring import Scorer, score
@@ -24,12 +25,13 @@ def write_predictions(rows: DataFrame, row_key: str, model: Model, weights: Weig
     return VersionStore(rows.sparkSession, out).save({"predictions": score(rows, row_key, model, weights)})
 
 
-def evaluate_checkpoint(impressions: DataFrame, checkpoint: str | Weights, out: str) -> DataFrame:
+def evaluate_checkpoint(source: ClickLog, checkpoint: str | Weights, out: str) -> DataFrame:
     """One row, ``n, positives, mean_p, auc``: the click model's quality on the log's held-out fifth.
 
     ``checkpoint`` is the model's weights, or the folder that training saved them to; an empty folder means
-    fresh weights. The encoders are fitted on the whole log, as in training, and published in ``out``.
+    fresh weights. The encoders are fitted on the whole log, as in training, and kept in ``<out>/encoders``.
     """
+    impressions = load_impressions(source, out)
     spark, model = impressions.sparkSession, click_model()
     if not isinstance(checkpoint, Weights):
         saved = VersionStore(spark, checkpoint).latest()
@@ -38,7 +40,7 @@ def evaluate_checkpoint(impressions: DataFrame, checkpoint: str | Weights, out:
         checkpoint = load_weights(saved, with_state=False) if saved else fresh_weights(spark, model)
     scorer = Scorer(model, checkpoint)
     _, held_out = split_by_hash(impressions, "row_id")
-    test = materialize(apply_encoders(held_out, fit_encoders(impressions, out, min_count=None)))
+    test = materialize(apply_encoders(held_out, fit_encoders(impressions, f"{out}/encoders", min_count=None)))
     outcomes = scorer.score(test, "row_id", ["label"]).selectExpr("label AS y", "p")
     return evaluate(outcomes, ["mean_p", "auc"]).drop("n_skipped")
 

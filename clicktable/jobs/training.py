@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clicktable.columns import TOKEN_FIELDS
 from clicktable.features import SparseFeature, display_features, of_kind
 from clicktable.jobs.preparation import prepare
+from clicktable.jobs.raw_logs import ClickLog, load_impressions
 from clicktable.models.base import Model
 from clicktable.models.factorized import Hybrid, IndexValue, click_model
 from clicktable.models.interactions import CrossAttention
@@ -51,6 +52,10 @@ def _publish_results(predictions: DataFrame, last: Epoch, out: str) -> Version:
     return VersionStore(spark, f"{out}/results").save(tables, **last.values)
 
 
+def _prepare(log: ClickLog, out: str, **options) -> Version:
+    return prepare(load_impressions(log, out), f"{out}/prepared", **options)
+
+
 def _sizes(prepared: Version) -> dict[str, int]:
     return feature_sizes.read_feature_sizes(prepared.folder.spark, prepared.path(feature_sizes.FILE_NAME))
 
@@ -67,14 +72,14 @@ def _fit_prepared(
 
 
 def train_click_model(
-    impressions: DataFrame, out: str, settings: Settings = CLICK_SETTINGS, dropout: float = 0.9, resume: bool = False
+    log: ClickLog, out: str, settings: Settings = CLICK_SETTINGS, dropout: float = 0.9, resume: bool = False
 ) -> Version:
     """Prepare the log and train the pairwise-plus-deep click model on it."""
-    return _fit_prepared(click_model(dropout), prepare(impressions, f"{out}/prepared"), out, settings, ["auc"], resume)
+    return _fit_prepared(click_model(dropout), _prepare(log, out), out, settings, ["auc"], resume)
 
 
 def train_click_model_sharded(
-    impressions: DataFrame,
+    log: ClickLog,
     out: str,
     settings: Settings = SHARDED_SETTINGS,
     dropout: float = 0.9,
@@ -83,14 +88,14 @@ def train_click_model_sharded(
 ) -> Version:
     """Train the click model on equal shards, averaging the workers' gradients at every step."""
     in_step = replace(settings, workers=workers or settings.workers, sync_every=1)
-    return train_click_model(impressions, out, in_step, dropout, resume)
+    return train_click_model(log, out, in_step, dropout, resume)
 
 
 def train_declared_hybrid(
-    impressions: DataFrame, out: str, settings: Settings = HYBRID_SETTINGS, dropout: float = 0.0, resume: bool = False
+    log: ClickLog, out: str, settings: Settings = HYBRID_SETTINGS, dropout: float = 0.0, resume: bool = False
 ) -> Version:
     """Train the linear, pairwise and deep model on features declared from the log's own vocabularies."""
-    prepared = prepare(impressions, f"{out}/prepared")
+    prepared = _prepare(log, out)
     model = Hybrid(display_features(sizes=_sizes(prepared)), dropout=dropout)
     return _fit_prepared(model, prepared, out, settings, ["logloss"], resume)
 
@@ -103,10 +108,10 @@ def require_indices_below(rows: DataFrame, sizes: Mapping[str, int]) -> None:
 
 
 def train_index_value_model(
-    impressions: DataFrame, out: str, settings: Settings = HYBRID_SETTINGS, dropout: float = 0.5, resume: bool = False
+    log: ClickLog, out: str, settings: Settings = HYBRID_SETTINGS, dropout: float = 0.5, resume: bool = False
 ) -> Version:
     """Train the model that is sized from the feature-sizes file. Rare tokens share index 0."""
-    prepared = prepare(impressions, f"{out}/prepared", min_count=MIN_COUNT)
+    prepared = _prepare(log, out, min_count=MIN_COUNT)
     sizes = _sizes(prepared)
     require_indices_below(prepared.read("train").union(prepared.read("test")), sizes)
     model = IndexValue(display_features(sizes=sizes), dropout=dropout)
@@ -114,14 +119,14 @@ def train_index_value_model(
 
 
 def train_cross_attention_model(
-    impressions: DataFrame,
+    log: ClickLog,
     out: str,
     settings: Settings = CROSS_ATTENTION_SETTINGS,
     dropout: float = 0.5,
     resume: bool = False,
 ) -> Version:
     """Train the model that attends across the token fields. It does not use the counters."""
-    prepared = prepare(impressions, f"{out}/prepared", split_seed=2022)
+    prepared = _prepare(log, out, split_seed=2022)
     model = CrossAttention(of_kind(display_features(16, _sizes(prepared)), SparseFeature), dropout=dropout)
     return _fit_prepared(model, prepared, out, settings, ["auc"], resume)
 

@@ -3,10 +3,3 @@
 Embedding tables grow with the data, so they stay DataFrames and reach the rows through joins. A network's
 own tensors have a fixed size; tasks apply them with NumPy to one block of joined rows at a time.
 """
-
-from pyspark import cloudpickle
-
-import clicktable
-
-# Task code travels with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(clicktable)

@@ -56,6 +56,7 @@ class Model:
     hidden: Sequence[int] = (256, 128)
     activation: Activation = "relu"
     dropout: float = 0.0
+    batch_norm: bool = False
 
     has_linear_term: ClassVar[bool] = True
 
@@ -112,8 +113,9 @@ class Model:
         return arrays
 
     def deep(self, layers: Layers, x: Tensor, name: str = "deep", hidden: Sequence[int] | None = None) -> Tensor:
-        """A network with this model's activation and dropout."""
-        return layers.network(name, x, self.hidden if hidden is None else hidden, self.activation, self.dropout)
+        """A network with this model's activation, dropout and normalization."""
+        sizes = self.hidden if hidden is None else hidden
+        return layers.network(name, x, sizes, self.activation, self.dropout, self.batch_norm)
 
     def linear_term(self, layers: Layers, batch: Batch, factors: Tensor | float = 1.0) -> Tensor | float:
         """The weights of the row's ids, each times its factor, plus the weighted dense values."""

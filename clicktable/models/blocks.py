@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from clicktable.functions import sql
 from clicktable.models.inputs import Batch, Layout
 from clicktable.models.tensor import Tensor
+from clicktable.sources.storage import ship_package
 
 BLOCK = "_block"
 KEY = ["table", "code"]
@@ -36,8 +38,12 @@ def apply_to_blocks(
 
     An id that is not in ``packed`` has empty ``values``.
     """
-    # Hashing would leave some tasks idle and give others several blocks.
-    rows = bound.repartitionById(tasks, BLOCK)
+    ship_package(bound.sparkSession)
+    # Wrapped into one column, the rows cannot be pruned differently for their two uses, so Spark scans and
+    # shuffles them once. They are placed by number: hashing would give some tasks several blocks.
+    others = ", ".join(sql.name(column) for column in bound.columns if column != BLOCK)
+    wrapped = bound.selectExpr(BLOCK, f"array(struct({others})) AS _row")
+    rows = wrapped.repartitionById(tasks, BLOCK).selectExpr(BLOCK, "inline_outer(_row)")
     requests = layout.keys(rows, BLOCK).withColumnRenamed(BLOCK, "_asker")
     answers = without_null_lists(requests.join(packed, KEY, "left")).repartitionById(tasks, "_asker")
     return rows.groupBy(BLOCK).cogroup(answers.groupBy("_asker")).applyInArrow(work, schema)
@@ -68,7 +74,9 @@ class Block:
     def __init__(self, layout: Layout, rows: pa.Table, embeddings: pa.Table, dtype: type):
         self.layout = layout
         self.embeddings = embeddings.sort_by([(column, "ascending") for column in KEY])
-        self.dense = matrix(rows["_dense"], layout.dense_width, dtype)
+        # Pair terms square a value and optimizers square its gradient; one absurd number must not overflow.
+        largest = np.finfo(dtype).max ** 0.25
+        self.dense = matrix(rows["_dense"], layout.dense_width, np.float64).clip(-largest, largest).astype(dtype)
         # Slots that hold no id point at one further row, which stays zero.
         self.blank = embeddings.num_rows
         self.values = np.pad(matrix(self.embeddings["values"], layout.width, dtype), ((0, 1), (0, 0)))

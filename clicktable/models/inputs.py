@@ -17,9 +17,8 @@ from clicktable.features import (
     of_kind,
     require_columns,
 )
-from clicktable.functions import sql
+from clicktable.functions import binding, sql
 from clicktable.models.tensor import Tensor, concat, stack
-from clicktable.operators.catalog import dense_entries, id_entries
 from clicktable.operators.embeddings import MASK_PENALTY, MEAN_GUARD
 
 # The one embedding column that holds a number; all others hold arrays.
@@ -53,13 +52,8 @@ class Layout:
     def bind(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` and the declared inputs, found by name. Ids that do not count are null."""
         require_columns(self.features, rows.columns)
-        ids = (entry for feature in of_kind(self.features, EmbeddedFeature) for entry in id_entries(feature))
-        values = (value for f in of_kind(self.features, DenseFeature) for value in dense_entries(rows, f))
-        return rows.selectExpr(
-            *map(sql.name, keep),
-            f"CAST({sql.array(ids)} AS ARRAY<BIGINT>) AS _ids",
-            f"CAST({sql.array(values)} AS ARRAY<DOUBLE>) AS _dense",
-        )
+        ids, values = binding.slot_ids(self.features), binding.dense_values(rows.schema, self.features)
+        return rows.selectExpr(*map(sql.name, keep), f"{ids} AS _ids", f"{values} AS _dense")
 
     def keys(self, bound: DataFrame, *keep: str) -> DataFrame:
         """The distinct ``table, code`` that bound rows use, per value of the columns ``keep``."""

@@ -182,17 +182,10 @@ class LogCross(_BeforeDeep):
     smallest: float = 1e-7
 
     def crosses(self, layers, batch):
-        by_dimension = batch.vectors(self.features).swap()
-        dim = by_dimension.shape[1]
-
-        def normalized(x: Tensor, stage: int, start: float) -> Tensor:
-            scale, shift = layers.vector(f"scale{stage}", dim, start), layers.vector(f"shift{stage}", dim)
-            return x * scale.reshape(dim, 1) + shift.reshape(dim, 1)
-
-        logs = normalized(abs(by_dimension).at_least(self.smallest).log(), 1, start=0.1)
+        logs = layers.normalize(abs(batch.vectors(self.features)).at_least(self.smallest).log(), "{}1")
         count = layers.rows_of("power", self.neurons)
-        powers = layers.project("power", logs, count, gain=0.5) + layers.vector("lift", count)
-        return normalized(powers.exp(), 2, start=0.1).flatten()
+        products = (layers.project("power", logs.swap(), count, gain=0.5) + layers.vector("lift", count)).exp()
+        return layers.normalize(products.swap(), "{}2").swap().flatten()
 
 
 @dataclass(kw_only=True)

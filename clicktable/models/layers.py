@@ -15,13 +15,17 @@ ACTIVATIONS = ("linear", "relu", "sigmoid", "prelu", "dice")
 # Added to a score to keep its place out of a softmax.
 EXCLUDED = -1e9
 
+# Tensors with these endings are not learned: they follow the batches that a normalization has seen.
+STATISTICS = (".mean", ".variance")
+_VARIANCE_FLOOR = 1e-5
+
 
 class Layers:
     """Hands a model its tensors by name, and refuses those that do not fit.
 
     Every tensor is stored as a matrix; a vector is a single row. With ``create`` missing tensors are drawn
-    from that generator, which is how starting weights come about. With ``noise`` tensors are trainable and
-    dropout is drawn from that generator.
+    from that generator, which is how starting weights come about. ``noise`` means training: tensors are
+    trainable, dropout is drawn from that generator, and ``observed`` gathers the batch's statistics.
     """
 
     def __init__(
@@ -31,6 +35,7 @@ class Layers:
         noise: np.random.Generator | None = None,
     ):
         self.tensors = {name: Tensor(array, trainable=noise is not None) for name, array in arrays.items()}
+        self.observed: dict[str, np.ndarray] = {}
         self._create = create
         self._noise = noise
 
@@ -66,6 +71,24 @@ class Layers:
             return x
         return x * ((self._noise.random(x.shape, np.float32) >= rate) / np.float32(1 - rate))
 
+    def normalize(self, x: Tensor, pattern: str) -> Tensor:
+        """Standardize each place of the last axis, then scale and shift it. ``pattern`` names the tensors.
+
+        Training uses the batch's statistics and scoring the stored ones. Weights that come without any
+        have them folded into scale and shift.
+        """
+        size, scale = x.shape[-1], pattern.format("scale")
+        names = [scale + ending for ending in STATISTICS]
+        if self._create is not None or names[0] in self.tensors:
+            mean, variance = self.vector(names[0], size), self.vector(names[1], size, start=1.0)
+            if self._noise is not None:
+                rows = x.reshape(-1, size)
+                mean = rows.sum(0) / rows.shape[0]
+                variance = ((rows - mean) ** 2).sum(0) / rows.shape[0]
+                self.observed.update(zip(names, (mean.value, variance.value)))
+            x = (x - mean) * (variance + _VARIANCE_FLOOR) ** -0.5
+        return x * self.vector(scale, size, start=1.0) + self.vector(pattern.format("shift"), size)
+
     def activate(self, x: Tensor, activation: Activation, pattern: str = "{}") -> Tensor:
         """Apply an activation. ``pattern`` names the tensors of those that learn their shape."""
         if callable(activation):
@@ -75,8 +98,7 @@ class Layers:
         if kind == "prelu":
             return x.relu() - (-x).relu() * self.vector(pattern.format("slope"), start=0.25)
         if kind == "dice":
-            scale, shift = self.vector(pattern.format("scale"), size, 1.0), self.vector(pattern.format("shift"), size)
-            gate = (x * scale + shift).sigmoid()
+            gate = self.normalize(x, pattern).sigmoid()
             return x * (gate + (1.0 - gate) * self.vector(pattern.format("alpha"), size))
         return x if kind == "linear" else getattr(x, kind)()
 
@@ -87,6 +109,7 @@ class Layers:
         hidden: Sequence[int],
         activation: Activation = "relu",
         dropout: float = 0.0,
+        batch_norm: bool = False,
         activation_prefix: str | None = None,
     ) -> Tensor:
         """Dense layers ``<name>.w1``, ``<name>.b1`` and so on: as many as are stored, else ``hidden``."""
@@ -94,6 +117,8 @@ class Layers:
         prefix = f"{name}." if activation_prefix is None else activation_prefix
         for layer, size in enumerate([self.tensors[weight].shape[0] for weight in stored] or hidden, 1):
             x = self.project(f"{name}.w{layer}", x, size) + self.vector(f"{name}.b{layer}", size)
+            if batch_norm:
+                x = self.normalize(x, f"{name}.norm_{{}}{layer}")
             x = self.dropout(self.activate(x, activation, f"{prefix}{{}}{layer}"), dropout)
         return x
 

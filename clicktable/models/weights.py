@@ -8,16 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktable.functions import sql
 from clicktable.models.base import Model
 from clicktable.models.inputs import Batch
 from clicktable.models.layers import Layers
-from clicktable.operators.lookup import measure
 from clicktable.sources.versions import Version, VersionStore
 
 STATE = "optimizer_state"
 
 # Every task gets a copy of the network's tensors, so a larger network is refused.
 MAX_LAYER_NUMBERS = 32_000_000
+_TOO_LARGE = f"a network of more than {MAX_LAYER_NUMBERS} numbers is too large to send to every task"
 
 
 @dataclass
@@ -34,14 +35,10 @@ class Weights:
     steps: int = 0
 
 
-def require_network_size(numbers: int) -> None:
-    if numbers > MAX_LAYER_NUMBERS:
-        raise ValueError(f"a network of {numbers} numbers is too large to send to every task")
-
-
 def output_shapes(model: Model, layers: Mapping[str, np.ndarray]) -> dict[str, tuple]:
     """The shape of each output for one row. Refuses tensors that do not fit the model."""
-    require_network_size(sum(array.size for array in layers.values()))
+    if sum(array.size for array in layers.values()) > MAX_LAYER_NUMBERS:
+        raise ValueError(_TOO_LARGE)
     outputs = model.forward(Layers(layers), Batch.blank(model.layout()))
     return {name: output.shape[1:] for name, output in outputs.items()}
 
@@ -56,9 +53,9 @@ def fresh_weights(
 
 def read_layers(table: DataFrame, column: str = "vec") -> dict[str, np.ndarray]:
     """The matrices in a table of ``tensor, row_no`` and ``column``, after checking its size."""
-    rows = table.select("tensor", "row_no", column)
-    require_network_size(measure(rows.select(column)).total // 8)
-    found = rows.toArrow().sort_by([("tensor", "ascending"), ("row_no", "ascending")])
+    sized = table.coalesce(1).selectExpr("tensor", "row_no", column, f"sum(size({column})) OVER () AS numbers")
+    checked = sized.where(f"IF(numbers <= {MAX_LAYER_NUMBERS}, true, raise_error({sql.text(_TOO_LARGE)}))")
+    found = checked.toArrow().sort_by([("tensor", "ascending"), ("row_no", "ascending")])
     names, starts, counts = np.unique(found["tensor"].to_numpy(), return_index=True, return_counts=True)
     layers = {}
     for name, start, count in zip(names, starts, counts):

@@ -8,19 +8,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from clicktable.features import (
     DEFAULT_DIM,
     DenseFeature,
-    EmbeddedFeature,
     Feature,
     ListFeature,
     SparseFeature,
     require_choice,
     require_columns,
 )
-from clicktable.functions import sql
+from clicktable.functions import binding
 from clicktable.operators.vocabulary import automatic_dim
 
 KINDS = ("sparse", "dense", "varlen")
@@ -111,30 +109,6 @@ def _feature(row: Row, table: str | None) -> Feature:
     return ListFeature(*embedding, width=row.width or 1, length_name=row.length_name)
 
 
-def _entries(rows: DataFrame, column: str, width: int) -> list[str]:
-    """SQL for the first ``width`` values of a scalar or array column, with 0 behind its end."""
-    name = sql.name(column)
-    if isinstance(rows.schema[column].dataType, ArrayType):
-        return [f"IF(size({name}) > {place}, {name}[{place}], 0)" for place in range(width)]
-    return [name] + ["0"] * (width - 1)
-
-
-def dense_entries(rows: DataFrame, feature: DenseFeature) -> list[str]:
-    """SQL for each number of a dense feature, 0 where it is missing."""
-    return [f"coalesce(DOUBLE({value}), 0D)" for value in _entries(rows, feature.name, feature.width)]
-
-
-def id_entries(feature: EmbeddedFeature) -> list[str]:
-    """SQL for each id of a sparse or list feature, null where the entry does not count."""
-    name = sql.name(feature.name)
-    if not isinstance(feature, ListFeature):
-        return [f"BIGINT({name})"]
-    ids = [f"BIGINT(get({name}, {place}))" for place in range(feature.width)]
-    if feature.length_name is None:
-        return [f"nullif({entry}, 0)" for entry in ids]
-    return [f"IF({sql.name(feature.length_name)} > {place}, {entry}, NULL)" for place, entry in enumerate(ids)]
-
-
 def flat_input(rows: DataFrame, features: Sequence[Feature]) -> Column:
     """The declared columns of ``rows``, bound by name, as one array in the order of ``input_layout``."""
     widths: dict[str, int] = {}
@@ -144,5 +118,4 @@ def flat_input(rows: DataFrame, features: Sequence[Feature]) -> Column:
             widths[feature.name] = feature.width
             if isinstance(feature, ListFeature) and feature.length_name is not None:
                 widths.setdefault(feature.length_name, 1)
-    values = (f"DOUBLE({value})" for name, width in widths.items() for value in _entries(rows, name, width))
-    return F.expr(sql.array(values)).cast("array<double>")
+    return F.expr(binding.numbers(rows.schema, widths))

@@ -19,9 +19,8 @@ from clicktable.features import (
     require_choice,
     require_columns,
 )
-from clicktable.functions import arrays, sql
+from clicktable.functions import arrays, binding, sql
 from clicktable.functions.seeded import normal_draws
-from clicktable.operators.catalog import dense_entries
 from clicktable.operators.lookup import FieldTable, LookupTable, values_by_slot
 from clicktable.operators.vocabulary import field_offsets
 from clicktable.session import parallelism
@@ -70,8 +69,7 @@ def embed_and_assemble(
     if of_kind(features, ListFeature):
         raise ValueError("pool list features with pool_lists and declare the result as a dense feature")
     require_columns(features, rows.columns)
-    values = sql.array(value for feature in dense for value in dense_entries(rows, feature))
-    values = f"CAST({values} AS ARRAY<DOUBLE>)"
+    values = binding.dense_values(rows.schema, dense)
 
     inputs = rows.select(row_key, *(feature.name for feature in features))
     if sparse:

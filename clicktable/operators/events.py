@@ -13,7 +13,7 @@ from clicktable.functions import sql
 from clicktable.functions.arrays import pad
 from clicktable.functions.seeded import random_long
 from clicktable.operators.lookup import LookupTable
-from clicktable.operators.ordering import SLICE, ordered_slices, positions, preceding, top_per_group
+from clicktable.operators.ordering import SLICE, ordered_slices, positions, preceding, slice_per_task, top_per_group
 from clicktable.sources.storage import materialize
 
 # Views sort before the clicks of the same instant, so only strictly earlier clicks precede a view.
@@ -53,7 +53,8 @@ def click_histories(events: DataFrame, width: int = 20) -> DataFrame:
     marked = actions(events).withColumn("clicked", F.expr("IF(is_click, item_id, NULL)"))
     timeline = materialize(ordered_slices(marked, ["user_id", *_TIMELINE]))
     views = (
-        timeline.withColumn("recent", _last_clicked(width, [SLICE, "user_id"], _TIMELINE))
+        slice_per_task(timeline)
+        .withColumn("recent", _last_clicked(width, [SLICE, "user_id"], _TIMELINE))
         .where("NOT is_click")
         .join(F.broadcast(_clicks_before_slices(timeline, width)), [SLICE, "user_id"], "left")
         .withColumn("items", F.expr("concat(coalesce(carried, array()), recent)"))

@@ -18,9 +18,8 @@ from clicktable.features import (
     require_choice,
     require_columns,
 )
-from clicktable.functions import arrays, sql
+from clicktable.functions import arrays, binding, sql
 from clicktable.functions.activations import sigmoid
-from clicktable.operators.catalog import dense_entries, id_entries
 from clicktable.operators.embeddings import MEAN_GUARD
 from clicktable.operators.lookup import FieldTable, LookupTable, numbers_by_slot
 
@@ -108,6 +107,7 @@ def value_scaled_terms(
     return (
         weights.table("weight", "vec")
         .fold_fields(rows, row_key, found)
+        .fillna(0.0, list(weights.counters))
         .withColumns({"_sums": F.expr(sql.array(sums)), "_squares": F.expr(sql.array(squares))})
         .selectExpr(
             sql.name(row_key),
@@ -159,24 +159,27 @@ def declared_linear_scores(
     """``p`` of a linear model over any declared features. A list adds the pooled weights of its entries."""
     features = first_declarations(features)
     require_columns(features, rows.columns)
+    if len(weights.dense) != sum(feature.width for feature in of_kind(features, DenseFeature)):
+        raise ValueError("the model needs one weight for each dense value")
     embedded = of_kind(features, EmbeddedFeature)
-    values = [value for feature in of_kind(features, DenseFeature) for value in dense_entries(rows, feature)]
-    slots = (
-        f"struct({number} AS feature, {sql.text(feature.table)} AS field, {code} AS code)"
-        for number, feature in enumerate(embedded)
-        for code in id_entries(feature)
-    )
+    owners = [feature for feature in embedded for _ in range(feature.width)]
 
-    def term(number: int, feature: EmbeddedFeature) -> str:
-        own = f"FILTER (WHERE feature = {number} AND code IS NOT NULL)"
+    def term(feature: EmbeddedFeature) -> str:
+        first = owners.index(feature)
+        own = f"FILTER (WHERE slot BETWEEN {first} AND {first + feature.width - 1} AND code IS NOT NULL)"
         pooling = feature.pooling if isinstance(feature, ListFeature) else "sum"
         pooled = f"coalesce({'max' if pooling == 'max' else 'sum'}(coalesce(weight, 0D)) {own}, 0D)"
         return f"{pooled} / (count(*) {own} + {sql.double(MEAN_GUARD)})" if pooling == "mean" else pooled
 
-    base = f"{sql.double(weights.bias)} + {sql.weighted_total(values, weights.dense)}"
-    unfolded = rows.withColumn("base", F.expr(base)).selectExpr(
-        sql.name(row_key), "base", f"inline({sql.array(slots)})"
+    values = F.expr(f"array_append({binding.dense_values(rows.schema, features)}, 1D)")
+    base = arrays.dot(values, F.expr(sql.array(map(sql.double, [*weights.dense, weights.bias]))))
+    slots = (
+        rows.select(row_key, base.alias("base"), F.expr(binding.slot_ids(features)).alias("ids"))
+        .selectExpr(sql.name(row_key), "base", "posexplode_outer(ids) AS (slot, code)")
+        # The first slot stays even if it is empty, so that every row gets its score.
+        .where("code IS NOT NULL OR coalesce(slot, 0) = 0")
+        .withColumn("field", F.expr(sql.label_at([feature.table for feature in owners], "slot")))
     )
     table = LookupTable(weights.embeddings.select("field", "code", "weight"), ["field", "code"])
-    logit = sql.total(["max(base)", *(term(*numbered) for numbered in enumerate(embedded))])
-    return table.attach(unfolded).groupBy(row_key).agg(sigmoid(F.expr(logit)).alias("p"))
+    logit = F.expr(sql.total(["max(base)", *map(term, embedded)]))
+    return table.attach(slots).groupBy(row_key).agg(sigmoid(logit).alias("p"))

@@ -8,7 +8,7 @@ before any shuffle.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
@@ -21,16 +21,20 @@ _PROBED_SHARE = 0.01
 
 
 class TableSize(NamedTuple):
-    """Bytes in memory: of the whole table, and of its largest row."""
+    """Bytes in memory: of the whole table, and of the largest row without its key."""
 
     total: int
-    largest_row: int
+    largest_value: int
 
 
-def measure(table: DataFrame) -> TableSize:
+def measure(table: DataFrame, keys: Sequence[str]) -> TableSize:
     """Size a table from its values; file sizes and plan estimates can be off by orders of magnitude."""
-    row = " + ".join(_bytes(sql.name(column.name), column.dataType) for column in table.schema)
-    return TableSize(*table.selectExpr(f"coalesce(sum({row}), 0)", f"coalesce(max({row}), 1)").first())
+    row, value = _row_bytes(table, table.columns), _row_bytes(table, [c for c in table.columns if c not in keys])
+    return TableSize(*table.selectExpr(f"coalesce(sum({row}), 0)", f"coalesce(max({value}), 0)").first())
+
+
+def _row_bytes(table: DataFrame, columns: Sequence[str]) -> str:
+    return " + ".join(["8", *(_bytes(sql.name(column), table.schema[column].dataType) for column in columns)])
 
 
 def _bytes(value: str, kind: DataType) -> str:
@@ -52,7 +56,7 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str], size: TableSize | None = None):
         self.table = table
         self.keys = list(keys)
-        self.size = size or measure(table)
+        self.size = size or measure(table, keys)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``.
@@ -66,18 +70,24 @@ class LookupTable:
             return rows.join(F.broadcast(self.table), self.keys, "left")
 
         key_hash = F.xxhash64(*(F.col(key).cast(self.table.schema[key].dataType) for key in self.keys))
-        demand = materialize(rows.sample(_PROBED_SHARE, seed=0).groupBy(key_hash.alias("_hash")).count())
-        probed = demand.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        capacity = max(1, limit // self.size.largest_row)
-        # Fewer than ``capacity`` keys can each hold more than that fraction of the probed rows.
-        popular = F.broadcast(demand.where(F.col("count") > probed / capacity).select("_hash"))
-        is_popular = key_hash == F.col("_hash")
-
+        popular, is_popular = F.broadcast(self._popular_hashes(rows, key_hash, limit)), key_hash == F.col("_hash")
         head = F.broadcast(self.table.join(popular, is_popular, "left_semi"))
         answered_here = rows.join(popular, is_popular, "left_semi").join(head, self.keys, "left")
         tail = rows.join(popular, is_popular, "left_anti")
         return answered_here.unionByName(tail.join(self.table.hint("merge"), self.keys, "left"))
 
+    def _popular_hashes(self, rows: DataFrame, key_hash: Column, limit: int) -> DataFrame:
+        """The keys whose share of the requests exceeds their entry's share of ``limit`` bytes.
+
+        Shares add up to 1, so these entries together stay below the limit. Null keys and keys that the
+        table lacks count like any other.
+        """
+        entry_bytes = F.expr(f"{_row_bytes(rows, self.keys)} + {self.size.largest_value}")
+        probe = rows.sample(_PROBED_SHARE, seed=0)
+        demand = materialize(probe.groupBy(key_hash.alias("_hash"), entry_bytes.alias("bytes")).count())
+        requests = demand.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        return demand.where(F.col("count") > F.col("bytes") * (requests / limit)).select("_hash")
+
     def fold(self, rows: DataFrame, row_key: str, slots: str, aggregates: Mapping[str, str]) -> DataFrame:
         """Look up every entry of the array column ``slots`` and aggregate what is found per row.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicktable.features import require_choice
 from clicktable.functions import losses, sql
 from clicktable.functions.losses import RowMeasure
-from clicktable.operators.ordering import SLICE, ordered_slices, positions, top_per_group
+from clicktable.operators.ordering import SLICE, ordered_slices, positions, slice_per_task, top_per_group
 from clicktable.operators.vocabulary import field_list
 
 # A group metric maps predictions and group columns to those columns and ``metric_value``.
@@ -96,7 +96,8 @@ def evaluate(
         if small_groups:
             summed = _merge_in_order(levels, by, "score")
         else:
-            slices = _merge_in_order(ordered_slices(levels, [*by, "score"]), [SLICE, *by], "score")
+            ranked = slice_per_task(ordered_slices(levels, [*by, "score"]))
+            slices = _merge_in_order(ranked, [SLICE, *by], "score")
             summed = _merge_in_order(slices, by, SLICE)
     else:
         summed = flagged.groupBy(*by).agg(*totals)

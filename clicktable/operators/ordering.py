@@ -27,6 +27,11 @@ def ordered_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for windows within slices. Left to hashing, several slices of a huge group would share a task."""
+    return sliced.repartitionById(shuffle_width(sliced.sparkSession), SLICE)
+
+
 def positions(
     rows: DataFrame,
     order: Sequence[str | Column],
@@ -98,7 +103,7 @@ def preceding(
     same_run = [F.col(key).eqNullSafe(F.col(f"_carried.{key}")) for key in run]
 
     earlier_rows = _earlier(run, order)
-    local = sliced.withColumns({name: total.over(earlier_rows) for name, total in totals.items()})
+    local = slice_per_task(sliced).withColumns({name: total.over(earlier_rows) for name, total in totals.items()})
     return local.join(F.broadcast(carried), same_run, "left").select(
         *rows.columns,
         *((F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in sums),

@@ -11,7 +11,9 @@ from clicktable.functions.seeded import HELD_OUT_SHARE, held_out
 from clicktable.operators.ordering import positions, shuffled_positions
 
 
-def split_by_hash(rows: DataFrame, key: str, seed: int = 2021, share: float = HELD_OUT_SHARE) -> tuple[DataFrame, DataFrame]:
+def split_by_hash(
+    rows: DataFrame, key: str, seed: int = 2021, share: float = HELD_OUT_SHARE
+) -> tuple[DataFrame, DataFrame]:
     """Training rows, and about ``share`` test rows. Needs no shuffle, and new rows never move old ones."""
     is_test = held_out(key, seed, share)
     return rows.where(~is_test), rows.where(is_test)

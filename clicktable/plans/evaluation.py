@@ -1,4 +1,4 @@
-"""Queries that judge the logged predictions."""
+"""Queries that evaluate the logged predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

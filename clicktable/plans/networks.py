@@ -36,7 +36,7 @@ def _side_by_side(variants: Mapping[str, Model]) -> Model:
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the click log, score its held-out fifth with the saved click model, and report AUC."""
     impressions = read_table(spark, data_dir, "impressions", spread_by="row_id")
-    return jobs.evaluate_checkpoint(impressions, click_checkpoint(spark, data_dir), scratch_folder(spark, "encoders"))
+    return jobs.evaluate_checkpoint(impressions, click_checkpoint(spark, data_dir), scratch_folder(spark, "quality"))
 
 
 def score_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def score_layered_experts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_multitask_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all samples with the stored gated-experts model, and judge each task against its label."""
+    """Score all samples with the stored gated-experts model, and evaluate each task against its label."""
     model = multitask.GatedExperts(_SAMPLE)
     scored = _score_samples(spark, data_dir, "gated_experts", model, *(task.label for task in model.tasks))
     return task_metrics(model, scored, ["auc", "logloss", "accuracy"]).drop("n_skipped")

@@ -31,7 +31,7 @@ NUMBERS = f"""numbers AS (
 
 LINES = r"""pieces AS (
     SELECT *, string_split(raw_line, chr(9)) AS p, (file_name = 'train.txt')::INT AS k FROM impression_lines),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN len(p) != 39 + k THEN 'field_count'
         WHEN k = 1 AND p[1] NOT IN ('0', '1') THEN 'label'
         WHEN NOT list_bool_and([regexp_full_match(x, '(-?[0-9]{1,9})?') FOR x IN p[k + 1:k + 13]])
@@ -43,7 +43,7 @@ lines AS (
         CASE WHEN status = 'ok' AND k = 1 THEN try_cast(p[1] AS INT) END AS label,
         CASE WHEN status = 'ok' THEN [try_cast(x AS INT) FOR x IN p[k + 1:k + 13]] END AS counters,
         CASE WHEN status = 'ok' THEN [nullif(x, '') FOR x IN p[k + 14:]] END AS tokens
-    FROM judged),
+    FROM checked),
 line_tokens AS (
     SELECT line_id, file_name, unnest(range(1, 27)) AS f, unnest(tokens) AS token
     FROM lines WHERE status = 'ok')"""

@@ -1,13 +1,15 @@
 """The Spark session, and the settings that operators read from it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-BROADCAST_LIMIT = "clicktable.broadcastBytes"
-ROWS_PER_BLOCK = "clicktable.rowsPerBlock"
+BROADCAST_LIMIT = "spark.clicktable.broadcastBytes"
+ROWS_PER_BLOCK = "spark.clicktable.rowsPerBlock"
 
 
 def session_builder(name: str = "clicktable") -> SparkSession.Builder:
@@ -42,6 +44,13 @@ def rows_per_block(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_BLOCK, "65536"))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed through Arrow, they need no Python tasks to be read."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

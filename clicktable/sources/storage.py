@@ -1,11 +1,18 @@
 """Paths on the cluster's file system, scratch space and lineage cuts."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 class Location:
     """A file or folder on any file system that the Spark session can reach."""
@@ -28,6 +35,10 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -50,11 +61,11 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write(self, content: str | bytes) -> None:
         """Create a small file. An existing one is never replaced."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 
@@ -95,3 +106,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed there."""
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _shipping:
+        # A package that runs from an archive was given to spark-submit, which has already sent it.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = Location(spark, f"{scratch_folder(spark, package.name)}.zip")
+        target.write(content.getvalue())
+        context.addPyFile(target.uri())
+        _shipped_to.add(context.applicationId)

@@ -80,7 +80,7 @@ class VersionStore:
     def publish(self, draft: Version, **details) -> Version:
         """Make ``draft`` the latest version, with ``details`` recorded in its manifest."""
         details = draft.details | details
-        (draft.folder / _MANIFEST).write_text(json.dumps({"details": details, "schemas": draft.schemas}))
+        (draft.folder / _MANIFEST).write(json.dumps({"details": details, "schemas": draft.schemas}))
         number = max(self._numbers(), default=0) + 1
         target = self._location(number)
         draft.folder.rename_to(target)

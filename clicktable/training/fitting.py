@@ -16,7 +16,7 @@ from clicktable.models.base import Model
 from clicktable.models.scoring import Scorer
 from clicktable.models.weights import Weights, fresh_weights
 from clicktable.operators.metrics import evaluate, require_metrics
-from clicktable.session import rows_per_block
+from clicktable.session import rows_per_block, small_table
 from clicktable.sources.storage import materialize
 from clicktable.training.settings import Settings
 from clicktable.training.trainer import Trainer, mean_loss
@@ -51,7 +51,8 @@ def count_and_label_means(model: Model, rows: DataFrame) -> tuple[int, list[floa
     """The number of training rows and each task's mean label. Refuses labels that a task cannot learn."""
     labels = [F.col(task.label).cast("double") for task in model.tasks]
     fitting = [y.between(0, 1) if task.kind == "binary" else F.abs(y) < inf for y, task in zip(labels, model.tasks)]
-    count, means, good = rows.agg(F.count("*"), F.array(*map(F.avg, labels)), F.array(*map(F.count_if, fitting))).first()
+    summary = rows.agg(F.count("*"), F.array(*map(F.avg, labels)), F.array(*map(F.count_if, fitting)))
+    count, means, good = summary.first()
     for task, usable in zip(model.tasks, good):
         if usable < count:
             raise ValueError(f"{count - usable} rows have no valid {task.kind} label in {task.label!r}")
@@ -71,20 +72,17 @@ def task_metrics(
     return evaluate(each_task, metrics, [*by, "task"], binary=F.col("is_binary"), small_groups=small)
 
 
-class _Judge:
-    """Scores the validation rows, and perhaps the training rows, in one pass and measures the result."""
+class _Evaluation:
+    """Scores several sets of rows in one pass, and names each set's metrics with its own prefix."""
 
-    def __init__(self, model: Model, row_key: str, metrics: Sequence[str], parts: dict[str, DataFrame]):
-        self._model, self._row_key, self._metrics, self._prefixes = model, row_key, metrics, list(parts)
-        marked = [rows.withColumn("_prefix", F.lit(prefix)) for prefix, rows in parts.items()]
-        if marked:
-            self._rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), marked)
-            self._count = self._rows.count()
+    def __init__(self, model: Model, row_key: str, metrics: Sequence[str], sets: dict[str, DataFrame]):
+        self._model, self._row_key, self._metrics, self._prefixes = model, row_key, metrics, list(sets)
+        marked = (rows.withColumn("_prefix", F.lit(prefix)) for prefix, rows in sets.items())
+        self._rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), marked)
+        self._count = self._rows.count()
 
     def __call__(self, weights: Weights) -> tuple[dict, DataFrame | None]:
         """The metric values by name, and the validation rows' predictions."""
-        if not self._prefixes:
-            return {}, None
         labels = [task.label for task in self._model.tasks]
         scorer = Scorer(self._model, weights)
         scored = materialize(scorer.score(self._rows, self._row_key, [*labels, "_prefix"], self._count))
@@ -121,17 +119,17 @@ def fit(
     last = resume or Epoch(0, fresh_weights(rows.sparkSession, model, settings.seed, label_means), [], None)
     trainer = Trainer(model, settings, last.weights)
     bound = trainer.bind(rows, row_key)
-    parts = {"": rows if training_metrics else None, VALIDATION: validation}
-    judge = _Judge(model, row_key, metrics, {prefix: part for prefix, part in parts.items() if part is not None})
+    sets = ({"": rows} if training_metrics else {}) | ({} if validation is None else {VALIDATION: validation})
+    evaluation = _Evaluation(model, row_key, metrics, sets) if sets else lambda weights: ({}, None)
     if last.number >= settings.epochs:
-        return replace(last, predictions=judge(last.weights)[1])
+        return replace(last, predictions=evaluation(last.weights)[1])
 
     for number in range(last.number + 1, settings.epochs + 1):
         began = time.monotonic()
         loss = mean_loss(list(trainer.run(trainer.order(bound, count, number), count)))
         values = {"epoch": number, "loss": loss, "samples_per_second": count / (time.monotonic() - began)}
         weights = trainer.weights
-        measured, predictions = judge(weights)
+        measured, predictions = evaluation(weights)
         last = Epoch(number, weights, [*last.history, values | measured], predictions)
         log.info("finished an epoch: %s", last.values)
         stops = [hook(last) for hook in hooks]
@@ -142,10 +140,5 @@ def fit(
 
 def history_table(spark: SparkSession, history: Sequence[dict]) -> DataFrame:
     """A history as ``epoch, name, value``."""
-    rows = [
-        f"({values['epoch']}, {sql.text(name)}, {'DOUBLE(NULL)' if value is None else sql.double(value)})"
-        for values in history
-        for name, value in values.items()
-        if name != "epoch"
-    ]
-    return spark.sql(f"VALUES {', '.join(rows)} AS history (epoch, name, value)").coalesce(1)
+    rows = [(values["epoch"], name, values[name]) for values in history for name in values if name != "epoch"]
+    return small_table(spark, rows, "epoch int, name string, value double")

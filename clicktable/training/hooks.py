@@ -11,7 +11,7 @@ from clicktable.training.fitting import Epoch
 
 @dataclass(frozen=True)
 class Monitor:
-    """A recorded value to judge epochs by. An improvement must exceed ``margin``.
+    """A recorded value to compare epochs by. An improvement must exceed ``margin``.
 
     Unless ``maximize`` says otherwise, AUC and accuracy should rise and everything else should fall.
     """

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicktable.functions import sql
@@ -108,12 +108,14 @@ class Trainer:
         # Workers that step on their own need no exactly equal batches, so a hash spares the ranking.
         return bound.withColumn("pos", F.pmod(random_long("_key", self.settings.seed, epoch), F.lit(max(1, count))))
 
+    def step_of_position(self) -> Column:
+        """The step in which the next pass takes the row at ``pos``."""
+        return F.expr(f"{self.steps + 1} + pos DIV {self.rows_per_step}")
+
     def run(self, ordered: DataFrame, count: int) -> Iterator[Merge]:
         """Train once on every bound row, by ``pos`` below ``count``, and yield after each merge."""
         before, total = self.steps, ceil(count / self.rows_per_step)
-        dealt = ordered.selectExpr(
-            "*", f"{before + 1} + pos DIV {self.rows_per_step} AS {STEP}", f"INT(pos % {self.workers}) AS {BLOCK}"
-        )
+        dealt = ordered.withColumns({STEP: self.step_of_position(), BLOCK: F.expr(f"INT(pos % {self.workers})")})
         # A merge schedule that the caller chose holds across passes; otherwise each pass starts its own.
         origin = before - before % self._sync_every if self.settings.sync_every else before
         for steps, rows in self._stretches(dealt, range(before + 1, before + total + 1), origin):
@@ -189,8 +191,8 @@ class Trainer:
         if not isfinite(loss):
             raise FloatingPointError(f"the loss is no longer finite at step {self.steps}; lower the rate")
         if step:
-            gradient = mean * (min(count, self.workers) / count) + self.settings.weight_decay * self._network
-            self._network, state = self._rule.update(self._network, gradient, self._network_state, step)
+            gradient = mean * (min(count, self.workers) / count)
+            self._network, state = self._flat.step(self._network, gradient, self._network_state, self.settings, step)
         else:
             self._network = mean
         self._network_state = state

@@ -1,13 +1,13 @@
 """What one task does with its share of the rows between two merges."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from clicktable.models.base import Model
 from clicktable.models.blocks import BLOCK, Block, chunks, matrix
-from clicktable.models.layers import Layers
+from clicktable.models.layers import STATISTICS, Layers
 from clicktable.models.tensor import gradients
 from clicktable.models.weights import STATE
 from clicktable.training.merging import report, start_new_embeddings, step_rows
@@ -15,6 +15,8 @@ from clicktable.training.settings import Settings
 
 STEP = "_step"
 
+_STATISTICS_PACE = 0.1
+
 
 class FlatNetwork:
     """Lays a network's matrices end to end in one vector, and reads them back."""
@@ -22,6 +24,7 @@ class FlatNetwork:
     def __init__(self, layers: Mapping[str, np.ndarray]):
         self._shapes = {name: array.shape for name, array in layers.items()}
         self._ends = np.cumsum([array.size for array in layers.values()], dtype=np.int64)
+        self._statistics = np.flatnonzero(self.join({name: name.endswith(STATISTICS) for name in layers}))
 
     def join(self, layers: Mapping[str, np.ndarray | float]) -> np.ndarray:
         pieces = [np.broadcast_to(layers[name], shape).ravel() for name, shape in self._shapes.items()]
@@ -32,8 +35,17 @@ class FlatNetwork:
         return {name: piece.reshape(shape) for (name, shape), piece in zip(self._shapes.items(), pieces)}
 
     def constant(self, linear: float, other: float) -> np.ndarray:
-        """One number for the dense values' linear weights and another for all other tensors."""
-        return self.join({name: linear if name.endswith("dense") else other for name in self._shapes})
+        """One number for the dense values' linear weights, another for all other learned tensors, else 0."""
+        numbers = self.join({name: linear if name.endswith("dense") else other for name in self._shapes})
+        numbers[self._statistics] = 0
+        return numbers
+
+    def step(self, network: np.ndarray, gradient: np.ndarray, state: Sequence, settings: Settings, step: int) -> tuple:
+        """The network and its state after one step. For a statistic, ``gradient`` holds the batch's own value."""
+        moved, state = settings.rule().update(network, gradient + settings.weight_decay * network, state, step)
+        own, pace = self._statistics, max(_STATISTICS_PACE, 1 / step)
+        moved[own] = network[own] + pace * (gradient[own] - network[own])
+        return moved, state
 
 
 class Worker:
@@ -66,10 +78,9 @@ class Worker:
         state = matrix(self._block.embeddings[STATE], rule.state_size * values.shape[1], np.float32)
         for step, start, stop in self._batches:
             of_network, used, of_embeddings = self._gradient(network, step, start, stop)
-            of_network /= stop - start
-            of_network += settings.weight_decay * network
-            network, network_state = rule.update(network, of_network, network_state, step)
-            step_rows(values, state, used, of_embeddings / (stop - start), settings, step)
+            size = stop - start
+            network, network_state = self._flat.step(network, of_network / size, network_state, settings, step)
+            step_rows(values, state, used, of_embeddings / size, settings, step)
         numbers = np.hstack([values[: len(state)], state])
         return report([network, *network_state], self._mean_loss, self._block.embeddings, numbers)
 
@@ -85,8 +96,8 @@ class Worker:
             per_task = zip(self._losses, self._labels[chunk].T, model.outputs)
             loss = sum(measure(y, outputs[name]) for measure, y, name in per_task) + model.extra_loss(outputs)
             by_slot, *by_tensor = gradients(loss, [embedded, *layers.tensors.values()])
-            for so_far, gradient in zip(self._flat.split(of_network).values(), by_tensor):
-                so_far += gradient
+            for (name, so_far), gradient in zip(self._flat.split(of_network).items(), by_tensor):
+                so_far += layers.observed[name] * batch.size if name in layers.observed else gradient
             of_slots.append(by_slot.reshape(-1, block.layout.width))
             total += float(loss.value.sum())
 

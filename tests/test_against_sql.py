@@ -10,7 +10,8 @@ from tests.compare import assert_same_rows, run_sql
 
 
 def _stated_queries() -> list:
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    listed = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(found.name) for found in listed]
     return [
         pytest.param(getattr(module, query), statement, id=query)
         for module in modules

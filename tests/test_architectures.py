@@ -26,6 +26,7 @@ _VARIANTS = [
     *(("product", {"kernel": kernel}) for kernel in ("num", "vec", "mat")),
     *(("squeeze_bilinear", {"matrix_per": unit}) for unit in ("field", "model")),
     *(("interest_evolution", {"evolution": way, "negatives": {"item_id": "unclicked"}}) for way in EVOLUTIONS),
+    ("hybrid", {"batch_norm": True}),
     ("cross", {"form": "matrix", "hidden": ()}),
     ("compressed", {"maps": (6, 4, 2), "split_half": False}),
     ("region_mixture", {"bias_features": [USER, CONTEXT], "shared_scores": True}),

@@ -52,7 +52,8 @@ def test_layout_with_clashing_names(spark):
 
 
 def test_the_flat_input_follows_the_layout(spark, tiny_dir):
-    layout = [row for row in _laid_out_by_hand(table_rows(tiny_dir, "feature_catalog")) if row["feature_set"] == "sequence"]
+    declarations = table_rows(tiny_dir, "feature_catalog")
+    layout = _laid_out_by_hand([row for row in declarations if row["feature_set"] == "sequence"])
     expected = []
     for sample in table_rows(tiny_dir, "sequence_samples"):
         x = []

@@ -26,6 +26,10 @@ def _problem(spark, data_dir):
     return start, lambda w: x.T @ (sigmoid(x @ w) - y) / len(y)
 
 
+def _fading(newest_first, rate, power):
+    return sum((1 - rate) * rate**age * gradient**power for age, gradient in enumerate(newest_first))
+
+
 def test_three_steps_of_each_optimizer(spark, awkward_dir, as_if_large):
     start, gradient = _problem(spark, awkward_dir)
     final = {}
@@ -33,15 +37,12 @@ def test_three_steps_of_each_optimizer(spark, awkward_dir, as_if_large):
         w, past = np.array(list(start.values())), []
         for step in (1, 2, 3):
             past.insert(0, gradient(w) + 0.00001 * w)
-
-            def fading(rate, power):
-                return sum((1 - rate) * rate**age * g**power for age, g in enumerate(past))
-
+            mean, square = _fading(past, 0.9, 1) / (1 - 0.9**step), _fading(past, 0.999, 2) / (1 - 0.999**step)
             moves = {
                 "sgd": 0.01 * past[0],
-                "adam": 0.001 * fading(0.9, 1) / (1 - 0.9**step) / (np.sqrt(fading(0.999, 2) / (1 - 0.999**step)) + 1e-8),
+                "adam": 0.001 * mean / (np.sqrt(square) + 1e-8),
                 "adagrad": 0.01 * past[0] / (np.sqrt(sum(g * g for g in past)) + 1e-10),
-                "rmsprop": 0.01 * past[0] / (np.sqrt(fading(0.99, 2)) + 1e-8),
+                "rmsprop": 0.01 * past[0] / (np.sqrt(_fading(past, 0.99, 2)) + 1e-8),
             }
             w = w - moves[name]
         final[name] = w

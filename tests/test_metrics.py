@@ -30,8 +30,10 @@ def test_no_predictions_give_one_row_without_values(spark):
 
 
 def test_estimated_auc(spark, small_dir):
-    exact = run_sql(f"WITH {OUTCOMES}, {quality('outcomes', 'task')} SELECT task, n, positives, auc FROM quality", small_dir)
-    assert_same_rows(evaluation.auc_approx(spark, small_dir), exact, tolerance=0.002)
+    statement = f"WITH {OUTCOMES}, {quality('outcomes', 'task')} SELECT task, n, positives, auc FROM quality"
+    exact, estimated = run_sql(f"{statement} ORDER BY task", small_dir), evaluation.auc_approx(spark, small_dir)
+    expected = [row | {"auc": pytest.approx(row["auc"], abs=0.002)} for row in exact]
+    assert [row.asDict() for row in estimated.orderBy("task").collect()] == expected
 
 
 def test_estimated_auc_when_all_scores_crowd_together(spark):
@@ -69,7 +71,8 @@ def test_estimated_clip_points(spark, awkward_dir):
 def test_a_callers_own_metric_and_loss(spark):
     rows = _outcomes(spark, [("a", 1.0, 0.75), ("a", 0.0, 0.5), ("b", 1.0, 0.25)])
     worst_miss = metrics.aggregate_metric(lambda y, p: F.max(F.abs(y - p)))
-    assert sorted(map(tuple, metrics.per_group(rows, ["task"], worst_miss).collect())) == [("a", 2, 1, 0.5), ("b", 1, 1, 0.75)]
+    per_task = metrics.per_group(rows, ["task"], worst_miss).collect()
+    assert sorted(map(tuple, per_task)) == [("a", 2, 1, 0.5), ("b", 1, 1, 0.75)]
     kinds = {"a": "binary", "absent": "regression"}
     found = metrics.multitask_loss(rows, kinds, [lambda y, p: 4 * p, "mae"]).orderBy("task")
     assert list(map(tuple, found.collect())) == [("a", 2, 5.0, 2.5, 5.0), ("absent", 0, 0.0, None, 5.0)]

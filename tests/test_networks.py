@@ -107,7 +107,7 @@ def test_stream_scores(spark, tiny_dir):
     assert_same_rows(streams.stream_score_checkpoint(spark, tiny_dir), expected)
 
 
-def test_each_task_of_a_stored_model_is_judged_against_its_own_label(spark, tiny_dir):
+def test_each_task_of_a_stored_model_is_evaluated_against_its_own_label(spark, tiny_dir):
     samples = read_table(spark, tiny_dir, "sequence_samples")
     scored = networks.score_gated_experts(spark, tiny_dir).join(samples, "sample_id").toPandas()
     found = {row.task: row.auc for row in networks.evaluate_multitask_model(spark, tiny_dir).collect()}
@@ -125,8 +125,8 @@ def test_tasks_and_column_expressions_pool_lists_alike(spark, tiny_dir, pooling)
 
 
 def test_inputs_are_bound_by_name(spark, tiny_dir):
-    rows, weights = read_table(spark, tiny_dir, "encoded_impressions"), stored.display_weights(spark, tiny_dir, "hybrid")
-    model = Hybrid(display_features())
+    rows = read_table(spark, tiny_dir, "encoded_impressions")
+    model, weights = Hybrid(display_features()), stored.display_weights(spark, tiny_dir, "hybrid")
     expected = [row.asDict() for row in score(rows, "row_id", model, weights).collect()]
     assert_same_rows(score(rows.select(*reversed(rows.columns)), "row_id", model, weights), expected)
     assert score(rows.where("row_id < 0"), "row_id", model, weights).count() == 0
@@ -135,8 +135,8 @@ def test_inputs_are_bound_by_name(spark, tiny_dir):
 
 
 def test_weights_that_do_not_fit_are_refused(spark, tiny_dir):
-    rows, weights = read_table(spark, tiny_dir, "encoded_impressions"), stored.display_weights(spark, tiny_dir, "hybrid")
-    model = Hybrid(display_features())
+    rows = read_table(spark, tiny_dir, "encoded_impressions")
+    model, weights = Hybrid(display_features()), stored.display_weights(spark, tiny_dir, "hybrid")
     with pytest.raises(ValueError, match="deep.w1"):
         score(rows, "row_id", Hybrid(display_features()[1:]), weights)
     with pytest.raises(ValueError, match="lack the tensor 'out'"):

@@ -79,7 +79,11 @@ def test_negatives_are_known_items_that_the_user_never_clicked(spark, small_dir)
 def test_negatives_are_even_for_a_user_who_clicked_nearly_everything(spark, as_if_large):
     # User 0 leaves the items 0, 14 and 29 unclicked, user 1 leaves none, and both click an unknown item.
     log = spark.range(3100).selectExpr(
-        "id AS event_id", "timestamp_seconds(0) AS event_ts", "'click' AS kind", "id % 2 AS user_id", "id % 31 AS item_id"
+        "id AS event_id",
+        "timestamp_seconds(0) AS event_ts",
+        "'click' AS kind",
+        "id % 2 AS user_id",
+        "id % 31 AS item_id",
     )
     log, items = log.where("user_id = 1 OR item_id NOT IN (0, 14, 29)"), spark.range(30).toDF("item_id")
     result = rows_of(events.sample_negatives(log, items))

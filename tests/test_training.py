@@ -11,7 +11,7 @@ from clicktable.functions.optimizers import OPTIMIZERS
 from clicktable.functions.seeded import held_out
 from clicktable.jobs import training as jobs
 from clicktable.models.base import Task
-from clicktable.models.factorized import Hybrid, Linear
+from clicktable.models.factorized import ClickModel, Hybrid, Linear
 from clicktable.models.multitask import ClickThenConvert
 from clicktable.models.scoring import score
 from clicktable.models.sequences import HistoryAttention
@@ -113,6 +113,22 @@ def test_penalties_shrink_the_weights(rows):
     assert held[0] < 0.8 * free[0] and held[1] < 0.5 * free[1]
 
 
+@pytest.mark.parametrize("sync_every", [1, None])
+def test_a_normalization_stores_the_statistics_of_its_batches(rows, sync_every):
+    model = Hybrid([DenseFeature("price")], hidden=(3,), batch_norm=True)
+    settings = Settings(batch_size=61, workers=1, sync_every=sync_every, rate=1e-9, weight_decay=0.5, layer_l2=0.5)
+    layers = fit(model, rows, "row_id", settings).weights.layers
+    inputs = np.outer(np.arange(61) / 61, layers["deep.w1"])
+    assert layers["deep.norm_scale1.mean"][0] == pytest.approx(inputs.mean(0), abs=1e-5)
+    assert layers["deep.norm_scale1.variance"][0] == pytest.approx(inputs.var(0), abs=1e-5)
+
+
+def test_one_absurd_value_does_not_spoil_the_weights(rows):
+    spiked = rows.withColumn("price", F.expr("IF(row_id = 9, -1e300, price)"))
+    weights = fit(ClickModel(_FEATURES, hidden=(8,)), spiked, "row_id", Settings(batch_size=4, workers=2)).weights
+    assert all(np.isfinite(array).all() for array in (*weights.layers.values(), *weights.layer_state.values()))
+
+
 def test_a_resumed_fit_ends_like_an_unbroken_one_however_the_rows_are_stored(spark, rows, tmp_path):
     model, settings = replace(_SMALL_HYBRID, dropout=0.2), Settings(epochs=2, batch_size=5, workers=3, rate=0.01)
     store = VersionStore(spark, tmp_path)
