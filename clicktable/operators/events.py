@@ -84,13 +84,11 @@ def target_history_features(events: DataFrame, item_embeddings: DataFrame, dim:
     ``affinity`` is the sum of dot products with all earlier clicks. That equals one dot product with the
     running sum of their vectors, so views and clicks are never paired.
     """
-    same_item = preceding(
-        actions(events), order=_TIMELINE, group=["user_id", "item_id"], sums={"n_same_item": "INT(is_click)"}
-    )
-    embedded = LookupTable(item_embeddings.select("item_id", "vec"), ["item_id"]).attach(same_item)
+    embedded = LookupTable(item_embeddings.select("item_id", "vec"), ["item_id"]).attach(actions(events))
+    same_item = preceding(embedded, _TIMELINE, group=["user_id", "item_id"], sums={"n_same_item": "INT(is_click)"})
     interest = {f"interest{place}": f"IF(is_click, DOUBLE(vec[{place}]), 0D)" for place in range(dim)}
     so_far = preceding(
-        embedded,
+        same_item,
         order=_TIMELINE,
         group=["user_id"],
         sums={"n_prior": "INT(is_click)", **interest},
@@ -116,11 +114,11 @@ def sample_negatives(events: DataFrame, items: DataFrame, seed: int = 1024) -> D
     """
     catalog = materialize(positions(items.select("item_id"), ["item_id"]))
     by_item = LookupTable(catalog, ["item_id"])
-    clicks = actions(events, ["click"]).select("event_id", "user_id", "item_id")
+    clicks = materialize(actions(events, ["click"]).select("event_id", "user_id", "item_id"))
     clicked = by_item.attach(clicks.select("user_id", "item_id").distinct()).where("pos IS NOT NULL")
     clicked = preceding(clicked, order=["pos"], group=["user_id"], sums={"clicked_before": "1"})
 
-    taken = LookupTable(clicked.groupBy("user_id").agg(F.count("*").alias("taken")), ["user_id"])
+    taken = LookupTable(materialize(clicked.groupBy("user_id").agg(F.count("*").alias("taken"))), ["user_id"])
     free = F.lit(catalog.count()) - F.zeroifnull("taken")
     place = F.when(free > 0, F.pmod(random_long("event_id", seed), free))
     draws = taken.attach(clicks).select("event_id", "user_id", "item_id", place.alias("place"))

@@ -1,7 +1,8 @@
 """Scores of the models without a network: sums over a row's codes, computed by a join and an aggregation."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from clicktable.functions import arrays, binding, sql
 from clicktable.functions.activations import sigmoid
 from clicktable.operators.embeddings import MEAN_GUARD
 from clicktable.operators.lookup import FieldTable, LookupTable, numbers_by_slot
+from clicktable.session import small_table
 
 _WEIGHT_SUM = "coalesce(sum(weight), 0D)"
 
@@ -61,8 +63,8 @@ def linear_scores(rows: DataFrame, row_key: str, weights: LinearWeights, task: s
     return summed.withColumn("logit", F.expr(f"logit + {weights.counter_term()}")).withColumn("p", p)
 
 
-def _power_sums(dim: int) -> dict[str, str]:
-    numbers = [f"DOUBLE(vec[{place}])" for place in range(dim)]
+def _power_sums(dim: int, factor: str = "1D") -> dict[str, str]:
+    numbers = [f"vec[{place}] * {factor}" for place in range(dim)]
     return {
         "_sums": sql.array(f"coalesce(sum({number}), 0D)" for number in numbers),
         "_squares": sql.array(f"coalesce(sum({number} * {number}), 0D)" for number in numbers),
@@ -94,26 +96,23 @@ def value_scaled_terms(
 
     Each counter joins the pairs with its row of ``counter_vectors`` times its value.
     """
-    counters = [sql.name(counter) for counter in weights.counters]
-    squared = [f"{counter} * {counter}" for counter in counters]
-    dimensions = list(enumerate(zip(*counter_vectors)))
-    sums = (f"_sums[{place}] + {sql.weighted_total(counters, column)}" for place, column in dimensions)
-    squares = (
-        f"_squares[{place}] + {sql.weighted_total(squared, [number**2 for number in column])}"
-        for place, column in dimensions
-    )
-    scaled = (f"{sql.double(weight)} * {value}" for value, weight in zip(counters, weights.dense, strict=True))
-    found = {"_weights": numbers_by_slot("DOUBLE(weight)", len(weights.fields)), **_power_sums(len(dimensions))}
+    dim, names = len(counter_vectors[0]), [*weights.counters, *weights.fields]
+    own = [
+        (name, 0, float(weight), list(map(float, vector)))
+        for name, weight, vector in zip(weights.counters, weights.dense, counter_vectors, strict=True)
+    ]
+    of_counters = small_table(rows.sparkSession, own, "field string, code bigint, weight double, vec array<double>")
+    table = FieldTable(of_counters.union(weights.embeddings.select(*of_counters.columns)), "code", names)
+    # A counter is code 0 with its own value, and a token is its code with the value 1.
+    slots = [f"struct(0L AS code, DOUBLE({sql.name(counter)}) AS value)" for counter in weights.counters]
+    slots += [f"struct(BIGINT({sql.name(field)}) AS code, 1D AS value)" for field in weights.fields]
+    unfolded = rows.selectExpr(sql.name(row_key), f"posexplode({sql.array(slots)}) AS (slot, input)")
+    sums = {"first_order": numbers_by_slot("weight * value", len(names)), **_power_sums(dim, "value")}
     return (
-        weights.table("weight", "vec")
-        .fold_fields(rows, row_key, found)
-        .fillna(0.0, list(weights.counters))
-        .withColumns({"_sums": F.expr(sql.array(sums)), "_squares": F.expr(sql.array(squares))})
-        .selectExpr(
-            sql.name(row_key),
-            f"concat({sql.array(scaled)}, _weights) AS first_order",
-            f"{_pair_products(len(dimensions))} AS second_order",
-        )
+        table.attach(unfolded.select(row_key, "slot", "input.*"))
+        .groupBy(row_key)
+        .agg(*(F.expr(value).alias(name) for name, value in sums.items()))
+        .selectExpr(sql.name(row_key), "first_order", f"{_pair_products(dim)} AS second_order")
     )
 
 
@@ -129,28 +128,33 @@ def mixture_scores(
     Without ``learners`` the gates' weights also give those scores. A ``bias_model`` multiplies ``p`` by its
     own probability, for effects such as the ad's position.
     """
-    count = len(regions.dense)
-    if count < 2:
+    if len(regions.dense) < 2:
         raise ValueError("a mixture needs at least two regions")
-    parts = {"_gate": (regions, "region_vec"), "_learner": (learners, "region_vec"), "_bias": (bias_model, "weight")}
-    table, fields, sums, logits = None, {}, {}, {}
-    for name, (weights, column) in parts.items():
-        if weights is None:
-            continue
-        own = weights.embeddings.where(F.col("field").isin(*weights.fields))
-        own = own.select("field", "code", F.col(column).alias(name))
-        table = own if table is None else table.join(own, ["field", "code"], "full")
-        fields |= dict.fromkeys(weights.fields)
-        places = {None: ""} if column == "weight" else {region: f"[{region}]" for region in range(count)}
-        sums[name] = sql.array(f"coalesce(sum({name}{place}), 0D)" for place in places.values())
-        logits[name] = sql.array(f"{name}[{region or 0}] + {weights.counter_term(region)}" for region in places)
-
-    scored = FieldTable(table, "code", list(fields)).fold_fields(rows, row_key, sums)
-    scored = scored.withColumns({name: F.expr(value) for name, value in logits.items()})
-    p = arrays.dot(F.col("gates"), F.transform("_learner" if learners else "_gate", sigmoid))
-    if bias_model:
+    models = {"_gate": regions}
+    if learners is not None:
+        models["_learner"] = learners
+    if bias_model is not None:
+        as_one_region = bias_model.embeddings.withColumn("region_vec", F.array("weight"))
+        models["_bias"] = replace(bias_model, embeddings=as_one_region, dense=[bias_model.dense])
+
+    p = arrays.dot(F.col("gates"), F.transform("_gate" if learners is None else "_learner", sigmoid))
+    if bias_model is not None:
         p = p * sigmoid(F.col("_bias")[0])
-    return scored.withColumn("gates", arrays.softmax(F.col("_gate"))).select(row_key, "gates", p.alias("p"))
+    scored = _region_logits(rows, row_key, models).withColumn("gates", arrays.softmax(F.col("_gate")))
+    return scored.select(row_key, "gates", p.alias("p"))
+
+
+def _region_logits(rows: DataFrame, row_key: str, models: Mapping[str, LinearWeights]) -> DataFrame:
+    """A column for each named model with its logit in every region, from one lookup for all of them."""
+    tables, sums, logits = [], {}, {}
+    for name, weights in models.items():
+        own, regions = weights.embeddings.where(F.col("field").isin(*weights.fields)), range(len(weights.dense))
+        tables.append(own.selectExpr("field", "code", f"region_vec AS {name}"))
+        sums[name] = sql.array(f"coalesce(sum({name}[{region}]), 0D)" for region in regions)
+        logits[name] = F.expr(sql.array(f"{name}[{region}] + {weights.counter_term(region)}" for region in regions))
+    table = reduce(lambda one, other: one.join(other, ["field", "code"], "full"), tables)
+    fields = sorted({field for weights in models.values() for field in weights.fields})
+    return FieldTable(table, "code", fields).fold_fields(rows, row_key, sums).withColumns(logits)
 
 
 def declared_linear_scores(

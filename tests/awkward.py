@@ -34,6 +34,12 @@ _CHANGES = {
         IF(row_id % 3 = 0, 1, c3) AS c3,
         IF(row_id % 3 = 1, 9000000000, c4) AS c4,
         IF(row_id % 9 = 0, -1, c5) AS c5) FROM source""",
+    "sequence_samples": """SELECT * REPLACE (
+        CASE sample_id % 3 WHEN 0 THEN min(user_id) OVER () WHEN 1 THEN -user_id ELSE user_id END AS user_id,
+        IF(sample_id % 7 = 0, 0, item_id) AS item_id,
+        CASE sample_id % 8 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN 2147483647 ELSE seq_length END AS seq_length,
+        [IF(item % 5 = 0, 0, item) FOR item IN hist_item] AS hist_item,
+        [IF(sample_id % 4 = 0, item_id, item) FOR item IN cart_item] AS cart_item) FROM source""",
     "ad_events": f"""WITH changed AS (SELECT * REPLACE (
         IF(event_id % 5 > 0, 7, user_id) AS user_id,
         IF(event_id % 2 = 0, to_timestamp(floor(epoch(event_ts) / 86400) * 86400), event_ts) AS event_ts,

@@ -18,7 +18,7 @@ from tests.formulas import Tensors, relu, sigmoid, softmax
 _SPARSE = [USER, ITEM, SparseFeature("shop"), SparseFeature("city")]
 _EMBEDDED = [*_SPARSE, replace(HISTORY, width=3), ListFeature("tags", width=2, pooling="max")]
 _ALL = [*_EMBEDDED, ListFeature("unclicked", table="item_id", width=3, pooling="sum"), CONTEXT]
-_WITHOUT_DENSE = ("pair_attention", "convolution", "cross_attention")
+WITHOUT_DENSE = ("pair_attention", "convolution", "cross_attention")
 
 _VARIANTS = [
     *((name, {}) for name in ARCHITECTURES),
@@ -44,7 +44,7 @@ def _inputs(model, random, rows=5):
 
 @pytest.mark.parametrize("name, options", _VARIANTS, ids=str)
 def test_gradients_match_finite_differences(name, options):
-    model = architecture(name, _EMBEDDED if name in _WITHOUT_DENSE else _ALL, **options)
+    model = architecture(name, _EMBEDDED if name in WITHOUT_DENSE else _ALL, **options)
     random = np.random.default_rng(3)
     embedded, valid, dense = _inputs(model, random)
     start = {tensor: array + random.normal(0, 0.05, array.shape) for tensor, array in model.starting_layers(1).items()}

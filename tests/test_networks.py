@@ -73,52 +73,52 @@ def test_impression_models(spark, awkward_dir, as_if_large, query, model, formul
         (networks.score_layered_experts, "layered_experts", Sample.layered_experts),
     ],
 )
-def test_sample_models(spark, tiny_dir, query, model, formula):
-    users = {row["user_id"]: row["vec"] for row in table_rows(tiny_dir, "user_embeddings")}
-    items = {row["item_id"]: row["vec"] for row in table_rows(tiny_dir, "item_embeddings")}
-    tensors = _tensors(tiny_dir, model)
+def test_sample_models(spark, awkward_dir, query, model, formula):
+    users = {row["user_id"]: row["vec"] for row in table_rows(awkward_dir, "user_embeddings")}
+    items = {row["item_id"]: row["vec"] for row in table_rows(awkward_dir, "item_embeddings")}
+    tensors = _tensors(awkward_dir, model)
     expected = [
         {"sample_id": row["sample_id"], **outputs}
-        for row in table_rows(tiny_dir, "sequence_samples")
+        for row in table_rows(awkward_dir, "sequence_samples")
         if (outputs := formula(Sample(row, users, items, tensors)))
     ]
-    assert_same_rows(query(spark, tiny_dir), expected)
+    assert_same_rows(query(spark, awkward_dir), expected)
 
 
-def test_checkpoint_evaluation(spark, tiny_dir):
-    held_out = [row for row in run_sql(encoding.PREPARE_TRAINING_TABLE_SQL, tiny_dir) if row["split"] == "test"]
-    labels, p = [row["label"] for row in held_out], _click_probabilities(tiny_dir, held_out)
+def test_checkpoint_evaluation(spark, awkward_dir):
+    held_out = [row for row in run_sql(encoding.PREPARE_TRAINING_TABLE_SQL, awkward_dir) if row["split"] == "test"]
+    labels, p = [row["label"] for row in held_out], _click_probabilities(awkward_dir, held_out)
     expected = {"n": len(p), "positives": sum(labels), "mean_p": np.mean(p), "auc": brute_force_auc(labels, p)}
-    assert_same_rows(networks.evaluate_checkpoint(spark, tiny_dir), [expected])
+    assert_same_rows(networks.evaluate_checkpoint(spark, awkward_dir), [expected])
 
 
-def test_an_empty_checkpoint_folder_means_fresh_weights(spark, tiny_dir, tmp_path):
-    impressions = read_table(spark, tiny_dir, "impressions")
+def test_an_empty_checkpoint_folder_means_fresh_weights(spark, awkward_dir, tmp_path):
+    impressions = read_table(spark, awkward_dir, "impressions")
     report = jobs.evaluate_checkpoint(impressions, f"{tmp_path}/none", f"{tmp_path}/encoders").first()
     assert report.n > 0 and report.mean_p == pytest.approx(0.5, abs=0.05)
 
 
-def test_stream_scores(spark, tiny_dir):
-    usable = [row for row in run_sql(streams.STREAM_DECODE_JSON_SQL, tiny_dir) if row["usable"]]
+def test_stream_scores(spark, awkward_dir):
+    usable = [row for row in run_sql(streams.STREAM_DECODE_JSON_SQL, awkward_dir) if row["usable"]]
     expected = [
         {"message_id": row["message_id"], "label": row["label"], "p": p}
-        for row, p in zip(usable, _click_probabilities(tiny_dir, usable))
+        for row, p in zip(usable, _click_probabilities(awkward_dir, usable))
     ]
-    assert_same_rows(streams.stream_score_checkpoint(spark, tiny_dir), expected)
+    assert_same_rows(streams.stream_score_checkpoint(spark, awkward_dir), expected)
 
 
-def test_each_task_of_a_stored_model_is_evaluated_against_its_own_label(spark, tiny_dir):
-    samples = read_table(spark, tiny_dir, "sequence_samples")
-    scored = networks.score_gated_experts(spark, tiny_dir).join(samples, "sample_id").toPandas()
-    found = {row.task: row.auc for row in networks.evaluate_multitask_model(spark, tiny_dir).collect()}
+def test_each_task_of_a_stored_model_is_evaluated_against_its_own_label(spark, awkward_dir):
+    samples = read_table(spark, awkward_dir, "sequence_samples")
+    scored = networks.score_gated_experts(spark, awkward_dir).join(samples, "sample_id").toPandas()
+    found = {row.task: row.auc for row in networks.evaluate_multitask_model(spark, awkward_dir).collect()}
     assert found == pytest.approx({t: brute_force_auc(scored[t], scored[f"p_{t}"]) for t in ("ctr", "ctcvr")})
 
 
 @pytest.mark.parametrize("pooling", ["sum", "mean", "max"])
-def test_tasks_and_column_expressions_pool_lists_alike(spark, tiny_dir, pooling):
+def test_tasks_and_column_expressions_pool_lists_alike(spark, awkward_dir, pooling):
     features = [USER, ITEM, replace(HISTORY, pooling=pooling), replace(CART, pooling=pooling), CONTEXT]
-    samples = read_table(spark, tiny_dir, "sequence_samples")
-    weights = stored.sample_weights(spark, tiny_dir, "list_linear")
+    samples = read_table(spark, awkward_dir, "sequence_samples")
+    weights = stored.sample_weights(spark, awkward_dir, "list_linear")
     as_table = LinearWeights(weights.embeddings, weights.layers["dense"][0], weights.layers["bias"].item())
     expected = [row.asDict() for row in declared_linear_scores(samples, "sample_id", features, as_table).collect()]
     assert_same_rows(score(samples, "sample_id", Linear(features), weights), expected)

@@ -13,10 +13,13 @@ from clicktable.jobs import training as jobs
 from clicktable.models.base import Task
 from clicktable.models.factorized import ClickModel, Hybrid, Linear
 from clicktable.models.multitask import ClickThenConvert
+from clicktable.models.registry import ARCHITECTURES, architecture
 from clicktable.models.scoring import score
 from clicktable.models.sequences import HistoryAttention
 from clicktable.models.weights import fresh_weights, load_weights
+from clicktable.operators.splits import split_by_hash
 from clicktable.plans import custom, streams, training
+from clicktable.plans.shared_sql import is_held_out
 from clicktable.session import ROWS_PER_BLOCK
 from clicktable.sources.tables import read_table
 from clicktable.sources.versions import VersionStore
@@ -24,7 +27,8 @@ from clicktable.training.fitting import Epoch, fit
 from clicktable.training.hooks import EarlyStopping, Monitor, SaveCheckpoints, restore_epoch
 from clicktable.training.settings import Settings
 from clicktable.training.trainer import Trainer
-from tests.compare import assert_same_rows, brute_force_auc, rows_of
+from tests.compare import assert_same_rows, brute_force_auc, rows_of, run_sql
+from tests.test_architectures import WITHOUT_DENSE
 
 _FEATURES = [SparseFeature("shop"), SparseFeature("city"), DenseFeature("price")]
 _SMALL_HYBRID = Hybrid(_FEATURES, hidden=(8,))
@@ -223,27 +227,59 @@ def test_no_rows_leave_the_starting_weights(rows):
     assert (last.values["loss"], last.weights.steps, last.predictions.count()) == (None, 0, 61)
 
 
+@pytest.mark.parametrize("name", list(ARCHITECTURES))
+def test_every_architecture_finds_a_planted_signal(spark, name):
+    # Even items are clicked. One user has a third of the rows, and some lists are null, short or empty.
+    planted = spark.range(600).selectExpr(
+        "id AS sample_id",
+        "IF(id % 3 = 0, 1, nullif(pmod(hash(id), 9), 0)) AS user_id",
+        "id % 10 AS item_id",
+        "IF(id % 7 = 0, NULL, array(20 + id % 11, 0)) AS hist_item",
+        "pmod(hash(id, 1), 5) AS seq_length",
+        "array(pmod(hash(id, 2), 100) / 100, NULL) AS context",
+        *(f"INT(id % 2 = 0) AS {label}" for label in ("label", "ctr", "ctcvr")),
+    )
+    features = [USER, ITEM, replace(HISTORY, width=3)] + ([] if name in WITHOUT_DENSE else [CONTEXT])
+    train, test = split_by_hash(planted, "sample_id")
+    settings = Settings(batch_size=8, workers=2, rate=0.01, init_deviation=0.01)
+    values = fit(architecture(name, features, hidden=(16,)), train, "sample_id", settings, test, ["auc"]).values
+    assert min(value for metric, value in values.items() if metric.endswith("auc")) > 0.9
+
+
 @pytest.mark.parametrize(
-    "query, label, prediction",
+    "query, table, seed, label, prediction",
     [
-        (training.train_click_model, "label", "p"),
-        (training.train_click_model_sharded, "label", "p"),
-        (training.train_declared_hybrid, "label", "p"),
-        (training.train_index_value_model, "label", "p"),
-        (training.train_cross_attention_model, "label", "p"),
-        (training.fit_with_early_stopping, "label", "p"),
-        (training.train_logistic, "label", "p"),
-        (training.train_factorization_machine, "label", "p"),
-        (training.train_region_mixture, "label", "p"),
-        (training.train_click_and_conversion, "ctr", "p_ctr"),
-        (training.train_history_attention, "ctr", "p"),
-        (custom.train_custom_model, "label", "p"),
-        (streams.stream_train_click_model, "label", "p"),
+        (training.train_click_model, "impressions", 2021, "label", "p"),
+        (training.train_click_model_sharded, "impressions", 2021, "label", "p"),
+        (training.train_declared_hybrid, "impressions", 2021, "label", "p"),
+        (training.train_index_value_model, "impressions", 2021, "label", "p"),
+        (training.train_cross_attention_model, "impressions", 2022, "label", "p"),
+        (training.train_logistic, "encoded_impressions", 2021, "label", "p"),
+        (training.train_factorization_machine, "encoded_impressions", 2021, "label", "p"),
+        (training.train_region_mixture, "encoded_impressions", 2021, "label", "p"),
+        (custom.train_custom_model, "encoded_impressions", 2021, "label", "p"),
+        (training.train_click_and_conversion, "sequence_samples", 2021, "ctr", "p_ctr"),
+        (training.train_history_attention, "sequence_samples", 2021, "ctr", "p"),
     ],
 )
-def test_trained_models_rank_unseen_rows(spark, small_dir, query, label, prediction):
-    result = query(spark, small_dir).toPandas()
-    assert brute_force_auc(result[label], result[prediction]) > 0.6
+def test_trained_models_rank_the_held_out_rows(spark, small_dir, query, table, seed, label, prediction):
+    result = query(spark, small_dir)
+    key = result.columns[0]
+    held_back = run_sql(f"SELECT {key}, {label} FROM {table} WHERE md5('{seed}:' || {key}) < '33333333'", small_dir)
+    assert_same_rows(result.select(key, label), held_back)
+    assert brute_force_auc(*zip(*result.select(label, prediction).collect())) > 0.6
+
+
+def test_the_best_epoch_ranks_the_validation_rows(spark, small_dir):
+    best = training.fit_with_early_stopping(spark, small_dir).where("is_best").toPandas()
+    assert best.row_id.is_unique and brute_force_auc(best.label, best.p) > 0.6
+
+
+def test_one_pass_over_the_stream_ranks_the_held_out_messages(spark, small_dir):
+    result = streams.stream_train_click_model(spark, small_dir)
+    usable = f"SELECT message_id, label FROM ({streams.STREAM_DECODE_JSON_SQL}) WHERE usable"
+    assert_same_rows(result.drop("p"), run_sql(f"{usable} AND {is_held_out('message_id')}", small_dir))
+    assert brute_force_auc(*zip(*result.select("label", "p").collect())) > 0.6
 
 
 def test_the_dwell_model_beats_the_mean(spark, small_dir):
