@@ -11,9 +11,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from clicktable.functions import sql
 from clicktable.models.base import Model
-from clicktable.models.blocks import BLOCK, Block, apply_to_blocks, chunks
+from clicktable.models.blocks import BLOCK, KEY, Block, apply_to_blocks, chunks
 from clicktable.models.layers import Layers
 from clicktable.models.weights import Weights, list_array, output_shapes
+from clicktable.operators.lookup import LookupTable
 from clicktable.session import parallelism, rows_per_block, shuffle_width
 
 
@@ -29,6 +30,11 @@ class Scorer:
         self._embeddings = self._layout.pack(weights.embeddings)
         self._layers = weights.embeddings.sparkSession.sparkContext.broadcast(weights.layers)
 
+    def keep_ready(self) -> "Scorer":
+        """Prepare for many small tables, such as a stream's, so that none of them reshuffles the embeddings."""
+        self._embeddings = LookupTable(self._embeddings, KEY).keep_ready().table
+        return self
+
     def score(self, rows: DataFrame, row_key: str, keep: Sequence[str] = (), count: int | None = None) -> DataFrame:
         """The unique ``row_key``, the columns ``keep`` and the model's outputs, in double precision.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from clicktable.functions import sql
-from clicktable.session import broadcast_limit
+from clicktable.session import broadcast_limit, shuffle_width
 from clicktable.sources.storage import materialize
 
 # The share of the rows that is counted to find popular keys. It decides their route, never the result.
@@ -58,6 +58,14 @@ class LookupTable:
         self.keys = list(keys)
         self.size = size or measure(table, keys)
 
+    def keep_ready(self) -> "LookupTable":
+        """Prepare for many joins: a table too large to broadcast is cached in key order, to be shuffled once."""
+        spark = self.table.sparkSession
+        if self.size.total > broadcast_limit(spark):
+            by_key = self.table.repartition(shuffle_width(spark), *self.keys).sortWithinPartitions(*self.keys)
+            self.table = by_key.persist()
+        return self
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``.
 
@@ -89,7 +97,7 @@ class LookupTable:
         return demand.where(F.col("count") > F.col("bytes") * (requests / limit)).select("_hash")
 
     def fold(self, rows: DataFrame, row_key: str, slots: str, aggregates: Mapping[str, str]) -> DataFrame:
-        """Look up every entry of the array column ``slots`` and aggregate what is found per row.
+        """Look up every entry of the array column ``slots`` and aggregate what is found per unique ``row_key``.
 
         The entries match the table's last key. ``aggregates`` are SQL over the table's columns, the
         0-based ``slot`` and the row's other columns, which are all kept. A row with no entries is

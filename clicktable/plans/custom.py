@@ -11,8 +11,7 @@ from clicktable.models.base import Model
 from clicktable.models.layers import pair_sum
 from clicktable.models.scoring import score
 from clicktable.models.tensor import Tensor
-from clicktable.operators.catalog import load_features
-from clicktable.plans.stored import display_weights
+from clicktable.plans.stored import declared_features, display_weights
 from clicktable.sources.storage import scratch_folder
 from clicktable.sources.tables import read_table
 from clicktable.training.fitting import Epoch
@@ -63,8 +62,7 @@ def score_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ``GatedPairs`` on the catalog's display features, and predict the held-out rows."""
-    features = load_features(read_table(spark, data_dir, "feature_catalog"), "display")
-    model = GatedPairs(features, hidden=(32,), activation=swish)
+    model = GatedPairs(declared_features(spark, data_dir, "display"), hidden=(32,), activation=swish)
     settings = Settings(epochs=3, batch_size=32, optimizer=Momentum(), loss=brier_loss, init_deviation=0.01)
     rows, out = read_table(spark, data_dir, "encoded_impressions"), scratch_folder(spark, "training")
     return train_with_holdout(model, rows, "row_id", out, settings, [stop_when_flat]).read("predictions")

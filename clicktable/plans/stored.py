@@ -1,15 +1,25 @@
-"""The stored weights of a data folder."""
+"""The declared features and stored weights of a data folder."""
+
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.features import ITEM, USER
+from clicktable.features import CART, DEFAULT_DIM, HISTORY, ITEM, NEGATIVES, USER, EmbeddedFeature, Feature
 from clicktable.functions import sql
 from clicktable.models.weights import Weights, read_layers
+from clicktable.operators.catalog import load_features
 from clicktable.sources.tables import read_table
 
 
+def declared_features(spark: SparkSession, data_dir: str, feature_set: str) -> list[Feature]:
+    """A set of the catalog, with the one vector size that pairwise terms and the shared item table need."""
+    shared = {feature.name: feature.table for feature in (HISTORY, NEGATIVES, CART)}
+    features = load_features(read_table(spark, data_dir, "feature_catalog"), feature_set, shared)
+    return [replace(f, dim=DEFAULT_DIM) if isinstance(f, EmbeddedFeature) else f for f in features]
+
+
 def stored_layers(spark: SparkSession, data_dir: str, model: str) -> dict[str, np.ndarray]:
     """The tensors of one model in ``layer_weights``."""
     return read_layers(read_table(spark, data_dir, "layer_weights").where(F.col("model") == model))

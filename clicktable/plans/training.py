@@ -20,7 +20,7 @@ from clicktable.models.factorized import FactorizationMachine, Hybrid, Linear, R
 from clicktable.models.multitask import ClickThenConvert
 from clicktable.models.registry import architecture
 from clicktable.models.sequences import HistoryAttention
-from clicktable.operators.catalog import load_features
+from clicktable.plans.stored import declared_features
 from clicktable.session import parallelism, rows_per_block, run_together
 from clicktable.sources.storage import scratch_folder
 from clicktable.sources.tables import read_table
@@ -135,12 +135,10 @@ def train_named_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each architecture's held-out metrics per task.
     """
-    declarations = read_table(spark, data_dir, "feature_catalog")
-    lists = dict.fromkeys(("hist_item", "neg_hist_item", "cart_item"), ITEM.table)
-    sequence = load_features(declarations, "sequence", tables=lists)
+    sequence = [ITEM, HISTORY, NEGATIVES, *declared_features(spark, data_dir, "sequence")]
     recurrent = {"evolution": "scaled_gate", "negatives": {ITEM.name: NEGATIVES.name}, "tasks": [Task("ctr")]}
     runs = [
-        ("cross", "encoded_impressions", load_features(declarations, "display"), {}),
+        ("cross", "encoded_impressions", declared_features(spark, data_dir, "display"), {}),
         ("interest_evolution", "sequence_samples", sequence, recurrent),
         ("gated_experts", "sequence_samples", [f for f in sequence if f.name != NEGATIVES.name], {}),
     ]

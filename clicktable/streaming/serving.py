@@ -18,6 +18,7 @@ class TokenEncoding(StreamJob):
     def __init__(self, vocabulary: DataFrame, out: str):
         super().__init__(vocabulary.sparkSession, out)
         self._encoder = TokenEncoder(vocabulary, TOKEN_FIELDS)
+        self._encoder.table.keep_ready()
         self.encoded = AppendTable(self.folder / "encoded", "line_id bigint, ids array<bigint>, n_unknown int")
         self.quarantine = AppendTable(
             self.folder / "quarantine", "line_id bigint, file_name string, reason string, raw_line string"
@@ -38,7 +39,7 @@ class MessageScoring(MessageJob):
 
     def __init__(self, model: Model, weights: Weights, out: str):
         super().__init__(weights.embeddings.sparkSession, out)
-        self._scorer = Scorer(model, weights)
+        self._scorer = Scorer(model, weights).keep_ready()
         self.scores = AppendTable(self.folder / "scores", "message_id bigint, label int, p double")
 
     def handle(self, usable, delivery):

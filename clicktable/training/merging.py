@@ -102,6 +102,7 @@ def merge_shard(
     pieces = _Totals(reports.filter(of_network), _PIECE)
     totals = _Totals(reports.filter(pc.invert(of_network)), width if step else width + state_width)
 
+    # Line the shard up with the reported keys first, in the order of their totals.
     stored_keys = stored.select(KEY).append_column("stored", pa.array(np.arange(stored.num_rows)))
     used_keys = totals.keys.append_column("used", pa.array(np.arange(totals.keys.num_rows)))
     keys = used_keys.join(stored_keys, KEY, join_type="full outer", use_threads=False).sort_by("used")
