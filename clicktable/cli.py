@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from clicktable.functions.optimizers import OPTIMIZERS
-from clicktable.jobs import preparation, raw_logs, scoring, training
+from clicktable.jobs import log_models, preparation, raw_logs, scoring
 from clicktable.models.factorized import click_model
 from clicktable.session import session_builder
 from clicktable.sources.click_log import read_lines
@@ -17,11 +17,11 @@ from clicktable.streaming.continuous import STREAM_SETTINGS, ContinuousTraining
 from clicktable.training.settings import Settings
 
 _TRAINING_JOBS = {
-    "click": (training.train_click_model, training.CLICK_SETTINGS),
-    "click-sharded": (training.train_click_model_sharded, training.SHARDED_SETTINGS),
-    "hybrid": (training.train_declared_hybrid, training.HYBRID_SETTINGS),
-    "index-value": (training.train_index_value_model, training.HYBRID_SETTINGS),
-    "cross-attention": (training.train_cross_attention_model, training.CROSS_ATTENTION_SETTINGS),
+    "click": (log_models.train_click_model, log_models.CLICK_SETTINGS),
+    "click-sharded": (log_models.train_click_model_sharded, log_models.SHARDED_SETTINGS),
+    "hybrid": (log_models.train_declared_hybrid, log_models.HYBRID_SETTINGS),
+    "index-value": (log_models.train_index_value_model, log_models.HYBRID_SETTINGS),
+    "cross-attention": (log_models.train_cross_attention_model, log_models.CROSS_ATTENTION_SETTINGS),
 }
 _SETTING_OPTIONS = {
     "epochs": {"type": int},
@@ -67,6 +67,10 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(results.folder)
 
 
+def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(log_models.predict(arguments.source, arguments.trained, arguments.out, arguments.labelled).folder)
+
+
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     scoring.evaluate_checkpoint(arguments.source, arguments.checkpoints, arguments.out).show()
 
@@ -104,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "train a model on a log", _LOG_HELP)
     train.add_argument("--model", choices=list(_TRAINING_JOBS), default="click")
     train.add_argument("--resume", action="store_true", help="go on from the latest checkpoint")
+    predict = command("predict", _predict, "score a log with a trained model", "a .parquet table or text")
+    predict.add_argument("--trained", required=True, help="the output folder of a training run")
+    predict.add_argument("--labelled", action="store_true", help="the text's lines start with a label")
     stream = command("train-stream", _train_stream, "train the click model from messages", "a message table")
     stream.add_argument("--topic", default="json")
     stream.add_argument("--kafka", action="store_true", help="read the source as Kafka bootstrap servers")

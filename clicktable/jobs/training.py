@@ -1,136 +1,42 @@
-"""Training jobs.
+"""Jobs that fit any model to model-ready rows.
 
 Each leaves its model in ``<out>/checkpoints``, and publishes and returns ``<out>/results``: the tables
-``predictions`` for the held-out rows and ``history``. Jobs that start at the click log keep the encoded
-tables in ``<out>/prepared``.
+``predictions`` for the rows it was not trained on, and ``history``.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.columns import TOKEN_FIELDS
-from clicktable.features import SparseFeature, display_features, of_kind
-from clicktable.jobs.preparation import prepare
-from clicktable.jobs.raw_logs import ClickLog, load_impressions
 from clicktable.models.base import Model
-from clicktable.models.factorized import Hybrid, IndexValue, click_model
-from clicktable.models.interactions import CrossAttention
 from clicktable.models.scoring import score
-from clicktable.operators.counters import ranges
 from clicktable.operators.splits import split_by_hash, split_tail
-from clicktable.operators.vocabulary import MIN_COUNT
-from clicktable.sources import feature_sizes
 from clicktable.sources.storage import materialize
 from clicktable.sources.versions import Version, VersionStore
 from clicktable.training.fitting import Epoch, Hook, fit, history_table
 from clicktable.training.hooks import EarlyStopping, Monitor, SaveCheckpoints, restore_epoch
 from clicktable.training.settings import Settings
 
-# The full-length schedule of each job.
-CLICK_SETTINGS = Settings(epochs=100, batch_size=1024, rate=0.00005, weight_decay=0.001)
-SHARDED_SETTINGS = Settings(epochs=100, batch_size=1024, sync_every=1, rate=0.0005, weight_decay=0.0001)
-HYBRID_SETTINGS = Settings(epochs=100, batch_size=128, rate=0.00005, weight_decay=0.00001)
-CROSS_ATTENTION_SETTINGS = Settings(epochs=100, batch_size=1024, rate=0.001)
-EARLY_STOPPING_SETTINGS = Settings(epochs=10, batch_size=256, rate=0.001, l2=0.00001)
 DECLARED_SETTINGS = Settings(l2=0.00001)
+EARLY_STOPPING_SETTINGS = Settings(epochs=10, batch_size=256, rate=0.001, l2=0.00001)
 
 _CHECKPOINTS_KEPT = 3
 
 
-def checkpoints(rows: DataFrame, out: str, keep: int | None = _CHECKPOINTS_KEPT) -> VersionStore:
-    """Where a training job on ``rows`` saves its model."""
-    return VersionStore(rows.sparkSession, f"{out}/checkpoints", keep)
+def checkpoints(spark: SparkSession, out: str, keep: int | None = _CHECKPOINTS_KEPT) -> VersionStore:
+    """Where the training job with this output folder saves its model."""
+    return VersionStore(spark, f"{out}/checkpoints", keep)
 
 
-def _publish_results(predictions: DataFrame, last: Epoch, out: str) -> Version:
+def publish_results(predictions: DataFrame, last: Epoch, out: str) -> Version:
+    """Publish the predictions and the history, with the last epoch's values as details."""
     spark = predictions.sparkSession
     tables = {"predictions": predictions, "history": history_table(spark, last.history)}
     return VersionStore(spark, f"{out}/results").save(tables, **last.values)
 
 
-def _prepare(log: ClickLog, out: str, **options) -> Version:
-    return prepare(load_impressions(log, out), f"{out}/prepared", **options)
-
-
-def _sizes(prepared: Version) -> dict[str, int]:
-    return feature_sizes.read_feature_sizes(prepared.folder.spark, prepared.path(feature_sizes.FILE_NAME))
-
-
-def _fit_prepared(
-    model: Model, prepared: Version, out: str, settings: Settings, metrics: Sequence[str], resume: bool
-) -> Version:
-    """Fit with a checkpoint and the test ``metrics`` after every epoch."""
-    train, test = prepared.read("train"), prepared.read("test")
-    store = checkpoints(train, out)
-    start = restore_epoch(store) if resume else None
-    last = fit(model, train, "row_id", settings, test, metrics, hooks=[SaveCheckpoints(store)], resume=start)
-    return _publish_results(last.predictions, last, out)
-
-
-def train_click_model(
-    log: ClickLog, out: str, settings: Settings = CLICK_SETTINGS, dropout: float = 0.9, resume: bool = False
-) -> Version:
-    """Prepare the log and train the pairwise-plus-deep click model on it."""
-    return _fit_prepared(click_model(dropout), _prepare(log, out), out, settings, ["auc"], resume)
-
-
-def train_click_model_sharded(
-    log: ClickLog,
-    out: str,
-    settings: Settings = SHARDED_SETTINGS,
-    dropout: float = 0.9,
-    resume: bool = False,
-    workers: int | None = None,
-) -> Version:
-    """Train the click model on equal shards, averaging the workers' gradients at every step."""
-    in_step = replace(settings, workers=workers or settings.workers, sync_every=1)
-    return train_click_model(log, out, in_step, dropout, resume)
-
-
-def train_declared_hybrid(
-    log: ClickLog, out: str, settings: Settings = HYBRID_SETTINGS, dropout: float = 0.0, resume: bool = False
-) -> Version:
-    """Train the linear, pairwise and deep model on features declared from the log's own vocabularies."""
-    prepared = _prepare(log, out)
-    model = Hybrid(display_features(sizes=_sizes(prepared)), dropout=dropout)
-    return _fit_prepared(model, prepared, out, settings, ["logloss"], resume)
-
-
-def require_indices_below(rows: DataFrame, sizes: Mapping[str, int]) -> None:
-    """Refuse encoded rows with an index outside its field's size."""
-    for found in ranges(rows, TOKEN_FIELDS).where("n > 0").collect():
-        if found.min_value < 0 or found.max_value >= sizes[found.field]:
-            raise ValueError(f"field {found.field} has indices outside its size {sizes[found.field]}")
-
-
-def train_index_value_model(
-    log: ClickLog, out: str, settings: Settings = HYBRID_SETTINGS, dropout: float = 0.5, resume: bool = False
-) -> Version:
-    """Train the model that is sized from the feature-sizes file. Rare tokens share index 0."""
-    prepared = _prepare(log, out, min_count=MIN_COUNT)
-    sizes = _sizes(prepared)
-    require_indices_below(prepared.read("train").union(prepared.read("test")), sizes)
-    model = IndexValue(display_features(sizes=sizes), dropout=dropout)
-    return _fit_prepared(model, prepared, out, settings, ["accuracy"], resume)
-
-
-def train_cross_attention_model(
-    log: ClickLog,
-    out: str,
-    settings: Settings = CROSS_ATTENTION_SETTINGS,
-    dropout: float = 0.5,
-    resume: bool = False,
-) -> Version:
-    """Train the model that attends across the token fields. It does not use the counters."""
-    prepared = _prepare(log, out, split_seed=2022)
-    model = CrossAttention(of_kind(display_features(16, _sizes(prepared)), SparseFeature), dropout=dropout)
-    return _fit_prepared(model, prepared, out, settings, ["auc"], resume)
-
-
 def train_with_holdout(
     model: Model,
     rows: DataFrame,
@@ -142,9 +48,9 @@ def train_with_holdout(
     """Fit any model to four fifths of model-ready rows, save it, and predict the other fifth."""
     train, test = split_by_hash(rows, row_key)
     last = fit(model, train, row_key, settings, hooks=hooks)
-    SaveCheckpoints(checkpoints(rows, out))(last)
+    SaveCheckpoints(checkpoints(rows.sparkSession, out))(last)
     predictions = score(test, row_key, model, last.weights, [task.label for task in model.tasks])
-    return _publish_results(predictions, last, out)
+    return publish_results(predictions, last, out)
 
 
 def fit_with_early_stopping(
@@ -166,7 +72,7 @@ def fit_with_early_stopping(
     """
     marked = materialize(split_tail(rows, row_key, validation_share).drop("pos"))
     train, validation = marked.where("split = 'train'"), marked.where("split = 'validation'")
-    store = checkpoints(rows, out, keep=None)
+    store = checkpoints(rows.sparkSession, out, keep=None)
     scored: dict[int, DataFrame] = {}
 
     def remember(epoch: Epoch) -> None:
@@ -186,4 +92,4 @@ def fit_with_early_stopping(
     remember(last)
     predictions = reduce(lambda earlier, later: earlier.union(later), scored.values())
     is_best = F.col("epoch") == stopping.monitor.best_epoch(last.history)
-    return _publish_results(predictions.withColumn("is_best", is_best), last, out)
+    return publish_results(predictions.withColumn("is_best", is_best), last, out)

@@ -139,9 +139,9 @@ class FieldTable(LookupTable):
         return self.fold(packed, row_key, "_slots", aggregates)
 
 
-def numbers_by_slot(value: str, count: int) -> str:
-    """An aggregate that lists a number for each of ``count`` slots, 0 where nothing was found."""
-    return sql.array(f"coalesce(max({value}) FILTER (WHERE slot = {slot}), 0Y)" for slot in range(count))
+def numbers_by_slot(value: str, count: int, absent: str = "0") -> str:
+    """An aggregate that lists a number for each of ``count`` slots, ``absent`` where nothing was found."""
+    return sql.array(f"coalesce(max({value}) FILTER (WHERE slot = {slot}), {absent})" for slot in range(count))
 
 
 def values_by_slot(value: str) -> str:

@@ -91,9 +91,10 @@ class TokenEncoder:
     def __init__(self, vocabulary: DataFrame, fields: Sequence[str]):
         self.table = FieldTable(vocabulary.select("field", "token", "id"), "token", fields)
 
-    def encode(self, rows: DataFrame, row_key: str, output: str = "ids") -> DataFrame:
-        """Replace the token columns by one array of their ids, 0 for missing and unlisted tokens."""
-        return self.table.fold_fields(rows, row_key, {output: numbers_by_slot("id", len(self.table.fields))})
+    def encode(self, rows: DataFrame, row_key: str, output: str = "ids", unlisted: int | None = 0) -> DataFrame:
+        """Replace the token columns by one array of their ids, with ``unlisted`` for tokens that have none."""
+        ids = numbers_by_slot("id", len(self.table.fields), "NULL" if unlisted is None else str(unlisted))
+        return self.table.fold_fields(rows, row_key, {output: ids})
 
 
 def unknown_count(ids: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktable.features import CONTEXT, HISTORY, ITEM, NEGATIVES, USER, display_features
 from clicktable.functions.seeded import HELD_OUT_SHARE
+from clicktable.jobs import log_models
 from clicktable.jobs import training as jobs
 from clicktable.models.base import Model, Task
 from clicktable.models.factorized import FactorizationMachine, Hybrid, Linear, RegionMixture
@@ -58,32 +59,32 @@ def _train_declared(spark: SparkSession, data_dir: str, table: str, model: Model
 
 def train_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main batch job: prepare the click log and train the pairwise-plus-deep model."""
-    job = partial(jobs.train_click_model, dropout=0.5)
-    return _train_on_log(spark, data_dir, job, jobs.CLICK_SETTINGS, epochs=2, steps=20, rate=0.005)
+    job = partial(log_models.train_click_model, dropout=0.5)
+    return _train_on_log(spark, data_dir, job, log_models.CLICK_SETTINGS, epochs=2, steps=20, rate=0.005)
 
 
 def train_click_model_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the click model with gradients averaged at every step, in few and therefore large steps."""
-    job = partial(jobs.train_click_model_sharded, dropout=0.5)
-    return _train_on_log(spark, data_dir, job, jobs.SHARDED_SETTINGS, epochs=1, steps=6, rate=0.006)
+    job = partial(log_models.train_click_model_sharded, dropout=0.5)
+    return _train_on_log(spark, data_dir, job, log_models.SHARDED_SETTINGS, epochs=1, steps=6, rate=0.006)
 
 
 def train_declared_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear, pairwise and deep model, starting at the click log."""
-    job = jobs.train_declared_hybrid
-    return _train_on_log(spark, data_dir, job, jobs.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
+    job = log_models.train_declared_hybrid
+    return _train_on_log(spark, data_dir, job, log_models.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
 
 
 def train_index_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model that takes every field as an index and a value."""
-    job = jobs.train_index_value_model
-    return _train_on_log(spark, data_dir, job, jobs.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
+    job = log_models.train_index_value_model
+    return _train_on_log(spark, data_dir, job, log_models.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
 
 
 def train_cross_attention_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model that attends across the token fields."""
-    job = jobs.train_cross_attention_model
-    return _train_on_log(spark, data_dir, job, jobs.CROSS_ATTENTION_SETTINGS, epochs=2, steps=20, rate=0.005)
+    job = log_models.train_cross_attention_model
+    return _train_on_log(spark, data_dir, job, log_models.CROSS_ATTENTION_SETTINGS, epochs=2, steps=20, rate=0.005)
 
 
 def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:

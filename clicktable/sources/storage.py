@@ -75,7 +75,7 @@ class Location:
             raise OSError(f"the file system of {self} does not let modification times be set")
 
     def rename_to(self, target: "Location") -> None:
-        """Give this folder a name that is still free, in one step."""
+        """Give this file or folder a name that is still free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"could not publish {self} as {target}; is another writer running?")
 

@@ -1,8 +1,8 @@
 """Outputs that are published whole or not at all.
 
-A writer fills a hidden draft folder and then renames it to ``version-<number>``. Readers take the highest
-number, so a rerun replaces the previous result in one step, and a run that fails leaves it in use. This
-needs atomic renames, as Spark's own streaming checkpoints do, and one writer at a time.
+A writer fills a hidden draft folder, renames it to ``version-<number>`` and then adds a manifest. Readers
+take the highest number that has one, so a rerun replaces the previous result in one step, and a run that
+fails leaves it in use. There must be only one writer at a time.
 """
 
 import json
@@ -80,10 +80,12 @@ class VersionStore:
     def publish(self, draft: Version, **details) -> Version:
         """Make ``draft`` the latest version, with ``details`` recorded in its manifest."""
         details = draft.details | details
-        (draft.folder / _MANIFEST).write(json.dumps({"details": details, "schemas": draft.schemas}))
+        (draft.folder / f"_{_MANIFEST}").write(json.dumps({"details": details, "schemas": draft.schemas}))
         number = max(self._numbers(), default=0) + 1
         target = self._location(number)
         draft.folder.rename_to(target)
+        # An object store moves a folder file by file, but a single file appears at once everywhere.
+        (target / f"_{_MANIFEST}").rename_to(target / _MANIFEST)
         self._published.append(target)
         while self.keep is not None and len(self._published) > self.keep:
             self._published.pop(0).discard()
@@ -98,8 +100,12 @@ class VersionStore:
     def versions(self) -> Iterator[Version]:
         """The published versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
-            folder = self._location(number)
-            yield Version(folder, number, **json.loads((folder / _MANIFEST).read_text()))
+            if (self._location(number) / _MANIFEST).exists():
+                yield self.version(number)
+
+    def version(self, number: int) -> Version:
+        folder = self._location(number)
+        return Version(folder, number, **json.loads((folder / _MANIFEST).read_text()))
 
     def latest(self, **details) -> Version | None:
         """The newest complete version that has these ``details``. None means a fresh start."""

@@ -1,7 +1,7 @@
 """Epoch hooks for early stopping and checkpoints."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from clicktable.features import require_choice
 from clicktable.models.weights import load_weights, save_weights
@@ -48,17 +48,18 @@ class EarlyStopping:
 class SaveCheckpoints:
     """Publishes weights, optimizer state and history after ``every`` so many epochs.
 
-    With ``only_best``, an epoch is saved only if it improves that value.
+    With ``only_best``, an epoch is saved only if it improves that value. ``details`` are recorded with each.
     """
 
     store: VersionStore
     only_best: Monitor | None = None
     every: int = 1
+    details: dict = field(default_factory=dict)
 
     def __call__(self, epoch: Epoch) -> None:
         due = [values for values in epoch.history if values["epoch"] % self.every == 0]
         if epoch.values in due and (self.only_best is None or self.only_best.best_epoch(due) == epoch.number):
-            save_weights(self.store, epoch.weights, epoch=epoch.number, history=epoch.history)
+            save_weights(self.store, epoch.weights, epoch=epoch.number, history=epoch.history, **self.details)
 
 
 def restore_epoch(store: VersionStore, number: int | None = None) -> Epoch | None:

@@ -3,16 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktable.cli import main
 from clicktable.columns import COUNTERS, TOKEN_FIELDS
-from clicktable.jobs.preparation import prepare
+from clicktable.jobs import log_models
+from clicktable.jobs.preparation import apply_encoders, fit_encoders, prepare
 from clicktable.plans import raw_logs
 from clicktable.sources import feature_sizes
 from clicktable.sources.click_log import read_lines
 from clicktable.sources.tables import read_table, table_path
 from clicktable.sources.versions import VersionStore
-from tests.compare import assert_same_rows, run_sql, table_rows
+from tests.compare import assert_same_rows, rows_of, run_sql, table_rows
 
 
 @pytest.fixture
@@ -67,7 +69,7 @@ def test_preparing_a_single_row_leaves_an_empty_test_table(spark, tiny_dir, tmp_
     assert set(feature_sizes.read_feature_sizes(spark, prepared.path(feature_sizes.FILE_NAME)).values()) == {1}
 
 
-def test_train_resume_and_evaluate_from_a_text_file(spark, raw_folder, tmp_path, capsys):
+def test_train_resume_evaluate_and_predict_from_text_files(spark, raw_folder, tmp_path, capsys):
     source, out = f"{raw_folder}/train.txt", f"{tmp_path}/out"
     main(["train", source, out, "--model", "click-sharded", "--workers", "2", "--epochs", "1"])
     main(["train", source, out, "--model", "click-sharded", "--workers", "3", "--epochs", "2", "--resume"])
@@ -76,6 +78,24 @@ def test_train_resume_and_evaluate_from_a_text_file(spark, raw_folder, tmp_path,
     capsys.readouterr()
     main(["evaluate", source, f"{tmp_path}/evaluation", "--checkpoints", f"{out}/checkpoints"])
     assert str(saved[0].details["history"][-1]["val_auc"]) in capsys.readouterr().out
+    assert VersionStore(spark, f"{out}/prepared").latest().number == 1
+
+    held_out = VersionStore(spark, f"{out}/results").latest().read("predictions").drop("label")
+    again = log_models.predict(source, out, f"{tmp_path}/again", labelled=True).read("predictions")
+    assert_same_rows(again.join(held_out, "row_id", "left_semi"), rows_of(held_out))
+    main(["predict", f"{raw_folder}/test.txt", f"{tmp_path}/new", "--trained", out])
+    scores = VersionStore(spark, f"{tmp_path}/new").latest().read("predictions")
+    good_lines = VersionStore(spark, f"{tmp_path}/new/ingested").latest().read("impressions")
+    assert scores.where("p > 0 AND p < 1").count() == good_lines.count() > 0
+
+
+def test_an_unseen_token_never_takes_another_tokens_code(spark, tiny_dir, tmp_path):
+    impressions = read_table(spark, tiny_dir, "impressions")
+    encoders = fit_encoders(impressions, str(tmp_path), min_count=None)
+    encoded = apply_encoders(impressions.withColumn("c1", F.lit("never seen")), encoders)
+    assert tuple(encoded.selectExpr("count(c1)", "count(c2)").first()) == (0, impressions.count())
+    with pytest.raises(ValueError, match="c2 has indices outside"):
+        log_models.require_indices_below(encoded, dict.fromkeys(TOKEN_FIELDS, 1))
 
 
 def test_train_from_a_stored_stream(spark, tiny_dir, tmp_path):
@@ -99,6 +119,14 @@ def test_only_complete_versions_are_visible(spark, tmp_path):
         published.write(more=spark.range(1))
 
 
+def test_a_folder_that_was_moved_only_in_part_is_no_version(spark, tmp_path):
+    store = VersionStore(spark, tmp_path)
+    store.save({}, epoch=1)
+    (tmp_path / "version-000002" / "weights").mkdir(parents=True)
+    assert store.latest().details == {"epoch": 1}
+    assert store.save({}, epoch=2).number == store.latest().number == 3
+
+
 def test_retention_spares_the_versions_of_earlier_runs(spark, tmp_path):
     VersionStore(spark, tmp_path).save({})
     store = VersionStore(spark, tmp_path, keep=2)

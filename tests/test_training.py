@@ -161,11 +161,11 @@ def test_held_out_labels_and_stale_history_never_reach_the_model(spark, tiny_dir
     )
     expected = rows_of(plain.drop("ctr"))
     assert_same_rows(other.drop("ctr"), expected)
-    saved = load_weights(jobs.checkpoints(samples, f"{tmp_path}/0").latest(), with_state=False)
+    saved = load_weights(jobs.checkpoints(spark, f"{tmp_path}/0").latest(), with_state=False)
     assert_same_rows(score(samples.where(held_out("sample_id")), "sample_id", model, saved), expected)
 
 
-def test_early_stopping_saves_only_improvements_and_can_resume(rows, tmp_path):
+def test_early_stopping_saves_only_improvements_and_can_resume(spark, rows, tmp_path):
     noisy = rows.withColumn("label", F.expr("INT(pmod(hash(row_id), 2))"))
     settings, seen = Settings(epochs=10, batch_size=2, workers=2, rate=0.1), []
     results = jobs.fit_with_early_stopping(
@@ -183,7 +183,7 @@ def test_early_stopping_saves_only_improvements_and_can_resume(rows, tmp_path):
     history = results.read("history").toPandas().pivot(index="epoch", columns="name", values="value")
     assert {"loss", "auc", "logloss", "val_auc", "samples_per_second"} <= set(history.columns)
     assert list(history.val_logloss) == pytest.approx(list(losses))
-    saved = [version.details["epoch"] for version in jobs.checkpoints(rows, str(tmp_path)).versions()]
+    saved = [version.details["epoch"] for version in jobs.checkpoints(spark, str(tmp_path)).versions()]
     assert saved == list(range(last - 1, 0, -1))
 
     again = jobs.fit_with_early_stopping(_SMALL_HYBRID, noisy, "row_id", str(tmp_path), settings, resume_after=1)
