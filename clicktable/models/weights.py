@@ -53,6 +53,7 @@ def fresh_weights(
 
 def read_layers(table: DataFrame, column: str = "vec") -> dict[str, np.ndarray]:
     """The matrices in a table of ``tensor, row_no`` and ``column``, after checking its size."""
+    # A network does not grow with the data. The task that reads it fails before it returns too much.
     sized = table.coalesce(1).selectExpr("tensor", "row_no", column, f"sum(size({column})) OVER () AS numbers")
     checked = sized.where(f"IF(numbers <= {MAX_LAYER_NUMBERS}, true, raise_error({sql.text(_TOO_LARGE)}))")
     found = checked.toArrow().sort_by([("tensor", "ascending"), ("row_no", "ascending")])

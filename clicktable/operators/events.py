@@ -6,7 +6,7 @@ are copies and count once. One user may own any share of the log.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktable.functions import sql
@@ -26,11 +26,12 @@ def actions(events: DataFrame, kinds: Sequence[str] = ("view", "click")) -> Data
     return known.selectExpr("event_id", "event_ts", "user_id", "item_id", "kind = 'click' AS is_click").distinct()
 
 
-def _last_clicked(count: int, group: Sequence[str], order: Sequence[str]) -> Column:
-    """The last ``count`` values of ``clicked`` before each row, oldest first."""
-    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
-    lags = (f"lag(clicked, {back}) IGNORE NULLS OVER ({window})" for back in range(count, 0, -1))
-    return F.array_compact(F.expr(sql.array(lags)))
+def _with_recent_clicks(rows: DataFrame, count: int, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``recent``: the items of the group's last ``count`` clicks up to each row, or null before any."""
+    among_clicks = Window.partitionBy(*group, "is_click").orderBy(*order).rowsBetween(1 - count, 0)
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    at_clicks = rows.withColumn("recent", F.when(F.col("is_click"), F.collect_list("item_id").over(among_clicks)))
+    return at_clicks.withColumn("recent", F.last("recent", ignorenulls=True).over(so_far))
 
 
 def _clicks_before_slices(timeline: DataFrame, width: int) -> DataFrame:
@@ -41,23 +42,21 @@ def _clicks_before_slices(timeline: DataFrame, width: int) -> DataFrame:
     tails = top_per_group(continuing, [SLICE], [F.desc(column) for column in _TIMELINE], width)
     # An opening has no time, so it sorts before the tail of its own slice.
     openings = edges.selectExpr(SLICE, "first AS user_id")
-    merged = tails.unionByName(openings, allowMissingColumns=True)
-    carried = merged.withColumn("carried", _last_clicked(width, ["user_id"], [SLICE, *_TIMELINE]))
-    return carried.where("event_id IS NULL").select(SLICE, "user_id", "carried")
+    merged = tails.unionByName(openings, allowMissingColumns=True).repartition("user_id")
+    carried = _with_recent_clicks(merged, width, ["user_id"], [SLICE, *_TIMELINE])
+    return carried.where("event_id IS NULL").selectExpr(SLICE, "user_id", "recent AS carried")
 
 
 def click_histories(events: DataFrame, width: int = 20) -> DataFrame:
     """For every view, the user's last ``width`` earlier clicks: ``hist_item``, padded, and ``seq_length``."""
     if width < 1:
         raise ValueError("a history holds at least one item")
-    marked = actions(events).withColumn("clicked", F.expr("IF(is_click, item_id, NULL)"))
-    timeline = materialize(ordered_slices(marked, ["user_id", *_TIMELINE]))
+    timeline = materialize(ordered_slices(actions(events), ["user_id", *_TIMELINE]))
     views = (
-        slice_per_task(timeline)
-        .withColumn("recent", _last_clicked(width, [SLICE, "user_id"], _TIMELINE))
+        _with_recent_clicks(slice_per_task(timeline), width, [SLICE, "user_id"], _TIMELINE)
         .where("NOT is_click")
         .join(F.broadcast(_clicks_before_slices(timeline, width)), [SLICE, "user_id"], "left")
-        .withColumn("items", F.expr("concat(coalesce(carried, array()), recent)"))
+        .withColumn("items", F.expr("concat(coalesce(carried, array()), coalesce(recent, array()))"))
         .withColumn("seq_length", F.expr(f"least(size(items), {width})"))
     )
     history = pad(F.expr("slice(items, size(items) - seq_length + 1, seq_length)"), width)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicktable.features import require_choice
 from clicktable.functions import losses, sql
 from clicktable.functions.losses import RowMeasure
-from clicktable.operators.ordering import SLICE, ordered_slices, positions, slice_per_task, top_per_group
+from clicktable.operators.ordering import SLICE, ordered_slices, preceding, slice_per_task, top_per_group
 from clicktable.operators.vocabulary import field_list
 
 # A group metric maps predictions and group columns to those columns and ``metric_value``.
@@ -156,16 +156,25 @@ def sliced(predictions: DataFrame, segments: Sequence[str], metrics: Sequence[st
     return evaluate(rows, metrics, ["slice_by", *segments]).drop("n_skipped", "positives")
 
 
-def batch_means(
-    predictions: DataFrame, tasks: Sequence[str], order: str, batch_size: int, metrics: Sequence[str]
-) -> DataFrame:
-    """Per ``task``, binary metrics of consecutive batches, averaged over the batches that have a value."""
-    # Rows that share their ``order`` value are copies. Their source partition lets slices cut between them.
-    rows = binary_outcomes(predictions).select("task", order, "y", "p", F.spark_partition_id().alias("source"))
-    numbered = positions(rows, [order, "source"], within={"task": tasks})
-    batches = numbered.withColumn("batch", F.expr(f"pos DIV {batch_size}")).repartition("task", "batch")
-    each = evaluate(batches, metrics, ["task", "batch"], small_groups=True)
-    return each.groupBy("task").agg(F.count("*").alias("n_batches"), *(F.avg(m).alias(m) for m in metrics))
+def batch_means(predictions: DataFrame, order: str, batch_size: int, metrics: Sequence[str]) -> DataFrame:
+    """Per ``task``, binary metrics of consecutive batches, averaged over the batches that have a value.
+
+    Copies of a row are counted before they are placed. The batches that they fill alone are all alike, so
+    one row stands in for those, weighted by their number.
+    """
+    runs = binary_outcomes(predictions).groupBy("task", order, "y", "p").count()
+    # Of a run's copies, the ``head`` completes the open batch, then ``filled`` batches follow, then the rest.
+    placed = preceding(runs, [order, "y", "p"], ["task"], sums={"start": "count"}).selectExpr(
+        "*",
+        f"least(count, pmod(-start, {batch_size})) AS head",
+        f"(count - head) DIV {batch_size} AS filled",
+    )
+    copies = placed.selectExpr("*", f"explode(sequence(0, count - filled * {batch_size} - INT(filled = 0))) AS copy")
+    batch = f"(start + least(copy, head)) DIV {batch_size} + IF(copy > head, filled, 0) AS batch"
+    batches = copies.selectExpr("task", "y", "p", batch, "IF(copy = head, greatest(filled, 1), 1) AS weight")
+    each = evaluate(batches.repartition("task", "batch"), metrics, ["task", "batch", "weight"], small_groups=True)
+    means = (f"sum({name} * weight) / sum(weight) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in metrics)
+    return each.groupBy("task").agg(F.sum("weight").alias("n_batches"), *map(F.expr, means))
 
 
 def multitask_loss(

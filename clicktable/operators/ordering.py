@@ -50,6 +50,7 @@ def positions(
     ordered = ordered_slices(rows, [*group, *order]).sortWithinPartitions(*group, *order)
     numbered = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
     runs = numbered.groupBy(SLICE, *group).agg(F.expr("count(*) AS _n"), F.expr("min(_serial) AS _first"))
+    # Only this summary, with one row per slice and listed value, meets in a single task.
     rows_through = F.sum("_n").over(Window.partitionBy(*group).orderBy(SLICE))
     shifts = runs.coalesce(1).select(SLICE, *group, (rows_through - F.expr("_n + _first")).alias("_shift"))
     shifted = numbered.join(F.broadcast(shifts), [SLICE, *group])
@@ -65,6 +66,7 @@ def shuffled_positions(rows: DataFrame, key: str, *seeds: int) -> DataFrame:
     bucket_bits = (_BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)).bit_length()
     draw = random_long(key, *seeds)
     bucketed = rows.withColumn(SLICE, F.shiftright(draw, 64 - bucket_bits))
+    # Only the counts, one per bucket, meet in a single task.
     offsets = bucketed.groupBy(SLICE).count().coalesce(1).selectExpr(
         SLICE, f"sum(count) OVER (ORDER BY {SLICE}) - count AS _offset", "sum(count) OVER () AS n_rows"
     )

@@ -57,8 +57,7 @@ SELECT slice_by, placement, device, n, mean_y, mean_p, auc, logloss FROM quality
 def batch_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binary task's metrics as a training log shows them: the mean over batches of 256."""
     names = ["auc", "logloss", "accuracy"]
-    rows = _predictions(spark, data_dir, *BINARY_TASKS)
-    return metrics.batch_means(rows, BINARY_TASKS, "prediction_id", 256, names)
+    return metrics.batch_means(_predictions(spark, data_dir, *BINARY_TASKS), "prediction_id", 256, names)
 
 
 BATCH_MEAN_METRICS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clicktable.operators import metrics, vocabulary
 from clicktable.plans import encoding, evaluation
 from clicktable.plans.shared_sql import OUTCOMES, quality
-from tests.compare import assert_same_rows, run_sql, table_rows
+from tests.compare import assert_same_rows, brute_force_auc, run_sql, table_rows
 
 
 def _outcomes(spark, rows):
@@ -29,6 +29,22 @@ def test_no_predictions_give_one_row_without_values(spark):
     assert tuple(metrics.evaluate(_outcomes(spark, []), ["auc", "mse"]).first()) == (0, 0, 0, None, None)
 
 
+@pytest.mark.parametrize("batch_size", [1, 4])
+def test_batches_that_cut_through_copies(spark, as_if_large, batch_size):
+    copies = [4, 1, 3, 9, 1, 14, 2, 1, 8, 5, 3, 2]
+    rows = [("ctr", float(n % 2), n * 7 % 10 / 10, n) for n, count in enumerate(copies) for _ in range(count)]
+    batches = [np.array([row[1:3] for row in rows[at : at + batch_size]]).T for at in range(0, len(rows), batch_size)]
+    aucs = [brute_force_auc(y, p) for y, p in batches if len(set(y)) == 2]
+    expected = {
+        "task": "ctr",
+        "n_batches": len(batches),
+        "auc": np.mean(aucs) if aucs else None,
+        "mae": np.mean([np.mean(abs(p - y)) for y, p in batches]),
+    }
+    logged = spark.createDataFrame(rows, "task string, y double, p double, id int")
+    assert_same_rows(metrics.batch_means(logged, "id", batch_size, ["auc", "mae"]), [expected])
+
+
 def test_estimated_auc(spark, small_dir):
     statement = f"WITH {OUTCOMES}, {quality('outcomes', 'task')} SELECT task, n, positives, auc FROM quality"
     exact, estimated = run_sql(f"{statement} ORDER BY task", small_dir), evaluation.auc_approx(spark, small_dir)
