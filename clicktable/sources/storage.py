@@ -108,6 +108,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def without_estimates(checkpoint: DataFrame) -> DataFrame:
+    """The same checkpoint without the size that was estimated for its plan, to be carried around a loop.
+
+    Spark estimates a join as the product of its sides. Over the passes of a loop that number gains so many digits
+    that planning never ends.
+    """
+    spark, stored = checkpoint.sparkSession, checkpoint._jdf
+    same_rows = spark._jsparkSession.internalCreateDataFrame(stored.queryExecution().toRdd(), stored.schema(), False)
+    return DataFrame(same_rows, spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
     package, context = Path(__file__).parents[1], spark.sparkContext
