@@ -16,6 +16,9 @@ from clicktable.sources.storage import materialize
 # Texts are compressed frame by frame. In one go, a long text would soon be its own best dictionary.
 FRAME_BYTES = 2048
 
+# In a short text a few lucky bytes make a large margin. A text of this length gets half the trust.
+_HALF_TRUST_BYTES = 256
+
 _LEVEL = 3
 _CALIBRATION_FOLDS = 4
 _NEWTON_STEPS = 50
@@ -36,29 +39,33 @@ class Dictionaries:
         size = min(most_bytes, *(sum(map(len, frames)) // 2 for frames in classes))
         return cls(*(_dictionary(frames, size) for frames in classes))
 
-    def margins(self, texts: Sequence[Frames]) -> np.ndarray:
-        """The bytes that the good dictionary saves over the bad one, per byte of text."""
+    def evidence(self, texts: Sequence[Frames]) -> np.ndarray:
+        """For each text its margin times its trust, and that trust.
+
+        The margin is the number of bytes that the good dictionary saves over the bad one, per byte of text.
+        """
         bad, good = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
             for content in (self.bad, self.good)
         )
         saved = [sum(len(bad(frame)) - len(good(frame)) for frame in frames) for frames in texts]
-        return np.divide(saved, [sum(map(len, frames)) or 1 for frames in texts])
+        sizes = np.array([sum(map(len, frames)) for frames in texts])
+        return np.column_stack([saved, sizes]) / (sizes[:, None] + _HALF_TRUST_BYTES)
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The dictionaries, and the logistic curve that turns their margin into a probability."""
+    """The dictionaries, and the logistic curve that turns their evidence into a probability."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    coefficients: np.ndarray
+    prior_logit: float
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is good, and ``predicted``, 1 from 0.5 up.
 
-        A null or empty text scores 0. Repeated rows stay, and columns of the two names are replaced. Nothing is
-        shuffled.
+        A null or empty text scores 0, and a very short one about the share of good labels. Repeated rows stay,
+        and columns of the two names are replaced. Nothing is shuffled.
         """
         prepare_workers(docs.sparkSession)
         # Marked so, the function is not copied into a later filter, which would compress every text twice.
@@ -67,8 +74,9 @@ class QualityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        framed = [[text[at : at + FRAME_BYTES] for at in range(0, len(text), FRAME_BYTES)] for text in texts.to_pylist()]
-        probabilities = _sigmoid(self.slope * self.dictionaries.margins(framed) + self.intercept)
+        contents = texts.to_pylist()
+        framed = [[text[at : at + FRAME_BYTES] for at in range(0, len(text), FRAME_BYTES)] for text in contents]
+        probabilities = _sigmoid(self.prior_logit + self.dictionaries.evidence(framed) @ self.coefficients)
         return pa.array(np.where([bool(frames) for frames in framed], probabilities, 0.0))
 
 
@@ -91,16 +99,18 @@ def fit_quality_classifier(
     labels = materialize(labels.join(texts.select("doc_id"), "doc_id", "left_semi"))
     totals = np.array(labels.agg(*(F.count_if(F.col("quality") == quality) for quality in (0, 1))).first())
     classes = _draw_examples(texts, labels, documents_per_class, frames_per_document)
+    prior_logit = float(np.log((totals[1] + 1) / (totals[0] + 1)))
     if min(map(len, classes)) < 2:
-        return QualityClassifier(Dictionaries(b"", b""), 0.0, float(np.log((totals[1] + 1) / (totals[0] + 1))))
+        return QualityClassifier(Dictionaries(b"", b""), np.zeros(2), prior_logit)
 
-    margins = [], []
+    evidence = [], []
     for fold in range(_CALIBRATION_FOLDS):
         seen = ([text for no, text in enumerate(examples) if no % _CALIBRATION_FOLDS != fold] for examples in classes)
         dictionaries = Dictionaries.build(*seen, dictionary_bytes)
-        for found, examples in zip(margins, classes):
-            found.extend(dictionaries.margins(examples[fold::_CALIBRATION_FOLDS]))
-    return QualityClassifier(Dictionaries.build(*classes, dictionary_bytes), *_platt_scaling(margins, totals))
+        for found, examples in zip(evidence, classes):
+            found.extend(dictionaries.evidence(examples[fold::_CALIBRATION_FOLDS]))
+    coefficients = _platt_scaling(evidence, totals, prior_logit)
+    return QualityClassifier(Dictionaries.build(*classes, dictionary_bytes), coefficients, prior_logit)
 
 
 def _draw_examples(texts: DataFrame, labels: DataFrame, documents: int, frames: int) -> list[list[Frames]]:
@@ -127,23 +137,23 @@ def _dictionary(frames: Frames, size: int) -> bytes:
         return b"".join(frame[: size // len(frames)] for frame in frames)
 
 
-def _platt_scaling(margins: Sequence[Sequence[float]], totals: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. Targets just short of 0 and 1 keep them finite on separable classes."""
-    sizes = np.array([len(found) for found in margins])
-    inputs = np.column_stack([np.concatenate(margins), np.ones(sizes.sum())])
+def _platt_scaling(evidence: Sequence[Sequence[np.ndarray]], totals: np.ndarray, prior_logit: float) -> np.ndarray:
+    """The coefficients, by Newton's method. Targets just short of 0 and 1 keep them finite on separable classes."""
+    sizes, inputs = np.array([len(found) for found in evidence]), np.concatenate(evidence)
     targets = np.repeat([1 / (sizes[0] + 2), (sizes[1] + 1) / (sizes[1] + 2)], sizes)
     weights = np.repeat(totals / sizes, sizes)
 
     def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
+        logits = prior_logit + inputs @ line
+        return weights @ (np.logaddexp(0, logits) - targets * logits)
 
     line = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        fitted = _sigmoid(inputs @ line)
+        fitted = _sigmoid(prior_logit + inputs @ line)
         curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs
         step = np.linalg.lstsq(curvature, inputs.T @ (weights * (targets - fitted)))[0]
-        line = min((line + step / 4**halvings for halvings in range(5)), key=loss)
-    return float(line[0]), float(line[1])
+        line = min((line + step / 4**shortening for shortening in range(5)), key=loss)
+    return line
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -46,8 +46,10 @@ def test_held_out_quality_is_recognised_and_calibrated(spark, small_dir):
 
 @pytest.mark.parametrize("per_class", [2, 20])
 def test_quality_of_odd_rows(spark, per_class):
-    rows = [*((no, prose(no, 150, "aeln" if no % 2 else "#$%&")) for no in range(50)), *odd_rows(100)]
-    labels = [*((no, no % 2) for no in range(2 * per_class)), (0, 0), (48, None), (49, 7), (None, 1), (999, 0), (100, 0)]
+    chance, vocabularies = random.Random(2), [prose(seed, 20).split() for seed in (0, 1)]
+    rows = [(no, " ".join(chance.choices(vocabularies[no % 2], k=150))) for no in range(50)] + odd_rows(100)
+    labels = [(no, no % 2) for no in range(2 * per_class)]
+    labels += [(0, 0), (48, None), (49, 7), (None, 1), (999, 0), (100, 0)]
     table = documents(spark, rows)
     found = rows_of(fit_quality_classifier(table, documents(spark, labels, LABELS)).predict(table))
     assert len(found) == len(rows) and all(0 <= row["score"] <= 1 for row in found)
