@@ -27,6 +27,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

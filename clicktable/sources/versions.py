@@ -15,20 +15,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clicktable.session import run_together
+from clicktable.sources.changes import overlay
 from clicktable.sources.storage import Location
 
 _PREFIX = "version-"
 _MANIFEST = "manifest.json"
 
+# A table that is stored as changes builds on at most this many earlier versions.
+LONGEST_CHAIN = 16
+
 
 @dataclass
 class Version:
-    """Tables and files that belong together. ``number`` is None while they are a draft."""
+    """Tables and files that belong together. ``number`` is None while they are a draft.
+
+    ``builds_on`` has the keys and the earlier versions of each table of which only changed rows are stored here.
+    """
 
     folder: Location
     number: int | None = None
     details: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
+    builds_on: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return str(self.folder / name)
@@ -56,14 +64,20 @@ class Version:
         self.schemas.update({name: table.schema.jsonValue() for name, table in tables.items()})
 
     def read(self, name: str) -> DataFrame:
-        return self.folder.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.path(name))
+        """The whole table, however it is stored."""
+        reader = self.folder.spark.read.schema(StructType.fromJson(self.schemas[name]))
+        chain = self.builds_on.get(name, {"keys": [], "versions": []})
+        folders = [*(self.folder.parent / _folder_name(number) for number in chain["versions"]), self.folder]
+        base, *changes = (reader.parquet(str(folder / name)) for folder in folders)
+        return overlay(base, changes, chain["keys"])
 
 
 class VersionStore:
     """A folder of numbered versions.
 
     With ``keep``, only so many of the versions that this object publishes are retained. Versions of
-    earlier runs are never removed.
+    earlier runs are never removed. With ``write_changes``, the oldest ``LONGEST_CHAIN`` of those may only serve
+    as the ground of later ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
@@ -77,10 +91,26 @@ class VersionStore:
         """An empty version that no reader can see yet."""
         return Version(self.folder / f"_draft-{uuid.uuid4().hex}")
 
+    def write_changes(self, draft: Version, name: str, changed: DataFrame, keys: Sequence[str]) -> None:
+        """Give a draft the latest version's table with some rows inserted or replaced.
+
+        Only those rows are written, unless the chain of versions that a read must visit has grown too long.
+        """
+        if self.keep is not None and self.keep <= LONGEST_CHAIN:
+            raise ValueError(f"a store of changes must keep more than {LONGEST_CHAIN} versions")
+        if last := self.latest():
+            chain = [*last.builds_on.get(name, {}).get("versions", []), last.number]
+            if len(chain) > LONGEST_CHAIN:
+                changed = overlay(last.read(name), [changed], keys)
+            else:
+                draft.builds_on[name] = {"keys": list(keys), "versions": chain}
+        draft.write(**{name: changed})
+
     def publish(self, draft: Version, **details) -> Version:
         """Make ``draft`` the latest version, with ``details`` recorded in its manifest."""
         details = draft.details | details
-        (draft.folder / f"_{_MANIFEST}").write(json.dumps({"details": details, "schemas": draft.schemas}))
+        manifest = {"details": details, "schemas": draft.schemas, "builds_on": draft.builds_on}
+        (draft.folder / f"_{_MANIFEST}").write(json.dumps(manifest))
         number = max(self._numbers(), default=0) + 1
         target = self._location(number)
         draft.folder.rename_to(target)
@@ -89,7 +119,7 @@ class VersionStore:
         self._published.append(target)
         while self.keep is not None and len(self._published) > self.keep:
             self._published.pop(0).discard()
-        return Version(target, number, details, draft.schemas)
+        return Version(target, number, **manifest)
 
     def save(self, tables: dict[str, DataFrame], **details) -> Version:
         """Write ``tables`` and publish them together."""
@@ -111,8 +141,16 @@ class VersionStore:
         """The newest complete version that has these ``details``. None means a fresh start."""
         return next((found for found in self.versions() if details.items() <= found.details.items()), None)
 
+    def pattern(self, name: str) -> str:
+        """A path pattern for the table or file of this name in all versions."""
+        return str(self.folder / f"{_PREFIX}*" / name)
+
     def _numbers(self) -> list[int]:
         return [int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)]
 
     def _location(self, number: int) -> Location:
-        return self.folder / f"{_PREFIX}{number:06d}"
+        return self.folder / _folder_name(number)
+
+
+def _folder_name(number: int) -> str:
+    return f"{_PREFIX}{number:06d}"

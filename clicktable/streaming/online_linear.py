@@ -8,7 +8,7 @@ from clicktable.functions import sql
 from clicktable.operators.gradients import KEY, examples, gradient_sums, terms
 from clicktable.operators.lookup import LookupTable
 from clicktable.sources.messages import received_interval
-from clicktable.sources.storage import materialize
+from clicktable.sources.storage import materialize, without_estimates
 from clicktable.sources.versions import VersionStore
 from clicktable.streaming.decoding import MessageJob, model_rows
 from clicktable.streaming.job import VERSIONS_KEPT, cached
@@ -57,12 +57,13 @@ class OnlineLinearModel(MessageJob):
             period = f"greatest({period}, {progress.interval})"
         packed = examples(model_rows(usable), "message_id", f"{period} AS period")
         with cached(self.balance(packed, "example")) as packed:
-            # The steps rewrite only the parameters that this delivery or the unfinished step uses.
+            # Only the parameters that this delivery or the unfinished step uses are stepped and written.
             keys = terms(packed).select(*KEY).union(stored.where("gradient_sum != 0").select(*KEY))
             used = materialize(keys.distinct().join(stored, KEY, "left").fillna(0.0))
             stepped, progress = self._step_through(packed, used, progress._replace(delivery=delivery))
-        weights = stepped.unionByName(stored.join(stepped, KEY, "left_anti"))
-        self.versions.save({"weights": weights}, **progress._asdict())
+        draft = self.versions.draft()
+        self.versions.write_changes(draft, "weights", stepped, KEY)
+        self.versions.publish(draft, **progress._asdict())
 
     def _step_through(self, packed: DataFrame, table: DataFrame, progress: _Progress) -> tuple[DataFrame, _Progress]:
         """Take or complete the step of each of the examples' intervals, in time order."""
@@ -77,6 +78,7 @@ class OnlineLinearModel(MessageJob):
             total = "(gradient_sum + coalesce(before_gradient, 0D))"
             weight = f"before - {sql.double(self._rate / count)} * {total}"
             joined = table.join(sums, KEY, "left")
-            table = materialize(joined.selectExpr(*KEY, f"{weight} AS weight", "before", f"{total} AS gradient_sum"))
+            stepped = joined.selectExpr(*KEY, f"{weight} AS weight", "before", f"{total} AS gradient_sum")
+            table = without_estimates(materialize(stepped))
             size, progress = start.size, progress._replace(interval=interval, records=count)
         return table, progress
