@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from clicktable.functions.optimizers import OPTIMIZERS
-from clicktable.jobs import log_models, preparation, raw_logs, scoring
+from clicktable.jobs import log_models, preparation, raw_logs, saved_models, scoring
 from clicktable.models.factorized import click_model
+from clicktable.operators.metrics import METRICS
 from clicktable.session import session_builder
 from clicktable.sources.click_log import read_lines
 from clicktable.sources.messages import kafka_messages, replay
@@ -26,12 +27,13 @@ _TRAINING_JOBS = {
 _SETTING_OPTIONS = {
     "epochs": {"type": int},
     "batch_size": {"type": int, "help": "rows per worker and step"},
-    "workers": {"type": int, "help": "default: one per core"},
+    "workers": {"type": int, "help": "the most workers that share a merge"},
     "sync_every": {"type": int, "help": "steps between merges; 1 averages gradients"},
     "optimizer": {"choices": list(OPTIMIZERS)},
     "rate": {"type": float},
     "weight_decay": {"type": float},
     "seed": {"type": int},
+    "trial_share": {"type": float, "help": "training rows on which a trial run finds how many epochs are useful"},
 }
 _LOG_HELP = "a labelled click log: a .parquet table or tab-separated text"
 
@@ -72,7 +74,11 @@ def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    scoring.evaluate_checkpoint(arguments.source, arguments.checkpoints, arguments.out).show()
+    if arguments.checkpoints:
+        scoring.evaluate_checkpoint(arguments.source, arguments.checkpoints, arguments.out).show()
+    else:
+        rows = raw_logs.load_impressions(arguments.source, arguments.out)
+        saved_models.evaluate(arguments.trained, rows, arguments.metrics, out=arguments.out).show()
 
 
 def _train_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -103,8 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     prepare = command("prepare", _prepare, "encode and split a log for training", _LOG_HELP)
     prepare.add_argument("--min-count", type=int, help="let tokens seen less often share id 0")
     prepare.add_argument("--fit-on-train", action="store_true", help="keep the test rows out of the encoders")
-    evaluate = command("evaluate", _evaluate, "report a saved click model's held-out AUC", _LOG_HELP)
-    evaluate.add_argument("--checkpoints", required=True, help="the checkpoints folder of a training run")
+    evaluate = command("evaluate", _evaluate, "report a saved model's quality", "a labelled .parquet table or text")
+    judged = evaluate.add_mutually_exclusive_group(required=True)
+    judged.add_argument("--trained", help="the output folder of any training run, to be judged on all rows")
+    judged.add_argument("--checkpoints", help="the checkpoints of a model of the log, judged on its held-out fifth")
+    evaluate.add_argument("--metrics", nargs="+", choices=METRICS, default=saved_models.DEFAULT_METRICS)
     train = command("train", _train, "train a model on a log", _LOG_HELP)
     train.add_argument("--model", choices=list(_TRAINING_JOBS), default="click")
     train.add_argument("--resume", action="store_true", help="go on from the latest checkpoint")

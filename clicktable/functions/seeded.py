@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HELD_OUT_SHARE = 0.2
+SPLIT_SEED = 2021
 
 
-def held_out(key: str, seed: int = 2021, share: float = HELD_OUT_SHARE) -> Column:
+def held_out(key: str, seed: int = SPLIT_SEED, share: float = HELD_OUT_SHARE) -> Column:
     """True for about ``share`` of the keys. Being MD5 of plain text, any SQL system can repeat the choice."""
     if not 0 <= share < 1:
         raise ValueError("the held-out share must be at least 0 and below 1")

@@ -2,10 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clicktable.functions.seeded import SPLIT_SEED
 from clicktable.jobs.preparation import apply_encoders, fit_encoders
 from clicktable.jobs.raw_logs import ClickLog, load_impressions
+from clicktable.jobs.saved_models import SavedModel
 from clicktable.models.base import Model
 from clicktable.models.factorized import click_model
 from clicktable.models.scoring import Scorer, score
@@ -29,22 +31,29 @@ def evaluate_checkpoint(source: ClickLog, checkpoint: str | Weights, out: str) -
     """One row, ``n, positives, mean_p, auc``: the click model's quality on the log's held-out fifth.
 
     ``checkpoint`` is the model's weights, or the folder that training saved them to; an empty folder means
-    fresh weights. The encoders are fitted on the whole log, as in training, and kept in ``<out>/encoders``.
+    fresh weights. A checkpoint's own architecture and encoders are used where it records them. Otherwise the
+    encoders are fitted on the whole log, as in training, and kept in ``<out>/encoders``.
     """
     impressions = load_impressions(source, out)
-    spark, model = impressions.sparkSession, click_model()
-    if not isinstance(checkpoint, Weights):
-        saved = VersionStore(spark, checkpoint).latest()
-        if saved is None:
-            log.warning("%s holds no checkpoint; evaluating fresh weights", checkpoint)
-        checkpoint = load_weights(saved, with_state=False) if saved else fresh_weights(spark, model)
-    scorer = Scorer(model, checkpoint)
-    _, held_out = split_by_hash(impressions, "row_id")
-    test = materialize(apply_encoders(held_out, fit_encoders(impressions, f"{out}/encoders", min_count=None)))
+    saved = _click_model_at(impressions.sparkSession, checkpoint)
+    scorer = Scorer(saved.model, saved.weights)
+    encoders = saved.encoders or fit_encoders(impressions, f"{out}/encoders", min_count=None)
+    _, held_out = split_by_hash(impressions, "row_id", encoders.details.get("split_seed", SPLIT_SEED))
+    test = materialize(apply_encoders(held_out, encoders))
     outcomes = scorer.score(test, "row_id", ["label"]).selectExpr("label AS y", "p")
     return evaluate(outcomes, ["mean_p", "auc"]).drop("n_skipped")
 
 
+def _click_model_at(spark: SparkSession, checkpoint: str | Weights) -> SavedModel:
+    if isinstance(checkpoint, Weights):
+        return SavedModel(click_model(), checkpoint, None)
+    saved = VersionStore(spark, checkpoint).latest()
+    if saved is None:
+        log.warning("%s holds no checkpoint; evaluating fresh weights", checkpoint)
+        return SavedModel(click_model(), fresh_weights(spark, click_model()), None)
+    return SavedModel.of(saved, otherwise=click_model())
+
+
 def auxiliary_loss(rows: DataFrame, row_key: str, model: NextClickCheck, weights: Weights, out: str) -> Version:
     """Publish ``losses``: ``n_terms`` and their mean ``loss`` for each row with at least two clicks.
 

@@ -10,17 +10,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktable.jobs.saved_models import save_model
 from clicktable.models.base import Model
 from clicktable.models.scoring import score
+from clicktable.models.weights import Weights
 from clicktable.operators.splits import split_by_hash, split_tail
+from clicktable.session import small_table
 from clicktable.sources.storage import materialize
 from clicktable.sources.versions import Version, VersionStore
+from clicktable.training.descent import descend
 from clicktable.training.fitting import Epoch, Hook, fit, history_table
 from clicktable.training.hooks import EarlyStopping, Monitor, SaveCheckpoints, restore_epoch
 from clicktable.training.settings import Settings
 
 DECLARED_SETTINGS = Settings(l2=0.00001)
 EARLY_STOPPING_SETTINGS = Settings(epochs=10, batch_size=256, rate=0.001, l2=0.00001)
+DESCENT_SETTINGS = Settings(
+    epochs=5,
+    batch_size=256,
+    optimizer="sgd",
+    rate=0.01,
+    penalties={"linear": (0.1, 1.0), "embedding": (0.0, 2.0), "cross": (0.0, 4.0), "network": (0.2, 0.5)},
+)
 
 _CHECKPOINTS_KEPT = 3
 
@@ -44,10 +55,14 @@ def train_with_holdout(
     out: str,
     settings: Settings = DECLARED_SETTINGS,
     hooks: Sequence[Hook] = (),
+    metrics: Sequence[str] = (),
 ) -> Version:
-    """Fit any model to four fifths of model-ready rows, save it, and predict the other fifth."""
+    """Fit any model to four fifths of model-ready rows, save it, and predict the other fifth.
+
+    ``metrics`` are recorded on that fifth after every epoch, for each task.
+    """
     train, test = split_by_hash(rows, row_key)
-    last = fit(model, train, row_key, settings, hooks=hooks)
+    last = fit(model, train, row_key, settings, test if metrics else None, metrics, hooks=hooks)
     SaveCheckpoints(checkpoints(rows.sparkSession, out))(last)
     predictions = score(test, row_key, model, last.weights, [task.label for task in model.tasks])
     return publish_results(predictions, last, out)
@@ -68,15 +83,16 @@ def fit_with_early_stopping(
     """Fit until the last rows, in key order, stop improving; save the model whenever they do improve.
 
     ``predictions`` holds those rows for every ``epoch`` run, with the best one flagged ``is_best``.
-    ``resume_after`` goes on from the model saved at that epoch.
+    ``resume_after`` goes on from the model saved at that epoch, and reads the earlier epochs from ``<out>/epochs``.
     """
     marked = materialize(split_tail(rows, row_key, validation_share).drop("pos"))
     train, validation = marked.where("split = 'train'"), marked.where("split = 'validation'")
     store = checkpoints(rows.sparkSession, out, keep=None)
-    scored: dict[int, DataFrame] = {}
+    scored = VersionStore(rows.sparkSession, f"{out}/epochs")
 
     def remember(epoch: Epoch) -> None:
-        scored[epoch.number] = epoch.predictions.select(F.lit(epoch.number).alias("epoch"), "*")
+        predictions = epoch.predictions.select(F.lit(epoch.number).alias("epoch"), "*")
+        scored.save({"predictions": predictions}, epoch=epoch.number)
 
     last = fit(
         model,
@@ -89,7 +105,23 @@ def fit_with_early_stopping(
         hooks=[remember, SaveCheckpoints(store, only_best=stopping.monitor), stopping, *hooks],
         resume=None if resume_after is None else restore_epoch(store, resume_after),
     )
-    remember(last)
-    predictions = reduce(lambda earlier, later: earlier.union(later), scored.values())
+    epochs = (scored.latest(epoch=values["epoch"]).read("predictions") for values in last.history)
+    predictions = reduce(DataFrame.union, epochs)
     is_best = F.col("epoch") == stopping.monitor.best_epoch(last.history)
     return publish_results(predictions.withColumn("is_best", is_best), last, out)
+
+
+def refine_with_penalties(
+    model: Model, rows: DataFrame, row_key: str, start: Weights, out: str, settings: Settings = DESCENT_SETTINGS
+) -> Version:
+    """Go on from stored weights by full-batch descent, with penalties for each group of weights, and save them.
+
+    All rows are trained on, so the results hold only a ``history``: each group's size and penalty after each epoch.
+    """
+    spark, history = rows.sparkSession, []
+    for last in descend(model, rows, row_key, start, settings):
+        history += [(last.epoch, group, *size, last.loss, last.objective) for group, size in last.groups.items()]
+    save_model(f"{out}/checkpoints", model, last.weights, epoch=last.epoch)
+    measures = ", ".join(f"{name} double" for name in ("abs_sum", "square_sum", "penalty", "loss", "objective"))
+    table = small_table(spark, history, f"epoch int, weight_group string, {measures}")
+    return VersionStore(spark, f"{out}/results").save({"history": table}, epoch=last.epoch, objective=last.objective)

@@ -84,7 +84,7 @@ class Model:
         return {"p": self.tasks[0].predict(self.logit(layers, batch) + layers.vector("bias"))}
 
     def extra_loss(self, outputs: Mapping[str, Tensor]) -> Tensor | float:
-        """What training adds to a batch's mean loss."""
+        """What training adds, once, to a batch's summed loss."""
         return 0.0
 
     @property

@@ -6,17 +6,19 @@ gathered, and an id that fills a third of all rows is still requested only once
 """
 
 from collections.abc import Callable
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from clicktable.functions import sql
 from clicktable.models.inputs import Batch, Layout
 from clicktable.models.tensor import Tensor
+from clicktable.session import parallelism, rows_per_block, shuffle_width
 from clicktable.sources.storage import ship_package
 
 BLOCK = "_block"
@@ -26,6 +28,13 @@ KEY = ["table", "code"]
 CHUNK_ROWS = 512
 
 
+def plan_blocks(spark: SparkSession, count: int, row_key: str) -> tuple[int, Column]:
+    """How many tasks ``count`` rows keep busy, and each row's block. All tasks get equally many blocks."""
+    needed = ceil(count / rows_per_block(spark))
+    tasks = min(max(needed, parallelism(spark)), shuffle_width(spark))
+    return tasks, F.expr(f"INT(pmod(xxhash64({sql.name(row_key)}), {tasks * max(1, ceil(needed / tasks))}))")
+
+
 def apply_to_blocks(
     bound: DataFrame,
     layout: Layout,
@@ -33,10 +42,11 @@ def apply_to_blocks(
     tasks: int,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    absent: Column | None = None,
 ) -> DataFrame:
     """Call ``work(rows, embeddings)`` for each value of the column ``_block``, spread over ``tasks`` tasks.
 
-    An id that is not in ``packed`` has empty ``values``.
+    An id that is not in ``packed`` has the ``values`` of the expression ``absent``, by default none.
     """
     ship_package(bound.sparkSession)
     # Wrapped into one column, the rows cannot be pruned differently for their two uses, so Spark scans and
@@ -45,7 +55,8 @@ def apply_to_blocks(
     wrapped = bound.selectExpr(BLOCK, f"array(struct({others})) AS _row")
     rows = wrapped.repartitionById(tasks, BLOCK).selectExpr(BLOCK, "inline_outer(_row)")
     requests = layout.keys(rows, BLOCK).withColumnRenamed(BLOCK, "_asker")
-    answers = without_null_lists(requests.join(packed, KEY, "left")).repartitionById(tasks, "_asker")
+    answers = requests.join(packed, KEY, "left").withColumn("values", F.coalesce("values", F.lit(absent)))
+    answers = without_null_lists(answers).repartitionById(tasks, "_asker")
     return rows.groupBy(BLOCK).cogroup(answers.groupBy("_asker")).applyInArrow(work, schema)
 
 
@@ -74,9 +85,12 @@ class Block:
     def __init__(self, layout: Layout, rows: pa.Table, embeddings: pa.Table, dtype: type):
         self.layout = layout
         self.embeddings = embeddings.sort_by([(column, "ascending") for column in KEY])
-        # Pair terms square a value and optimizers square its gradient; one absurd number must not overflow.
-        largest = np.finfo(dtype).max ** 0.25
-        self.dense = matrix(rows["_dense"], layout.dense_width, np.float64).clip(-largest, largest).astype(dtype)
+        # Pair terms square a value and optimizers square its gradient, so a larger one would overflow.
+        dense, largest = matrix(rows["_dense"], layout.dense_width, np.float64), np.finfo(dtype).max ** 0.25
+        for name, places in layout.dense.items():
+            if (np.abs(dense[:, places]) > largest).any():
+                raise ValueError(f"feature {name!r} has values beyond {largest:.2g}; scale or clip it first")
+        self.dense = dense.astype(dtype)
         # Slots that hold no id point at one further row, which stays zero.
         self.blank = embeddings.num_rows
         self.values = np.pad(matrix(self.embeddings["values"], layout.width, dtype), ((0, 1), (0, 0)))

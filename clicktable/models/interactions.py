@@ -199,17 +199,20 @@ class SqueezeBilinear(_BeforeDeep):
     reduction: int = 3
     matrix_per: str = "pair"
 
+    def validate(self):
+        super().validate()
+        require_choice("matrix_per", self.matrix_per, ("pair", "field", "model"))
+
     def _bilinear(self, layers: Layers, vectors: Tensor) -> Tensor:
         if self.matrix_per == "pair":
             first, second = pairs(vectors)
             first = _own_matrices(layers, "bilinear", first, first.shape[1])
         else:
-            count = vectors.shape[1] if self.matrix_per == "field" else 1
-            first, second = pairs(_own_matrices(layers, "bilinear", vectors, count), vectors)
+            name, count = ("per_field", vectors.shape[1]) if self.matrix_per == "field" else ("shared", 1)
+            first, second = pairs(_own_matrices(layers, name, vectors, count), vectors)
         return (first * second).flatten()
 
     def crosses(self, layers, batch):
-        require_choice("matrix_per", self.matrix_per, ("pair", "field", "model"))
         vectors = batch.vectors(self.features)
         _, fields, dim = vectors.shape
         narrow = layers.rows_of("squeeze", max(1, fields // self.reduction))

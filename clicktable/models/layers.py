@@ -36,11 +36,13 @@ class Layers:
     ):
         self.tensors = {name: Tensor(array, trainable=noise is not None) for name, array in arrays.items()}
         self.observed: dict[str, np.ndarray] = {}
+        self.asked_for: set[str] = set()
         self._create = create
         self._noise = noise
 
     def matrix(self, name: str, rows: int, columns: int, start: float | None = None, gain: float = 1.0) -> Tensor:
         """A tensor that starts as the constant ``start``, or else as noise that keeps a signal's size."""
+        self.asked_for.add(name)
         if name not in self.tensors:
             if self._create is None:
                 raise ValueError(f"the weights lack the tensor {name!r}")

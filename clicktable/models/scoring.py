@@ -1,21 +1,17 @@
 """Batch prediction with any model."""
 
 from collections.abc import Sequence
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from clicktable.functions import sql
 from clicktable.models.base import Model
-from clicktable.models.blocks import BLOCK, KEY, Block, apply_to_blocks, chunks
+from clicktable.models.blocks import BLOCK, KEY, Block, apply_to_blocks, chunks, plan_blocks
 from clicktable.models.layers import Layers
 from clicktable.models.weights import Weights, list_array, output_shapes
 from clicktable.operators.lookup import LookupTable
-from clicktable.session import parallelism, rows_per_block, shuffle_width
 
 
 class Scorer:
@@ -41,13 +37,9 @@ class Scorer:
         Inputs are bound by name, and an id without an embedding counts as zeros. ``count``, the number of
         rows or a bound on it, saves counting them.
         """
-        spark, kept = rows.sparkSession, [row_key, *keep]
-        needed = ceil((rows.count() if count is None else count) / rows_per_block(spark))
-        tasks = min(max(needed, parallelism(spark)), shuffle_width(spark))
-        blocks = tasks * max(1, ceil(needed / tasks))
-        dealt = self._layout.bind(rows, kept).withColumn(
-            BLOCK, F.expr(f"INT(pmod(xxhash64({sql.name(row_key)}), {blocks}))")
-        )
+        kept = [row_key, *keep]
+        tasks, block = plan_blocks(rows.sparkSession, rows.count() if count is None else count, row_key)
+        dealt = self._layout.bind(rows, kept).withColumn(BLOCK, block)
         model, layout, shared = self._model, self._layout, self._layers
 
         def predict(own_rows: pa.Table, embeddings: pa.Table) -> pa.Table:

@@ -43,6 +43,13 @@ def output_shapes(model: Model, layers: Mapping[str, np.ndarray]) -> dict[str, t
     return {name: output.shape[1:] for name, output in outputs.items()}
 
 
+def used_layers(model: Model, layers: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Those of the tensors that the model reads. Stored weights may also hold those of its other forms."""
+    probe = Layers(layers)
+    model.forward(probe, Batch.blank(model.layout()))
+    return {name: tensor for name, tensor in layers.items() if name in probe.asked_for}
+
+
 def fresh_weights(
     spark: SparkSession, model: Model, seed: int = 1024, label_means: Sequence[float] = ()
 ) -> Weights:
@@ -52,9 +59,9 @@ def fresh_weights(
 
 
 def read_layers(table: DataFrame, column: str = "vec") -> dict[str, np.ndarray]:
-    """The matrices in a table of ``tensor, row_no`` and ``column``, after checking its size."""
+    """The matrices in a table of ``tensor, row_no`` and ``column``, after checking the network's size."""
     # A network does not grow with the data. The task that reads it fails before it returns too much.
-    sized = table.coalesce(1).selectExpr("tensor", "row_no", column, f"sum(size({column})) OVER () AS numbers")
+    sized = table.coalesce(1).selectExpr("tensor", "row_no", column, "sum(size(vec)) OVER () AS numbers")
     checked = sized.where(f"IF(numbers <= {MAX_LAYER_NUMBERS}, true, raise_error({sql.text(_TOO_LARGE)}))")
     found = checked.toArrow().sort_by([("tensor", "ascending"), ("row_no", "ascending")])
     names, starts, counts = np.unique(found["tensor"].to_numpy(), return_index=True, return_counts=True)

@@ -62,6 +62,11 @@ def frequency_vocabulary(rows: DataFrame, fields: Sequence[str], min_count: int
     return _rank_by_frequency(named, fields).withColumn("id", F.expr(f"IF(token = {unknown}, 0, id)"))
 
 
+def frequent_tokens(rows: DataFrame, fields: Sequence[str], min_count: int = MIN_COUNT) -> DataFrame:
+    """As ``frequency_vocabulary``, but without a reserved entry: the text ``<unk>`` is a token like any other."""
+    return _rank_by_frequency(token_counts(rows, fields).where(f"token != '' AND n >= {min_count}"), fields)
+
+
 def sorted_vocabulary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``field, token, n, id``: every token, numbered from 0 in code point order."""
     return positions(token_counts(rows, fields), ["token"], within={"field": fields}, output="id")

@@ -1,15 +1,20 @@
 """Queries that score with the stored models that have a network."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktable.features import CONTEXT, HISTORY, ITEM, NEGATIVES, USER, SparseFeature, display_features, of_kind
+from clicktable.jobs import saved_models
 from clicktable.jobs import scoring as jobs
 from clicktable.models import factorized, interactions, multitask, sequences
 from clicktable.models.base import Model, SideBySide
 from clicktable.models.scoring import score
-from clicktable.plans.stored import click_checkpoint, display_weights, sample_weights
+from clicktable.plans.stored import click_checkpoint, display_weights, extra_weights, sample_weights
+from clicktable.session import run_together
 from clicktable.sources.storage import scratch_folder
 from clicktable.sources.tables import read_table
 from clicktable.training.fitting import task_metrics
@@ -175,3 +180,45 @@ def evaluate_multitask_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = multitask.GatedExperts(_SAMPLE)
     scored = _score_samples(spark, data_dir, "gated_experts", model, *(task.label for task in model.tasks))
     return task_metrics(model, scored, ["auc", "logloss", "accuracy"]).drop("n_skipped")
+
+
+def score_cross_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's probability from attention across its token fields and a network over their pair products."""
+    # The stored model calls the attending field's matrix the key, and it has no bias.
+    weights = extra_weights(spark, data_dir, "cross_attention", "wide_vec", key="query", query="key", kernel="pair")
+    weights.layers["bias"] = np.zeros((1, 1))
+    rows = read_table(spark, data_dir, "encoded_impressions")
+    return score(rows, "row_id", interactions.CrossAttention(_TOKENS), weights)
+
+
+def score_index_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's probability under the model in which counters have vectors too, scaled by their values."""
+    weights = extra_weights(spark, data_dir, "index_value", scale="deep.norm_scale", shift="deep.norm_shift")
+    rows = read_table(spark, data_dir, "encoded_impressions")
+    return score(rows, "row_id", factorized.IndexValue(_DISPLAY, batch_norm=True), weights)
+
+
+def score_bilinear_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's probability from gated bilinear products, with a matrix for each field and with one for all."""
+    forms = {"p_per_field": "field", "p_shared": "model"}
+    variants = {column: interactions.SqueezeBilinear(_DISPLAY, matrix_per=form) for column, form in forms.items()}
+    rows = read_table(spark, data_dir, "encoded_impressions")
+    return score(rows, "row_id", _side_by_side(variants), extra_weights(spark, data_dir, "bilinear_variants"))
+
+
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save three stored models whole, and report each task's metrics from nothing but the saved copies."""
+
+    def report(name: str, model: Model, table: str, read_weights) -> DataFrame:
+        location = scratch_folder(spark, "model")
+        saved_models.save_model(location, model, read_weights(spark, data_dir, name))
+        metrics = saved_models.evaluate(location, read_table(spark, data_dir, table), out=f"{location}/scored")
+        return metrics.select(F.lit(name).alias("model"), "*")
+
+    reports = run_together(
+        spark,
+        partial(report, "hybrid", factorized.Hybrid(_DISPLAY), "encoded_impressions", display_weights),
+        partial(report, "bi_pooling", factorized.BiPooling(_DISPLAY), "encoded_impressions", display_weights),
+        partial(report, "shared_bottom", multitask.SharedBottom(_SAMPLE), "sequence_samples", sample_weights),
+    )
+    return reduce(DataFrame.union, reports)

@@ -1,12 +1,12 @@
 """The declared features and stored weights of a data folder."""
 
-from dataclasses import replace
+from string import digits
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.features import CART, DEFAULT_DIM, HISTORY, ITEM, NEGATIVES, USER, EmbeddedFeature, Feature
+from clicktable.features import CART, HISTORY, ITEM, NEGATIVES, USER, Feature
 from clicktable.functions import sql
 from clicktable.models.weights import Weights, read_layers
 from clicktable.operators.catalog import load_features
@@ -14,15 +14,28 @@ from clicktable.sources.tables import read_table
 
 
 def declared_features(spark: SparkSession, data_dir: str, feature_set: str) -> list[Feature]:
-    """A set of the catalog, with the one vector size that pairwise terms and the shared item table need."""
+    """A set of the catalog, in which the item lists share the candidate item's table."""
     shared = {feature.name: feature.table for feature in (HISTORY, NEGATIVES, CART)}
-    features = load_features(read_table(spark, data_dir, "feature_catalog"), feature_set, shared)
-    return [replace(f, dim=DEFAULT_DIM) if isinstance(f, EmbeddedFeature) else f for f in features]
+    return load_features(read_table(spark, data_dir, "feature_catalog"), feature_set, shared)
 
 
-def stored_layers(spark: SparkSession, data_dir: str, model: str) -> dict[str, np.ndarray]:
-    """The tensors of one model in ``layer_weights``."""
-    return read_layers(read_table(spark, data_dir, "layer_weights").where(F.col("model") == model))
+def stored_layers(
+    spark: SparkSession, data_dir: str, model: str, table: str = "layer_weights"
+) -> dict[str, np.ndarray]:
+    """The tensors of one stored model."""
+    return read_layers(read_table(spark, data_dir, table).where(F.col("model") == model))
+
+
+def extra_weights(spark: SparkSession, data_dir: str, model: str, vectors: str = "vec", **renamed: str) -> Weights:
+    """A model of ``extra_layer_weights``. ``renamed`` maps stored tensor names, without their numbers, to ours."""
+
+    def our_name(stored: str) -> str:
+        stem = stored.rstrip(digits)
+        return renamed.get(stem, stem) + stored.removeprefix(stem)
+
+    layers = stored_layers(spark, data_dir, model, "extra_layer_weights")
+    embeddings = read_table(spark, data_dir, "field_embeddings").withColumn("vec", F.col(vectors))
+    return Weights(embeddings, {our_name(name): tensor for name, tensor in layers.items()})
 
 
 def sample_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,134 +1,154 @@
 """Queries that train a model and return its predictions for the rows it was not trained on.
 
-The jobs' own defaults run for up to a hundred epochs at a low rate. These queries use every training row
-too, but for a few epochs at a higher rate.
+The jobs' own defaults run a hundred epochs at a very low rate. These queries use every training row too, at a
+higher rate, and for as many of those epochs as a trial on the training rows alone finds useful. Their settings are
+the same for every table and every cluster.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktable.features import CONTEXT, HISTORY, ITEM, NEGATIVES, USER, display_features
-from clicktable.functions.seeded import HELD_OUT_SHARE
+from clicktable.features import CONTEXT, HISTORY, ITEM, NEGATIVES, USER, EmbeddedFeature, display_features, of_kind
 from clicktable.jobs import log_models
 from clicktable.jobs import training as jobs
 from clicktable.models.base import Model, Task
 from clicktable.models.factorized import FactorizationMachine, Hybrid, Linear, RegionMixture
-from clicktable.models.multitask import ClickThenConvert
+from clicktable.models.multitask import ClickThenConvert, GatedExperts
 from clicktable.models.registry import architecture
 from clicktable.models.sequences import HistoryAttention
-from clicktable.plans.stored import declared_features
-from clicktable.session import parallelism, rows_per_block, run_together
+from clicktable.plans.stored import declared_features, display_weights
+from clicktable.session import run_together
+from clicktable.sources.click_log import TEST_FILE, TRAINING_FILE
 from clicktable.sources.storage import scratch_folder
 from clicktable.sources.tables import read_table
 from clicktable.training.fitting import task_metrics
 from clicktable.training.settings import Settings
 
-_ROW_KEYS = {"encoded_impressions": "row_id", "sequence_samples": "sample_id"}
-_SMALLEST_BATCH = 8
-_LARGEST_LOCAL_BATCH = 2048
+# Adam moves a weight by about its rate in a step. Without a network to magnify them, weights have to travel further.
+NETWORK_RATE, SHALLOW_RATE = 0.005, 0.02
+DROPOUT = 0.5
 
+_ROW_KEYS = {"encoded_impressions": "row_id", "sequence_samples": "sample_id"}
 
-def short_schedule(settings: Settings, rows: DataFrame, epochs: int, steps: int, rate: float) -> Settings:
-    """``settings`` with batches that get through the training share of ``rows`` in about ``steps`` steps.
 
-    Batches stop growing at a fixed size, so a large table takes more steps.
-    """
-    spark = rows.sparkSession
-    largest = rows_per_block(spark) // settings.sync_every if settings.sync_every else _LARGEST_LOCAL_BATCH
-    # The split is by hash, so leave some slack: a last step of a few rows would move the weights at random.
-    fitting = ceil(1.03 * rows.count() * (1 - HELD_OUT_SHARE) / steps / parallelism(spark))
-    return replace(settings, epochs=epochs, rate=rate, batch_size=max(_SMALLEST_BATCH, min(fitting, largest)))
+def until_converged(settings: Settings, rate: float = NETWORK_RATE, batch_size: int = 256) -> Settings:
+    """A job's settings with the schedule of these queries."""
+    return replace(settings, epochs=100, trial_share=0.1, rate=rate, batch_size=batch_size)
 
 
-def _train_on_log(spark: SparkSession, data_dir: str, job: Callable, settings: Settings, **schedule) -> DataFrame:
-    short = short_schedule(settings, read_table(spark, data_dir, "impressions"), **schedule)
+def _train_on_log(spark: SparkSession, data_dir: str, job: Callable, settings: Settings) -> DataFrame:
     impressions = read_table(spark, data_dir, "impressions", spread_by="row_id")
-    return job(impressions, scratch_folder(spark, "training"), short).read("predictions")
+    return job(impressions, scratch_folder(spark, "training"), settings).read("predictions")
 
 
-def _train_declared(spark: SparkSession, data_dir: str, table: str, model: Model, rate: float) -> DataFrame:
+def _train_declared(
+    spark: SparkSession, data_dir: str, table: str, model: Model, rate: float = NETWORK_RATE, **options
+) -> DataFrame:
     rows, out = read_table(spark, data_dir, table), scratch_folder(spark, "training")
-    settings = short_schedule(jobs.DECLARED_SETTINGS, rows, epochs=2, steps=40, rate=rate)
-    return jobs.train_with_holdout(model, rows, _ROW_KEYS[table], out, settings).read("predictions")
+    settings = until_converged(jobs.DECLARED_SETTINGS, rate)
+    return jobs.train_with_holdout(model, rows, _ROW_KEYS[table], out, settings, **options).read("predictions")
 
 
 def train_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main batch job: prepare the click log and train the pairwise-plus-deep model."""
-    job = partial(log_models.train_click_model, dropout=0.5)
-    return _train_on_log(spark, data_dir, job, log_models.CLICK_SETTINGS, epochs=2, steps=20, rate=0.005)
+    job = partial(log_models.train_click_model, dropout=DROPOUT)
+    return _train_on_log(spark, data_dir, job, until_converged(log_models.CLICK_SETTINGS))
+
+
+def predict_test_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the click model on the labelled raw file; predict its held-out lines and all of the unlabelled file."""
+    lines = read_table(spark, data_dir, "impression_lines", spread_by="line_id")
+    files = (lines.where(F.col("file_name") == name) for name in (TRAINING_FILE, TEST_FILE))
+    settings, out = until_converged(log_models.CLICK_SETTINGS), scratch_folder(spark, "training")
+    held_out, new = (part.read("predictions") for part in log_models.train_and_predict(*files, out, settings, DROPOUT))
+    labelled = held_out.select(F.col("row_id").alias("line_id"), F.lit(TRAINING_FILE).alias("file_name"), "label", "p")
+    return labelled.unionByName(new.withColumn("file_name", F.lit(TEST_FILE)), allowMissingColumns=True)
 
 
 def train_click_model_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the click model with gradients averaged at every step, in few and therefore large steps."""
-    job = partial(log_models.train_click_model_sharded, dropout=0.5)
-    return _train_on_log(spark, data_dir, job, log_models.SHARDED_SETTINGS, epochs=1, steps=6, rate=0.006)
+    """Train the click model on four workers whose gradients are averaged at every step."""
+    job = partial(log_models.train_click_model_sharded, dropout=DROPOUT)
+    return _train_on_log(spark, data_dir, job, until_converged(log_models.SHARDED_SETTINGS, batch_size=1024))
 
 
 def train_declared_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear, pairwise and deep model, starting at the click log."""
     job = log_models.train_declared_hybrid
-    return _train_on_log(spark, data_dir, job, log_models.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
+    return _train_on_log(spark, data_dir, job, until_converged(log_models.HYBRID_SETTINGS))
 
 
 def train_index_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model that takes every field as an index and a value."""
     job = log_models.train_index_value_model
-    return _train_on_log(spark, data_dir, job, log_models.HYBRID_SETTINGS, epochs=2, steps=40, rate=0.008)
+    return _train_on_log(spark, data_dir, job, until_converged(log_models.HYBRID_SETTINGS))
 
 
 def train_cross_attention_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model that attends across the token fields."""
     job = log_models.train_cross_attention_model
-    return _train_on_log(spark, data_dir, job, log_models.CROSS_ATTENTION_SETTINGS, epochs=2, steps=20, rate=0.005)
+    return _train_on_log(spark, data_dir, job, until_converged(log_models.CROSS_ATTENTION_SETTINGS))
 
 
 def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the hybrid model until the last quarter stops improving, and list its predictions per epoch."""
     rows, out = read_table(spark, data_dir, "encoded_impressions"), scratch_folder(spark, "training")
-    settings = short_schedule(jobs.EARLY_STOPPING_SETTINGS, rows, epochs=10, steps=60, rate=0.02)
+    settings = replace(jobs.EARLY_STOPPING_SETTINGS, rate=NETWORK_RATE)
     results = jobs.fit_with_early_stopping(Hybrid(display_features()), rows, "row_id", out, settings)
     return results.read("predictions")
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear click model over all codes and counters."""
-    return _train_declared(spark, data_dir, "encoded_impressions", Linear(display_features()), rate=0.02)
+    return _train_declared(spark, data_dir, "encoded_impressions", Linear(display_features()), SHALLOW_RATE)
 
 
 def train_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit linear weights and factorized pairs of the token fields."""
     model = FactorizationMachine(display_features())
-    return _train_declared(spark, data_dir, "encoded_impressions", model, rate=0.02)
+    return _train_declared(spark, data_dir, "encoded_impressions", model, SHALLOW_RATE)
 
 
 def train_region_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four logistic models and the soft split between them."""
     model = RegionMixture(display_features())
-    return _train_declared(spark, data_dir, "encoded_impressions", model, rate=0.02)
+    return _train_declared(spark, data_dir, "encoded_impressions", model, SHALLOW_RATE)
 
 
 def train_dwell_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the factorized model to the seconds an ad stays in view."""
     model = FactorizationMachine([USER, ITEM, CONTEXT], tasks=[Task("dwell", "regression")])
-    predictions = _train_declared(spark, data_dir, "sequence_samples", model, rate=0.05)
+    predictions = _train_declared(spark, data_dir, "sequence_samples", model, SHALLOW_RATE)
     return predictions.withColumnRenamed("p", "prediction")
 
 
 def train_click_and_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn click and conversion rates jointly, over all samples."""
-    model = ClickThenConvert([USER, ITEM, CONTEXT])
-    return _train_declared(spark, data_dir, "sequence_samples", model, rate=0.008)
+    return _train_declared(spark, data_dir, "sequence_samples", ClickThenConvert([USER, ITEM, CONTEXT]))
+
+
+def train_click_and_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the click and the seconds in view together, from experts that the two tasks share."""
+    model = GatedExperts([USER, ITEM, CONTEXT], tasks=[Task("ctr"), Task("dwell", "regression")])
+    predictions = _train_declared(spark, data_dir, "sequence_samples", model, metrics=["auc", "mse"])
+    return predictions.withColumnRenamed("p_dwell", "predicted_dwell")
 
 
 def train_history_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a click model that weighs a user's earlier items by their relevance."""
     model = HistoryAttention([USER, ITEM, HISTORY, CONTEXT], tasks=[Task("ctr")])
-    return _train_declared(spark, data_dir, "sequence_samples", model, rate=0.008)
+    return _train_declared(spark, data_dir, "sequence_samples", model)
+
+
+def train_with_group_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine the stored crossing model, and report each group of weights' size and penalty after every epoch."""
+    rows, start = read_table(spark, data_dir, "encoded_impressions"), display_weights(spark, data_dir, "cross")
+    out = scratch_folder(spark, "training")
+    results = jobs.refine_with_penalties(architecture("cross", display_features()), rows, "row_id", start, out)
+    return results.read("history").withColumnRenamed("loss", "logloss")
 
 
 def train_named_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +156,10 @@ def train_named_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each architecture's held-out metrics per task.
     """
-    sequence = [ITEM, HISTORY, NEGATIVES, *declared_features(spark, data_dir, "sequence")]
+    declared = declared_features(spark, data_dir, "sequence")
+    dims = {feature.name: feature.dim for feature in of_kind(declared, EmbeddedFeature)}
+    # The recurrent model needs these three in a fixed shape; their vector size is the declared one.
+    sequence = [*(replace(f, dim=dims.get(f.name, f.dim)) for f in (ITEM, HISTORY, NEGATIVES)), *declared]
     recurrent = {"evolution": "scaled_gate", "negatives": {ITEM.name: NEGATIVES.name}, "tasks": [Task("ctr")]}
     runs = [
         ("cross", "encoded_impressions", declared_features(spark, data_dir, "display"), {}),
@@ -146,9 +169,9 @@ def train_named_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def train(name: str, table: str, features: list, options: dict) -> DataFrame:
         model = architecture(name, features, **options)
-        predictions = _train_declared(spark, data_dir, table, model, rate=0.008)
+        predictions = _train_declared(spark, data_dir, table, model)
         quality = task_metrics(model, predictions, ["auc", "logloss"]).drop("n_skipped")
         return quality.select(F.lit(name).alias("architecture"), "*")
 
     results = run_together(spark, *(partial(train, *run) for run in runs))
-    return reduce(lambda earlier, later: earlier.union(later), results)
+    return reduce(DataFrame.union, results)

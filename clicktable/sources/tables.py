@@ -45,6 +45,7 @@ SCHEMAS = {
     "user_embeddings": "user_id bigint, weight float, vec array<float>",
     "item_embeddings": "item_id bigint, weight float, vec array<float>",
     "layer_weights": "model string, tensor string, row_no bigint, vec array<float>",
+    "extra_layer_weights": "model string, tensor string, row_no bigint, vec array<float>",
     "feature_catalog": (
         "decl_id bigint, feature_set string, feature string, kind string, vocab_size bigint, dim int, "
         "width int, length_name string"

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
-from math import inf
+from math import inf, prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from clicktable.models.base import Model
 from clicktable.models.scoring import Scorer
 from clicktable.models.weights import Weights, fresh_weights
 from clicktable.operators.metrics import evaluate, require_metrics
+from clicktable.operators.splits import split_by_hash
 from clicktable.session import rows_per_block, small_table
 from clicktable.sources.storage import materialize
 from clicktable.training.settings import Settings
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 VALIDATION = "val_"
 
+# A trial run has converged once an epoch lowers the loss by less than this share.
+_LEAST_GAIN = 0.005
+
 
 @dataclass
 class Epoch:
@@ -37,6 +41,7 @@ class Epoch:
     weights: Weights
     history: list[dict]
     predictions: DataFrame | None
+    model: Model | None = None
 
     @property
     def values(self) -> dict:
@@ -115,6 +120,8 @@ def fit(
     scoring them. With ``resume`` the fit goes on after that epoch, up to ``settings.epochs`` in all.
     """
     require_metrics(metrics)
+    if settings.trial_share:
+        settings = replace(settings, epochs=epochs_to_converge(model, rows, row_key, settings))
     count, label_means = count_and_label_means(model, rows)
     last = resume or Epoch(0, fresh_weights(rows.sparkSession, model, settings.seed, label_means), [], None)
     trainer = Trainer(model, settings, last.weights)
@@ -122,15 +129,16 @@ def fit(
     sets = ({"": rows} if training_metrics else {}) | ({} if validation is None else {VALIDATION: validation})
     evaluation = _Evaluation(model, row_key, metrics, sets) if sets else lambda weights: ({}, None)
     if last.number >= settings.epochs:
-        return replace(last, predictions=evaluation(last.weights)[1])
+        return replace(last, predictions=evaluation(last.weights)[1], model=model)
 
     for number in range(last.number + 1, settings.epochs + 1):
         began = time.monotonic()
         loss = mean_loss(list(trainer.run(trainer.order(bound, count, number), count)))
+        trainer.table.compact()
         values = {"epoch": number, "loss": loss, "samples_per_second": count / (time.monotonic() - began)}
         weights = trainer.weights
         measured, predictions = evaluation(weights)
-        last = Epoch(number, weights, [*last.history, values | measured], predictions)
+        last = Epoch(number, weights, [*last.history, values | measured], predictions, model)
         log.info("finished an epoch: %s", last.values)
         stops = [hook(last) for hook in hooks]
         if any(stops):
@@ -138,6 +146,27 @@ def fit(
     return last
 
 
+def epochs_to_converge(model: Model, rows: DataFrame, row_key: str, settings: Settings) -> int:
+    """How many epochs, up to ``settings.epochs``, still lower the loss on the ``trial_share`` of these rows.
+
+    The losses of several tasks are multiplied, so that each counts alike whatever its unit.
+    """
+    fitted, judged = split_by_hash(rows, row_key, settings.seed, settings.trial_share)
+    stems = [VALIDATION] if len(model.tasks) == 1 else [f"{VALIDATION}{task.label}_" for task in model.tasks]
+    names = [stem + ("logloss" if task.kind == "binary" else "mse") for stem, task in zip(stems, model.tasks)]
+    falling = [inf]
+
+    def has_converged(epoch: Epoch) -> bool:
+        losses = [epoch.values[name] for name in names]
+        if None in losses or prod(losses) >= (1 - _LEAST_GAIN) * falling[-1]:
+            return True
+        falling.append(prod(losses))
+        return False
+
+    fit(model, fitted, row_key, replace(settings, trial_share=0.0), judged, ["logloss", "mse"], hooks=[has_converged])
+    return max(1, len(falling) - 1)
+
+
 def history_table(spark: SparkSession, history: Sequence[dict]) -> DataFrame:
     """A history as ``epoch, name, value``."""
     rows = [(values["epoch"], name, values[name]) for values in history for name in values if name != "epoch"]

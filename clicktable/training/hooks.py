@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from clicktable.features import require_choice
+from clicktable.models.description import describe
 from clicktable.models.weights import load_weights, save_weights
 from clicktable.sources.versions import VersionStore
 from clicktable.training.fitting import Epoch
@@ -46,7 +47,7 @@ class EarlyStopping:
 
 @dataclass(frozen=True)
 class SaveCheckpoints:
-    """Publishes weights, optimizer state and history after ``every`` so many epochs.
+    """Publishes the model, its optimizer state and the history after ``every`` so many epochs.
 
     With ``only_best``, an epoch is saved only if it improves that value. ``details`` are recorded with each.
     """
@@ -59,7 +60,8 @@ class SaveCheckpoints:
     def __call__(self, epoch: Epoch) -> None:
         due = [values for values in epoch.history if values["epoch"] % self.every == 0]
         if epoch.values in due and (self.only_best is None or self.only_best.best_epoch(due) == epoch.number):
-            save_weights(self.store, epoch.weights, epoch=epoch.number, history=epoch.history, **self.details)
+            details = {"model": describe(epoch.model), "epoch": epoch.number, "history": epoch.history}
+            save_weights(self.store, epoch.weights, **details, **self.details)
 
 
 def restore_epoch(store: VersionStore, number: int | None = None) -> Epoch | None:

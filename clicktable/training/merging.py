@@ -1,7 +1,7 @@
-"""What workers report, and how one task folds the reports into its shard of the embedding table.
+"""What workers report, and the column expressions that turn reports into new weights.
 
-A report has a row for each embedding that the worker used. The network travels in the same shuffle, cut
-into pieces under a table number of its own, so that no single process adds up all workers' networks.
+A report has a row of ``numbers`` for each embedding that the worker used. The network travels in the same shuffle,
+cut into pieces under a table number of its own, so that no single process adds up all workers' networks.
 """
 
 from collections.abc import Sequence
@@ -9,117 +9,60 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from clicktable.models.blocks import KEY, is_filled, matrix
+from clicktable.functions.seeded import normal_draws
+from clicktable.models.blocks import KEY
 from clicktable.models.weights import STATE, list_array
 from clicktable.training.settings import Settings
 
 NETWORK = -1
-REPORT_SCHEMA = "table int, code bigint, numbers binary"
-TABLE_SCHEMA = f"table int, code bigint, values array<float>, {STATE} array<float>"
 
 _PIECE = 4096
-_BY_KEY = [(column, "ascending") for column in KEY]
 
-# The constants of the SplitMix64 generator.
-_GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+def report_schema(number_type: str) -> str:
+    return f"table int, code bigint, numbers array<{number_type}>"
 
-def _mixed(bits: np.ndarray) -> np.ndarray:
-    bits = bits + _GOLDEN
-    bits = (bits ^ (bits >> 30)) * _FIRST_MIX
-    bits = (bits ^ (bits >> 27)) * _SECOND_MIX
-    return bits ^ (bits >> 31)
 
+def report(network: Sequence[np.ndarray], loss: float, keys: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """The ``network`` vectors followed by the loss, in pieces; then a row of ``numbers`` for each key."""
+    joined = np.concatenate([*network, [loss]], dtype=numbers.dtype)
+    pieces = np.pad(joined, (0, -len(joined) % _PIECE)).reshape(-1, _PIECE)
+    of_network = [np.full(len(pieces), NETWORK, np.int32), np.arange(len(pieces)), list_array(pieces)]
+    of_embeddings = [keys["table"], keys["code"], list_array(numbers)]
+    return pa.concat_tables(pa.table(columns, [*KEY, "numbers"]) for columns in (of_network, of_embeddings))
 
-def start_new_embeddings(values: np.ndarray, embeddings: pa.Table, settings: Settings) -> None:
-    """Give the rows without stored values normal numbers, which every task derives alike from the key."""
-    new = np.flatnonzero(~is_filled(embeddings["values"]))
-    table, code = (embeddings[column].to_numpy()[new].astype(np.uint64) for column in KEY)
-    key = _mixed(_mixed(_mixed(table) + settings.seed) + code)
-    bits = _mixed(key[:, None] + np.arange(values.shape[1], dtype=np.uint64))
-    radius, turn = ((bits >> 32) + 0.5) / 2**32, (bits & 0xFFFFFFFF) / 2**32
-    values[new] = settings.init_deviation * np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn)
 
+def read_network(pieces: pa.Table, size: int, count: int) -> tuple[list[np.ndarray], float]:
+    """The ``count`` network vectors of this ``size`` in merged reports, and the loss."""
+    joined = pc.list_flatten(pieces.sort_by("code")["numbers"]).to_numpy()
+    return list(joined[: size * count].reshape(count, size)), float(joined[size * count])
 
-def step_rows(
-    values: np.ndarray, state: np.ndarray, rows: np.ndarray, gradient: np.ndarray, settings: Settings, step: int
-) -> None:
-    """Apply one optimizer step to some embedding rows, in place."""
-    rule, weights = settings.rule(), values[rows]
-    slots = np.hsplit(state[rows], rule.state_size) if rule.state_size else []
-    values[rows], slots = rule.update(weights, gradient + settings.weight_decay * weights, slots, step)
-    state[rows] = np.hstack([weights[:, :0], *slots])
 
+def sum_of_reports(divisor: Column) -> Column:
+    """An aggregate over a key's reports, one per worker at most. In double precision their order hardly shows."""
+    zeros = F.array_repeat(F.lit(0.0), F.max(F.size("numbers")))
+    total = F.aggregate(F.collect_list("numbers"), zeros, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
+    return F.transform(total, lambda number: number / divisor)
 
-def report(network: Sequence[np.ndarray], loss: float, keys: pa.Table, numbers: np.ndarray) -> pa.Table:
-    """The ``network`` vectors followed by the loss, in pieces; then a row of ``numbers`` for each key."""
-    joined = np.concatenate([*network, [loss]], dtype=np.float32)
-    pieces = np.pad(joined, (0, -len(joined) % _PIECE)).reshape(-1, _PIECE)
 
-    def rows(table, code, values: np.ndarray) -> pa.Table:
-        data = pa.py_buffer(np.ascontiguousarray(values, np.float32))
-        packed = pa.Array.from_buffers(pa.binary(4 * values.shape[1]), len(values), [None, data])
-        return pa.table([table, code, packed.cast(pa.binary())], [*KEY, "numbers"])
+def starting_values(settings: Settings, width: int) -> Column:
+    """The values of an embedding that training meets for the first time. They depend only on its key."""
+    return normal_draws(KEY, width, settings.init_deviation, settings.seed).cast("array<float>")
 
-    of_network = rows(np.full(len(pieces), NETWORK, np.int32), np.arange(len(pieces)), pieces)
-    return pa.concat_tables([of_network, rows(keys["table"], keys["code"], numbers)])
 
+def after_step(values: Column, gradient: Column, settings: Settings, width: int, step: int) -> Column:
+    """An embedding's values after one optimizer step, followed by its new state."""
+    rule = settings.rule()
 
-def read_network(pieces: pa.Table, size: int, count: int) -> tuple[list[np.ndarray], float]:
-    """The workers' means of ``count`` network vectors of this ``size``, and of the loss."""
-    joined = pc.list_flatten(pieces.sort_by("code")["values"]).to_numpy()
-    return list(joined[: size * count].reshape(count, size)), float(joined[size * count])
+    def part(number: int) -> Column:
+        def at(weight: Column, place: Column) -> Column:
+            state = [F.zeroifnull(F.get(STATE, place + slot * width)) for slot in range(rule.state_size)]
+            moved, state = rule.update(weight, gradient[place] + settings.weight_decay * weight, state, step)
+            return (moved, *state)[number].cast("float")
 
+        return F.transform(values, at)
 
-class _Totals:
-    """Reports added up by key. Sums are taken in double precision, where their order hardly shows."""
-
-    def __init__(self, reports: pa.Table, width: int):
-        reports = reports.sort_by(_BY_KEY)
-        table, code = (reports[column].to_numpy() for column in KEY)
-        firsts = np.flatnonzero((np.diff(table, prepend=NETWORK - 1) != 0) | (np.diff(code, prepend=0) != 0))
-        numbers = np.frombuffer(b"".join(reports["numbers"].to_numpy()), np.float32).reshape(-1, width)
-        self.keys = reports.select(KEY).take(firsts)
-        self.workers = np.diff(firsts, append=len(code))[:, None]
-        self.sums = np.zeros((len(firsts), width))
-        for count in np.unique(self.workers):
-            alike = np.flatnonzero(self.workers == count)
-            self.sums[alike] = numbers[firsts[alike, None] + np.arange(count)].sum(1, dtype=np.float64)
-
-
-def merge_shard(
-    reports: pa.Table, stored: pa.Table, settings: Settings, width: int, step: int | None, rows: int
-) -> pa.Table:
-    """A shard's embeddings after the reports, and the means of the network pieces that fell to it.
-
-    With ``step`` the reports are gradients, summed over ``rows`` rows, and the optimizer takes that step.
-    Without, they are the values and optimizer state that the workers arrived at themselves. Those are
-    averaged over the workers that used the id, so that a rare id is not held back by all the others.
-    """
-    state_width = width * settings.rule().state_size
-    of_network = pc.equal(reports["table"], NETWORK)
-    pieces = _Totals(reports.filter(of_network), _PIECE)
-    totals = _Totals(reports.filter(pc.invert(of_network)), width if step else width + state_width)
-
-    # Line the shard up with the reported keys first, in the order of their totals.
-    stored_keys = stored.select(KEY).append_column("stored", pa.array(np.arange(stored.num_rows)))
-    used_keys = totals.keys.append_column("used", pa.array(np.arange(totals.keys.num_rows)))
-    keys = used_keys.join(stored_keys, KEY, join_type="full outer", use_threads=False).sort_by("used")
-    shard = keys.select(KEY).append_column("values", stored["values"].take(keys["stored"]))
-    values = matrix(shard["values"], width, np.float32)
-    state = matrix(stored[STATE].take(keys["stored"]), state_width, np.float32)
-    start_new_embeddings(values, shard, settings)
-
-    used = np.arange(totals.keys.num_rows)
-    if step:
-        step_rows(values, state, used, totals.sums / rows, settings, step)
-    else:
-        values[used], state[used] = np.hsplit(totals.sums / totals.workers, [width])
-
-    def table(own_keys: pa.Table, own_values: np.ndarray, own_state: np.ndarray) -> pa.Table:
-        columns = [own_keys["table"], own_keys["code"], list_array(own_values), list_array(own_state)]
-        return pa.table(columns, [*KEY, "values", STATE])
-
-    means = (pieces.sums / pieces.workers).astype(np.float32)
-    return pa.concat_tables([table(pieces.keys, means, means[:, :0]), table(shard, values, state)])
+    return F.concat(*map(part, range(1 + rule.state_size)))

@@ -1,21 +1,29 @@
 """How a model is fitted."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 
 from clicktable.features import require_choice
-from clicktable.functions.losses import PROBABILITY_MARGIN
 from clicktable.functions.optimizers import Optimizer, optimizer
 from clicktable.models.base import Task
+from clicktable.models.layers import STATISTICS
 from clicktable.models.tensor import Tensor
+from clicktable.training.groups import WEIGHT_GROUPS, group_of
 
 # A loss maps the labels and the predictions to one number per row.
 Loss = Callable[[np.ndarray, Tensor], Tensor]
 
+
+def _cross_entropy(y: np.ndarray, p: Tensor) -> Tensor:
+    """Also for labels between 0 and 1. The margin is the least that the precision in use can tell from certainty."""
+    margin = float(np.finfo(p.value.dtype).eps)
+    return -((p + margin).log() * y + (1.0 - p + margin).log() * (1 - y))
+
+
 LOSSES: dict[str, Loss] = {
-    "binary_crossentropy": lambda y, p: -(p * y + (1.0 - p) * (1 - y) + PROBABILITY_MARGIN).log(),
+    "binary_crossentropy": _cross_entropy,
     "mse": lambda y, p: (p - y) ** 2,
     "mae": lambda y, p: abs(p - y),
 }
@@ -23,19 +31,22 @@ LOSSES: dict[str, Loss] = {
 
 @dataclass(frozen=True)
 class Settings:
-    """Settings of a training run.
+    """Settings of a training run. None of them depends on the size of the table or of the cluster.
 
+    trial_share: if set, ``epochs`` is only a limit. A trial run sets this share of the training rows aside and
+        finds the epoch after which their loss stops falling; all rows are then fitted for that many.
     batch_size: rows per worker and step.
-    workers: how many workers share the rows; by default one per core.
+    workers: the most workers that share a merge. One is filled before the next is used.
     sync_every: steps between two merges of the workers' results. At 1, the workers' gradients are averaged
         and applied once, so all of them start every step from the same weights. Above 1, each worker
-        steps on its own copy and the copies are averaged, which needs far fewer shuffles. By default
-        workers merge once per block of rows.
+        steps on its own copy and the copies are averaged, which needs far fewer shuffles. A worker holds the
+        rows of all these steps at once.
     rate: the learning rate of a named optimizer; by default its usual one.
     loss: a name or function, or one for each task; by default log loss or squared error, by task kind.
     weight_decay: added, times the weight, to the gradient of the mean loss.
     l1, l2: penalties on embeddings and linear weights, added to a batch's summed loss.
     layer_l2: the same for the network's other tensors.
+    penalties: ``(l1, l2)`` for any of the ``WEIGHT_GROUPS``, in place of the three rates above.
     init_deviation: of the normal numbers that a new embedding starts with.
 
     Embeddings are decayed, penalized and updated only in the steps that use them.
@@ -43,8 +54,8 @@ class Settings:
 
     epochs: int = 1
     batch_size: int = 256
-    workers: int | None = None
-    sync_every: int | None = None
+    workers: int = 256
+    sync_every: int = 32
     optimizer: str | Optimizer = "adam"
     rate: float | None = None
     loss: str | Loss | Sequence[str | Loss] | None = None
@@ -52,16 +63,39 @@ class Settings:
     l1: float = 0.0
     l2: float = 0.0
     layer_l2: float = 0.0
+    penalties: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     init_deviation: float = 0.0001
     shuffle: bool = True
     seed: int = 1024
+    trial_share: float = 0.0
 
     def __post_init__(self):
         for name in ("epochs", "batch_size", "workers", "sync_every"):
-            if getattr(self, name) is not None and getattr(self, name) < 1:
+            if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        for group in self.penalties:
+            require_choice("weight group", group, WEIGHT_GROUPS)
         self.rule()
 
+    @property
+    def rows_per_worker(self) -> int:
+        return self.sync_every * self.batch_size
+
+    @property
+    def rows_per_merge(self) -> int:
+        return self.workers * self.rows_per_worker
+
+    @property
+    def has_penalties(self) -> bool:
+        return bool(self.l1 or self.l2 or self.layer_l2 or self.penalties)
+
+    def penalty(self, name: str, is_embedded: bool = False) -> tuple[float, float]:
+        """The L1 and L2 rate of a tensor or of an embedding column."""
+        if name.endswith(STATISTICS):
+            return 0.0, 0.0
+        usual = (self.l1, self.l2) if is_embedded or name.endswith("dense") else (0.0, self.layer_l2)
+        return self.penalties.get(group_of(name), usual)
+
     def rule(self) -> Optimizer:
         return optimizer(self.optimizer, self.rate)
 

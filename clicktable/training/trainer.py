@@ -1,33 +1,37 @@
 """One pass over a table of rows, shared among workers.
 
-Rows are dealt to steps and workers. Between two merges, each worker gets its rows and, through a join, just
-the embeddings they use. The workers' reports are shuffled by id to the shards of the embedding table, and
-the new table is written to the shared folder. Only the fixed-size network is collected and broadcast.
+Rows are dealt to merges, steps and workers. For a merge, each worker gets its rows and, through a join, just the
+embeddings they use. Spark adds up the workers' reports by id and writes the embeddings that changed, and no
+others. Only the fixed-size network is collected and broadcast.
+
+Workers are a setting, not cores: a run gives the same model on any cluster. A merge that is short of rows
+leaves workers idle rather than giving each of them fewer steps.
 """
 
 from collections.abc import Iterator
-from math import ceil, inf, isfinite
+from math import ceil, isfinite
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.functions import sql
 from clicktable.functions.seeded import random_long
 from clicktable.models.base import Model
-from clicktable.models.blocks import BLOCK, KEY, apply_to_blocks, without_null_lists
+from clicktable.models.blocks import BLOCK, KEY, apply_to_blocks
 from clicktable.models.weights import STATE, Weights, output_shapes
 from clicktable.operators.ordering import positions, shuffled_positions
-from clicktable.session import parallelism, rows_per_block, shuffle_width
-from clicktable.sources.storage import Location, materialize, scratch_folder
-from clicktable.training.merging import NETWORK, REPORT_SCHEMA, TABLE_SCHEMA, merge_shard, read_network
+from clicktable.session import broadcast_limit, rows_per_block
+from clicktable.sources.changes import ChangingTable
+from clicktable.sources.storage import Location, materialize, scratch_folder, without_estimates
+from clicktable.training import merging
+from clicktable.training.merging import NETWORK
 from clicktable.training.settings import Settings
-from clicktable.training.worker import STEP, FlatNetwork, Worker
+from clicktable.training.worker import STEP, FlatNetwork, Worker, bind_examples
 
-# A shard of the embedding table holds at most about this many blocks' worth of rows.
-_BLOCKS_PER_SHARD = 16
+# What one key of the embedding table takes in a broadcast.
+_KEY_BYTES = 32
 
 
 class Merge(NamedTuple):
@@ -53,22 +57,16 @@ class Trainer:
         self.model, self.settings, self.steps = model, settings, weights.steps
         self._spark = weights.embeddings.sparkSession
         self._layout, self._rule = model.layout(), settings.rule()
-        self.workers = settings.workers or parallelism(self._spark)
-        self.rows_per_step = self.workers * settings.batch_size
-        # A stretch is as many steps as give each worker one block of rows.
-        self._stretch = max(1, rows_per_block(self._spark) // settings.batch_size)
-        self._sync_every = min(settings.sync_every or self._stretch, self._stretch)
-        self._stretch -= self._stretch % self._sync_every
+        self._rows_per_worker, self._rows_per_merge = settings.rows_per_worker, settings.rows_per_merge
 
         self._flat = FlatNetwork(weights.layers)
         self._network = self._flat.join(weights.layers)
         self._network_state = self._restored_state(weights)
         state = STATE if STATE in weights.embeddings.columns and weights.steps else f"NULL AS {STATE}"
-        self._active = self._layout.pack(weights.embeddings, state).selectExpr(
+        packed = self._layout.pack(weights.embeddings, state).selectExpr(
             *KEY, "CAST(values AS ARRAY<FLOAT>) AS values", f"CAST({STATE} AS ARRAY<FLOAT>) AS {STATE}"
         )
-        self._resting: DataFrame | None = None
-        self._table_bound = inf
+        self.table = ChangingTable(packed, KEY)
 
     def _restored_state(self, weights: Weights) -> list[np.ndarray]:
         size = self._rule.state_size
@@ -81,117 +79,109 @@ class Trainer:
             for slot in range(size)
         ]
 
-    @property
-    def _embeddings(self) -> DataFrame:
-        return self._active if self._resting is None else self._active.unionByName(self._resting)
-
     @property
     def weights(self) -> Weights:
         """The current weights with their optimizer state."""
         layers = self._flat.split(self._network)
         slots = [self._flat.split(state) for state in self._network_state]
         state = {name: np.hstack([array[:, :0], *(slot[name] for slot in slots)]) for name, array in layers.items()}
-        return Weights(self._layout.unpack(self._embeddings, STATE), layers, state, self.steps)
+        return Weights(self._layout.unpack(self.table.rows(), STATE), layers, state, self.steps)
+
+    def changed_embeddings(self) -> DataFrame:
+        """Those of the current embeddings that changed since the start, or since ``table`` was last compacted."""
+        return self._layout.unpack(self.table.changed_rows(), STATE)
 
     def bind(self, rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
         """Reduce ``rows`` to the model's inputs and labels, their unique key and the columns ``keep``."""
-        labels = (f"DOUBLE({sql.name(task.label)})" for task in self.model.tasks)
-        marked = rows.selectExpr("*", f"{sql.name(row_key)} AS _key", f"{sql.array(labels)} AS _labels")
-        return self._layout.bind(marked, ["_key", "_labels", *keep])
+        return bind_examples(self.model, rows, row_key, *keep)
 
     def order(self, bound: DataFrame, count: int, epoch: int) -> DataFrame:
         """Give each of the ``count`` bound rows its ``pos`` in an epoch."""
         if not self.settings.shuffle:
             return positions(bound, ["_key"])
-        if self._sync_every == 1:
+        if self.settings.sync_every == 1:
             return shuffled_positions(bound, "_key", self.settings.seed, epoch).drop("n_rows")
         # Workers that step on their own need no exactly equal batches, so a hash spares the ranking.
         return bound.withColumn("pos", F.pmod(random_long("_key", self.settings.seed, epoch), F.lit(max(1, count))))
 
-    def step_of_position(self) -> Column:
-        """The step in which the next pass takes the row at ``pos``."""
-        return F.expr(f"{self.steps + 1} + pos DIV {self.rows_per_step}")
+    def step_of_position(self, count: int) -> Column:
+        """The step in which the next pass, over ``count`` rows, takes the row at ``pos``."""
+        before_merge = f"{self.steps + 1} + pos DIV {self._rows_per_merge} * {self.settings.sync_every}"
+        rows_per_step = f"{self._workers_at_position(count)} * {self.settings.batch_size}L"
+        return F.expr(f"{before_merge} + pos % {self._rows_per_merge} DIV ({rows_per_step})")
+
+    def _workers_at_position(self, count: int) -> str:
+        rest = count % self._rows_per_merge
+        return f"IF(pos < {count - rest}, {self.settings.workers}, {self._workers_for(rest)})"
+
+    def _workers_for(self, rows: int) -> int:
+        return max(1, ceil(rows / self._rows_per_worker))
 
     def run(self, ordered: DataFrame, count: int) -> Iterator[Merge]:
         """Train once on every bound row, by ``pos`` below ``count``, and yield after each merge."""
-        before, total = self.steps, ceil(count / self.rows_per_step)
-        dealt = ordered.withColumns({STEP: self.step_of_position(), BLOCK: F.expr(f"INT(pos % {self.workers})")})
-        # A merge schedule that the caller chose holds across passes; otherwise each pass starts its own.
-        origin = before - before % self._sync_every if self.settings.sync_every else before
-        for steps, rows in self._stretches(dealt, range(before + 1, before + total + 1), origin):
-            for span in _cut(steps, self._sync_every, origin):
-                size = min(count - (span[0] - 1 - before) * self.rows_per_step, len(span) * self.rows_per_step)
-                own = rows if span == steps else rows.where(f"{STEP} BETWEEN {span[0]} AND {span[-1]}")
-                loss = self._merge(own, span, size)
-                if loss is not None:
-                    yield Merge(span, size, loss)
-
-    def _stretches(self, dealt: DataFrame, steps: range, origin: int) -> Iterator[tuple[range, DataFrame]]:
-        """Cut a pass so that no merge reads more rows than those of its own stretch."""
-        stretches = _cut(steps, self._stretch, origin)
-        if len(stretches) <= 1:
-            several = len(_cut(steps, self._sync_every, origin)) > 1
-            yield steps, materialize(dealt) if several else dealt
-            return
-        staged = Location(self._spark, scratch_folder(self._spark, "epoch"))
-        numbered = dealt.withColumn("stretch", F.expr(f"({STEP} - {origin + 1}) DIV {self._stretch}"))
-        numbered.hint("rebalance", "stretch").write.partitionBy("stretch").parquet(str(staged))
-        for number, stretch in enumerate(stretches):
-            folder = staged / f"stretch={number}"
-            rows = self._spark.read.schema(dealt.schema).parquet(str(folder)) if folder.exists() else dealt.limit(0)
-            if len(stretch) > self._sync_every:
-                self._set_aside_unused(rows)
-            yield stretch, rows
-            self._active, self._resting, self._table_bound = self._embeddings, None, inf
-        staged.discard()
-
-    def _set_aside_unused(self, rows: DataFrame) -> None:
-        """Let the coming merges rewrite only the embeddings that ``rows`` use, not the whole table."""
-        used = self._layout.keys(rows)
-        self._resting = materialize(self._active.join(used, KEY, "left_anti"))
-        self._active = self._active.join(used, KEY, "left_semi")
-
-    def _merge(self, rows: DataFrame, steps: range, count: int) -> float | None:
-        """Let the workers process ``rows``, fold their reports into the weights, and return the loss."""
+        worker = F.expr(f"INT(pos % {self._workers_at_position(count)})")
+        dealt = ordered.withColumns({STEP: self.step_of_position(count), BLOCK: worker})
+        # A stretch gives each worker about one block of rows. Its merges look up their ids in the whole table once.
+        stretch_rows = self._rows_per_merge * max(1, rows_per_block(self._spark) // self._rows_per_worker)
+        for stretch, rows in _laid_out(dealt, range(count), stretch_rows):
+            table = self.table
+            if len(stretch) > self._rows_per_merge:
+                table = ChangingTable(materialize(self._entries(table, rows, len(stretch))), KEY)
+            for span, own in _laid_out(rows, stretch, self._rows_per_merge):
+                merge, changed = self._merge(own, len(span), self._entries(table, own, len(span)))
+                for updated in {table, self.table}:
+                    updated.update(changed)
+                if merge is not None:
+                    yield merge
+
+    def _entries(self, table: ChangingTable, rows: DataFrame, count: int) -> DataFrame:
+        """The embeddings that ``count`` rows use. While their keys fit a broadcast, the others are not shuffled."""
+        keys = self._layout.keys(rows)
+        fits = count * len(self._layout.slot_tables) * _KEY_BYTES <= broadcast_limit(self._spark)
+        return table.rows_among(F.broadcast(keys) if fits else keys)
+
+    def _merge(self, rows: DataFrame, count: int, entries: DataFrame) -> tuple[Merge | None, DataFrame]:
+        """Let the workers process ``count`` rows, adopt the new network, and return the changed embeddings.
+
+        Workers in step report gradients, on whose mean the optimizer steps. Others report the values and state
+        that they arrived at. Those are averaged over the workers that used the id, so that a rare id is not held
+        back by all the others.
+        """
         model, settings, flat, width = self.model, self.settings, self._flat, self._layout.width
-        step = steps[0] if self._sync_every == 1 else None
+        workers = self._workers_for(count)
+        steps = range(self.steps + 1, self.steps + 1 + ceil(count / (workers * settings.batch_size)))
+        step = steps[0] if settings.sync_every == 1 else None
         shared = self._spark.sparkContext.broadcast((self._network, [] if step else self._network_state))
 
         def work(own_rows: pa.Table, embeddings: pa.Table) -> pa.Table:
             worker = Worker(model, settings, flat, own_rows, embeddings)
             return worker.gradient_report(shared.value[0]) if step else worker.weight_report(*shared.value)
 
-        def fold(shard: pa.Table) -> pa.Table:
-            reported, stored = shard["numbers"].is_valid(), shard["numbers"].is_null()
-            return merge_shard(shard.filter(reported), shard.filter(stored), settings, width, step, count)
-
-        offered = self._active.drop(STATE) if step else self._active
-        reports = apply_to_blocks(rows, self._layout, offered, self.workers, work, REPORT_SCHEMA)
-        both = without_null_lists(reports.unionByName(self._active, allowMissingColumns=True))
-        merged = materialize(_sharded(both, self._shard_count(count)).applyInArrow(fold, TABLE_SCHEMA))
+        fresh, offered = merging.starting_values(settings, width), entries.drop(STATE) if step else entries
+        reports = apply_to_blocks(rows, self._layout, offered, workers, work, merging.report_schema("float"), fresh)
+        of_network = F.col("table") == NETWORK
+        divisor = F.when(of_network, F.count("*")).otherwise(count) if step else F.count("*")
+        merged = reports.groupBy(*KEY).agg(merging.sum_of_reports(divisor).cast("array<float>").alias("numbers"))
+        if step:
+            stepped = merging.after_step(F.coalesce("values", fresh), F.col("numbers"), settings, width, step)
+            numbers = F.when(of_network, F.col("numbers")).otherwise(stepped)
+            merged = merged.join(entries, KEY, "left").select(*KEY, numbers.alias("numbers"))
+        merged = without_estimates(materialize(merged))
         shared.destroy()
 
-        self._active, self.steps = merged.where(f"table != {NETWORK}"), steps[-1]
-        pieces = merged.where(f"table = {NETWORK}").toArrow()
-        return self._update_network(pieces, step, count) if pieces.num_rows else None
-
-    def _shard_count(self, new_rows: int) -> int:
-        """Enough shards for each to fit a task. The table is counted only when it may have outgrown them."""
-        per_shard = _BLOCKS_PER_SHARD * rows_per_block(self._spark)
-        if self._table_bound > self.workers * per_shard:
-            self._table_bound = self._active.count()
-        shards = max(self.workers, ceil(self._table_bound / per_shard))
-        self._table_bound += new_rows * len(self._layout.slot_tables)
-        return shards
+        self.steps, pieces = steps[-1], merged.where(of_network).toArrow()
+        merge = Merge(steps, count, self._update_network(pieces, step, count)) if pieces.num_rows else None
+        state = f"slice(numbers, {width + 1}, {width * self._rule.state_size}) AS {STATE}"
+        return merge, merged.where(~of_network).selectExpr(*KEY, f"slice(numbers, 1, {width}) AS values", state)
 
     def _update_network(self, pieces: pa.Table, step: int | None, count: int) -> float:
         """Take ``step`` on the workers' gradients of ``count`` rows, or else adopt their mean network."""
         vectors = 1 if step else 1 + self._rule.state_size
-        (mean, *state), loss = read_network(pieces, len(self._network), vectors)
+        (mean, *state), loss = merging.read_network(pieces, len(self._network), vectors)
         if not isfinite(loss):
             raise FloatingPointError(f"the loss is no longer finite at step {self.steps}; lower the rate")
         if step:
-            gradient = mean * (min(count, self.workers) / count)
+            gradient = mean * (self._workers_for(count) / count)
             self._network, state = self._flat.step(self._network, gradient, self._network_state, self.settings, step)
         else:
             self._network = mean
@@ -199,13 +189,18 @@ class Trainer:
         return loss
 
 
-def _sharded(rows: DataFrame, shards: int) -> GroupedData:
-    numbered = rows.selectExpr("*", f"INT(pmod(xxhash64(table, code), {shards})) AS _shard")
-    return numbered.repartitionById(min(shards, shuffle_width(rows.sparkSession)), "_shard").groupBy("_shard")
-
-
-def _cut(steps: range, length: int, origin: int) -> list[range]:
-    """Cut consecutive steps after every step that lies a multiple of ``length`` past ``origin``."""
-    starts = range(steps.start - (steps.start - 1 - origin) % length, steps.stop, length)
-    pieces = (range(max(start, steps.start), min(start + length, steps.stop)) for start in starts)
-    return [piece for piece in pieces if piece]
+def _laid_out(rows: DataFrame, span: range, size: int) -> Iterator[tuple[range, DataFrame]]:
+    """Cut the rows at the positions ``span`` into parts of ``size``, stored so that each is read without the others."""
+    if len(span) <= size:
+        if span:
+            yield span, rows
+        return
+    spark = rows.sparkSession
+    staged = Location(spark, scratch_folder(spark, "epoch"))
+    numbered = rows.withColumn("part", F.expr(f"(pos - {span.start}) DIV {size}"))
+    numbered.hint("rebalance", "part").write.partitionBy("part").parquet(str(staged))
+    for number, first in enumerate(range(0, len(span), size)):
+        folder = staged / f"part={number}"
+        stored = spark.read.schema(rows.schema).parquet(str(folder)) if folder.exists() else rows.limit(0)
+        yield span[first : first + size], stored
+    staged.discard()

@@ -4,13 +4,15 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from clicktable.functions import sql
 from clicktable.models.base import Model
 from clicktable.models.blocks import BLOCK, Block, chunks, matrix
 from clicktable.models.layers import STATISTICS, Layers
 from clicktable.models.tensor import gradients
 from clicktable.models.weights import STATE
-from clicktable.training.merging import report, start_new_embeddings, step_rows
+from clicktable.training.merging import report
 from clicktable.training.settings import Settings
 
 STEP = "_step"
@@ -18,27 +20,33 @@ STEP = "_step"
 _STATISTICS_PACE = 0.1
 
 
+def bind_examples(model: Model, rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
+    """Reduce ``rows`` to what a worker reads: the model's inputs and labels, their unique key, and ``keep``."""
+    labels = (f"DOUBLE({sql.name(task.label)})" for task in model.tasks)
+    marked = rows.selectExpr("*", f"{sql.name(row_key)} AS _key", f"{sql.array(labels)} AS _labels")
+    return model.layout().bind(marked, ["_key", "_labels", *keep])
+
+
 class FlatNetwork:
     """Lays a network's matrices end to end in one vector, and reads them back."""
 
-    def __init__(self, layers: Mapping[str, np.ndarray]):
+    def __init__(self, layers: Mapping[str, np.ndarray], dtype: type = np.float32):
+        self.dtype = dtype
         self._shapes = {name: array.shape for name, array in layers.items()}
         self._ends = np.cumsum([array.size for array in layers.values()], dtype=np.int64)
         self._statistics = np.flatnonzero(self.join({name: name.endswith(STATISTICS) for name in layers}))
 
     def join(self, layers: Mapping[str, np.ndarray | float]) -> np.ndarray:
         pieces = [np.broadcast_to(layers[name], shape).ravel() for name, shape in self._shapes.items()]
-        return np.concatenate([[], *pieces], dtype=np.float32)
+        return np.concatenate([[], *pieces], dtype=self.dtype)
 
     def split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         pieces = np.split(vector, self._ends)
         return {name: piece.reshape(shape) for (name, shape), piece in zip(self._shapes.items(), pieces)}
 
-    def constant(self, linear: float, other: float) -> np.ndarray:
-        """One number for the dense values' linear weights, another for all other learned tensors, else 0."""
-        numbers = self.join({name: linear if name.endswith("dense") else other for name in self._shapes})
-        numbers[self._statistics] = 0
-        return numbers
+    def penalty_rates(self, settings: Settings) -> list[np.ndarray]:
+        """The L1 and the L2 rate of every number."""
+        return [self.join({name: settings.penalty(name)[kind] for name in self._shapes}) for kind in range(2)]
 
     def step(self, network: np.ndarray, gradient: np.ndarray, state: Sequence, settings: Settings, step: int) -> tuple:
         """The network and its state after one step. For a statistic, ``gradient`` holds the batch's own value."""
@@ -48,41 +56,53 @@ class FlatNetwork:
         return moved, state
 
 
+def embedding_penalty_rates(model: Model, settings: Settings) -> np.ndarray:
+    """The L1 and the L2 rate of each of an embedding's packed values."""
+    layout = model.layout()
+    rates = np.zeros((layout.width, 2))
+    for column, places in layout.columns.items():
+        rates[places] = settings.penalty(column, is_embedded=True)
+    return rates.T
+
+
 class Worker:
     """One worker's rows, and its own copies of the network and of the embeddings they use."""
 
     def __init__(self, model: Model, settings: Settings, flat: FlatNetwork, rows: pa.Table, embeddings: pa.Table):
         self._model, self._settings, self._flat = model, settings, flat
         rows = rows.sort_by([("pos", "ascending"), ("_key", "ascending")])
-        self._block = Block(model.layout(), rows, embeddings, np.float32)
-        start_new_embeddings(self._block.values, self._block.embeddings, settings)
-        self._labels = matrix(rows["_labels"], len(model.tasks), np.float32)
+        self._block = Block(model.layout(), rows, embeddings, flat.dtype)
+        self._labels = matrix(rows["_labels"], len(model.tasks), flat.dtype)
         self._losses = settings.losses(model.tasks)
         self._number = rows[BLOCK][0].as_py()
         steps, starts = np.unique(rows[STEP].to_numpy(), return_index=True)
         self._batches = list(zip(steps.tolist(), starts.tolist(), [*starts[1:].tolist(), rows.num_rows]))
-        self._mean_loss = 0.0
-        self._network_rates = None
-        if settings.l1 or settings.l2 or settings.layer_l2:
-            self._network_rates = flat.constant(settings.l1, 0.0), flat.constant(settings.l2, settings.layer_l2)
-
-    def gradient_report(self, network: np.ndarray) -> pa.Table:
-        """Report the gradient of the summed loss of the worker's one batch."""
-        (batch,) = self._batches
-        of_network, used, of_embeddings = self._gradient(network, *batch)
-        return report([of_network], self._mean_loss, self._block.embeddings.take(used), of_embeddings)
+        self._losses_of_batches: list[float] = []
+        if settings.has_penalties:
+            self._network_rates = flat.penalty_rates(settings)
+            self._embedding_rates = embedding_penalty_rates(model, settings).astype(flat.dtype)
+
+    def gradient_report(self, network: np.ndarray, summed_loss: bool = False) -> pa.Table:
+        """Report the gradient of the summed loss of the worker's one batch, and that loss's mean or sum."""
+        ((step, start, stop),) = self._batches
+        of_network, used, of_embeddings = self._gradient(network, step, start, stop)
+        loss = self._losses_of_batches[0] * (stop - start if summed_loss else 1)
+        return report([of_network], loss, self._block.embeddings.take(used), of_embeddings)
 
     def weight_report(self, network: np.ndarray, network_state: list[np.ndarray]) -> pa.Table:
         """Take a step for each of the worker's batches. Report the resulting weights and their state."""
         settings, values, rule = self._settings, self._block.values, self._settings.rule()
-        state = matrix(self._block.embeddings[STATE], rule.state_size * values.shape[1], np.float32)
+        state = matrix(self._block.embeddings[STATE], rule.state_size * values.shape[1], values.dtype)
         for step, start, stop in self._batches:
             of_network, used, of_embeddings = self._gradient(network, step, start, stop)
-            size = stop - start
+            size, before = stop - start, values[used]
             network, network_state = self._flat.step(network, of_network / size, network_state, settings, step)
-            step_rows(values, state, used, of_embeddings / size, settings, step)
+            slots = np.hsplit(state[used], rule.state_size) if rule.state_size else []
+            gradient = of_embeddings / size + settings.weight_decay * before
+            values[used], slots = rule.update(before, gradient, slots, step)
+            state[used] = np.hstack([before[:, :0], *slots])
         numbers = np.hstack([values[: len(state)], state])
-        return report([network, *network_state], self._mean_loss, self._block.embeddings, numbers)
+        return report([network, *network_state], np.mean(self._losses_of_batches), self._block.embeddings, numbers)
 
     def _gradient(self, network: np.ndarray, step: int, start: int, stop: int) -> tuple[np.ndarray, ...]:
         """A batch's summed loss, derived by the network and by the embedding rows that the batch uses."""
@@ -94,7 +114,9 @@ class Worker:
             batch, embedded = block.batch(chunk, trainable=True)
             outputs = model.forward(layers, batch)
             per_task = zip(self._losses, self._labels[chunk].T, model.outputs)
-            loss = sum(measure(y, outputs[name]) for measure, y, name in per_task) + model.extra_loss(outputs)
+            # Every row bears its share of the extra loss, so that the batch's sum holds it once.
+            extra = model.extra_loss(outputs) / (stop - start)
+            loss = sum(measure(y, outputs[name]) for measure, y, name in per_task) + extra
             by_slot, *by_tensor = gradients(loss, [embedded, *layers.tensors.values()])
             for (name, so_far), gradient in zip(self._flat.split(of_network).items(), by_tensor):
                 so_far += layers.observed[name] * batch.size if name in layers.observed else gradient
@@ -106,14 +128,14 @@ class Worker:
         used, firsts = np.unique(index[order], return_index=True)
         of_embeddings = np.add.reduceat(np.concatenate(of_slots)[order], firsts)
 
-        if self._network_rates:
-            total += _add_penalty(of_network, network, *self._network_rates)
-            total += _add_penalty(of_embeddings, block.values[used], settings.l1, settings.l2)
-        self._mean_loss += total / (stop - start) / len(self._batches)
+        if settings.has_penalties:
+            total += add_penalty(of_network, network, *self._network_rates)
+            total += add_penalty(of_embeddings, block.values[used], *self._embedding_rates)
+        self._losses_of_batches.append(total / (stop - start))
         return of_network, used, of_embeddings
 
 
-def _add_penalty(gradient: np.ndarray, weights: np.ndarray, l1, l2) -> float:
+def add_penalty(gradient: np.ndarray, weights: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> float:
     """Add the penalty's derivative to ``gradient`` and return its value."""
     gradient += l1 * np.sign(weights) + 2 * l2 * weights
     return float(np.sum(l1 * np.abs(weights) + l2 * weights * weights))

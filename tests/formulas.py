@@ -4,12 +4,16 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from clicktable.columns import COUNTERS, TOKEN_FIELDS
+from clicktable.sources.tables import table_path
 from tests.compare import table_rows
 
 join = np.concatenate
 
+_PAIRS = list(combinations(range(len(TOKEN_FIELDS)), 2))
+
 
 def sigmoid(z):
     return 1 / (1 + np.exp(-z))
@@ -48,6 +52,11 @@ class Tensors(dict):
         return self["out"] @ self.network("deep", x)
 
 
+def stored_tensors(data_dir: str, model: str) -> Tensors:
+    paths = [table_path(data_dir, table) for table in ("layer_weights", "extra_layer_weights")]
+    return Tensors([row for path in paths for row in pq.read_table(path, filters=[("model", "=", model)]).to_pylist()])
+
+
 def embeddings_by_code(data_dir: str) -> dict:
     return {(row["field"], row["code"]): row for row in table_rows(data_dir, "field_embeddings")}
 
@@ -152,13 +161,32 @@ class Impression:
             parts.append(np.exp(t["power"] @ logs + t["lift"]) * t["scale2"][k] + t["shift2"][k])
         return {"p": self.p(t.head(join(parts)))}
 
-    def squeeze_bilinear(self):
+    def cross_attention(self):
+        t, products = self.t, []
+        v = np.array([entry.get("wide_vec", [0.0] * 16) for entry in self.found])
+        for block in "12":
+            key, query, value = (v @ t[role + block].T for role in ("key", "query", "value"))
+            heads = [slice(first, first + 4) for first in range(0, 16, 4)]
+            u = [relu(join([softmax(query[i:, h] @ key[i, h] / 2) @ value[i:, h] for h in heads])) for i in range(26)]
+            products += [kernel @ (u[i] * v[j]) for kernel, (i, j) in zip(t["kernel" + block], _PAIRS)]
+        return {"p": sigmoid(t.head(join([products, *v])))}
+
+    def index_value(self):
+        t, fields = self.t, [*(self.t["dense_vec"] * self.d[:, None]), *self.v]
+        z = t.network("deep", join(fields), lambda z, layer: t[f"scale{layer}"] * z + t[f"shift{layer}"])
+        return {"p": self.p(sum(a @ b for a, b in combinations(fields, 2)) + z.sum())}
+
+    def bilinear_variants(self):
+        forms = {"p_per_field": [self.t["per_field"][i] for i, _ in _PAIRS], "p_shared": [self.t["shared"]] * 325}
+        return {column: self.squeeze_bilinear(matrices)["p"] for column, matrices in forms.items()}
+
+    def squeeze_bilinear(self, matrices=None):
         t = self.t
         gated = relu(t["excite"] @ relu(t["squeeze"] @ self.v.mean(1)))[:, None] * self.v
         products = [
             (k.reshape(4, 4) @ a) * b
             for vectors in (gated, self.v)
-            for k, (a, b) in zip(t["bilinear"], combinations(vectors, 2))
+            for k, (a, b) in zip(matrices or t["bilinear"], combinations(vectors, 2))
         ]
         return {"p": self.p(t.head(join([*products, self.d])))}
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +10,14 @@ from clicktable.cli import main
 from clicktable.columns import COUNTERS, TOKEN_FIELDS
 from clicktable.jobs import log_models
 from clicktable.jobs.preparation import apply_encoders, fit_encoders, prepare
+from clicktable.jobs.raw_logs import load_impressions
+from clicktable.jobs.scoring import evaluate_checkpoint
+from clicktable.operators.splits import split_by_hash
 from clicktable.plans import raw_logs
 from clicktable.sources import feature_sizes
 from clicktable.sources.click_log import read_lines
 from clicktable.sources.tables import read_table, table_path
-from clicktable.sources.versions import VersionStore
+from clicktable.sources.versions import LONGEST_CHAIN, VersionStore
 from tests.compare import assert_same_rows, rows_of, run_sql, table_rows
 
 
@@ -79,6 +83,9 @@ def test_train_resume_evaluate_and_predict_from_text_files(spark, raw_folder, tm
     main(["evaluate", source, f"{tmp_path}/evaluation", "--checkpoints", f"{out}/checkpoints"])
     assert str(saved[0].details["history"][-1]["val_auc"]) in capsys.readouterr().out
     assert VersionStore(spark, f"{out}/prepared").latest().number == 1
+    only_held_out = split_by_hash(load_impressions(source, f"{tmp_path}/part"), "row_id")[1]
+    report = evaluate_checkpoint(only_held_out, f"{out}/checkpoints", f"{tmp_path}/part").first()
+    assert report.auc == pytest.approx(saved[0].details["history"][-1]["val_auc"])
 
     held_out = VersionStore(spark, f"{out}/results").latest().read("predictions").drop("label")
     again = log_models.predict(source, out, f"{tmp_path}/again", labelled=True).read("predictions")
@@ -98,6 +105,25 @@ def test_an_unseen_token_never_takes_another_tokens_code(spark, tiny_dir, tmp_pa
         log_models.require_indices_below(encoded, dict.fromkeys(TOKEN_FIELDS, 1))
 
 
+def test_a_log_that_outgrows_the_callers_feature_sizes_is_refused(spark, tiny_dir, tmp_path):
+    impressions = read_table(spark, tiny_dir, "impressions").withColumn("c1", F.lit("<unk>"))
+    feature_sizes.write_feature_sizes(spark, f"{tmp_path}/sizes", dict.fromkeys(TOKEN_FIELDS, 1000) | {"c1": 1})
+    with pytest.raises(ValueError, match="c1 has indices outside its size 1"):
+        log_models.train_index_value_model(impressions, f"{tmp_path}/out", sizes_file=f"{tmp_path}/sizes")
+
+
+def test_versions_store_only_changed_rows_between_full_ones(spark, tmp_path):
+    store, expected, stored = VersionStore(spark, tmp_path, keep=LONGEST_CHAIN + 1), {}, []
+    for number in range(LONGEST_CHAIN + 4):
+        keys = range(100) if number == 0 else range(number % 3, 101, 50)
+        changed = spark.range(keys.start, keys.stop, keys.step, 1).withColumn("value", F.lit(number))
+        store.write_changes(draft := store.draft(), "weights", changed, ["id"])
+        stored.append(pq.read_table(store.publish(draft).path("weights")).num_rows)
+        expected |= dict.fromkeys(keys, number)
+    assert dict(store.latest().read("weights").collect()) == expected
+    assert [number for number, rows in enumerate(stored) if rows > 3] == [0, LONGEST_CHAIN + 1]
+
+
 def test_train_from_a_stored_stream(spark, tiny_dir, tmp_path):
     for _ in range(2):
         main(["train-stream", table_path(tiny_dir, "stream_messages"), str(tmp_path)])

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from clicktable.columns import COUNTERS, TOKEN_FIELDS
@@ -14,18 +13,13 @@ from clicktable.models.scoring import score
 from clicktable.models.weights import read_layers
 from clicktable.operators.linear import LinearWeights, declared_linear_scores
 from clicktable.plans import custom, encoding, networks, stored, streams
-from clicktable.sources.tables import read_table, table_path
+from clicktable.sources.tables import read_table
 from tests.compare import assert_same_rows, brute_force_auc, run_sql, table_rows
-from tests.formulas import Impression, Sample, Tensors, embeddings_by_code
-
-
-def _tensors(data_dir, model):
-    rows = pq.read_table(table_path(data_dir, "layer_weights"), filters=[("model", "=", model)])
-    return Tensors(rows.to_pylist())
+from tests.formulas import Impression, Sample, embeddings_by_code, stored_tensors
 
 
 def _click_probabilities(data_dir, records):
-    embeddings, tensors = embeddings_by_code(data_dir), _tensors(data_dir, "checkpoint")
+    embeddings, tensors = embeddings_by_code(data_dir), stored_tensors(data_dir, "checkpoint")
     rows = (dict(zip(COUNTERS + TOKEN_FIELDS, record["dense"] + record["codes"])) for record in records)
     return [Impression(row, embeddings, tensors).checkpoint()["p"] for row in rows]
 
@@ -48,11 +42,14 @@ def _click_probabilities(data_dir, records):
         (networks.score_compressed_interactions, "compressed", Impression.compressed),
         (networks.score_field_attention, "field_attention", Impression.field_attention),
         (networks.score_convolution, "convolution", Impression.convolution),
+        (networks.score_cross_attention, "cross_attention", Impression.cross_attention),
+        (networks.score_index_value, "index_value", Impression.index_value),
+        (networks.score_bilinear_variants, "bilinear_variants", Impression.bilinear_variants),
         (custom.score_custom_model, "hybrid", Impression.gated_pairs),
     ],
 )
 def test_impression_models(spark, awkward_dir, as_if_large, query, model, formula):
-    embeddings, tensors = embeddings_by_code(awkward_dir), _tensors(awkward_dir, model)
+    embeddings, tensors = embeddings_by_code(awkward_dir), stored_tensors(awkward_dir, model)
     expected = [
         {"row_id": row["row_id"], **formula(Impression(row, embeddings, tensors))}
         for row in table_rows(awkward_dir, "encoded_impressions")
@@ -76,7 +73,7 @@ def test_impression_models(spark, awkward_dir, as_if_large, query, model, formul
 def test_sample_models(spark, awkward_dir, query, model, formula):
     users = {row["user_id"]: row["vec"] for row in table_rows(awkward_dir, "user_embeddings")}
     items = {row["item_id"]: row["vec"] for row in table_rows(awkward_dir, "item_embeddings")}
-    tensors = _tensors(awkward_dir, model)
+    tensors = stored_tensors(awkward_dir, model)
     expected = [
         {"sample_id": row["sample_id"], **outputs}
         for row in table_rows(awkward_dir, "sequence_samples")

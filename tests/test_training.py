@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from clicktable.features import CONTEXT, HISTORY, ITEM, USER, DenseFeature, SparseFeature
+from clicktable.features import CONTEXT, HISTORY, ITEM, NEGATIVES, USER, DenseFeature, SparseFeature
 from clicktable.functions.optimizers import OPTIMIZERS
 from clicktable.functions.seeded import held_out
 from clicktable.jobs import training as jobs
@@ -15,19 +16,20 @@ from clicktable.models.factorized import ClickModel, Hybrid, Linear
 from clicktable.models.multitask import ClickThenConvert
 from clicktable.models.registry import ARCHITECTURES, architecture
 from clicktable.models.scoring import score
-from clicktable.models.sequences import HistoryAttention
-from clicktable.models.weights import fresh_weights, load_weights
+from clicktable.models.sequences import HistoryAttention, InterestEvolution
+from clicktable.models.weights import Weights, fresh_weights, load_weights
 from clicktable.operators.splits import split_by_hash
-from clicktable.plans import custom, streams, training
-from clicktable.plans.shared_sql import is_held_out
 from clicktable.session import ROWS_PER_BLOCK
+from clicktable.sources import changes
 from clicktable.sources.tables import read_table
 from clicktable.sources.versions import VersionStore
-from clicktable.training.fitting import Epoch, fit
+from clicktable.training import trainer as trainer_module
+from clicktable.training.fitting import Epoch, epochs_to_converge, fit
+from clicktable.training.groups import group_of
 from clicktable.training.hooks import EarlyStopping, Monitor, SaveCheckpoints, restore_epoch
 from clicktable.training.settings import Settings
 from clicktable.training.trainer import Trainer
-from tests.compare import assert_same_rows, brute_force_auc, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of
 from tests.test_architectures import WITHOUT_DENSE
 
 _FEATURES = [SparseFeature("shop"), SparseFeature("city"), DenseFeature("price")]
@@ -83,7 +85,7 @@ def test_workers_in_step_equal_one_worker_with_their_joint_batch(rows, configure
     _assert_same_weights(shared, alone)
 
 
-@pytest.mark.parametrize("sync_every", [None, 2])
+@pytest.mark.parametrize("sync_every", [1, 2, 500])
 def test_every_row_is_used_once_in_every_epoch(rows, configure, sync_every):
     configure({ROWS_PER_BLOCK: 12})
 
@@ -117,7 +119,7 @@ def test_penalties_shrink_the_weights(rows):
     assert held[0] < 0.8 * free[0] and held[1] < 0.5 * free[1]
 
 
-@pytest.mark.parametrize("sync_every", [1, None])
+@pytest.mark.parametrize("sync_every", [1, 32])
 def test_a_normalization_stores_the_statistics_of_its_batches(rows, sync_every):
     model = Hybrid([DenseFeature("price")], hidden=(3,), batch_norm=True)
     settings = Settings(batch_size=61, workers=1, sync_every=sync_every, rate=1e-9, weight_decay=0.5, layer_l2=0.5)
@@ -127,10 +129,84 @@ def test_a_normalization_stores_the_statistics_of_its_batches(rows, sync_every):
     assert layers["deep.norm_scale1.variance"][0] == pytest.approx(inputs.var(0), abs=1e-5)
 
 
-def test_one_absurd_value_does_not_spoil_the_weights(rows):
+def test_a_value_that_would_overflow_is_refused_by_name(rows):
     spiked = rows.withColumn("price", F.expr("IF(row_id = 9, -1e300, price)"))
-    weights = fit(ClickModel(_FEATURES, hidden=(8,)), spiked, "row_id", Settings(batch_size=4, workers=2)).weights
-    assert all(np.isfinite(array).all() for array in (*weights.layers.values(), *weights.layer_state.values()))
+    with pytest.raises(PythonException, match="'price' has values beyond"):
+        fit(ClickModel(_FEATURES, hidden=(8,)), spiked, "row_id", Settings(batch_size=4, workers=2))
+
+
+def test_spare_workers_and_cores_do_not_change_the_model(rows, configure, monkeypatch):
+    settings = Settings(batch_size=4, workers=4, sync_every=5, rate=0.01)
+    few = fit(_SMALL_HYBRID, rows, "row_id", settings).weights
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 400)
+    configure({"spark.sql.shuffle.partitions": 23, ROWS_PER_BLOCK: 8})
+    _assert_same_weights(fit(_SMALL_HYBRID, rows, "row_id", replace(settings, workers=400)).weights, few, 1e-7)
+
+
+@pytest.mark.parametrize("sync_every", [1, 2])
+def test_merges_write_no_unused_embeddings(spark, rows, monkeypatch, sync_every):
+    model, materialize, written = Linear(_FEATURES), changes.materialize, []
+
+    def counting(table):
+        stored = materialize(table)
+        written.append(stored.count())
+        return stored
+
+    for module in (trainer_module, changes):
+        monkeypatch.setattr(module, "materialize", counting)
+    unused = spark.range(100, 5100).selectExpr("'shop' AS field", "id AS code", "1F AS weight")
+    settings = Settings(batch_size=8 // sync_every, workers=2, sync_every=sync_every)
+    trainer = Trainer(model, settings, Weights(unused, model.starting_layers(0)))
+    assert len(list(trainer.run(trainer.order(trainer.bind(rows, "row_id"), 61, 1), 61))) == 4
+    used = trainer.changed_embeddings().count()
+    assert max(written) <= used + 1 < 25 and trainer.weights.embeddings.count() == 5000 + used
+
+
+def test_a_label_between_0_and_1_is_learned_as_a_probability(rows):
+    model, soft = Linear(_FEATURES), rows.withColumn("label", F.lit(0.3))
+    weights = fit(model, soft, "row_id", Settings(batch_size=1, sync_every=61, rate=0.02)).weights
+    assert score(soft, "row_id", model, weights).agg(F.avg("p")).first()[0] == pytest.approx(0.3, abs=0.02)
+
+
+def test_the_auxiliary_loss_counts_once_per_batch(spark, tiny_dir):
+    samples = read_table(spark, tiny_dir, "sequence_samples")
+    model = InterestEvolution([ITEM, HISTORY, NEGATIVES], tasks=[Task("ctr")], negatives={ITEM.name: NEGATIVES.name})
+    count = samples.count()
+    without, weighted = (
+        fit(replace(model, auxiliary_weight=weight), samples, "sample_id", Settings(batch_size=count)).values["loss"]
+        for weight in (0.0, 1.0)
+    )
+    assert (weighted - without) * count == pytest.approx(np.log(2), abs=0.2)
+
+
+def test_a_trial_ends_sooner_on_noise_than_on_a_signal(spark):
+    table = spark.range(400).selectExpr("id AS row_id", "id % 100 AS shop", "id % 2 AS label", "hash(id) & 1 AS noise")
+    settings = Settings(epochs=3, batch_size=16, rate=0.05, trial_share=0.25)
+    models = (Linear([SparseFeature("shop")], tasks=[Task(label)]) for label in ("noise", "label"))
+    assert [epochs_to_converge(model, table, "row_id", settings) for model in models] == [1, 3]
+
+
+def test_a_penalty_reaches_only_its_own_group(rows):
+    model, settings = architecture("pair_attention", _FEATURES[:2]), Settings(batch_size=61, optimizer="sgd")
+    free, held = (
+        fit(model, rows, "row_id", replace(settings, penalties=penalties)).weights.layers
+        for penalties in ({}, {"attention": (0.0, 61.0)})
+    )
+    start = model.starting_layers(settings.seed)
+    for name in start:
+        shrinkage = 0.02 * start[name] if name in ("att.w1", "att_out") else 0.0
+        assert held[name] == pytest.approx(free[name] - shrinkage, abs=1e-6)
+    assert [group_of(name) for name in ("map1", "map_out", "lift1", "deep.b1")] == ["compressed", "linear", None, None]
+    with pytest.raises(ValueError, match="unknown weight group"):
+        Settings(penalties={"biases": (0.0, 1.0)})
+
+
+def test_a_network_at_the_size_limit_resumes_with_its_optimizer_state(spark, rows, tmp_path, monkeypatch):
+    store = VersionStore(spark, tmp_path)
+    size = sum(tensor.size for tensor in _SMALL_HYBRID.starting_layers(0).values())
+    monkeypatch.setattr("clicktable.models.weights.MAX_LAYER_NUMBERS", size)
+    fit(_SMALL_HYBRID, rows, "row_id", hooks=[SaveCheckpoints(store)])
+    assert sum(state.size for state in restore_epoch(store).weights.layer_state.values()) == 2 * size
 
 
 def test_a_resumed_fit_ends_like_an_unbroken_one_however_the_rows_are_stored(spark, rows, tmp_path):
@@ -188,6 +264,7 @@ def test_early_stopping_saves_only_improvements_and_can_resume(spark, rows, tmp_
 
     again = jobs.fit_with_early_stopping(_SMALL_HYBRID, noisy, "row_id", str(tmp_path), settings, resume_after=1)
     assert (again.details["epoch"], again.details["val_logloss"]) == (last, pytest.approx(losses[last]))
+    assert_same_rows(again.read("predictions"), rows_of(results.read("predictions")), tolerance=1e-6)
 
 
 def test_monitors_know_their_direction_margin_and_patience():
@@ -244,49 +321,3 @@ def test_every_architecture_finds_a_planted_signal(spark, name):
     settings = Settings(batch_size=8, workers=2, rate=0.01, init_deviation=0.01)
     values = fit(architecture(name, features, hidden=(16,)), train, "sample_id", settings, test, ["auc"]).values
     assert min(value for metric, value in values.items() if metric.endswith("auc")) > 0.9
-
-
-@pytest.mark.parametrize(
-    "query, table, seed, label, prediction",
-    [
-        (training.train_click_model, "impressions", 2021, "label", "p"),
-        (training.train_click_model_sharded, "impressions", 2021, "label", "p"),
-        (training.train_declared_hybrid, "impressions", 2021, "label", "p"),
-        (training.train_index_value_model, "impressions", 2021, "label", "p"),
-        (training.train_cross_attention_model, "impressions", 2022, "label", "p"),
-        (training.train_logistic, "encoded_impressions", 2021, "label", "p"),
-        (training.train_factorization_machine, "encoded_impressions", 2021, "label", "p"),
-        (training.train_region_mixture, "encoded_impressions", 2021, "label", "p"),
-        (custom.train_custom_model, "encoded_impressions", 2021, "label", "p"),
-        (training.train_click_and_conversion, "sequence_samples", 2021, "ctr", "p_ctr"),
-        (training.train_history_attention, "sequence_samples", 2021, "ctr", "p"),
-    ],
-)
-def test_trained_models_rank_the_held_out_rows(spark, small_dir, query, table, seed, label, prediction):
-    result = query(spark, small_dir)
-    key = result.columns[0]
-    held_back = run_sql(f"SELECT {key}, {label} FROM {table} WHERE md5('{seed}:' || {key}) < '33333333'", small_dir)
-    assert_same_rows(result.select(key, label), held_back)
-    assert brute_force_auc(*zip(*result.select(label, prediction).collect())) > 0.6
-
-
-def test_the_best_epoch_ranks_the_validation_rows(spark, small_dir):
-    best = training.fit_with_early_stopping(spark, small_dir).where("is_best").toPandas()
-    assert best.row_id.is_unique and brute_force_auc(best.label, best.p) > 0.6
-
-
-def test_one_pass_over_the_stream_ranks_the_held_out_messages(spark, small_dir):
-    result = streams.stream_train_click_model(spark, small_dir)
-    usable = f"SELECT message_id, label FROM ({streams.STREAM_DECODE_JSON_SQL}) WHERE usable"
-    assert_same_rows(result.drop("p"), run_sql(f"{usable} AND {is_held_out('message_id')}", small_dir))
-    assert brute_force_auc(*zip(*result.select("label", "p").collect())) > 0.6
-
-
-def test_the_dwell_model_beats_the_mean(spark, small_dir):
-    result = training.train_dwell_regression(spark, small_dir).toPandas()
-    assert np.mean((result.dwell - result.prediction) ** 2) < 0.9 * result.dwell.var()
-
-
-def test_named_architectures_learn_each_of_their_tasks(spark, small_dir):
-    result = training.train_named_architecture(spark, small_dir).collect()
-    assert len(result) == 4 and all(row.auc > 0.55 for row in result)
