@@ -79,38 +79,52 @@ def matrix(column: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     return result
 
 
+class Entries:
+    """Embeddings inside a task, in the order of their keys: a matrix of ``values`` and the ``others`` columns.
+
+    The further row ``blank`` stays zero.
+    """
+
+    def __init__(self, layout: Layout, embeddings: pa.Table, dtype: type):
+        ordered = embeddings.sort_by([(column, "ascending") for column in KEY])
+        self.others, self.blank = ordered.drop_columns("values"), ordered.num_rows
+        self.values = np.pad(matrix(ordered["values"], layout.width, dtype), ((0, 1), (0, 0)))
+        self._codes = np.append(ordered["code"].to_numpy(), 0)
+        self._starts = np.searchsorted(ordered["table"].to_numpy(), np.arange(len(layout.tables) + 1))
+
+    def rows_of(self, table: int, codes: np.ndarray) -> np.ndarray:
+        """The row of each of a table's codes, or the blank one."""
+        start, stop = self._starts[table : table + 2]
+        rows = start + np.searchsorted(self._codes[start:stop], codes)
+        return np.where((rows < stop) & (self._codes[rows] == codes), rows, self.blank)
+
+
 class Block:
-    """One block inside a task. ``index`` gives, for each row and slot, its row in ``values``."""
+    """Rows inside a task. ``index`` gives, for each row and slot, its row among the ``entries``."""
 
-    def __init__(self, layout: Layout, rows: pa.Table, embeddings: pa.Table, dtype: type):
-        self.layout = layout
-        self.embeddings = embeddings.sort_by([(column, "ascending") for column in KEY])
+    def __init__(self, layout: Layout, rows: pa.Table, entries: Entries):
+        self.layout, self.entries, dtype = layout, entries, entries.values.dtype
         # Pair terms square a value and optimizers square its gradient, so a larger one would overflow.
         dense, largest = matrix(rows["_dense"], layout.dense_width, np.float64), np.finfo(dtype).max ** 0.25
         for name, places in layout.dense.items():
             if (np.abs(dense[:, places]) > largest).any():
                 raise ValueError(f"feature {name!r} has values beyond {largest:.2g}; scale or clip it first")
         self.dense = dense.astype(dtype)
-        # Slots that hold no id point at one further row, which stays zero.
-        self.blank = embeddings.num_rows
-        self.values = np.pad(matrix(self.embeddings["values"], layout.width, dtype), ((0, 1), (0, 0)))
 
         ids = pc.list_flatten(rows["_ids"])
         shape = (rows.num_rows, len(layout.slot_tables))
         wanted = ids.fill_null(0).to_numpy().reshape(shape)
-        codes = self.embeddings["code"].to_numpy()
-        starts = np.searchsorted(self.embeddings["table"].to_numpy(), np.arange(len(layout.tables) + 1))
         self.index = np.empty(shape, np.int64)
         for slot, table in enumerate(layout.slot_tables):
-            own = codes[starts[table] : starts[table + 1]]
-            self.index[:, slot] = starts[table] + np.searchsorted(own, wanted[:, slot])
-        self.index[ids.is_null().to_numpy().reshape(shape)] = self.blank
+            self.index[:, slot] = entries.rows_of(table, wanted[:, slot])
+        # An id without an embedding reads as zeros too, but it still counts as an entry of its list.
+        self._valid = ids.is_valid().to_numpy().reshape(shape)
+        self.index[~self._valid] = entries.blank
 
     def batch(self, rows: slice, trainable: bool = False) -> tuple[Batch, Tensor]:
         """Some rows' inputs, and the tensor of their embeddings by row and slot."""
-        index = self.index[rows]
-        embedded = Tensor(self.values[index], trainable)
-        return Batch(self.layout, embedded, index != self.blank, self.dense[rows]), embedded
+        embedded = Tensor(self.entries.values[self.index[rows]], trainable)
+        return Batch(self.layout, embedded, self._valid[rows], self.dense[rows]), embedded
 
 
 def chunks(start: int, stop: int) -> list[slice]:

@@ -1,6 +1,6 @@
 """Batch prediction with any model."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,27 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from clicktable.models.base import Model
-from clicktable.models.blocks import BLOCK, KEY, Block, apply_to_blocks, chunks, plan_blocks
+from clicktable.models.blocks import BLOCK, KEY, Block, Entries, apply_to_blocks, chunks, plan_blocks
 from clicktable.models.layers import Layers
 from clicktable.models.weights import Weights, list_array, output_shapes
 from clicktable.operators.lookup import LookupTable
+from clicktable.session import broadcast_limit
+from clicktable.sources.storage import ship_package
 
 
 class Scorer:
-    """A model and its weights, checked and sent to the executors once, for any number of tables."""
+    """A model and its weights, checked and sent to the executors once, for any number of tables.
+
+    Embeddings that are measured to fit the broadcast limit are sent along, and rows are scored where they lie.
+    Larger ones meet their rows in blocks.
+    """
 
     def __init__(self, model: Model, weights: Weights):
+        spark = weights.embeddings.sparkSession
         self._model, self._layout = model, model.layout()
         self._outputs = [
             StructField(name, ArrayType(DoubleType()) if shape else DoubleType())
             for name, shape in output_shapes(model, weights.layers).items()
         ]
-        self._embeddings = self._layout.pack(weights.embeddings)
-        self._layers = weights.embeddings.sparkSession.sparkContext.broadcast(weights.layers)
+        self._layers = spark.sparkContext.broadcast(weights.layers)
+        self._embeddings, self._entries = LookupTable(self._layout.pack(weights.embeddings), KEY), None
+        if self._embeddings.size.total <= broadcast_limit(spark):
+            ship_package(spark)
+            entries = Entries(self._layout, self._embeddings.table.toArrow(), np.float64)
+            self._entries = spark.sparkContext.broadcast(entries)
 
     def keep_ready(self) -> "Scorer":
         """Prepare for many small tables, such as a stream's, so that none of them reshuffles the embeddings."""
-        self._embeddings = LookupTable(self._embeddings, KEY).keep_ready().table
+        self._embeddings.keep_ready()
         return self
 
     def score(self, rows: DataFrame, row_key: str, keep: Sequence[str] = (), count: int | None = None) -> DataFrame:
@@ -38,12 +49,11 @@ class Scorer:
         rows or a bound on it, saves counting them.
         """
         kept = [row_key, *keep]
-        tasks, block = plan_blocks(rows.sparkSession, rows.count() if count is None else count, row_key)
-        dealt = self._layout.bind(rows, kept).withColumn(BLOCK, block)
-        model, layout, shared = self._model, self._layout, self._layers
+        bound, schema = self._layout.bind(rows, kept), StructType([rows.schema[name] for name in kept] + self._outputs)
+        model, layout, shared_layers, shared_entries = self._model, self._layout, self._layers, self._entries
 
-        def predict(own_rows: pa.Table, embeddings: pa.Table) -> pa.Table:
-            block, layers = Block(layout, own_rows, embeddings, np.float64), Layers(shared.value)
+        def predict(own_rows: pa.Table, entries: Entries) -> pa.Table:
+            block, layers = Block(layout, own_rows, entries), Layers(shared_layers.value)
             parts = [model.forward(layers, block.batch(chunk)[0]) for chunk in chunks(0, own_rows.num_rows)]
             result = own_rows.select(kept)
             for name in parts[0]:
@@ -51,8 +61,18 @@ class Scorer:
                 result = result.append_column(name, list_array(values) if values.ndim > 1 else pa.array(values))
             return result
 
-        schema = StructType([rows.schema[column] for column in kept] + self._outputs)
-        return apply_to_blocks(dealt, layout, self._embeddings, tasks, predict, schema)
+        def predict_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from predict(pa.table(batch), shared_entries.value).to_batches()
+
+        def predict_block(own_rows: pa.Table, embeddings: pa.Table) -> pa.Table:
+            return predict(own_rows, Entries(layout, embeddings, np.float64))
+
+        if shared_entries is not None:
+            return bound.mapInArrow(predict_in_place, schema)
+        tasks, block = plan_blocks(rows.sparkSession, rows.count() if count is None else count, row_key)
+        dealt = bound.withColumn(BLOCK, block)
+        return apply_to_blocks(dealt, layout, self._embeddings.table, tasks, predict_block, schema)
 
 
 def score(rows: DataFrame, row_key: str, model: Model, weights: Weights, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,9 @@ once, and folded back by an aggregation. The slots of a row lie next to each oth
 before any shuffle.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,14 @@ def measure(table: DataFrame, keys: Sequence[str]) -> TableSize:
     return TableSize(*table.selectExpr(f"coalesce(sum({row}), 0)", f"coalesce(max({value}), 0)").first())
 
 
+def broadcastable_fields(table: DataFrame, fields: Sequence[str]) -> list[str]:
+    """The smallest of the ``fields``, as many as fit the broadcast limit with all their rows of ``table``."""
+    sizes = dict(table.groupBy("field").agg(F.expr(f"sum({_row_bytes(table, table.columns)})")).collect())
+    ordered = sorted(fields, key=lambda field: sizes.get(field, 0))
+    totals = accumulate(sizes.get(field, 0) for field in ordered)
+    return ordered[: bisect_right(list(totals), broadcast_limit(table.sparkSession))]
+
+
 def _row_bytes(table: DataFrame, columns: Sequence[str]) -> str:
     return " + ".join(["8", *(_bytes(sql.name(column), table.schema[column].dataType) for column in columns)])
 

@@ -24,13 +24,16 @@ _TOKENS = of_kind(_DISPLAY, SparseFeature)
 _SAMPLE = [USER, ITEM, CONTEXT]
 
 
+def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "encoded_impressions", spread_by="row_id")
+
+
 def _score_impressions(spark: SparkSession, data_dir: str, stored: str, model: Model) -> DataFrame:
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return score(rows, "row_id", model, display_weights(spark, data_dir, stored))
+    return score(_impressions(spark, data_dir), "row_id", model, display_weights(spark, data_dir, stored))
 
 
 def _score_samples(spark: SparkSession, data_dir: str, stored: str, model: Model, *keep: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "sequence_samples")
+    rows = read_table(spark, data_dir, "sequence_samples", spread_by="sample_id")
     return score(rows, "sample_id", model, sample_weights(spark, data_dir, stored), keep)
 
 
@@ -46,14 +49,13 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded row's click probability under the saved click model."""
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return score(rows, "row_id", factorized.click_model(), click_checkpoint(spark, data_dir))
+    return score(_impressions(spark, data_dir), "row_id", factorized.click_model(), click_checkpoint(spark, data_dir))
 
 
 def score_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each row's probability under the hybrid model, with and without its pairwise term."""
     variants = {"p": factorized.Hybrid(_DISPLAY), "p_wide_deep": factorized.Hybrid(_DISPLAY, pairwise=False)}
-    rows, weights = read_table(spark, data_dir, "encoded_impressions"), display_weights(spark, data_dir, "hybrid")
+    rows, weights = _impressions(spark, data_dir), display_weights(spark, data_dir, "hybrid")
     out = scratch_folder(spark, "predictions")
     return jobs.write_predictions(rows, "row_id", _side_by_side(variants), weights, out).read("predictions")
 
@@ -187,23 +189,22 @@ def score_cross_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     # The stored model calls the attending field's matrix the key, and it has no bias.
     weights = extra_weights(spark, data_dir, "cross_attention", "wide_vec", key="query", query="key", kernel="pair")
     weights.layers["bias"] = np.zeros((1, 1))
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return score(rows, "row_id", interactions.CrossAttention(_TOKENS), weights)
+    model = interactions.CrossAttention(of_kind(display_features(dim=16), SparseFeature))
+    return score(_impressions(spark, data_dir), "row_id", model, weights)
 
 
 def score_index_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's probability under the model in which counters have vectors too, scaled by their values."""
     weights = extra_weights(spark, data_dir, "index_value", scale="deep.norm_scale", shift="deep.norm_shift")
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return score(rows, "row_id", factorized.IndexValue(_DISPLAY, batch_norm=True), weights)
+    return score(_impressions(spark, data_dir), "row_id", factorized.IndexValue(_DISPLAY, batch_norm=True), weights)
 
 
 def score_bilinear_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's probability from gated bilinear products, with a matrix for each field and with one for all."""
     forms = {"p_per_field": "field", "p_shared": "model"}
     variants = {column: interactions.SqueezeBilinear(_DISPLAY, matrix_per=form) for column, form in forms.items()}
-    rows = read_table(spark, data_dir, "encoded_impressions")
-    return score(rows, "row_id", _side_by_side(variants), extra_weights(spark, data_dir, "bilinear_variants"))
+    weights = extra_weights(spark, data_dir, "bilinear_variants")
+    return score(_impressions(spark, data_dir), "row_id", _side_by_side(variants), weights)
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Paths on the cluster's file system, scratch space and lineage cuts."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import threading
 import uuid
@@ -96,6 +98,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clicktable-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

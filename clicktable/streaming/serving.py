@@ -17,8 +17,7 @@ class TokenEncoding(StreamJob):
 
     def __init__(self, vocabulary: DataFrame, out: str):
         super().__init__(vocabulary.sparkSession, out)
-        self._encoder = TokenEncoder(vocabulary, TOKEN_FIELDS)
-        self._encoder.table.keep_ready()
+        self._encoder = TokenEncoder(vocabulary, TOKEN_FIELDS).keep_ready()
         self.encoded = AppendTable(self.folder / "encoded", "line_id bigint, ids array<bigint>, n_unknown int")
         self.quarantine = AppendTable(
             self.folder / "quarantine", "line_id bigint, file_name string, reason string, raw_line string"

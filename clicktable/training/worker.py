@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from clicktable.functions import sql
 from clicktable.models.base import Model
-from clicktable.models.blocks import BLOCK, Block, chunks, matrix
+from clicktable.models.blocks import BLOCK, Block, Entries, chunks, matrix
 from clicktable.models.layers import STATISTICS, Layers
 from clicktable.models.tensor import gradients
 from clicktable.models.weights import STATE
@@ -71,7 +71,8 @@ class Worker:
     def __init__(self, model: Model, settings: Settings, flat: FlatNetwork, rows: pa.Table, embeddings: pa.Table):
         self._model, self._settings, self._flat = model, settings, flat
         rows = rows.sort_by([("pos", "ascending"), ("_key", "ascending")])
-        self._block = Block(model.layout(), rows, embeddings, flat.dtype)
+        self._entries = Entries(model.layout(), embeddings, flat.dtype)
+        self._block = Block(model.layout(), rows, self._entries)
         self._labels = matrix(rows["_labels"], len(model.tasks), flat.dtype)
         self._losses = settings.losses(model.tasks)
         self._number = rows[BLOCK][0].as_py()
@@ -87,12 +88,12 @@ class Worker:
         ((step, start, stop),) = self._batches
         of_network, used, of_embeddings = self._gradient(network, step, start, stop)
         loss = self._losses_of_batches[0] * (stop - start if summed_loss else 1)
-        return report([of_network], loss, self._block.embeddings.take(used), of_embeddings)
+        return report([of_network], loss, self._entries.others.take(used), of_embeddings)
 
     def weight_report(self, network: np.ndarray, network_state: list[np.ndarray]) -> pa.Table:
         """Take a step for each of the worker's batches. Report the resulting weights and their state."""
-        settings, values, rule = self._settings, self._block.values, self._settings.rule()
-        state = matrix(self._block.embeddings[STATE], rule.state_size * values.shape[1], values.dtype)
+        settings, values, rule = self._settings, self._entries.values, self._settings.rule()
+        state = matrix(self._entries.others[STATE], rule.state_size * values.shape[1], values.dtype)
         for step, start, stop in self._batches:
             of_network, used, of_embeddings = self._gradient(network, step, start, stop)
             size, before = stop - start, values[used]
@@ -102,7 +103,7 @@ class Worker:
             values[used], slots = rule.update(before, gradient, slots, step)
             state[used] = np.hstack([before[:, :0], *slots])
         numbers = np.hstack([values[: len(state)], state])
-        return report([network, *network_state], np.mean(self._losses_of_batches), self._block.embeddings, numbers)
+        return report([network, *network_state], np.mean(self._losses_of_batches), self._entries.others, numbers)
 
     def _gradient(self, network: np.ndarray, step: int, start: int, stop: int) -> tuple[np.ndarray, ...]:
         """A batch's summed loss, derived by the network and by the embedding rows that the batch uses."""
@@ -124,13 +125,13 @@ class Worker:
             total += float(loss.value.sum())
 
         index = block.index[start:stop].ravel()
-        order = np.argsort(index, kind="stable")[: np.count_nonzero(index != block.blank)]
+        order = np.argsort(index, kind="stable")[: np.count_nonzero(index != self._entries.blank)]
         used, firsts = np.unique(index[order], return_index=True)
         of_embeddings = np.add.reduceat(np.concatenate(of_slots)[order], firsts)
 
         if settings.has_penalties:
             total += add_penalty(of_network, network, *self._network_rates)
-            total += add_penalty(of_embeddings, block.values[used], *self._embedding_rates)
+            total += add_penalty(of_embeddings, self._entries.values[used], *self._embedding_rates)
         self._losses_of_batches.append(total / (stop - start))
         return of_network, used, of_embeddings
 
