@@ -49,7 +49,8 @@ class Settings:
     penalties: ``(l1, l2)`` for any of the ``WEIGHT_GROUPS``, in place of the three rates above.
     init_deviation: of the normal numbers that a new embedding starts with.
 
-    Embeddings are decayed, penalized and updated only in the steps that use them.
+    An embedding is decayed and updated only in the steps that use it. There it also catches up on the penalties
+    of the steps that did not, so that rare ids are penalized as much as frequent ones.
     """
 
     epochs: int = 1

@@ -28,7 +28,7 @@ from clicktable.sources.storage import Location, materialize, scratch_folder, wi
 from clicktable.training import merging
 from clicktable.training.merging import NETWORK
 from clicktable.training.settings import Settings
-from clicktable.training.worker import STEP, FlatNetwork, Worker, bind_examples
+from clicktable.training.worker import PENALIZED, STEP, FlatNetwork, Worker, bind_examples
 
 # What one key of the embedding table takes in a broadcast.
 _KEY_BYTES = 32
@@ -62,11 +62,12 @@ class Trainer:
         self._flat = FlatNetwork(weights.layers)
         self._network = self._flat.join(weights.layers)
         self._network_state = self._restored_state(weights)
-        state = STATE if STATE in weights.embeddings.columns and weights.steps else f"NULL AS {STATE}"
-        packed = self._layout.pack(weights.embeddings, state).selectExpr(
-            *KEY, "CAST(values AS ARRAY<FLOAT>) AS values", f"CAST({STATE} AS ARRAY<FLOAT>) AS {STATE}"
-        )
-        self.table = ChangingTable(packed, KEY)
+        # What the table carries for each embedding besides its values. Only a resumed fit takes it over.
+        self._carried = {STATE: "ARRAY<FLOAT>"} | ({PENALIZED: "BIGINT"} if settings.has_penalties else {})
+        stored = weights.embeddings.columns if weights.steps else []
+        carried = (F.expr(name if name in stored else "NULL").cast(kind) for name, kind in self._carried.items())
+        packed = self._layout.pack(weights.embeddings.withColumns(dict(zip(self._carried, carried))), *self._carried)
+        self.table = ChangingTable(packed.withColumn("values", F.col("values").cast("array<float>")), KEY)
 
     def _restored_state(self, weights: Weights) -> list[np.ndarray]:
         size = self._rule.state_size
@@ -85,11 +86,11 @@ class Trainer:
         layers = self._flat.split(self._network)
         slots = [self._flat.split(state) for state in self._network_state]
         state = {name: np.hstack([array[:, :0], *(slot[name] for slot in slots)]) for name, array in layers.items()}
-        return Weights(self._layout.unpack(self.table.rows(), STATE), layers, state, self.steps)
+        return Weights(self._layout.unpack(self.table.rows(), *self._carried), layers, state, self.steps)
 
     def changed_embeddings(self) -> DataFrame:
         """Those of the current embeddings that changed since the start, or since ``table`` was last compacted."""
-        return self._layout.unpack(self.table.changed_rows(), STATE)
+        return self._layout.unpack(self.table.changed_rows(), *self._carried)
 
     def bind(self, rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
         """Reduce ``rows`` to the model's inputs and labels, their unique key and the columns ``keep``."""
@@ -171,8 +172,12 @@ class Trainer:
 
         self.steps, pieces = steps[-1], merged.where(of_network).toArrow()
         merge = Merge(steps, count, self._update_network(pieces, step, count)) if pieces.num_rows else None
-        state = f"slice(numbers, {width + 1}, {width * self._rule.state_size}) AS {STATE}"
-        return merge, merged.where(~of_network).selectExpr(*KEY, f"slice(numbers, 1, {width}) AS values", state)
+        columns = {
+            "values": F.slice("numbers", 1, width),
+            STATE: F.slice("numbers", width + 1, width * self._rule.state_size),
+            PENALIZED: F.lit(self.steps).cast("long"),
+        }
+        return merge, merged.where(~of_network).withColumns(columns).select(*KEY, "values", *self._carried)
 
     def _update_network(self, pieces: pa.Table, step: int | None, count: int) -> float:
         """Take ``step`` on the workers' gradients of ``count`` rows, or else adopt their mean network."""

@@ -17,6 +17,9 @@ from clicktable.training.settings import Settings
 
 STEP = "_step"
 
+# With penalties, this column of the embeddings tells up to which step each has been penalized.
+PENALIZED = "penalized_to"
+
 _STATISTICS_PACE = 0.1
 
 
@@ -82,6 +85,10 @@ class Worker:
         if settings.has_penalties:
             self._network_rates = flat.penalty_rates(settings)
             self._embedding_rates = embedding_penalty_rates(model, settings).astype(flat.dtype)
+            self._penalized_to = self._entries.others[PENALIZED].fill_null(-1).to_numpy().copy()
+            self._last_use = np.zeros(self._entries.blank + 1, np.int64)
+            for step, start, stop in self._batches:
+                self._last_use[self._block.index[start:stop]] = step
 
     def gradient_report(self, network: np.ndarray, summed_loss: bool = False) -> pa.Table:
         """Report the gradient of the summed loss of the worker's one batch, and that loss's mean or sum."""
@@ -131,10 +138,17 @@ class Worker:
 
         if settings.has_penalties:
             total += add_penalty(of_network, network, *self._network_rates)
-            total += add_penalty(of_embeddings, self._entries.values[used], *self._embedding_rates)
+            rates = self._embedding_rates[:, None] * self._steps_to_penalize(used, step)[:, None]
+            total += add_penalty(of_embeddings, self._entries.values[used], *rates)
         self._losses_of_batches.append(total / (stop - start))
         return of_network, used, of_embeddings
 
+    def _steps_to_penalize(self, used: np.ndarray, step: int) -> np.ndarray:
+        """An embedding catches up on the steps since its last use; its last use here also covers the merge's rest."""
+        since = np.where(self._penalized_to[used] < 0, step - 1, self._penalized_to[used])
+        self._penalized_to[used] = np.where(self._last_use[used] == step, self._batches[-1][0], step)
+        return self._penalized_to[used] - since
+
 
 def add_penalty(gradient: np.ndarray, weights: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> float:
     """Add the penalty's derivative to ``gradient`` and return its value."""

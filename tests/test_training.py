@@ -201,6 +201,17 @@ def test_a_penalty_reaches_only_its_own_group(rows):
         Settings(penalties={"biases": (0.0, 1.0)})
 
 
+@pytest.mark.parametrize("sync_every", [1, 4])
+def test_an_embedding_catches_up_on_the_penalties_of_steps_without_it(spark, sync_every):
+    table = spark.range(4).selectExpr("id AS row_id", "id % 3 AS shop", "0 AS label")
+    model, embeddings = Linear([SparseFeature("shop")]), spark.sql("SELECT 'shop' AS field, 0L AS code, 1F AS weight")
+    settings = Settings(batch_size=1, workers=1, sync_every=sync_every, optimizer="sgd", rate=0.1, shuffle=False)
+    start = Epoch(0, Weights(embeddings, model.starting_layers(0)), [], None)
+    last = fit(model, table, "row_id", replace(settings, l2=0.5, loss=lambda y, p: p * 0.0), resume=start)
+    assert last.weights.embeddings.where("code = 0").first().weight == pytest.approx((1 - 0.1) * (1 - 3 * 0.1))
+    assert last.values["loss"] == pytest.approx(0.5 * (1 + 3 * 0.9**2) / 4)
+
+
 def test_a_network_at_the_size_limit_resumes_with_its_optimizer_state(spark, rows, tmp_path, monkeypatch):
     store = VersionStore(spark, tmp_path)
     size = sum(tensor.size for tensor in _SMALL_HYBRID.starting_layers(0).values())
