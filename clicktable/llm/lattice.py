@@ -1,10 +1,11 @@
 """Unigram models over a fixed subword vocabulary, in which a word's probability sums all its segmentations.
 
 A word is written with one leading space, and no piece holds a space anywhere else. The lattice of a text is thus
-a chain of its words' lattices, so that fitting needs only word counts and scoring only distinct words.
+a chain of its words' lattices, so that fitting needs only word counts and scoring only distinct words. A word is
+cut further between any two bytes that no piece joins, which keeps text without spaces cheap.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import count, pairwise
@@ -20,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from clicktable.llm.batches import Words, count_off, map_batches, offsets_of, raw_bytes, slices_by_size
 from clicktable.llm.shuffles import settle
 
-_SPACE = ord(" ")
+_SPACE, _NEVER_IN_TEXT = ord(" "), 0xFF
 _BYTES_PER_LATTICE = 1 << 17
 
 # The vocabulary's own scores count as much as this many pieces of training text.
@@ -57,6 +58,14 @@ class Vocabulary:
         prior = np.fromiter(usable.values(), np.float64)
         return cls(list(usable), prior / prior.sum())
 
+    @cached_property
+    def joins(self) -> np.ndarray:
+        """For each pair of bytes, whether some piece holds them one after the other."""
+        table = np.zeros((256, 256), bool)
+        for pair in {pair for piece in self.pieces for pair in pairwise(piece)}:
+            table[pair] = True
+        return table
+
     @cached_property
     def backward_trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pieces read from their last byte, which is also the number of their first state.
@@ -77,19 +86,18 @@ class Vocabulary:
 
 
 class Lattice:
-    """All segmentations of some words. A node is a place between two bytes, and an edge is a piece.
+    """All segmentations of some segments of text. A node is a place between two bytes, and an edge is a piece.
 
-    Edges are ordered by the depth of their end within its word, so that all words advance together.
+    Edges are ordered by the depth of their end within its segment, so that all segments advance together.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        data, offsets = raw_bytes(words)
-        # Node t follows data[t]. Each word gets its leading space, and another that stands for its first node.
-        data = np.insert(data, np.repeat(offsets[:-1], 2), _SPACE)
-        sizes = np.diff(offsets) + 2
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
+        # Node t follows data[t], so each segment gets a further byte that stands for its first node.
+        data = np.insert(data[offsets[0] : offsets[-1]], offsets[:-1] - offsets[0], _NEVER_IN_TEXT)
+        sizes = np.diff(offsets) + 1
         depth = count_off(sizes).astype(np.min_scalar_type(sizes.max()))
         self.node_count, self.last_nodes = len(data), np.cumsum(sizes) - 1
-        self.targets = np.argsort(depth, kind="stable")[len(words) :]
+        self.targets = np.argsort(depth, kind="stable")[len(sizes) :]
         self.level_offsets = offsets_of(np.bincount(depth)[1:]).tolist()
         self._find_edges(vocabulary, data)
 
@@ -127,19 +135,19 @@ class Lattice:
         return alpha
 
     def log_likelihoods(self, piece_weights: np.ndarray) -> np.ndarray:
-        """Each word's log probability, given those of the pieces."""
+        """Each segment's log probability, given those of the pieces."""
         return self._forward(piece_weights[self.pieces])[self.last_nodes]
 
-    def word_of_edges(self) -> np.ndarray:
-        word_of_node = np.repeat(np.arange(len(self.last_nodes)), np.diff(self.last_nodes, prepend=-1))
-        return word_of_node[self.sources]
+    def per_edge(self, values: np.ndarray) -> np.ndarray:
+        """Give each edge the value of its segment."""
+        return values.repeat(np.diff(self.last_nodes, prepend=-1))[self.sources]
 
-    def expected_uses(self, edge_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each edge is taken: the words' counts flow back from their ends, by posterior probability."""
+    def expected_uses(self, edge_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each edge is taken: the segments' counts flow back from their ends, by posterior chance."""
         alpha = self._forward(edge_weights)
         uses = np.exp(alpha[self.sources] + edge_weights - alpha[self.targets].repeat(self.degree))
         visits = np.zeros(self.node_count)
-        visits[self.last_nodes] = word_counts
+        visits[self.last_nodes] = counts
         for end, first in pairwise(reversed(self.level_offsets)):
             edges = slice(self.edge_offsets[first], self.edge_offsets[end])
             uses[edges] *= visits[self.targets[first:end]].repeat(self.degree[first:end])
@@ -147,19 +155,36 @@ class Lattice:
         return uses
 
 
-def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-    for part in slices_by_size(pc.binary_length(words).to_numpy(), _BYTES_PER_LATTICE):
-        yield part, Lattice(vocabulary, words[part])
+def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of bounded size, each with the word that every one of its segments belongs to."""
+    data, offsets = raw_bytes(words)
+    data = np.insert(data, offsets[:-1], _SPACE)
+    starts = np.flatnonzero(~vocabulary.joins[np.roll(data, 1), data])
+    word, offsets = np.cumsum(data[starts] == _SPACE) - 1, np.append(starts, len(data))
+    for part in slices_by_size(np.diff(offsets), _BYTES_PER_LATTICE):
+        yield word[part], Lattice(vocabulary, data, offsets[part.start : part.stop + 1])
 
 
 def text_log_likelihoods(words: Words, vocabulary: Vocabulary, models: np.ndarray) -> np.ndarray:
     """The natural log probability of each text's words, one row for each row of piece weights in ``models``."""
-    per_word = np.empty((len(models), len(words.distinct)))
-    for part, lattice in _lattices(vocabulary, words.distinct):
-        per_word[:, part] = [lattice.log_likelihoods(piece_weights) for piece_weights in models]
+    per_word = np.zeros((len(models), len(words.distinct)))
+    for word, lattice in _lattices(vocabulary, words.distinct):
+        for totals, piece_weights in zip(per_word, models):
+            np.add.at(totals, word, lattice.log_likelihoods(piece_weights))
     return np.array([words.totals(values) for values in per_word])
 
 
+def expected_piece_counts(counts: Iterable[pa.RecordBatch], vocabulary: Vocabulary, models: np.ndarray) -> np.ndarray:
+    """How often each model expects each piece in its words, given as ``count_words`` gives them."""
+    totals = np.zeros(models.size)
+    for batch in counts:
+        model, times = batch["model"].to_numpy(), batch["n"].to_numpy()
+        for word, lattice in _lattices(vocabulary, batch["word"]):
+            slots = lattice.per_edge(model[word]) * models.shape[1] + lattice.pieces
+            np.add.at(totals, slots, lattice.expected_uses(models.ravel()[slots], times[word]))
+    return totals.reshape(models.shape)
+
+
 def count_words(texts: DataFrame, split: Callable[[pa.Array], Words] = Words.of) -> DataFrame:
     """From ``model`` numbers and ``text``, a checkpoint of ``model``, ``word`` (binary) and its count ``n``."""
 
@@ -188,7 +213,8 @@ def fit_piece_weights(
 
     for _ in range(iterations):
         weights = word_counts.sparkSession.sparkContext.broadcast(smoothed())
-        per_task = word_counts.mapInArrow(partial(_expected_counts, vocabulary, weights), "slot long, uses double")
+        report = partial(_report_expected_counts, vocabulary, weights)
+        per_task = word_counts.mapInArrow(report, "slot long, uses double")
         totals = per_task.groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
         expected.fill(0)
         expected.flat[totals["slot"].to_numpy()] = totals["uses"].to_numpy()
@@ -196,12 +222,7 @@ def fit_piece_weights(
     return smoothed()
 
 
-def _expected_counts(vocabulary: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]):
-    totals = np.zeros(weights.value.size)
-    for batch in batches:
-        model, counts = batch["model"].to_numpy(), batch["n"].to_numpy()
-        for part, lattice in _lattices(vocabulary.value, batch["word"]):
-            slots = model[part][lattice.word_of_edges()] * weights.value.shape[1] + lattice.pieces
-            np.add.at(totals, slots, lattice.expected_uses(weights.value.ravel()[slots], counts[part]))
+def _report_expected_counts(vocabulary: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]):
+    totals = expected_piece_counts(batches, vocabulary.value, weights.value).ravel()
     used = np.flatnonzero(totals)
     yield pa.record_batch({"slot": used, "uses": totals[used]})

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clicktable.llm.batches import Words
 from clicktable.llm.corpus import tokenizer_file
 from clicktable.llm.language_id import fit_language_identifier
 from clicktable.llm.language_model import fit_language_model
-from clicktable.llm.lattice import Lattice, Vocabulary
+from clicktable.llm.lattice import Vocabulary, expected_piece_counts, text_log_likelihoods
 from clicktable.llm.queries import SUBWORD_VOCABULARY, document_languages, document_likelihoods
 from tests.compare import rows_of, table_rows
 from tests.llm.corpora import by_id, documents, odd_rows, prose, texts_by_id, words_of
@@ -45,16 +46,19 @@ def test_the_lattice_sums_and_counts_all_segmentations():
     pieces = ["a", "b", "ab", "ba", "aba", " a", " ab", "é", "bé", "a a", "  "]
     vocabulary = Vocabulary.of({piece.encode(): 1 + place for place, piece in enumerate(pieces)})
     words, counts = ["abababa", "a", "abéz", "bb"], np.array([2, 1, 5, 3])
-    lattice = Lattice(vocabulary, pa.array(words, pa.binary()))
     totals, uses = [], np.zeros(len(vocabulary.pieces))
     for word, count in zip(words, counts):
         paths = weighted_paths(word, vocabulary, vocabulary.prior)
         totals.append(sum(chance for _, chance in paths))
         for path, chance in paths:
             np.add.at(uses, path, count * chance / totals[-1])
-    assert lattice.log_likelihoods(np.log(vocabulary.prior)) == pytest.approx(np.log(totals))
-    per_edge = lattice.expected_uses(np.log(vocabulary.prior)[lattice.pieces], counts)
-    assert np.bincount(lattice.pieces, per_edge, len(uses)) == pytest.approx(uses)
+    model, counted = np.log([vocabulary.prior]), pa.record_batch({"model": [0] * 4, "word": words, "n": counts})
+    assert text_log_likelihoods(Words.of(pa.array(words)), vocabulary, model)[0] == pytest.approx(np.log(totals))
+    assert expected_piece_counts([counted], vocabulary, model)[0] == pytest.approx(uses)
+
+    unspaced = Words.of(pa.array(["abaz" * times for times in (1, 2, 10**6)]))
+    once, twice, often = text_log_likelihoods(unspaced, vocabulary, model)[0]
+    assert often == pytest.approx(once + (10**6 - 1) * (twice - once))
 
 
 def test_held_out_languages_are_recognised(spark, small_dir):
@@ -94,7 +98,8 @@ def test_likelihoods_of_odd_rows_with_most_words_joined(spark, as_if_large):
     found = by_id(model.score(documents(spark, rows), common_words=40))
     assert_word_model(found, texts_by_id(rows), [text for _, text in training])
     probabilities = np.exp(model.piece_weights.value[0])
-    sums = [sum(p for _, p in weighted_paths(word, model.vocabulary.value, probabilities)) for word in words_of(rows[5][1])]
+    paths = (weighted_paths(word, model.vocabulary.value, probabilities) for word in ("lean", "lane", "ale"))
+    sums = [sum(chance for _, chance in of_word) for of_word in paths]
     assert found[5]["score"] == pytest.approx(np.log10([*sums, 1 - probabilities.sum()]).sum())
     assert found[10]["score"] == found[11]["score"] > found[5]["score"] > found[6]["score"] + 10
 
