@@ -16,7 +16,7 @@ from clicktable.llm.batches import Words, map_batches
 from clicktable.llm.corpus import document_texts
 from clicktable.llm.lattice import Vocabulary, count_words, fit_piece_weights, text_log_likelihoods
 
-_LONGEST_COMMON_WORD = 32
+_BYTES_BESIDE_A_WORD = 12
 _PARTS = "doc_id long, word binary, n_tokens long, n_known long, log_counts double, score double"
 
 
@@ -31,18 +31,19 @@ class LanguageModel:
     tokens: int
     distinct_tokens: int
 
-    def score(self, docs: DataFrame, common_words: int = 1 << 19) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_bytes: int = 12 << 20) -> DataFrame:
         """One row for each document, whose tokens are its words and one end:
 
         - ``score``: the log10 probability of the whole text, summed over all its segmentations;
         - ``base_score``: that under the add-one word model;
         - ``n_tokens``, ``n_known`` of which occurred in training, and ``train_tokens``.
 
-        The counts of up to ``common_words`` short words are broadcast, so that only rare words are joined. A null
-        text is empty and scores its end alone. Ids follow ``one_row_per_id``, and other columns are ignored.
+        The counts of the common words, ``broadcast_bytes`` of them at most, go to every task, so that only rare words
+        are joined. A null text is empty and scores its end alone. Ids follow ``one_row_per_id``, other columns are
+        ignored, and no documents give no rows.
         """
-        common = self.word_counts.where(F.length("word") <= _LONGEST_COMMON_WORD).select("word", "n")
-        common = docs.sparkSession.sparkContext.broadcast(_most_frequent(common, common_words).toArrow())
+        common = _most_common(self.word_counts.select("word", "n"), broadcast_bytes).toArrow()
+        common = docs.sparkSession.sparkContext.broadcast(common)
         work = partial(_score_parts, self.vocabulary, self.piece_weights, common)
         parts = map_batches(document_texts(docs), work, _PARTS).join(self.word_counts.drop("model"), "word", "left")
         rare_count = F.coalesce("n", F.lit(0))
@@ -80,14 +81,14 @@ def fit_language_model(docs: DataFrame, vocabulary_path: str, iterations: int =
     return LanguageModel(vocabulary, weights, counts, documents, words + documents, distinct_words + min(documents, 1))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` words, cut at a power of two of their counts so that nothing has to be sorted."""
-    magnitude = F.floor(F.log2("n"))
-    words = 0
-    for level, size in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
-        words += size
-        if words > limit:
-            return counts.where(magnitude > level)
+def _most_common(counts: DataFrame, most_bytes: int) -> DataFrame:
+    """The words with the most uses per byte that fit. They are cut off at a power of two, so nothing is sorted."""
+    size = F.length("word") + _BYTES_BESIDE_A_WORD
+    worth, total = F.floor(F.log2(F.col("n") / size)), 0
+    for level, level_bytes in sorted(counts.groupBy(worth).agg(F.sum(size)).collect(), reverse=True):
+        total += level_bytes
+        if total > most_bytes:
+            return counts.where(worth > level)
     return counts
 
 

@@ -95,7 +95,7 @@ def test_likelihoods_of_odd_rows_with_most_words_joined(spark, as_if_large):
     training = [(no, prose(no, 300, "aeln")) for no in range(5)]
     rows = [*training, (5, "Lean\tLANE ale"), (6, "quix zork vow"), *odd_rows(10)]
     model = fit_language_model(documents(spark, [*training, training[0]]), tokenizer_file(SUBWORD_VOCABULARY))
-    found = by_id(model.score(documents(spark, rows), common_words=40))
+    found = by_id(model.score(documents(spark, rows), broadcast_bytes=600))
     assert_word_model(found, texts_by_id(rows), [text for _, text in training])
     probabilities = np.exp(model.piece_weights.value[0])
     paths = (weighted_paths(word, model.vocabulary.value, probabilities) for word in ("lean", "lane", "ale"))
