@@ -1,4 +1,8 @@
 """Operators that turn a text corpus into training data: filtering, deduplication, scoring, mixing and packing.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in the library depends on this package.
+
+Every operator reads whole texts of any length that fits a task, and turns an empty table into an empty result. Those
+that judge a row by itself return every row. Those that relate documents to each other need an id: they leave out rows
+without one, and take rows that share one as a single document (see ``corpus.one_row_per_id``).
 """

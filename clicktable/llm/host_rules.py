@@ -19,7 +19,7 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Rules:
-    """A document fails if it is too short or exceeds a percentage, and a host if its shrunk failure rate is too high."""
+    """A document fails if it is too short or exceeds a percentage, and a host by its shrunk failure rate."""
 
     min_words: int = 20
     window_words: int = 8
@@ -38,7 +38,8 @@ def apply_host_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -> D
     """One row for each row of ``docs``: its ``document_signals``, its host's verdict, and ``kept`` if both are good.
 
     A null text is empty and too short. Documents without a host share one. Repeated rows count as often as they
-    occur, a null id is carried along, a value exactly at a limit passes, and other columns are ignored.
+    occur, a null id is carried along, a value exactly at a limit passes, and other columns are ignored. Texts are
+    counted whole however long, and no documents give no rows.
     """
     signals = materialize(document_signals(docs, host, rules))
     judged = join_groups(signals, host_verdicts(signals, rules), "host", "host_documents", ["doc_id"])
@@ -63,7 +64,8 @@ def document_signals(docs: DataFrame, host: Column, rules: Rules = Rules()) -> D
         return F.struct(F.size(lines).alias("n_lines"), F.size(F.array_distinct(lines)).alias("distinct_lines"))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = F.struct(evaluated_once(words(text), word_counts).alias("w"), evaluated_once(lines, line_counts).alias("l"))
+    of_words, of_lines = evaluated_once(words(text), word_counts), evaluated_once(lines, line_counts)
+    counts = F.struct(of_words.alias("w"), of_lines.alias("l"))
     symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
     # A generator computes its argument once, however many columns are taken from it.
     counted = docs.select("doc_id", host.alias("host"), symbols.alias("n_symbols"), F.inline(F.array(counts)))

@@ -39,7 +39,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if nothing was learned. A tie
         goes to the language that sorts first. Repeated rows stay, and columns of the two names are replaced.
-        Nothing is shuffled.
+        Nothing is shuffled, and an empty table stays empty.
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

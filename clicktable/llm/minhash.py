@@ -81,7 +81,8 @@ class MinHash:
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             signatures.append(minima.astype(HASH_TYPE).tobytes())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "signature": signatures})
+        names = ["doc_id", "n_shingles", "digest", "signature"]
+        yield pa.record_batch([batch["doc_id"], sizes, digests, signatures], names)
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """Compare a tile's rows with its columns by signature. Gives the documents of the surviving pairs.

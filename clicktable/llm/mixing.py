@@ -47,8 +47,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_ratio: float, max_ep
     ``weights`` has a ``weight`` for each ``source``; a source without a positive one gives nothing. No source falls
     short of its target by as much as one of its documents. A null source is a source, and a null text has no
     words. Ties in finish time go to the smaller id, so reruns agree on any partitioning. Ids follow
-    ``one_row_per_id``, and other columns are ignored. All running totals are taken over range slices, so a source
-    may be of any size and there may be any number of them.
+    ``one_row_per_id``, other columns are ignored, and no documents give an empty mix. All running totals are taken
+    over range slices, so a source may be of any size and there may be any number of them.
     """
     if budget_ratio < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and there must be at least one epoch")
@@ -83,7 +83,7 @@ def _water_level(sources: DataFrame, budget: float, max_epochs: int) -> float:
     Sources run dry in the order of supply per weight. Whichever of them is taken to be the first that does not, the
     level that follows is at most the true one, so the true one is the largest.
     """
-    supplies = sources.where("weight > 0").select("source", "weight", (max_epochs * F.col("source_size")).alias("supply"))
+    supplies = sources.where("weight > 0").selectExpr("source", "weight", f"{max_epochs} * source_size AS supply")
     supplies = supplies.withColumn("order", -F.col("supply") / F.col("weight"))
     total_supply = supplies.agg(F.sum("supply")).first()[0] or 0
     lasting = preceding(supplies, ["order", "source"], sums={"more_supply": "supply", "more_weight": "weight"})

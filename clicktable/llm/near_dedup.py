@@ -32,17 +32,18 @@ _SHINGLES_PER_RANGE = 1 << 19
 
 
 def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash(), tile_side: int = 256) -> DataFrame:
-    """For each document ``n_shingles``, ``component_id``, the smallest id that links reach, and ``kept`` if it is its own.
+    """For each document: ``n_shingles``, ``component_id``, the smallest id its links reach, and ``kept`` if its own.
 
     Words are lower-cased from A to Z. A text that is null or has no word is linked with nothing; a pair exactly at
-    the threshold is linked. Ids follow ``one_row_per_id``, and other columns are ignored. A task compares about
-    ``tile_side`` documents with as many at a time, and fewer if they are long.
+    the threshold is linked. Ids follow ``one_row_per_id``, other columns are ignored, and no documents give no
+    rows. A task compares about ``tile_side`` documents with as many at a time, and fewer if they are long.
     """
     texts = document_texts(docs)
-    sketches = settle(map_batches(texts, method.sketch, "doc_id long, n_shingles long, digest binary, signature binary"))
+    schema = "doc_id long, n_shingles long, digest binary, signature binary"
+    sketches = settle(map_batches(texts, method.sketch, schema))
     worded = sketches.where("n_shingles > 0")
-    shared_values = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
-    sets = settle(worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *shared_values))
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
+    sets = settle(worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *alike))
     classes = _classes_of_sets(sets, texts, method, tile_side)
     labelled = settle(_labelled(sets.select("digest", "doc_id", "n"), classes).drop("doc_id"))
     columns = ["doc_id", "n_shingles", "component_id"]
@@ -98,7 +99,8 @@ def _in_open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes. Those outside the largest class are its ``seekers``."""
     labelled = settle(_labelled(members.select("bucket", "band", "doc_id"), classes))
     parts = labelled.groupBy("bucket", "component_id").count()
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component_id")).alias("top"))
+    largest = F.max(F.struct("count", "component_id"))
+    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("n"), largest.alias("top"))
     joined = join_groups(labelled, settle(buckets.where("n > top.count")), "bucket", "n", ["doc_id"])
     roles = ["component_id != top.component_id AS seeks", "n - top.count AS seekers"]
     return without_estimates(settle(joined.selectExpr(*labelled.columns, *roles)))

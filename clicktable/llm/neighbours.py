@@ -72,7 +72,8 @@ class PostingIndex:
     """An index of the ``embedding`` of each ``vec_id``. ``entries`` is a checkpoint that adds each vector's ``lists``.
 
     Vectors that are null or zero, or hold null or non-finite numbers, are neither indexed nor searched for. Shorter
-    vectors count as padded with zeros. Ids follow ``one_row_per_id``, and other columns are ignored.
+    vectors count as padded with zeros. Ids follow ``one_row_per_id``, and other columns are ignored. An index of no
+    vectors finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()):
@@ -108,7 +109,7 @@ class PostingIndex:
     def tune(self, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> tuple[float, float]:
         """The smallest ratio at which a sample of the queries reaches ``recall``, and the recall measured there.
 
-        The true neighbours come from one scan of all vectors.
+        The true neighbours come from one scan of all vectors; only those, ``k`` for each sampled query, are gathered.
         """
         queries = _usable(queries)
         sample, dimensions = _draw(queries, queries.count(), sample_size), self.router.value.dimensions

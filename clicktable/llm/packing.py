@@ -37,7 +37,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
 
     All pieces but a document's first are full. Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as
     little-endian 32-bit numbers. A null or empty text is its end id alone. Every row is packed, repeated ones as
-    often as they occur and those without an id too. Other columns are ignored.
+    often as they occur and those without an id too. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -73,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_partition: int = 1
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for attention masks."""
+    """One row for each sequence: its ``ids``, and for attention masks its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",

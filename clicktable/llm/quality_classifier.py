@@ -65,7 +65,7 @@ class QualityClassifier:
         """Add ``score``, the probability that the whole ``text`` is good, and ``predicted``, 1 from 0.5 up.
 
         A null or empty text scores 0, and a very short one about the share of good labels. Repeated rows stay,
-        and columns of the two names are replaced. Nothing is shuffled.
+        and columns of the two names are replaced. Nothing is shuffled, and an empty table stays empty.
         """
         prepare_workers(docs.sparkSession)
         # Marked so, the function is not copied into a later filter, which would compress every text twice.

@@ -30,7 +30,7 @@ class RunLengthIndex:
         self.end_samples[by_symbol] = np.roll(suffixes[bounds[1:] - 1][by_symbol], 1)
 
     def matching_statistics(self, enough: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each position: where its longest match among the smaller suffixes starts, and its length up to ``enough``.
+        """For each position: the start of its longest match among smaller suffixes, and its length up to ``enough``.
 
         All passages stream backwards through the index together. Inside a run, a match grows by the next byte. At
         the head of a run it jumps to the sampled end of the previous run, and only then is text compared.

@@ -44,8 +44,9 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100, block_bytes:
     crosses documents. Gives ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as ``start`` and ``stop``, and
     the ``kept`` bytes. A cut may fall inside a character; ``make_valid_utf8`` turns them into text.
 
-    A null text is empty, and a text shorter than ``length`` stays whole. Ids follow ``one_row_per_id``, and other
-    columns are ignored. A task indexes about ``block_bytes`` at a time, however long the texts or hot the strings.
+    A null text is empty, and a text shorter than ``length`` stays whole. Ids follow ``one_row_per_id``, other
+    columns are ignored, and no documents give no rows. A task indexes about ``block_bytes`` at a time, however long
+    the texts or hot the strings.
     """
     if length < 1 or block_bytes < 2 * length:
         raise ValueError("the length must be positive, and a block must hold at least two strings of that length")

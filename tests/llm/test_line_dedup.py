@@ -13,7 +13,7 @@ def is_within(one: str, other: str, edits: int) -> bool:
     if one == other or abs(len(one) - len(other)) > edits or not edits:
         return one == other
     at = len(commonprefix([one, other]))
-    return any(is_within(one[at + skip :], other[at + other_skip :], edits - 1) for skip, other_skip in ((1, 1), (1, 0), (0, 1)))
+    return any(is_within(one[at + i :], other[at + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
 def brute_force(texts: dict[int, str], edits: int) -> dict[int, str]:
@@ -47,7 +47,8 @@ def test_edits_at_every_place(spark, as_if_large, edits):
 
 
 def test_odd_rows_and_a_line_in_every_document(spark):
-    rows = [(no, f"All rights reserved.\n\npage {no**3}\nown line {no} of {7919 * no}") for no in range(60)] + odd_rows(100)
+    rows = [(no, f"All rights reserved.\n\npage {no**3}\nown line {no} of {7919 * no}") for no in range(60)]
+    rows += odd_rows(100)
     longest = max(texts_by_id(rows).values(), key=len)
     rows += [(200, f"{longest[:90_000]}!{longest[90_000:]}"), (201, f"!{longest}!")]
     table = documents(spark, rows)

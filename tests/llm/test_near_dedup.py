@@ -12,9 +12,12 @@ from tests.compare import table_rows
 from tests.llm.corpora import documents, odd_rows, prose, texts_by_id, words_of
 
 
+def shingles(words: list[str]) -> set[tuple]:
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+
+
 def brute_force(texts: dict[int, str]) -> list[tuple]:
-    split = {no: words_of(text) for no, text in texts.items()}
-    sets = {no: {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()} for no, words in split.items()}
+    sets = {no: shingles(words_of(text)) for no, text in texts.items()}
     classes = {no: no for no in texts}
     for one, other in combinations(texts, 2):
         shared = len(sets[one] & sets[other])

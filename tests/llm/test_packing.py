@@ -57,14 +57,16 @@ def test_the_lower_bound_never_exceeds_the_optimum():
         lengths = np.sort(chance.integers(1, capacity + 1, 7))[::-1]
         fits = ((assignments[:, None] == np.arange(7)[:, None]) @ lengths <= capacity).all(axis=1)
         optimum = assignments[fits].max(axis=1).min() + 1
-        assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum <= len(set(best_fit(lengths, capacity)))
+        assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum
+        assert optimum <= len(set(best_fit(lengths, capacity))) <= optimum + 1
     assert lower_bound(np.full(100, 35), 100) == 50
 
 
 def test_the_documents_table(spark, small_dir):
     expected = cut_by_hand([(row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents")], 1024)
     found = rows_of(packed_pieces(spark, small_dir))
-    assert sorted(tuple(row.values())[:5] for row in found) == sorted((*row[:4], zlib.crc32(row[4])) for row in expected)
+    digests = sorted((*row[:4], zlib.crc32(row[4])) for row in expected)
+    assert sorted(tuple(row.values())[:5] for row in found) == digests
     assert count_gapless_sequences(found, 1024) <= 1.01 * math.ceil(sum(row[3] for row in expected) / 1024)
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from clicktable.llm.corpus import DOCUMENT_COLUMNS
 from tests.compare import rows_of, table_rows
@@ -5,6 +7,7 @@ from tests.llm.corpora import documents, odd_rows
 from tests.llm.test_packing import count_gapless_sequences, cut_by_hand
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int"
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
@@ -24,16 +27,37 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     ids = {name: [row["doc_id"] for row in found] for name, found in kept.items()}
 
     assert sum((no in ids["quality_classifier"]) == bool(good) for no, good in quality.items()) > 0.97 * len(quality)
-    assert [sorted({5000, 5001, 5002} & set(found)) for found in ids.values()][:3] == [[5000, 5001, 5002], [5000, 5002], [5000]]
+    survivors = [{5000, 5001, 5002} & set(found) for found in ids.values()]
+    assert survivors[:3] == [{5000, 5001, 5002}, {5000, 5002}, {5000}]
     lines = [line for row in kept["line_dedup"] for line in row["text"].split("\n") if line.strip()]
     assert len(lines) == len(set(lines)) and all(row["n_chars"] == len(row["text"]) for row in kept["line_dedup"])
-    assert set(ids["source_mixing"]) <= set(ids["near_dedup"]) and len(ids["source_mixing"]) > 1.3 * len(ids["near_dedup"])
+    assert set(ids["source_mixing"]) <= set(ids["near_dedup"])
+    assert len(ids["source_mixing"]) > 1.3 * len(ids["near_dedup"])
     expected = cut_by_hand([(row["doc_id"], row["text"]) for row in kept["source_mixing"]], 1024)
     assert sorted(tuple(row.values())[:5] for row in kept["packing"]) == sorted(expected)
     assert count_gapless_sequences(kept["packing"], 1024)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids", "rows"),
+    [
+        ("quality_classifier", {2, 3, 4, 5, 6, None}, [7]),
+        ("line_dedup", {3, 4, 5, 6}, [4]),
+        ("near_dedup", set(range(7)), [7]),
+        ("source_mixing", set(range(7)), range(7, 14)),
+        ("packing", {*range(7), None}, [len(cut_by_hand(odd_rows(0), 1024))]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, tmp_path, name, ids, rows):
+    documents(spark, [(3, None), (None, 1)], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, [(*row, None, None, None) for row in odd_rows(0)], DOCUMENTS)
+    found = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    assert {row["doc_id"] for row in found} == ids and len(found) in rows
+    assert name == "packing" or tuple(found[0]) == DOCUMENT_COLUMNS
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     documents(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    documents(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    documents(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").isEmpty()

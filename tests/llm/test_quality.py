@@ -38,8 +38,9 @@ def counted_by_hand(text: str | None) -> dict:
 
 def test_held_out_quality_is_recognised_and_calibrated(spark, small_dir):
     found = by_id(document_quality(spark, small_dir))
-    held_out = [row | found[row["doc_id"]] for row in table_rows(small_dir, "labels") if found[row["doc_id"]]["held_out"]]
-    quality, score, predicted = (np.array([row[name] for row in held_out]) for name in ("quality", "score", "predicted"))
+    labelled = [row | found[row["doc_id"]] for row in table_rows(small_dir, "labels")]
+    held_out = [(row["quality"], row["score"], row["predicted"]) for row in labelled if row["held_out"]]
+    quality, score, predicted = np.array(held_out).T
     assert brute_force_auc(quality, score) > 0.97 and np.mean(quality == predicted) > 0.95
     assert abs(score.mean() - quality.mean()) < 0.05 and (predicted == (score >= 0.5)).all()
 
@@ -80,7 +81,8 @@ def test_rule_counts_of_odd_rows_need_no_python(spark):
     rows += [(80, "a " * 8), (81, "a " * 9), *odd_rows(100)]
     signals = document_signals(documents(spark, rows), F.lit(None).cast("string"))
     found, texts = rows_of(signals), dict(rows)
-    assert len(found) == len(rows) and all(counted_by_hand(texts[row["doc_id"]]).items() <= row.items() for row in found)
+    assert len(found) == len(rows)
+    assert all(counted_by_hand(texts[row["doc_id"]]).items() <= row.items() for row in found)
     assert not re.search("Python|Arrow|Pandas", signals._jdf.queryExecution().executedPlan().toString())
 
 
@@ -98,7 +100,8 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     chance = np.random.default_rng(4)
     sizes = chance.integers(1, 100, 5000)
     hosts = list(zip(sizes.tolist(), chance.binomial(sizes, chance.beta(2, 8, 5000)).tolist()))
-    assert fit_beta_prior(small_table(spark, hosts, "host_documents long, host_failures long")) == pytest.approx((2, 8), 0.1)
+    prior = fit_beta_prior(small_table(spark, hosts, "host_documents long, host_failures long"))
+    assert prior == pytest.approx((2, 8), 0.1)
 
 
 def test_hosts_of_urls(spark):

@@ -35,7 +35,8 @@ def brute_force(texts: dict[int, str], length: int) -> dict[int, dict]:
 def test_the_index_marks_what_started_earlier():
     chance = random.Random(5)
     for _ in range(300):
-        passages = [bytes(chance.choices(b"\0a\xff"[: chance.randint(1, 3)], k=chance.randint(1, 40))) for _ in range(5)]
+        alphabets = [b"\0a\xff"[: chance.randint(1, 3)] for _ in range(5)]
+        passages = [bytes(chance.choices(alphabet, k=chance.randint(1, 40))) for alphabet in alphabets]
         passages, length = chance.choices(passages, k=chance.randint(1, 7)), chance.randint(1, 8)
         windows = [passage[start : start + length] for passage in passages for start in range(len(passage))]
         expected = [len(window) == length and window in windows[:place] for place, window in enumerate(windows)]
@@ -55,15 +56,16 @@ def test_suffixes_over_symbols_too_wide_to_pack():
 def test_the_documents_table(spark, tiny_dir):
     expected = brute_force({row["doc_id"]: row["text"] for row in table_rows(tiny_dir, "documents")}, 100)
     assert sorted(map(tuple, repeated_substrings(spark, tiny_dir).collect())) == [
-        (no, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["removed"]), hashlib.sha256(row["kept"]).hexdigest())
-        for no, row in expected.items()
+        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, removed, kept in map(dict.values, expected.values())
     ]
 
 
 @pytest.mark.parametrize(("length", "block_bytes"), [(30, 2000), (3, 20_000)])
 def test_hot_passages_periods_and_odd_rows_in_small_blocks(spark, as_if_large, length, block_bytes):
     passage, phrase = prose(1, 40), prose(2, 4)
-    rows = [(no, f"{prose(no, 5, 'ab')} {passage if no % 3 else phrase} {prose(-no, 3, 'ab')}") for no in range(-5, 300)]
+    quotes = {no: passage if no % 3 else phrase for no in range(-5, 300)}
+    rows = [(no, f"{prose(no, 5, 'ab')} {quote} {prose(1000 + no, 3, 'ab')}") for no, quote in quotes.items()]
     rows += [(400, "ab" * 16), (401, "é" * 900), (402, passage[:20]), (403, passage[20:]), *odd_rows(500)]
     found = remove_repeated_substrings(documents(spark, rows), length, block_bytes)
     assert by_id(found) == brute_force(texts_by_id(rows), length)
