@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage's output is written as Parquet and read back by the next, so a lost executor costs one stage's work at
-most. All stages but the last return the columns of the documents table and drop any others. Nulls, repeated rows
-and empty tables are treated as the stage's operator describes.
+most. All stages but the last return the columns of the documents table and drop any others. Every stage works on
+whole texts of any length, carries a null language, source or length along, and turns an empty table into one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,40 +14,57 @@ from clicktable.llm.corpus import DOCUMENT_COLUMNS, WORD, one_row_per_id, read_c
 from clicktable.llm.line_dedup import remove_duplicate_lines
 from clicktable.llm.mixing import cyclic_weights, mix_sources
 from clicktable.llm.near_dedup import near_duplicate_classes
-from clicktable.llm.packing import pack_documents
+from clicktable.llm.packing import assemble_sequences, pack_documents
 from clicktable.llm.quality_classifier import fit_quality_classifier
 from clicktable.llm.queries import BUDGET_RATIO, END_ID, MAX_EPOCHS, SEQUENCE_TOKENS, SOURCE_WEIGHTS, TOKENIZER
+from clicktable.session import session_builder
 from clicktable.sources.storage import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects, null and empty texts too. It learns from the ``labels`` table."""
+    """Drop the documents that the compression classifier rejects. It learns from the ``labels`` table.
+
+    Null and empty texts go, and a score of exactly 0.5 stays. Repeated rows and rows without an id are judged as
+    any other.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     classifier = fit_quality_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
     return classifier.predict(docs).where("predicted = 1").select(*DOCUMENT_COLUMNS)
 
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines within one edit of an earlier line, and the documents that then have no word."""
+    """Drop lines within one edit of an earlier line, and count ``n_chars`` anew.
+
+    Documents that then have no word go, as do those without an id. Rows that share an id become one.
+    """
     cleaned = remove_duplicate_lines(docs.select(*DOCUMENT_COLUMNS)).where(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and wordless texts are like no other and stay. Rows without an id go, and those that share one become one.
+    """
     docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
     return docs.join(near_duplicate_classes(docs).where("NOT kept"), "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix uses it, under its own id each time."""
+    """Return each document as often as the mix uses it, under its own id each time.
+
+    A null text has no words and a null source is a source. Rows without an id go, and those that share one count once.
+    """
     docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
     mix = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), BUDGET_RATIO, MAX_EPOCHS)
     return docs.join(mix.schedule.select("doc_id"), "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each row, with its token ids and its place in a sequence."""
+    """One row for each piece of each row, repeated or without an id, with its token ids and place in a sequence.
+
+    A null or empty text is the end token alone.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS)
 
 
@@ -66,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus into training sequences.")
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    assemble_sequences(run(spark, arguments.data)).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
