@@ -23,7 +23,7 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Lines end at ``\\n`` and are ordered by ``doc_id``, then place. An earlier line counts even if it goes itself.
     Lines without a word stay, a null text stays null, and a document that loses all lines has an empty text. Ids
-    follow ``one_row_per_id``, and other columns pass through whatever their names.
+    follow ``one_row_per_id``, other columns pass through whatever their names, and an empty table stays empty.
 
     One edit costs a few keys for each line of any length. Each further edit multiplies that by twice the line's
     length, which suits short lines only.
@@ -49,7 +49,7 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
     """The earliest ``place`` of each distinct line, with the ``keys`` of its widest variants in place of its text."""
     lines = texts.select("doc_id", F.posexplode_outer("lines").alias("line_no", "line"))
-    keys = F.array_distinct(_widest_variants(F.col("line"), max_edits)["key"])
+    keys = F.array_distinct(_widest_variants(F.col("line"), max_edits, lambda variant: variant["key"]))
     hashed = lines.where(F.col("line").rlike(WORD)).select(
         F.unhex(F.sha2("line", 256)).alias("digest"), F.struct("doc_id", "line_no").alias("place"), keys.alias("keys")
     )
@@ -92,8 +92,14 @@ def _narrowed(variants: DataFrame, step: Callable[[Column], Column]) -> DataFram
     return variants.select("place", F.inline(_narrower_variants(key, hole, width, after, step(width))))
 
 
-def _narrower_variants(key: Column, hole: Column, width: Column, after: Column, step: Column) -> Column:
-    """Cut a hole into holes of ``step`` characters, each leaving the rest of it in place.
+def _whole(variant: Column) -> Column:
+    return variant
+
+
+def _narrower_variants(
+    key: Column, hole: Column, width: Column, after: Column, step: Column, part: Callable = _whole
+) -> Column:
+    """Cut a hole into holes of ``step`` characters, each leaving the rest of it in place; give ``part`` of each.
 
     ``key`` is a hash of all outside the hole, and ``after`` counts the characters behind it. ``hole`` is the deleted
     text: ``width`` characters, or one fewer if the line stands for the shorter of a pair.
@@ -108,23 +114,23 @@ def _narrower_variants(key: Column, hole: Column, width: Column, after: Column,
             (after + behind).alias("after"),
         )
 
-    return F.transform(F.sequence(F.lit(0), width - 1, step), variant)
+    return F.transform(F.sequence(F.lit(0), width - 1, step), lambda start: part(variant(start)))
 
 
-def _widest_variants(text: Column, holes: int, key: Column | None = None) -> Column:
+def _widest_variants(text: Column, holes: int, part: Callable = _whole, key: Column | int = 0) -> Column:
     """The variants with so many holes, of which the last is still half as wide as the text that it may lie in."""
-    key, size = F.lit(0) if key is None else key, F.length(text)
-    if holes == 1:
-        widths = F.array(F.greatest(size, F.lit(1)), size + 1)
-        return F.flatten(
-            F.transform(widths, lambda width: _narrower_variants(key, text, width, F.lit(0), F.shiftright(width + 1, 1)))
-        )
+    key, size = F.lit(key), F.length(text)
+
+    def halves(width: Column) -> Column:
+        return _narrower_variants(key, text, width, F.lit(0), F.shiftright(width + 1, 1), part)
 
     def with_hole_at(start: Column) -> Column:
         rests = F.array(F.substr(text, start + 1), F.substr(text, start + 2))
         ahead = F.xxhash64(key, F.left(text, start))
-        return F.flatten(F.transform(rests, lambda rest: _widest_variants(rest, holes - 1, ahead)))
+        return F.flatten(F.transform(rests, lambda rest: _widest_variants(rest, holes - 1, part, ahead)))
 
+    if holes == 1:
+        return F.flatten(F.transform(F.array(F.greatest(size, F.lit(1)), size + 1), halves))
     return F.flatten(F.transform(F.sequence(F.lit(0), size), with_hole_at))
 
 
