@@ -35,7 +35,7 @@ def measure(table: DataFrame, keys: Sequence[str]) -> TableSize:
     return TableSize(*table.selectExpr(f"coalesce(sum({row}), 0)", f"coalesce(max({value}), 0)").first())
 
 
-def broadcastable_fields(table: DataFrame, fields: Sequence[str]) -> list[str]:
+def _broadcastable_fields(table: DataFrame, fields: Sequence[str]) -> list[str]:
     """The smallest of the ``fields``, as many as fit the broadcast limit with all their rows of ``table``."""
     sizes = dict(table.groupBy("field").agg(F.expr(f"sum({_row_bytes(table, table.columns)})")).collect())
     ordered = sorted(fields, key=lambda field: sizes.get(field, 0))
@@ -149,6 +149,43 @@ class FieldTable(LookupTable):
         return self.fold(packed, row_key, "_slots", aggregates)
 
 
+class FieldNumbers:
+    """One number for each ``field`` and token or code, to be looked up for rows that have one column per field.
+
+    The fields whose entries fit one broadcast are looked up where the rows lie. Only the larger fields are
+    unfolded, apart from the rows' other columns, and only for them are the rows shuffled.
+    """
+
+    def __init__(self, table: DataFrame, key: str, value: str, fields: Sequence[str]):
+        entries, self.fields = table.select("field", key, F.col(value).alias("_number")), list(fields)
+        self._small_fields, self._key_type = _broadcastable_fields(entries, fields), entries.schema[key].dataType
+        # With the field as part of the key, all these fields' joins share a single broadcast.
+        small = entries.where(F.col("field").isin(self._small_fields))
+        self._small = F.broadcast(small.select(F.struct("field", key), "_number"))
+        large_fields = [field for field in fields if field not in self._small_fields]
+        self._large = FieldTable(entries, key, large_fields) if large_fields else None
+
+    def keep_ready(self) -> "FieldNumbers":
+        """Prepare for many small tables, such as a stream's."""
+        if self._large:
+            self._large.keep_ready()
+        return self
+
+    def look_up(self, rows: DataFrame, row_key: str, output: str, absent: str) -> DataFrame:
+        """Replace the field columns by one array of their numbers, with the SQL value ``absent`` for the others."""
+        others, numbers = [sql.name(column) for column in rows.columns if column not in self.fields], {}
+        if large := self._large:
+            by_slot = {"_numbers": numbers_by_slot("_number", len(large.fields), absent)}
+            rows = rows.join(large.fold_fields(rows.select(row_key, *large.fields), row_key, by_slot), row_key)
+            numbers = {field: f"_numbers[{slot}]" for slot, field in enumerate(large.fields)}
+        for place, field in enumerate(self._small_fields):
+            own_key = f"struct({sql.text(field)}, CAST({sql.name(field)} AS {self._key_type.simpleString()}))"
+            entries = self._small.toDF(f"_key{place}", f"_number{place}")
+            rows = rows.join(entries, F.expr(f"_key{place} = {own_key}"), "left")
+            numbers[field] = f"coalesce(_number{place}, {absent})"
+        return rows.selectExpr(*others, f"{sql.array(numbers[field] for field in self.fields)} AS {sql.name(output)}")
+
+
 def numbers_by_slot(value: str, count: int, absent: str = "0") -> str:
     """An aggregate that lists a number for each of ``count`` slots, ``absent`` where nothing was found."""
     return sql.array(f"coalesce(max({value}) FILTER (WHERE slot = {slot}), {absent})" for slot in range(count))

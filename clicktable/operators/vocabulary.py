@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktable.columns import MISSING_TOKEN, UNKNOWN_TOKEN
 from clicktable.functions import sql
-from clicktable.operators.lookup import FieldTable, broadcastable_fields, numbers_by_slot
+from clicktable.operators.lookup import FieldNumbers
 from clicktable.operators.ordering import positions
 
 MIN_COUNT = 10
@@ -90,42 +90,15 @@ def crossed_vocabulary(crossed: DataFrame, pairs: Sequence[str], min_count: int
     return _rank_by_frequency(token_counts(crossed, pairs).where(F.col("n") >= min_count), pairs)
 
 
-class TokenEncoder:
-    """Applies a vocabulary. Give it a stored or materialized one, since it is read more than once.
-
-    The fields whose entries fit one broadcast are looked up where the rows lie. Only if there are larger
-    fields are rows shuffled, and only those fields are unfolded for it.
-    """
+class TokenEncoder(FieldNumbers):
+    """Applies a vocabulary. Give it a stored or materialized one, since it is read more than once."""
 
     def __init__(self, vocabulary: DataFrame, fields: Sequence[str]):
-        entries, self.fields = vocabulary.select("field", "token", "id"), list(fields)
-        self._small_fields = broadcastable_fields(entries, fields)
-        # With field and token in one key, all these fields' joins share a single broadcast.
-        small = entries.where(F.col("field").isin(self._small_fields))
-        self._small = F.broadcast(small.select(F.struct("field", "token"), "id"))
-        large_fields = [field for field in fields if field not in self._small_fields]
-        self._large = FieldTable(entries, "token", large_fields) if large_fields else None
-
-    def keep_ready(self) -> "TokenEncoder":
-        """Prepare for many small tables, such as a stream's."""
-        if self._large:
-            self._large.keep_ready()
-        return self
+        super().__init__(vocabulary, "token", "id", fields)
 
     def encode(self, rows: DataFrame, row_key: str, output: str = "ids", unlisted: int | None = 0) -> DataFrame:
         """Replace the token columns by one array of their ids, with ``unlisted`` for tokens that have none."""
-        others = [sql.name(column) for column in rows.columns if column not in self.fields]
-        absent, ids = "NULL" if unlisted is None else str(unlisted), {}
-        for place, field in enumerate(self._small_fields):
-            is_entry = F.expr(f"_key{place} = struct({sql.text(field)} AS field, {sql.name(field)} AS token)")
-            rows = rows.join(self._small.toDF(f"_key{place}", f"_id{place}"), is_entry, "left")
-            ids[field] = f"coalesce(_id{place}, {absent})"
-        if self._large:
-            rows = rows.drop(*self._small_fields, *(f"_key{place}" for place in range(len(ids))))
-            by_slot = numbers_by_slot("id", len(self._large.fields), absent)
-            rows = self._large.fold_fields(rows, row_key, {"_ids": by_slot})
-            ids |= {field: f"_ids[{slot}]" for slot, field in enumerate(self._large.fields)}
-        return rows.selectExpr(*others, f"{sql.array(ids[field] for field in self.fields)} AS {sql.name(output)}")
+        return self.look_up(rows, row_key, output, "NULL" if unlisted is None else str(unlisted))
 
 
 def unknown_count(ids: str) -> Column:
