@@ -115,15 +115,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The same rows with their plan fixed, so that every use reads the same splits in the same tasks."""
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), rows._jdf.schema(), False), spark)
+
+
 def without_estimates(checkpoint: DataFrame) -> DataFrame:
     """The same checkpoint without the size that was estimated for its plan, to be carried around a loop.
 
     Spark estimates a join as the product of its sides. Over the passes of a loop that number gains so many digits
     that planning never ends.
     """
-    spark, stored = checkpoint.sparkSession, checkpoint._jdf
-    same_rows = spark._jsparkSession.internalCreateDataFrame(stored.queryExecution().toRdd(), stored.schema(), False)
-    return DataFrame(same_rows, spark)
+    return planned_once(checkpoint)
 
 
 def ship_package(spark: SparkSession) -> None:
