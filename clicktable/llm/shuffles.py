@@ -1,10 +1,13 @@
 """Joins that spread hot groups, and lineage cuts that give their disk space back."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktable.functions import sql
 from clicktable.session import shuffle_width
 from clicktable.sources.storage import materialize
 
@@ -27,15 +30,26 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
     """Give each row the columns of its group; rows of other groups are left out, and null is a key like any other.
 
     ``groups`` is a checkpoint with one row per key, whose column ``size`` tells how large the group is. A group
-    that outgrows a partition is salted by the columns ``spread_by``. Only the keys of those groups are
-    broadcast, and there are fewer of them than partitions.
+    that outgrows a partition is salted by the columns ``spread_by``.
     """
-    partition_size = (groups.agg(F.sum(size)).first()[0] or 1) / shuffle_width(rows.sparkSession)
-    salts = F.greatest(F.ceil(F.col(size) / partition_size), F.lit(1))
-    hot = groups.where(salts > 1).select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
-    salted = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1))).alias("_salt")
-    )
+    salts = _salts_by_key(groups, key, size)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = groups.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1))).withColumnRenamed(key, "_key")
     matching = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_copy"))
     return salted.join(copies, matching).drop("_key", "_salt", "_copy")
+
+
+def _salts_by_key(groups: DataFrame, key: str, size: str) -> Column:
+    """An expression for the number of partitions that a key's group fills, rounded up to a power of two.
+
+    It lists the hashes of the keys that fill more than one, of which there are fewer than partitions.
+    """
+    total, largest = groups.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    partition_size, listed = max(1, total / shuffle_width(groups.sparkSession)), defaultdict(list)
+    if largest > partition_size:
+        for key_hash, rows in groups.where(F.col(size) > partition_size).select(F.xxhash64(key), size).collect():
+            listed[2 ** math.ceil(math.log2(rows / partition_size))].append(f"{key_hash}L")
+    salts = F.lit(1).cast("long")
+    for count, hashes in listed.items():
+        salts = F.when(F.expr(f"xxhash64({sql.name(key)}) IN ({', '.join(hashes)})"), count).otherwise(salts)
+    return salts
