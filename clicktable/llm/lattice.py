@@ -2,9 +2,11 @@
 
 A word is written with one leading space, and no piece holds a space anywhere else. The lattice of a text is thus
 a chain of its words' lattices, so that fitting needs only word counts and scoring only distinct words. A word is
-cut further between any two bytes that no piece joins, which keeps text without spaces cheap.
+cut further between any two bytes that no piece joins, which keeps text without spaces cheap. What cannot be cut, such
+as a genome or a ruler of dashes, is walked in windows.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -17,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clicktable.llm.batches import Words, count_off, map_batches, offsets_of, raw_bytes, slices_by_size
+from clicktable.llm.batches import Words, count_off, map_batches, offsets_of, raw_bytes, run_offsets
 from clicktable.llm.shuffles import settle
 
 _SPACE, _NEVER_IN_TEXT = ord(" "), 0xFF
 _BYTES_PER_LATTICE = 1 << 17
+_BYTES_PER_WINDOW = 1 << 12
 
 # The vocabulary's own scores count as much as this many pieces of training text.
 _PRIOR_PIECES = 1000.0
@@ -57,6 +60,10 @@ class Vocabulary:
         prior = np.fromiter(usable.values(), np.float64)
         return cls(list(usable), prior / prior.sum())
 
+    @cached_property
+    def longest_piece(self) -> int:
+        return max(map(len, self.pieces))
+
     @cached_property
     def joins(self) -> np.ndarray:
         """For each pair of bytes, whether some piece holds them one after the other."""
@@ -137,12 +144,10 @@ class Lattice:
         """Each segment's log probability, given those of the pieces."""
         return self._forward(piece_weights[self.pieces])[self.last_nodes]
 
-    def per_edge(self, values: np.ndarray) -> np.ndarray:
-        """Give each edge the value of its segment."""
-        return values.repeat(np.diff(self.last_nodes, prepend=-1))[self.sources]
-
-    def expected_uses(self, edge_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each edge is taken: the segments' counts flow back from their ends, by posterior chance."""
+    def add_expected_uses(self, totals: np.ndarray, models: np.ndarray, model: np.ndarray, counts: np.ndarray) -> None:
+        """Add how often each segment's ``model`` takes each piece: its count flows back from its end by chance."""
+        slots = model.repeat(np.diff(self.last_nodes, prepend=-1))[self.sources] * models.shape[1] + self.pieces
+        edge_weights = models.ravel()[slots]
         alpha = self._forward(edge_weights)
         uses = np.exp(alpha[self.sources] + edge_weights - alpha[self.targets].repeat(self.degree))
         visits = np.zeros(self.node_count)
@@ -151,17 +156,67 @@ class Lattice:
             edges = slice(self.edge_offsets[first], self.edge_offsets[end])
             uses[edges] *= visits[self.targets[first:end]].repeat(self.degree[first:end])
             visits[self.sources[edges]] += uses[edges]
-        return uses
+        np.add.at(totals.ravel(), slots, uses)
+
 
+class LongLattice:
+    """The same sums for one segment that is too long to advance beside others.
 
-def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
+    Its edges are found a window at a time and followed one by one, so memory holds only two numbers for each byte.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray):
+        self._vocabulary, self._data = vocabulary, data
+        self._windows = range(0, len(data), _BYTES_PER_WINDOW)
+
+    def _edges(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The source, target and piece of the edges that end in a window, in the order of their targets."""
+        start, stop = max(0, window - self._vocabulary.longest_piece), min(window + _BYTES_PER_WINDOW, len(self._data))
+        lattice = Lattice(self._vocabulary, self._data, np.array([start, stop]))
+        targets = start + lattice.targets.repeat(lattice.degree)
+        inside = targets > window
+        return start + lattice.sources[inside], targets[inside], lattice.pieces[inside]
+
+    def _forward(self, piece_weights: np.ndarray) -> np.ndarray:
+        alpha = memoryview(np.full(len(self._data) + 1, -np.inf))
+        alpha[0] = 0.0
+        for sources, targets, pieces in map(self._edges, self._windows):
+            for source, target, weight in zip(sources.tolist(), targets.tolist(), piece_weights[pieces].tolist()):
+                low, high = alpha[target], alpha[source] + weight
+                if low > high:
+                    low, high = high, low
+                alpha[target] = high + math.log1p(math.exp(low - high))
+        return np.asarray(alpha)
+
+    def log_likelihoods(self, piece_weights: np.ndarray) -> np.ndarray:
+        return self._forward(piece_weights)[-1:]
+
+    def add_expected_uses(self, totals: np.ndarray, models: np.ndarray, model: np.ndarray, counts: np.ndarray) -> None:
+        piece_weights = models[model.item()]
+        alpha, visits = self._forward(piece_weights), memoryview(np.zeros(len(self._data) + 1))
+        visits[-1] = float(counts.item())
+        for sources, targets, pieces in map(self._edges, reversed(self._windows)):
+            chances = np.exp(alpha[sources] + piece_weights[pieces] - alpha[targets])
+            # Far into the segment the sums are rounded coarsely, and chances that miss 1 would leak at every node.
+            node = targets - targets[0]
+            chances /= np.bincount(node, chances)[node]
+            for source, target, chance in zip(*(values[::-1].tolist() for values in (sources, targets, chances))):
+                visits[source] += chance * visits[target]
+            np.add.at(totals[model.item()], pieces, chances * np.asarray(visits)[targets])
+
+
+def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
     """Lattices of bounded size, each with the word that every one of its segments belongs to."""
     data, offsets = raw_bytes(words)
     data = np.insert(data, offsets[:-1], _SPACE)
     starts = np.flatnonzero(~vocabulary.joins[np.roll(data, 1), data])
     word, offsets = np.cumsum(data[starts] == _SPACE) - 1, np.append(starts, len(data))
-    for part in slices_by_size(np.diff(offsets), _BYTES_PER_LATTICE):
-        yield word[part], Lattice(vocabulary, data, offsets[part.start : part.stop + 1])
+    is_long = np.diff(offsets) > _BYTES_PER_WINDOW
+    for first, end in pairwise(run_offsets(starts // _BYTES_PER_LATTICE, np.where(is_long, starts, -1))):
+        if is_long[first]:
+            yield word[first:end], LongLattice(vocabulary, data[offsets[first] : offsets[end]])
+        else:
+            yield word[first:end], Lattice(vocabulary, data, offsets[first : end + 1])
 
 
 def text_log_likelihoods(words: Words, vocabulary: Vocabulary, models: np.ndarray) -> np.ndarray:
@@ -175,13 +230,12 @@ def text_log_likelihoods(words: Words, vocabulary: Vocabulary, models: np.ndarra
 
 def expected_piece_counts(counts: Iterable[pa.RecordBatch], vocabulary: Vocabulary, models: np.ndarray) -> np.ndarray:
     """How often each model expects each piece in its words, given as ``count_words`` gives them."""
-    totals = np.zeros(models.size)
+    totals = np.zeros(models.shape)
     for batch in counts:
         model, times = batch["model"].to_numpy(), batch["n"].to_numpy()
         for word, lattice in _lattices(vocabulary, batch["word"]):
-            slots = lattice.per_edge(model[word]) * models.shape[1] + lattice.pieces
-            np.add.at(totals, slots, lattice.expected_uses(models.ravel()[slots], times[word]))
-    return totals.reshape(models.shape)
+            lattice.add_expected_uses(totals, models, model[word], times[word])
+    return totals
 
 
 def count_words(texts: DataFrame, split: Callable[[pa.Array], Words] = Words.of) -> DataFrame:

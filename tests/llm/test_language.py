@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clicktable.llm import lattice
 from clicktable.llm.batches import Words
 from clicktable.llm.corpus import tokenizer_file
 from clicktable.llm.language_id import fit_language_identifier
@@ -61,6 +62,31 @@ def test_the_lattice_sums_and_counts_all_segmentations():
     assert often == pytest.approx(once + (10**6 - 1) * (twice - once))
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 9])
+def test_runs_that_no_piece_breaks_are_summed_exactly_across_windows(monkeypatch, window):
+    monkeypatch.setattr(lattice, "_BYTES_PER_WINDOW", window)
+    pieces = ["a", "b", "aa", "ab", "ba", "bb", "abab", "aaaaa", " a", " ab"]
+    vocabulary = Vocabulary.of({piece.encode(): 1 + place for place, piece in enumerate(pieces)})
+    models = np.array([vocabulary.prior, np.roll(vocabulary.prior, 3)])
+    counted = {"model": [1, 0, 1, 0], "word": ["a" * 11, "b", "abababbaabzaaaaaa", "ababaaaaab"], "n": [2, 1, 5, 3]}
+    scores = text_log_likelihoods(Words.of(pa.array(counted["word"])), vocabulary, np.log(models))
+    uses = np.zeros(models.shape)
+    for place, (model, word, count) in enumerate(zip(*counted.values())):
+        paths = weighted_paths(word, vocabulary, models[model])
+        total = sum(chance for _, chance in paths)
+        assert scores[model, place] == pytest.approx(math.log(total))
+        for path, chance in paths:
+            np.add.at(uses[model], path, count * chance / total)
+    assert expected_piece_counts([pa.record_batch(counted)], vocabulary, np.log(models)) == pytest.approx(uses)
+
+
+def test_the_expected_pieces_of_a_very_long_run_cover_every_byte_once():
+    vocabulary, run = Vocabulary.load(tokenizer_file(SUBWORD_VOCABULARY)), "gattaca" * 50_000
+    counted = pa.record_batch({"model": [0], "word": [run], "n": [1]})
+    uses = expected_piece_counts([counted], vocabulary, np.log([vocabulary.prior]))[0]
+    assert uses @ list(map(len, vocabulary.pieces)) == pytest.approx(1 + len(run), rel=1e-9)
+
+
 def test_held_out_languages_are_recognised(spark, small_dir):
     found = by_id(document_languages(spark, small_dir))
     held_out = [row for row in table_rows(small_dir, "documents") if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0]
