@@ -79,6 +79,11 @@ def matrix(column: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     return result
 
 
+def largest_input(dtype: type) -> float:
+    """Pair terms square a dense value and optimizers square its gradient, so a larger one would overflow."""
+    return float(np.finfo(dtype).max) ** 0.25
+
+
 class Entries:
     """Embeddings inside a task, in the order of their keys: a matrix of ``values`` and the ``others`` columns.
 
@@ -104,8 +109,7 @@ class Block:
 
     def __init__(self, layout: Layout, rows: pa.Table, entries: Entries):
         self.layout, self.entries, dtype = layout, entries, entries.values.dtype
-        # Pair terms square a value and optimizers square its gradient, so a larger one would overflow.
-        dense, largest = matrix(rows["_dense"], layout.dense_width, np.float64), np.finfo(dtype).max ** 0.25
+        dense, largest = matrix(rows["_dense"], layout.dense_width, np.float64), largest_input(dtype)
         for name, places in layout.dense.items():
             if (np.abs(dense[:, places]) > largest).any():
                 raise ValueError(f"feature {name!r} has values beyond {largest:.2g}; scale or clip it first")

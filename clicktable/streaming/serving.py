@@ -1,14 +1,16 @@
 """Apply a fixed vocabulary or a saved model to a stream."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from clicktable.columns import TOKEN_FIELDS
 from clicktable.models.base import Model
+from clicktable.models.blocks import largest_input
 from clicktable.models.scoring import Scorer
 from clicktable.models.weights import Weights
 from clicktable.operators.vocabulary import TokenEncoder, unknown_count
 from clicktable.sources.click_log import faulty_lines, parse_lines, valid_rows
-from clicktable.streaming.decoding import MessageJob, model_rows
+from clicktable.streaming.decoding import MessageJob, decode_json, model_rows, usable_up_to
 from clicktable.streaming.job import AppendTable, StreamJob, cached
 
 
@@ -34,12 +36,18 @@ class TokenEncoding(StreamJob):
 
 
 class MessageScoring(MessageJob):
-    """Appends a single-task model's prediction for each usable JSON message to ``scores``."""
+    """Appends a single-task model's prediction for each usable JSON message to ``scores``.
+
+    A message whose values would overflow the model is quarantined.
+    """
 
     def __init__(self, model: Model, weights: Weights, out: str):
         super().__init__(weights.embeddings.sparkSession, out)
         self._scorer = Scorer(model, weights).keep_ready()
         self.scores = AppendTable(self.folder / "scores", "message_id bigint, label int, p double")
 
+    def decode(self, messages):
+        return usable_up_to(decode_json(messages), largest_input(np.float64))
+
     def handle(self, usable, delivery):
         self.scores.append(delivery, self._scorer.score(model_rows(usable), "message_id", ["label"]))
