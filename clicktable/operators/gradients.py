@@ -33,18 +33,23 @@ def parameter_table(weights: LinearWeights) -> DataFrame:
 
 
 def examples(rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
-    """Each row as ``example, label``, the ``codes`` of the parameters it uses and the ``inputs`` they weigh."""
-    codes = [f"BIGINT({field})" for field in TOKEN_FIELDS] + ["0L"] * (len(COUNTERS) + 1)
-    inputs = ["1D"] * len(TOKEN_FIELDS) + [f"DOUBLE({counter})" for counter in COUNTERS] + ["1D"]
-    packed = [f"{sql.array(codes)} AS codes", f"{sql.array(inputs)} AS inputs"]
+    """Each row as ``example, label, codes, counters``. What all rows have in common is left to ``terms``."""
+    codes = sql.array(f"BIGINT({field})" for field in TOKEN_FIELDS)
+    counters = sql.array(f"DOUBLE({counter})" for counter in COUNTERS)
+    packed = [f"{codes} AS codes", f"{counters} AS counters"]
     return rows.selectExpr(f"{sql.name(row_key)} AS example", "label", *packed, *keep)
 
 
 def terms(packed: DataFrame, *keep: str) -> DataFrame:
     """One row per example and parameter: ``field, code, input``."""
-    kept = list(map(sql.name, keep))
-    slots = packed.selectExpr(*kept, "inputs", "posexplode(codes) AS (slot, code)")
-    return slots.selectExpr(*kept, f"{sql.label_at(_FIELDS, 'slot')} AS field", "code", "inputs[slot] AS input")
+    kept, first_counter, bias = list(map(sql.name, keep)), len(TOKEN_FIELDS), _FIELDS.index(BIAS)
+    slots = packed.selectExpr(*kept, "codes", "counters", f"explode(sequence(0, {bias})) AS slot")
+    return slots.selectExpr(
+        *kept,
+        f"{sql.label_at(_FIELDS, 'slot')} AS field",
+        f"IF(slot < {first_counter}, codes[slot], 0L) AS code",
+        f"IF(slot < {first_counter} OR slot = {bias}, 1D, counters[slot - {first_counter}]) AS input",
+    )
 
 
 def gradient_sums(packed: DataFrame, parameters: LookupTable) -> DataFrame:
@@ -57,7 +62,7 @@ def gradient_sums(packed: DataFrame, parameters: LookupTable) -> DataFrame:
     sums = (F.expr(f"coalesce(sum({model} * input), 0D) AS {model}") for model in models.values())
     logits = parameters.attach(terms(packed, "example")).groupBy("example").agg(*sums)
     errors = packed.join(logits.hint("merge"), "example").selectExpr(
-        "codes", "inputs", *(f"1 / (1 + exp(-{model})) - label AS {model}" for model in models.values())
+        "codes", "counters", *(f"1 / (1 + exp(-{model})) - label AS {model}" for model in models.values())
     )
     sums = (F.expr(f"sum({model} * input) AS {sql.name(f'{name}_gradient')}") for name, model in models.items())
     # The result is already partitioned by key, so a merge join with the weights costs it no further stage.

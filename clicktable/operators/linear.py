@@ -80,13 +80,16 @@ def _pair_products(dim: int) -> str:
 def factorization_scores(rows: DataFrame, row_key: str, weights: LinearWeights, dim: int = 4) -> DataFrame:
     """Replace the codes by ``pair_vector``, its sum ``pair_term``, the whole ``logit`` and ``p``."""
     sums = {"logit": _WEIGHT_SUM, **_power_sums(dim)}
+    # Weighted beforehand, the counters pass through the join and the shuffle as one number.
+    rows = rows.withColumn("_base", F.expr(weights.counter_term()))
     return (
         weights.table("weight", "vec")
         .fold_fields(rows, row_key, sums)
         .selectExpr("* EXCEPT (_sums, _squares)", f"{_pair_products(dim)} AS pair_vector")
         .withColumn("pair_term", F.expr(sql.total(f"pair_vector[{place}]" for place in range(dim))))
-        .withColumn("logit", F.expr(f"logit + {weights.counter_term()} + pair_term"))
+        .withColumn("logit", F.expr("logit + _base + pair_term"))
         .withColumn("p", sigmoid(F.col("logit")))
+        .drop("_base")
     )
 
 
@@ -147,15 +150,16 @@ def mixture_scores(
 
 def _region_logits(rows: DataFrame, row_key: str, models: Mapping[str, LinearWeights]) -> DataFrame:
     """A column for each named model with its logit in every region, from one lookup for all of them."""
-    tables, sums, logits = [], {}, {}
+    tables, bases, sums, logits = [], {}, {}, {}
     for name, weights in models.items():
         own, regions = weights.embeddings.where(F.col("field").isin(*weights.fields)), range(len(weights.dense))
         tables.append(own.selectExpr("field", "code", f"region_vec AS {name}"))
         sums[name] = sql.array(f"coalesce(sum({name}[{region}]), 0D)" for region in regions)
-        logits[name] = F.expr(sql.array(f"{name}[{region}] + {weights.counter_term(region)}" for region in regions))
+        bases |= {f"{name}_base{region}": F.expr(weights.counter_term(region)) for region in regions}
+        logits[name] = F.expr(sql.array(f"{name}[{region}] + {name}_base{region}" for region in regions))
     table = reduce(lambda one, other: one.join(other, ["field", "code"], "full"), tables)
     fields = sorted({field for weights in models.values() for field in weights.fields})
-    return FieldTable(table, "code", fields).fold_fields(rows, row_key, sums).withColumns(logits)
+    return FieldTable(table, "code", fields).fold_fields(rows.withColumns(bases), row_key, sums).withColumns(logits)
 
 
 def declared_linear_scores(
