@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from clicktable.features import HISTORY, DenseFeature, ListFeature, SparseFeature
 from clicktable.operators import catalog, counters, embeddings
 from clicktable.plans import inputs
-from clicktable.sources.tables import SCHEMAS
+from clicktable.plans.stored import declared_features
+from clicktable.session import small_table
+from clicktable.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_same_rows, table_rows
 
 
@@ -35,6 +37,16 @@ def test_layout_of_the_catalog(spark, tiny_dir):
     assert_same_rows(inputs.input_layout(spark, tiny_dir), _laid_out_by_hand(table_rows(tiny_dir, "feature_catalog")))
 
 
+def test_declared_vector_sizes_are_kept(spark, tmp_path):
+    declared = [
+        (1, "own", "user_id", "sparse", 100, 8, None, None),
+        (2, "own", "hist_item", "varlen", 81, None, 20, None),
+    ]
+    small_table(spark, declared, SCHEMAS["feature_catalog"]).write.parquet(table_path(tmp_path, "feature_catalog"))
+    features = declared_features(spark, tmp_path, "own")
+    assert [(feature.table, feature.dim) for feature in features] == [("user_id", 8), ("item_id", 18)]
+
+
 def test_layout_with_clashing_names(spark):
     declared = [
         ("a", "varlen", 4, "n"),
