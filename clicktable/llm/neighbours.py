@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from clicktable.llm.batches import as_lists, count_off, map_batches, offsets_of, run_offsets, slices_by_size
 from clicktable.llm.centroid_graph import CentroidGraph
 from clicktable.llm.corpus import one_row_per_id
+from clicktable.llm.shuffles import settle
+from clicktable.operators.ordering import top_per_group
 from clicktable.sources.storage import materialize
 
 # The ratios that tuning chooses from; the last reads every list.
@@ -87,6 +89,19 @@ class PostingIndex:
         self.router = vectors.sparkSession.sparkContext.broadcast(Router(router.dimensions, router.largest_norm, graph))
         self.entries = _with_lists(vectors, partial(_assign, self.router, settings))
         self.list_sizes, self._own_sizes = self._count_lists(self.entries)
+        self._contenders: dict[int, DataFrame] = {}
+
+    def contenders(self, k: int) -> DataFrame:
+        """The entries that can be among some query's ``k`` best; ``top_per_group`` bounds ``k``.
+
+        Ties go to the smaller id, so of equal vectors only the first ``k`` can be, and one more in place of the
+        query itself. Scanning the others would change no result, and cost the square of a large group of copies.
+        """
+        if k not in self._contenders:
+            firsts = top_per_group(self.entries, ["embedding"], ["vec_id"], k + 1).drop("rank")
+            crowds = self.entries.groupBy(F.xxhash64("embedding")).count().where(F.col("count") > k + 1)
+            self._contenders[k] = self.entries if crowds.isEmpty() else settle(firsts)
+        return self._contenders[k]
 
     def search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors found for each query.
@@ -94,13 +109,14 @@ class PostingIndex:
         A query never finds its own id. Scores are inner products in double precision, and ties go to the smaller
         id. A query whose lists cannot yield ``k`` vectors reads all lists, so that it gets ``k`` if there are as many.
         """
-        probes = _with_lists(_usable(queries), self._prober(k, ratio))
+        probes, entries = _with_lists(_usable(queries), self._prober(k, ratio)), self.contenders(k)
         demand = self._count_lists(probes)[0]
+        sizes = self.list_sizes if entries is self.entries else self._count_lists(entries)[0]
         lanes = np.where(demand > 0, 2 ** np.ceil(np.log2(np.maximum(1, demand / self.settings.queries_per_list))), 0)
-        layout = _Layout(offsets_of(self.list_sizes), lanes.astype(np.int64), self.settings.shard_size)
+        layout = _Layout(offsets_of(sizes), lanes.astype(np.int64), self.settings.shard_size)
         entries, probes = (
             map_batches(rows, partial(layout.deal, is_query), f"{rows.schema.toDDL()}, shard long, lane long")
-            for is_query, rows in ((False, self.entries), (True, probes))
+            for is_query, rows in ((False, entries), (True, probes))
         )
         dimensions = self.router.value.dimensions
         tasks = probes.groupBy("shard", "lane").cogroup(entries.groupBy("shard", "lane"))
@@ -117,7 +133,7 @@ class PostingIndex:
         def brute_force(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
             return _scan(_in_one_list(sample), _in_one_list(pa.table(batch)), dimensions, k).to_batches()
 
-        truth = _ranked(map_batches(self.entries.drop("lists"), brute_force, _HITS), k)
+        truth = _ranked(map_batches(self.contenders(k).drop("lists"), brute_force, _HITS), k)
         truth = self.entries.join(F.broadcast(truth), "vec_id").select("query_id", "lists").toArrow()
         if not len(truth):
             return math.inf, 1.0

@@ -50,6 +50,17 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_copies(spark):
     assert hits(index.search(queries, 5, math.inf)) == expected
 
 
+def test_a_group_of_copies_is_scanned_only_as_far_as_it_can_be_found(spark):
+    points = np.random.default_rng(3).normal(size=(240, 4)).astype(np.float32)
+    points[::2] = 3 * points[0]
+    vectors = dict(enumerate(points.tolist()))
+    table = documents(spark, list(vectors.items()), VECTORS)
+    index = PostingIndex(table, IndexSettings(list_size=16))
+    assert index.entries.count() == 240
+    assert sorted(row.vec_id for row in index.contenders(3).collect()) == sorted([0, 2, 4, 6, *range(1, 240, 2)])
+    assert hits(index.search(table, 3, math.inf)) == brute_force(vectors, vectors, 3)
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [-1.0, 0.5], 4: [2.0], 5: [0.0, 1.0, 3.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
