@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 
 from clicktable.functions import sql
 from clicktable.session import shuffle_width
-from clicktable.sources.storage import materialize
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from clicktable.sources.storage import materialize, releasing_shuffles
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and have Spark release the shuffles behind them now, not at some later garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # Spark reads the setting when a DataFrame is made.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    return materialize(releasing_shuffles(rows))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Sequence[str]) -> DataFrame:

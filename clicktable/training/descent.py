@@ -19,7 +19,7 @@ from clicktable.models.blocks import BLOCK, KEY, apply_to_blocks, plan_blocks
 from clicktable.models.weights import Weights, used_layers
 from clicktable.sources.storage import materialize, without_estimates
 from clicktable.training.groups import group_of
-from clicktable.training.merging import NETWORK, read_network, report_schema, sum_of_reports
+from clicktable.training.merging import NETWORK, join_pieces, read_network, report_schema, sum_of_reports
 from clicktable.training.settings import Settings
 from clicktable.training.worker import STEP, FlatNetwork, Worker, add_penalty, bind_examples, embedding_penalty_rates
 
@@ -59,7 +59,7 @@ def descend(model: Model, rows: DataFrame, row_key: str, start: Weights, setting
             yield Descended(epoch, weights, groups, None, None)
             continue
         means = _mean_gradients(model, bind_examples(model, rows, row_key), count, table, flat, network, settings)
-        (gradient,), loss = read_network(means.where(f"table = {NETWORK}").toArrow(), len(network), 1)
+        (gradient,), loss = read_network(join_pieces(means.where(f"table = {NETWORK}").toArrow()), len(network), 1)
         yield Descended(epoch, weights, groups, loss, loss + share * sum(size.penalty for size in groups.values()))
 
         gradient = gradient.copy()
@@ -82,7 +82,8 @@ def _mean_gradients(
     shared, unpenalized = bound.sparkSession.sparkContext.broadcast(network), replace(settings, penalties={})
 
     def work(rows: pa.Table, embeddings: pa.Table) -> pa.Table:
-        return Worker(model, unpenalized, flat, rows, embeddings).gradient_report(shared.value, summed_loss=True)
+        worker = Worker(model, unpenalized, flat, rows, embeddings)
+        return worker.gradient_report(shared.value, summed_loss=True).rows()
 
     tasks, block = plan_blocks(bound.sparkSession, count, "_key")
     dealt = bound.withColumns({BLOCK: block, STEP: F.lit(1), "pos": F.lit(0)})
