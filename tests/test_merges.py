@@ -49,3 +49,17 @@ def test_an_epoch_leaves_one_checkpoint_however_many_merges_it_has(spark, rows,
     before = set(folder.iterdir())
     last = fit(_MODEL, rows, "row_id", Settings(batch_size=8, workers=2, sync_every=2))
     assert len(set(folder.iterdir()) - before) == 1 and last.weights.embeddings.count() == 20
+
+
+def test_a_small_merge_takes_one_spark_job(spark, rows):
+    context = spark.sparkContext
+
+    def jobs(steps: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"{steps} steps")
+        try:
+            fit(_MODEL, rows, "row_id", Settings(batch_size=30 // steps, workers=2, sync_every=1))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{steps} steps"))
+
+    assert jobs(10) - jobs(2) < 2 * 8
