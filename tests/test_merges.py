@@ -8,10 +8,13 @@ import pytest
 
 from clicktable.features import DenseFeature, SparseFeature
 from clicktable.models.factorized import Hybrid
+from clicktable.models.scoring import score
+from clicktable.models.weights import Weights
 from clicktable.session import BROADCAST_LIMIT
 from clicktable.sources.storage import shared_folder
 from clicktable.training.fitting import fit
 from clicktable.training.settings import Settings
+from clicktable.training.trainer import Trainer
 from tests.compare import assert_same_rows, rows_of
 
 _MODEL = Hybrid([SparseFeature("shop"), SparseFeature("city"), DenseFeature("price")], hidden=(8,))
@@ -63,3 +66,13 @@ def test_a_small_merge_takes_one_spark_job(spark, rows):
         return len(context.statusTracker().getJobIdsForGroup(f"{steps} steps"))
 
     assert jobs(10) - jobs(2) < 2 * 8
+
+
+def test_scoring_between_merges_takes_only_the_embeddings_of_its_rows(spark, rows):
+    unused = spark.range(100, 5100).selectExpr("'shop' AS field", "id AS code", "1F weight", "array_repeat(1F, 4) vec")
+    settings = Settings(batch_size=10, workers=2, sync_every=1)
+    trainer = Trainer(_MODEL, settings, Weights(unused, _MODEL.starting_layers(0)))
+    next(trainer.run(trainer.order(trainer.bind(rows, "row_id"), 60, 1), 60))
+    needed = trainer.weights_for(rows)
+    assert needed.steps == 1 and needed.embeddings.count() <= 20
+    assert_same_rows(score(rows, "row_id", _MODEL, needed), rows_of(score(rows, "row_id", _MODEL, trainer.weights)))
