@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktable.session import broadcast_limit
 from clicktable.sources.storage import discard_checkpoint, materialize, releasing_shuffles, without_estimates
 
 _RUNS_PER_LEVEL = 4
 
+# Bytes of the broadcast limit for each 64-bit word of a Bloom filter.
+_BYTES_PER_WORD = 128
+
 
 def newest_rows(layers: Sequence[DataFrame], keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """For each key, its row in the last of the ``layers`` that has one.
@@ -62,8 +66,16 @@ class ChangingTable:
         return overlay(self._base, self._runs, self._keys)
 
     def layers_among(self, keys: DataFrame) -> list[DataFrame]:
-        """The base and each run, cut down to the rows with these keys."""
-        return [rows.join(keys, self._keys, "left_semi") for rows in (self._base, *self._runs)]
+        """The base and each run, cut down without a shuffle to the rows with these keys and a few other keys.
+
+        However many the keys are, they are broadcast as a Bloom filter of bounded size.
+        """
+        digest = F.xxhash64(*self._keys)
+        word = F.pmod(F.shiftright(digest, 12), F.lit(max(1, broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD)))
+        bits = _bit(digest).bitwiseOR(_bit(F.shiftright(digest, 6)))
+        words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return [rows.join(words, passes, "left_semi") for rows in (self._base, *self._runs)]
 
     def rows_among(self, keys: DataFrame) -> DataFrame:
         """The current rows of these keys, and of a few others."""
@@ -84,3 +96,7 @@ class ChangingTable:
         if discard_runs:
             for checkpoint in superseded:
                 discard_checkpoint(checkpoint)
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -11,6 +11,7 @@ from clicktable.models.factorized import Hybrid
 from clicktable.models.scoring import score
 from clicktable.models.weights import Weights
 from clicktable.session import BROADCAST_LIMIT
+from clicktable.sources.changes import ChangingTable
 from clicktable.sources.storage import shared_folder
 from clicktable.training.fitting import fit
 from clicktable.training.settings import Settings
@@ -76,3 +77,15 @@ def test_scoring_between_merges_takes_only_the_embeddings_of_its_rows(spark, row
     needed = trainer.weights_for(rows)
     assert needed.steps == 1 and needed.embeddings.count() <= 20
     assert_same_rows(score(rows, "row_id", _MODEL, needed), rows_of(score(rows, "row_id", _MODEL, trainer.weights)))
+
+
+def test_a_lookup_of_too_many_keys_to_broadcast_does_not_shuffle_the_table(spark, configure, capsys):
+    configure({BROADCAST_LIMIT: 12_800, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table = ChangingTable(spark.range(20_000).selectExpr("id", "0 AS version"), ["id"])
+    table.update(spark.range(0, 20_000, 2).selectExpr("id", "1 AS version"))
+    found = table.rows_among(spark.range(1000))
+    versions = dict(found.collect())
+    assert set(range(1000)) <= set(versions) and len(versions) < 4000
+    assert all(version == 1 - key % 2 for key, version in versions.items())
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
