@@ -22,7 +22,7 @@ from clicktable.features import (
 from clicktable.functions import arrays, binding, sql
 from clicktable.functions.activations import sigmoid
 from clicktable.operators.embeddings import MEAN_GUARD
-from clicktable.operators.lookup import FieldNumbers, FieldTable, LookupTable, numbers_by_slot
+from clicktable.operators.lookup import FieldTable, FieldValues, LookupTable, numbers_by_slot
 from clicktable.session import small_table
 
 _WEIGHT_SUM = "coalesce(sum(weight), 0D)"
@@ -59,7 +59,7 @@ def prediction(logit: Column, task: str = "binary") -> Column:
 def linear_scores(rows: DataFrame, row_key: str, weights: LinearWeights, task: str = "binary") -> DataFrame:
     """Replace the codes by ``logit`` and the task's prediction ``p``."""
     p = prediction(F.col("logit"), task)
-    found = FieldNumbers(weights.embeddings, "code", "weight", weights.fields).look_up(rows, row_key, "logit", "0D")
+    found = FieldValues(weights.embeddings, "code", "weight", weights.fields).look_up(rows, row_key, "logit", "0D")
     of_codes = sql.total(f"logit[{slot}]" for slot in range(len(weights.fields)))
     return found.withColumn("logit", F.expr(f"{of_codes} + {weights.counter_term()}")).withColumn("p", p)
 

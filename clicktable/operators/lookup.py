@@ -21,6 +21,9 @@ from clicktable.sources.storage import materialize
 # The share of the rows that is counted to find popular keys. It decides their route, never the result.
 _PROBED_SHARE = 0.01
 
+# The share of the broadcast limit that a broadcast of several fields may take, counted once for each of them.
+_SHARED_SHARE = 0.25
+
 
 class TableSize(NamedTuple):
     """Bytes in memory: of the whole table, and of the largest row without its key."""
@@ -35,12 +38,21 @@ def measure(table: DataFrame, keys: Sequence[str]) -> TableSize:
     return TableSize(*table.selectExpr(f"coalesce(sum({row}), 0)", f"coalesce(max({value}), 0)").first())
 
 
-def _broadcastable_fields(table: DataFrame, fields: Sequence[str]) -> list[str]:
-    """The smallest of the ``fields``, as many as fit the broadcast limit with all their rows of ``table``."""
-    sizes = dict(table.groupBy("field").agg(F.expr(f"sum({_row_bytes(table, table.columns)})")).collect())
-    ordered = sorted(fields, key=lambda field: sizes.get(field, 0))
-    totals = accumulate(sizes.get(field, 0) for field in ordered)
-    return ordered[: bisect_right(list(totals), broadcast_limit(table.sparkSession))]
+def _broadcast_groups(table: DataFrame, fields: Mapping[str, str]) -> list[list[str]]:
+    """The columns with the smallest ``fields``, as many as fit the broadcast limit, in groups that share a broadcast.
+
+    A task is charged for a whole broadcast at every join with it, so the larger fields are, the fewer share one.
+    """
+    of_field = dict(table.groupBy("field").agg(F.expr(f"sum({_row_bytes(table, table.columns)})")).collect())
+    sizes = {column: of_field.get(field, 0) for column, field in fields.items()}
+    ordered, limit = sorted(sizes, key=sizes.get), broadcast_limit(table.sparkSession)
+    groups: list[list[str]] = []
+    for column in ordered[: bisect_right(list(accumulate(map(sizes.get, ordered))), limit)]:
+        if groups and (len(groups[-1]) + 1) * sum(map(sizes.get, [*groups[-1], column])) <= _SHARED_SHARE * limit:
+            groups[-1].append(column)
+        else:
+            groups.append([column])
+    return groups
 
 
 def _row_bytes(table: DataFrame, columns: Sequence[str]) -> str:
@@ -149,41 +161,55 @@ class FieldTable(LookupTable):
         return self.fold(packed, row_key, "_slots", aggregates)
 
 
-class FieldNumbers:
-    """One number for each ``field`` and token or code, to be looked up for rows that have one column per field.
+class FieldValues:
+    """One value for each ``field`` and token or code, to be looked up for rows that have one column per field.
 
-    The fields whose entries fit one broadcast are looked up where the rows lie. Only the larger fields are
+    The fields whose entries fit the broadcast limit are looked up where the rows lie. Only the larger fields are
     unfolded, apart from the rows' other columns, and only for them are the rows shuffled.
+    ``fields`` is as for ``FieldTable``.
     """
 
-    def __init__(self, table: DataFrame, key: str, value: str, fields: Sequence[str]):
-        entries, self.fields = table.select("field", key, F.col(value).alias("_number")), list(fields)
-        self._small_fields, self._key_type = _broadcastable_fields(entries, fields), entries.schema[key].dataType
-        # With the field as part of the key, all these fields' joins share a single broadcast.
-        small = entries.where(F.col("field").isin(self._small_fields))
-        self._small = F.broadcast(small.select(F.struct("field", key), "_number"))
-        large_fields = [field for field in fields if field not in self._small_fields]
+    def __init__(self, table: DataFrame, key: str, value: str, fields: Sequence[str] | Mapping[str, str]):
+        entries, self.fields = table.select("field", key, F.col(value).alias("_value")), list(fields)
+        self._key_type, self._value_type = entries.schema[key].dataType, entries.schema["_value"].dataType
+        reads = dict(fields) if isinstance(fields, Mapping) else dict(zip(fields, fields))
+        self._small: dict[str, tuple[int, DataFrame]] = {}
+        for group in _broadcast_groups(entries, reads):
+            names = list(dict.fromkeys(reads[column] for column in group))
+            # With the field's number as part of the key, all joins of a group share a single broadcast.
+            numbered_key = F.struct(F.expr(sql.place_of(names, "field")).cast("int"), key)
+            shared = F.broadcast(entries.where(F.col("field").isin(names)).select(numbered_key, "_value"))
+            self._small |= {column: (names.index(reads[column]), shared) for column in group}
+        large_fields = {column: field for column, field in reads.items() if column not in self._small}
         self._large = FieldTable(entries, key, large_fields) if large_fields else None
 
-    def keep_ready(self) -> "FieldNumbers":
+    def keep_ready(self) -> "FieldValues":
         """Prepare for many small tables, such as a stream's."""
         if self._large:
             self._large.keep_ready()
         return self
 
-    def look_up(self, rows: DataFrame, row_key: str, output: str, absent: str) -> DataFrame:
-        """Replace the field columns by one array of their numbers, with the SQL value ``absent`` for the others."""
-        others, numbers = [sql.name(column) for column in rows.columns if column not in self.fields], {}
+    def attach(self, rows: DataFrame, row_key: str) -> tuple[DataFrame, list[str]]:
+        """Join the values to ``rows``, and give SQL for each field's value, which is null where there is none."""
+        values = {}
         if large := self._large:
-            by_slot = {"_numbers": numbers_by_slot("_number", len(large.fields), absent)}
-            rows = rows.join(large.fold_fields(rows.select(row_key, *large.fields), row_key, by_slot), row_key)
-            numbers = {field: f"_numbers[{slot}]" for slot, field in enumerate(large.fields)}
-        for place, field in enumerate(self._small_fields):
-            own_key = f"struct({sql.text(field)}, CAST({sql.name(field)} AS {self._key_type.simpleString()}))"
-            entries = self._small.toDF(f"_key{place}", f"_number{place}")
-            rows = rows.join(entries, F.expr(f"_key{place} = {own_key}"), "left")
-            numbers[field] = f"coalesce(_number{place}, {absent})"
-        return rows.selectExpr(*others, f"{sql.array(numbers[field] for field in self.fields)} AS {sql.name(output)}")
+            is_number = isinstance(self._value_type, NumericType)
+            by_slot = numbers_by_slot("_value", len(large.fields), "NULL") if is_number else values_by_slot("_value")
+            folded = large.fold_fields(rows.select(row_key, *large.fields), row_key, {"_values": by_slot})
+            rows = rows.join(folded, row_key)
+            values = {field: f"_values[{slot}]" for slot, field in enumerate(large.fields)}
+        for place, (field, (number, shared)) in enumerate(self._small.items()):
+            own_key = f"struct({number}, CAST({sql.name(field)} AS {self._key_type.simpleString()}))"
+            rows = rows.join(shared.toDF(f"_key{place}", f"_value{place}"), F.expr(f"_key{place} = {own_key}"), "left")
+            values[field] = f"_value{place}"
+        return rows, [values[field] for field in self.fields]
+
+    def look_up(self, rows: DataFrame, row_key: str, output: str, absent: str) -> DataFrame:
+        """Replace the field columns by one array of their values, with the SQL value ``absent`` for the others."""
+        others = [sql.name(column) for column in rows.columns if column not in self.fields]
+        joined, values = self.attach(rows, row_key)
+        listed = sql.array(f"coalesce({value}, {absent})" for value in values)
+        return joined.selectExpr(*others, f"{listed} AS {sql.name(output)}")
 
 
 def numbers_by_slot(value: str, count: int, absent: str = "0") -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktable.columns import MISSING_TOKEN, UNKNOWN_TOKEN
 from clicktable.functions import sql
-from clicktable.operators.lookup import FieldNumbers
+from clicktable.operators.lookup import FieldValues
 from clicktable.operators.ordering import positions
 
 MIN_COUNT = 10
@@ -90,7 +90,7 @@ def crossed_vocabulary(crossed: DataFrame, pairs: Sequence[str], min_count: int
     return _rank_by_frequency(token_counts(crossed, pairs).where(F.col("n") >= min_count), pairs)
 
 
-class TokenEncoder(FieldNumbers):
+class TokenEncoder(FieldValues):
     """Applies a vocabulary. Give it a stored or materialized one, since it is read more than once."""
 
     def __init__(self, vocabulary: DataFrame, fields: Sequence[str]):
