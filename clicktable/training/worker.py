@@ -26,6 +26,9 @@ PENALIZED = "penalized_to"
 
 _STATISTICS_PACE = 0.1
 
+# The gradients by slot of so many chunks are held before they are added up by embedding.
+_CHUNKS_HELD = 16
+
 
 def bind_examples(model: Model, rows: DataFrame, row_key: str, *keep: str) -> DataFrame:
     """Reduce ``rows`` to what a worker reads: the model's inputs and labels, their unique key, and ``keep``."""
@@ -72,6 +75,39 @@ def embedding_penalty_rates(model: Model, settings: Settings) -> np.ndarray:
     return rates.T
 
 
+class _SlotGradients:
+    """Adds up a batch's gradients by embedding, without holding those of all its slots at once."""
+
+    def __init__(self, entries: Entries):
+        self._entries, self._waiting = entries, []
+        self._sums = self._is_used = None
+
+    def add(self, index: np.ndarray, by_slot: np.ndarray) -> None:
+        if len(self._waiting) == _CHUNKS_HELD:
+            self._fold()
+        self._waiting.append((index, by_slot))
+
+    def by_embedding(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the entries that were used, and their gradients."""
+        if self._sums is None:
+            return self._sum_waiting()
+        self._fold()
+        return np.flatnonzero(self._is_used), self._sums[self._is_used]
+
+    def _fold(self) -> None:
+        if self._sums is None:
+            self._sums, self._is_used = np.zeros_like(self._entries.values), np.zeros(len(self._entries.values), bool)
+        used, sums = self._sum_waiting()
+        self._sums[used] += sums
+        self._is_used[used] = True
+
+    def _sum_waiting(self) -> tuple[np.ndarray, np.ndarray]:
+        (index, by_slot), self._waiting = map(np.concatenate, zip(*self._waiting)), []
+        order = np.argsort(index, kind="stable")[: np.count_nonzero(index != self._entries.blank)]
+        used, firsts = np.unique(index[order], return_index=True)
+        return used, np.add.reduceat(by_slot[order], firsts)
+
+
 class Worker:
     """One worker's rows, and its own copies of the network and of the embeddings they use."""
 
@@ -121,7 +157,7 @@ class Worker:
         model, block, settings = self._model, self._block, self._settings
         noise = np.random.default_rng([settings.seed, step, self._number])
         layers = Layers(self._flat.split(network), noise=noise)
-        total, of_network, of_slots = 0.0, np.zeros_like(network), []
+        total, of_network, of_slots = 0.0, np.zeros_like(network), _SlotGradients(self._entries)
         for chunk in chunks(start, stop):
             batch, embedded = block.batch(chunk, trainable=True)
             outputs = model.forward(layers, batch)
@@ -132,13 +168,10 @@ class Worker:
             by_slot, *by_tensor = gradients(loss, [embedded, *layers.tensors.values()])
             for (name, so_far), gradient in zip(self._flat.split(of_network).items(), by_tensor):
                 so_far += layers.observed[name] * batch.size if name in layers.observed else gradient
-            of_slots.append(by_slot.reshape(-1, block.layout.width))
+            of_slots.add(block.index[chunk].ravel(), by_slot.reshape(-1, block.layout.width))
             total += float(loss.value.sum())
 
-        index = block.index[start:stop].ravel()
-        order = np.argsort(index, kind="stable")[: np.count_nonzero(index != self._entries.blank)]
-        used, firsts = np.unique(index[order], return_index=True)
-        of_embeddings = np.add.reduceat(np.concatenate(of_slots)[order], firsts)
+        used, of_embeddings = of_slots.by_embedding()
 
         if settings.has_penalties:
             total += add_penalty(of_network, network, *self._network_rates)

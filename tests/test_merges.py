@@ -1,21 +1,26 @@
 """Small and large merges give the same model, and neither leaves its intermediate results behind."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from clicktable.features import DenseFeature, SparseFeature
+from clicktable.features import DenseFeature, SparseFeature, display_features
+from clicktable.models.blocks import BLOCK
 from clicktable.models.factorized import Hybrid
 from clicktable.models.scoring import score
-from clicktable.models.weights import Weights
+from clicktable.models.weights import Weights, list_array
 from clicktable.session import BROADCAST_LIMIT
 from clicktable.sources.changes import ChangingTable
 from clicktable.sources.storage import shared_folder
 from clicktable.training.fitting import fit
 from clicktable.training.settings import Settings
 from clicktable.training.trainer import Trainer
+from clicktable.training.worker import STEP, FlatNetwork, Worker
 from tests.compare import assert_same_rows, rows_of
 
 _MODEL = Hybrid([SparseFeature("shop"), SparseFeature("city"), DenseFeature("price")], hidden=(8,))
@@ -89,3 +94,24 @@ def test_a_lookup_of_too_many_keys_to_broadcast_does_not_shuffle_the_table(spark
     assert all(version == 1 - key % 2 for key, version in versions.items())
     found.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_the_gradient_of_a_longer_batch_takes_no_more_memory():
+    model = Hybrid(display_features(), hidden=(8,))
+    layers = model.starting_layers(0)
+    flat = FlatNetwork(layers, np.float64)
+    embeddings = pa.table({"table": np.arange(26), "code": [0] * 26, "values": list_array(np.full((26, 5), 0.01))})
+
+    def mean_gradient_and_peak(count: int) -> tuple[np.ndarray, int]:
+        inputs = {"_labels": np.ones((count, 1)), "_ids": np.zeros((count, 26), int), "_dense": np.ones((count, 13))}
+        numbers = dict.fromkeys(["_key", "pos"], np.arange(count)) | dict.fromkeys([BLOCK, STEP], np.ones(count, int))
+        block = pa.table(numbers | {name: list_array(matrix) for name, matrix in inputs.items()})
+        worker = Worker(model, Settings(), flat, block, embeddings)
+        tracemalloc.start()
+        try:
+            return worker.gradient_report(flat.join(layers)).numbers / count, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (expected, short), (found, long) = map(mean_gradient_and_peak, (8192, 33_000))
+    assert found == pytest.approx(expected, rel=1e-9) and long < 1.5 * short
