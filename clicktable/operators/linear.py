@@ -22,8 +22,7 @@ from clicktable.features import (
 from clicktable.functions import arrays, binding, sql
 from clicktable.functions.activations import sigmoid
 from clicktable.operators.embeddings import MEAN_GUARD
-from clicktable.operators.lookup import FieldTable, FieldValues, LookupTable, numbers_by_slot
-from clicktable.session import small_table
+from clicktable.operators.lookup import FieldTable, FieldValues, LookupTable
 
 _WEIGHT_SUM = "coalesce(sum(weight), 0D)"
 
@@ -100,24 +99,28 @@ def value_scaled_terms(
 
     Each counter joins the pairs with its row of ``counter_vectors`` times its value.
     """
-    dim, names = len(counter_vectors[0]), [*weights.counters, *weights.fields]
-    own = [
-        (name, 0, float(weight), list(map(float, vector)))
-        for name, weight, vector in zip(weights.counters, weights.dense, counter_vectors, strict=True)
-    ]
-    of_counters = small_table(rows.sparkSession, own, "field string, code bigint, weight double, vec array<double>")
-    table = FieldTable(of_counters.union(weights.embeddings.select(*of_counters.columns)), "code", names)
-    # A counter is code 0 with its own value, and a token is its code with the value 1.
-    slots = [f"struct(0L AS code, DOUBLE({sql.name(counter)}) AS value)" for counter in weights.counters]
-    slots += [f"struct(BIGINT({sql.name(field)}) AS code, 1D AS value)" for field in weights.fields]
-    unfolded = rows.selectExpr(sql.name(row_key), f"posexplode({sql.array(slots)}) AS (slot, input)")
-    sums = {"first_order": numbers_by_slot("weight * value", len(names)), **_power_sums(dim, "value")}
-    return (
-        table.attach(unfolded.select(row_key, "slot", "input.*"))
-        .groupBy(row_key)
-        .agg(*(F.expr(value).alias(name) for name, value in sums.items()))
-        .selectExpr(sql.name(row_key), "first_order", f"{_pair_products(dim)} AS second_order")
-    )
+    dim = len(counter_vectors[0])
+    values = [f"DOUBLE({sql.name(counter)})" for counter in weights.counters]
+    numbers = F.expr(sql.array([*(f"vec[{place}]" for place in range(dim)), "weight"]))
+    table = FieldValues(weights.embeddings.withColumn("numbers", numbers), "code", "numbers", weights.fields)
+    found = table.look_up(rows.select(row_key, *weights.counters, *weights.fields), row_key, "_found", "NULL")
+
+    def scaled(factors: Sequence[float], power: int = 1) -> list[str]:
+        terms = (f"{sql.double(factor)} * {value}" for factor, value in zip(factors, values, strict=True))
+        return [f"coalesce({' * '.join([term] * power)}, 0D)" for term in terms]
+
+    def power_sum(place: int, power: int) -> str:
+        of_counters = sql.total(scaled([vector[place] for vector in counter_vectors], power))
+        of_token = " * ".join([f"DOUBLE(numbers[{place}])"] * power)
+        return f"aggregate(_found, {of_counters}, (total, numbers) -> total + coalesce({of_token}, 0D))"
+
+    of_tokens = f"transform(_found, numbers -> coalesce(DOUBLE(numbers[{dim}]), 0D))"
+    return found.selectExpr(
+        sql.name(row_key),
+        f"concat({sql.array(scaled(weights.dense))}, {of_tokens}) AS first_order",
+        f"{sql.array(power_sum(place, 1) for place in range(dim))} AS _sums",
+        f"{sql.array(power_sum(place, 2) for place in range(dim))} AS _squares",
+    ).selectExpr(sql.name(row_key), "first_order", f"{_pair_products(dim)} AS second_order")
 
 
 def mixture_scores(
