@@ -21,7 +21,7 @@ from clicktable.features import (
 )
 from clicktable.functions import arrays, binding, sql
 from clicktable.functions.seeded import normal_draws
-from clicktable.operators.lookup import FieldTable, LookupTable, values_by_slot
+from clicktable.operators.lookup import FieldValues, LookupTable, values_by_slot
 from clicktable.operators.vocabulary import field_offsets
 from clicktable.session import parallelism
 
@@ -73,10 +73,13 @@ def embed_and_assemble(
 
     inputs = rows.select(row_key, *(feature.name for feature in features))
     if sparse:
-        table = FieldTable(embeddings.select("field", "code", "vec"), "code", {f.name: f.table for f in sparse})
+        table = FieldValues(embeddings, "code", "vec", {feature.name: feature.table for feature in sparse})
         vector = _vector_or_zeros(f"{sql.array(str(feature.dim) for feature in sparse)}[slot]")
-        found = {"vectors": values_by_slot(vector), "n_missing": "INT(count_if(vec IS NULL))"}
-        embedded = table.fold_fields(inputs, row_key, found)
+        embedded = table.look_up(inputs, row_key, "_found", "NULL").selectExpr(
+            "*",
+            f"transform(_found, (vec, slot) -> {vector}) AS vectors",
+            "size(filter(_found, vec -> vec IS NULL)) AS n_missing",
+        )
     else:
         embedded = inputs.selectExpr("*", "CAST(array() AS ARRAY<ARRAY<DOUBLE>>) AS vectors", "0 AS n_missing")
 
