@@ -9,7 +9,7 @@ from clicktable.features import DenseFeature, EmbeddedFeature, of_kind, require_
 from clicktable.models.base import Model, table_widths
 from clicktable.models.inputs import WEIGHT, Batch, Layout
 from clicktable.models.layers import Activation, Layers, mix, pairs, self_attention
-from clicktable.models.tensor import Tensor, concat, stack
+from clicktable.models.tensor import Tensor, concat, stack, weighted_pair_sums
 
 
 class _BesideDeep(Model):
@@ -120,12 +120,13 @@ class CrossAttention(_BeforeDeep):
     def crosses(self, layers, batch):
         _refuse_dense(self)
         vectors = batch.vectors(self.features)
-        onward = np.triu(np.ones((vectors.shape[1],) * 2, bool))
+        _, fields, dim = vectors.shape
+        onward = np.triu(np.ones((fields, fields), bool))
         products = []
         for block in range(1, self.blocks + 1):
             attended = self_attention(layers, str(block), vectors, self.heads, scaled=True, allowed=onward)
-            first, second = pairs(attended.relu(), vectors)
-            products.append((first * second * layers.matrix(f"pair{block}", *first.shape[1:])).sum())
+            weights = layers.matrix(f"pair{block}", fields * (fields - 1) // 2, dim)
+            products.append(weighted_pair_sums(attended.relu(), vectors, weights))
         return concat([*products, vectors.flatten()])
 
 

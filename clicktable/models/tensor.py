@@ -1,11 +1,14 @@
 """NumPy arrays that remember their derivatives, so that one formula serves both scoring and training."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 _UNDERFLOW = 1e-12
 
+# About so many pair products are computed at once.
+_CACHED_NUMBERS = 1 << 15
+
 
 class Tensor:
     """An array. If it depends on a trainable one, ``sources`` pairs each operand with its chain rule."""
@@ -109,12 +112,19 @@ class Tensor:
         """Shares along the last axis."""
         # One shift for all rows is much cheaper to find than one per row, and nearly always enough.
         for axis in (None, -1):
-            y = np.exp(self.value - self.value.max(axis, keepdims=True))
+            y = self.value - self.value.max(axis, keepdims=True)
+            np.exp(y, out=y)
             totals = _sum_over(y, [y.ndim - 1])
             if totals.min() > _UNDERFLOW:
                 break
         y /= totals[..., None]
-        return _result(y, (self, lambda g: y * (g - np.einsum("...i,...i", g, y)[..., None])))
+
+        def rule(g):
+            centred = g - np.einsum("...i,...i", g, y)[..., None]
+            centred *= y
+            return centred
+
+        return _result(y, (self, rule))
 
 
 def plain(operand):
@@ -147,6 +157,37 @@ def stack(parts: Sequence[Tensor]) -> Tensor:
     return concat([part.reshape(part.shape[0], 1, *part.shape[1:]) for part in parts], axis=1)
 
 
+def weighted_pair_sums(first: Tensor, second: Tensor, weights: Tensor) -> Tensor:
+    """Per row and pair of fields i < j, the sum of ``first[:, i] * second[:, j]`` times that pair's ``weights``.
+
+    Rows are taken a few at a time, so that their products stay in the processor's cache and are never all held.
+    """
+    sides, (rows, fields, _), w = stack([first, second]).swap(0, 1), first.shape, weights.value
+    places, size = np.triu_indices(fields, 1), 1 + _CACHED_NUMBERS // max(1, w.size)
+
+    def factors() -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for own in (slice(start, start + size) for start in range(0, rows, size)):
+            yield own, *(side[own].take(place, axis=1) for side, place in zip(sides.value, places))
+
+    def by_vectors(g):
+        of_first, of_second = (np.eye(fields, dtype=g.dtype)[place].T for place in places)
+        both = np.empty(sides.shape, g.dtype)
+        for own, x, y in factors():
+            by_product = np.einsum("rp,pd->rpd", g[own], w)
+            both[0, own], both[1, own] = of_first @ (by_product * y), of_second @ (by_product * x)
+        return both
+
+    def by_weights(g):
+        total = np.zeros(w.shape, g.dtype)
+        for own, x, y in factors():
+            for share in np.einsum("rp,rpd->rpd", g[own], x * y):
+                total += share
+        return total
+
+    sums = np.concatenate([_sum_over(x * y * w, [2]) for _, x, y in factors()])
+    return _result(sums, (sides, by_vectors), (weights, by_weights))
+
+
 def gradients(total: Tensor, trainable: Sequence[Tensor]) -> list[np.ndarray]:
     """The derivative of the sum of ``total`` by each of the ``trainable`` tensors."""
     waiting: list[dict] = [{} for _ in range(total.depth + 2)]
