@@ -4,11 +4,16 @@ Millions of short vectors cost more to sort and convert row by row than to compu
 the same other task therefore travel as one compressed packet.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark import RDD
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from clicktable.session import rows_per_block
 from clicktable.sources.storage import ship_package
@@ -19,6 +24,10 @@ ROWS = "rows"
 
 _COLUMNS = pa.schema({ADDRESS: pa.int32(), "kind": pa.string(), "content": pa.binary()})
 
+# The tables that a task received, by their kind; and those that it sends, each after its address and kind.
+Received = dict[str, list[pa.Table]]
+Sent = Iterator[tuple[int, str, pa.Table]]
+
 
 def split_by(table: pa.Table, numbers: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
     """Each of the rows' ``numbers``, rising, with its rows in their given order."""
@@ -29,24 +38,23 @@ def split_by(table: pa.Table, numbers: np.ndarray) -> Iterator[tuple[int, pa.Tab
 
 def pack(kind: str, parts: Iterable[tuple[int, pa.Table]]) -> pa.Table:
     """One packet for each pair of an address and a table."""
-    options, packets = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
-    for address, table in parts:
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_stream(content, table.schema, options=options) as writer:
-            writer.write_table(table)
-        packets.append({ADDRESS: address, "kind": kind, "content": content.getvalue().to_pybytes()})
+    packets = [{ADDRESS: address, "kind": kind, "content": _encode(table)} for address, table in parts]
     return pa.Table.from_pylist(packets, _COLUMNS)
 
 
 def unpack(contents: Iterable[bytes | pa.Buffer]) -> list[pa.Table]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return [pa.ipc.open_stream(pa.py_buffer(content), options=options).read_all() for content in contents]
+    return [_decode(pa.py_buffer(content)) for content in contents]
+
+
+def _encode(table: pa.Table) -> bytes:
+    stream, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stream, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return stream.getvalue().to_pybytes()
 
 
-def of_kind(packets: pa.Table, kind: str) -> list[pa.Table]:
-    """The tables in the packets of one kind."""
-    pairs = zip(packets["kind"].to_pylist(), packets["content"])
-    return unpack(content.as_buffer() for own_kind, content in pairs if own_kind == kind)
+def _decode(content: pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 def pack_rows(rows: DataFrame) -> DataFrame:
@@ -72,7 +80,40 @@ def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def deliver(packets: DataFrame, tasks: int, work: Callable, schema: str, beside: DataFrame | None = None) -> DataFrame:
-    """Call ``work`` on the packets of each address below ``tasks``, and on the rows of ``beside`` that have it."""
-    delivered = packets.repartitionById(tasks, ADDRESS).groupBy(ADDRESS)
-    return (delivered if beside is None else delivered.cogroup(beside.groupBy(ADDRESS))).applyInArrow(work, schema)
+def inboxes(packets: DataFrame, tasks: int) -> RDD:
+    """One list of packets for each address below ``tasks``. They must lie in the partition of that number."""
+    placed = packets.rdd
+    return (placed if placed.getNumPartitions() else placed.context.parallelize([], tasks)).glom()
+
+
+def deliver(packets: DataFrame, tasks: int) -> RDD:
+    """Shuffle packets into the ``inboxes`` of their addresses."""
+    return inboxes(packets.repartitionById(tasks, ADDRESS), tasks)
+
+
+def replies(spark: SparkSession, work: Callable[[int, Received], Sent], own: RDD, more: RDD | None = None) -> DataFrame:
+    """The packets that ``work`` sends for each address with any in its inboxes. Two are paired without a shuffle."""
+
+    def reply(packets: list[Row]) -> Iterator[tuple[int, str, bytes]]:
+        received = defaultdict(list)
+        for packet in packets:
+            received[packet.kind] += unpack([packet.content])
+        for address, kind, table in work(packets[0][ADDRESS], received):
+            yield address, kind, _encode(table)
+
+    paired = own if more is None else own.zip(more).map(lambda pair: pair[0] + pair[1])
+    return spark.createDataFrame(paired.filter(len).flatMap(reply), PACKET_SCHEMA, verifySchema=False)
+
+
+@contextmanager
+def worker_errors() -> Iterator[None]:
+    """Let a worker's error reach the caller as it does from a DataFrame action."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception.getCause()
+        while cause is not None and cause.getClass().getSimpleName() != "PythonException":
+            cause = cause.getCause()
+        if cause is None:
+            raise
+        raise PythonException(cause.getMessage()) from None

@@ -1,26 +1,33 @@
-"""A merge of any size, as four steps with a shuffle between them.
+"""Merges of any size, each as four steps with a shuffle between them.
 
-Workers that share a task form a *team*, and embeddings are spread by key over as many *shards*. A team asks once
-for each id that its rows use, the shards answer, the team's workers train one after the other, and the shards add
-up the teams' totals. Totals keep double precision, so it does not matter how workers are grouped.
+Workers that share a task form a *team*, and embeddings are spread by key over *shards*. A team asks once for each
+id that its rows use, the shards answer, the team's workers train one after the other, and the shards add up the
+teams' totals. Totals keep double precision, so it does not matter how workers are grouped.
+
+Only requests, answers and totals are shuffled. They meet the rows and the shards where those already lie.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.models.blocks import BLOCK, KEY
-from clicktable.models.inputs import Layout
-from clicktable.models.weights import list_array
-from clicktable.training.merging import Totals, distinct_keys, network_pieces, numbers_of, places, used_keys
-from clicktable.training.packets import ADDRESS, PACKET_SCHEMA, ROWS, deliver, of_kind, pack, split_by
-from clicktable.training.worker import Assignment
+from clicktable.models.blocks import BLOCK
+from clicktable.sources.storage import discard_checkpoint, materialize, releasing_shuffles, ship_package
+from clicktable.training import merging, packets
+from clicktable.training.merging import Totals, distinct_keys, in_key_order, numbers_of, places, with_numbers
+from clicktable.training.packets import ADDRESS, PACKET_SCHEMA, ROWS, Received, Sent, deliver, replies, split_by
+from clicktable.training.worker import PENALIZED, Assignment
+
+_ENTRIES, _REQUEST, _ANSWER, _EMBEDDINGS, _NETWORK = "entries", "request", "answer", "embeddings", "network"
 
-_REQUEST, _ANSWER, _EMBEDDINGS, _NETWORK = "request", "answer", "embeddings", "network"
+# This column of a shard's entries holds the last step of the merge that last changed each.
+_CHANGED = "changed_at"
 
 # Codes are reduced by a prime first, so that regular ones, such as multiples of ten, reach all shards.
 _PRIME = 1_000_003
@@ -30,75 +37,106 @@ def shard_of_key(shards: int) -> Column:
     return F.expr(f"INT(pmod(pmod(code, {_PRIME}) + table, {shards}))")
 
 
-def _by_shard(table: pa.Table, shards: int) -> Iterator[tuple[int, pa.Table]]:
-    return split_by(table, (table["code"].to_numpy() % _PRIME + table["table"].to_numpy()) % shards)
-
-
-def with_requests(packed_rows: DataFrame, layout: Layout, teams: int) -> DataFrame:
-    """Packets of each team's rows, and of the keys that it needs from each shard."""
-
-    def ask(packets: pa.Table) -> pa.Table:
-        team, rows = packets[ADDRESS][0], pa.concat_tables(of_kind(packets, ROWS)).combine_chunks()
-        keys = used_keys(layout, rows)
-        requests = pack(_REQUEST, _by_shard(keys.append_column("team", pa.repeat(team, len(keys))), teams))
-        return pa.concat_tables([pack(ROWS, [(team.as_py(), rows)]), requests])
-
-    return deliver(packed_rows, teams, ask, PACKET_SCHEMA)
-
-
-def requested_keys(asked: DataFrame, shards: int) -> DataFrame:
-    """The distinct ``table, code`` in the result of ``with_requests``."""
+class Shards:
+    """The embeddings of one stretch of rows, checkpointed between its merges as one packet per shard.
 
-    def list_keys(packets: pa.Table) -> pa.Table:
-        return distinct_keys(of_kind(packets, _REQUEST))
-
-    return deliver(asked.where(F.col("kind") == _REQUEST), shards, list_keys, "table int, code bigint")
-
-
-def merged_reports(
-    asked: DataFrame, stored: DataFrame, teams: int, assignment: Assignment, network: Broadcast
-) -> DataFrame:
-    """``table, code, numbers``: the embeddings after the merge, and the pieces of the mean report on the network.
-
-    ``stored`` has the requested embeddings, each with the address of its shard.
+    Each of the ``stored`` embeddings has the ``_address`` of one of ``count`` shards.
     """
 
-    def answer(packets: pa.Table, own: pa.Table) -> pa.Table:
-        if not packets.num_rows:
-            return pack(_ANSWER, [])
-        entries, requests = assignment.entries(own), of_kind(packets, _REQUEST)
-        return pack(_ANSWER, ((keys["team"][0].as_py(), entries.take(places(keys, entries))) for keys in requests))
-
-    def train(packets: pa.Table) -> pa.Table:
-        (rows,), answers = of_kind(packets, ROWS), of_kind(packets, _ANSWER)
-        entries = pa.concat_tables(answers or [assignment.entries(None)]).sort_by([(key, "ascending") for key in KEY])
-        of_embeddings, of_network = Totals(entries), None
-        for _, own in split_by(rows, rows[BLOCK].to_numpy()):
-            needed = entries.take(places(used_keys(assignment.layout, own), entries))
-            report = assignment.report(own, needed, *network.value)
-            of_embeddings.add(report.keys, report.numbers)
-            keys, pieces = network_pieces(report.network)
-            of_network = of_network or Totals(keys)
-            of_network.add(keys, pieces)
-        totals = {_EMBEDDINGS: of_embeddings, _NETWORK: of_network}
-        return pa.concat_tables(pack(kind, _by_shard(part, teams)) for kind in totals for part in totals[kind].parts())
-
-    def add_up(packets: pa.Table, own: pa.Table | None) -> pa.Table:
-        results = [(distinct_keys([]), np.zeros((0, 1), np.float32))]
-        if parts := of_kind(packets, _NETWORK):
+    def __init__(self, stored: DataFrame, count: int, assignment: Assignment):
+        def load(own: pa.Table) -> pa.Table:
+            entries = assignment.entries(own).append_column(_CHANGED, pa.repeat(0, len(own)))
+            return packets.pack(_ENTRIES, [(own[ADDRESS][0].as_py(), entries)])
+
+        ship_package(stored.sparkSession)
+        loaded = stored.groupBy(ADDRESS).applyInArrow(load, PACKET_SCHEMA).repartitionById(count, ADDRESS)
+        self._packets, self._count, self._assignment = materialize(releasing_shuffles(loaded)), count, assignment
+        self._columns = dict(stored.drop(ADDRESS).dtypes)
+        self._merged_to = self._taken_to = 0
+
+    def _of_kind(self, kind: str) -> DataFrame:
+        return self._packets.where(F.col("kind") == kind)
+
+    def merge(
+        self, packed: DataFrame, teams: int, assignment: Assignment, network: tuple, last_step: int
+    ) -> np.ndarray | None:
+        """Let teams train on their packed rows and adopt the new embeddings. Returns the mean report on the network."""
+        spark, shards = packed.sparkSession, self._count
+        shared = spark.sparkContext.broadcast(network)
+        with packets.worker_errors():
+            entries, rows = packets.inboxes(self._of_kind(_ENTRIES), shards), deliver(packed, teams)
+            requests = deliver(replies(spark, partial(_ask, assignment, shards), rows), shards)
+            answers = deliver(replies(spark, partial(_answer, assignment), entries, requests), teams)
+            reports = deliver(replies(spark, partial(_train, assignment, shards, shared), rows, answers), shards)
+            merged = materialize(replies(spark, partial(_add_up, assignment, last_step), entries, reports))
+        reports.cleanShuffleDependencies()
+        shared.destroy()
+        self.discard()
+        self._packets, self._merged_to = merged, last_step
+        pieces = packets.unpack(packet.content for packet in self._of_kind(_NETWORK).collect())
+        return numbers_of(in_key_order(pa.concat_tables(pieces))).ravel() if pieces else None
+
+    def take_changes(self) -> DataFrame | None:
+        """The embeddings that changed since the last call, to be read before the next merge."""
+        since, self._taken_to = self._taken_to, self._merged_to
+        if since == self._merged_to:
+            return None
+        assignment, names = self._assignment, list(self._columns)
+
+        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for entries in packets.unpack(content.as_buffer() for content in batch["content"]):
+                    own = assignment.stored(entries.filter(pc.greater(entries[_CHANGED], since)))
+                    yield from own.select(names).to_batches()
+
+        return self._of_kind(_ENTRIES).mapInArrow(changed, ", ".join(map(" ".join, self._columns.items())))
+
+    def discard(self) -> None:
+        """Free the shards' checkpoint."""
+        discard_checkpoint(self._packets)
+
+
+def _to_shards(kind: str, table: pa.Table, shards: int) -> Sent:
+    for shard, part in split_by(table, (table["code"].to_numpy() % _PRIME + table["table"].to_numpy()) % shards):
+        yield shard, kind, part
+
+
+def _ask(assignment: Assignment, shards: int, team: int, received: Received) -> Sent:
+    keys = merging.used_keys(assignment.layout, pa.concat_tables(received[ROWS]))
+    return _to_shards(_REQUEST, keys.append_column("team", pa.repeat(team, len(keys))), shards)
+
+
+def _answer(assignment: Assignment, shard: int, received: Received) -> Sent:
+    entries = received[_ENTRIES][0].drop_columns(_CHANGED)
+    for keys in received[_REQUEST]:
+        yield keys["team"][0].as_py(), _ANSWER, entries.take(places(keys, entries))
+
+
+def _train(assignment: Assignment, shards: int, network: Broadcast, team: int, received: Received) -> Sent:
+    rows = pa.concat_tables(received[ROWS])
+    entries = in_key_order(pa.concat_tables(received[_ANSWER] or [assignment.entries(None)]))
+    of_embeddings, of_network = Totals(entries), None
+    for _, own in split_by(rows, rows[BLOCK].to_numpy()):
+        needed = entries.take(places(merging.used_keys(assignment.layout, own), entries))
+        report = assignment.report(own, needed, *network.value)
+        of_embeddings.add(report.keys, report.numbers)
+        keys, pieces = merging.network_pieces(report.network)
+        of_network = of_network or Totals(keys)
+        of_network.add(keys, pieces)
+    for kind, totals in ((_EMBEDDINGS, of_embeddings), (_NETWORK, of_network)):
+        for part in totals.parts():
+            yield from _to_shards(kind, part, shards)
+
+
+def _add_up(assignment: Assignment, last_step: int, shard: int, received: Received) -> Sent:
+    if parts := received[_NETWORK]:
+        totals = _added(parts)
+        yield shard, _NETWORK, with_numbers(totals.keys, totals.means())
+    for entries in received[_ENTRIES]:
+        if parts := received[_EMBEDDINGS]:
             totals = _added(parts)
-            results.append((totals.keys, totals.means()))
-        if parts := of_kind(packets, _EMBEDDINGS):
-            totals = _added(parts)
-            results.append((totals.keys, assignment.merged(totals, None if own is None else assignment.entries(own))))
-        return pa.concat_tables(keys.append_column("numbers", list_array(numbers)) for keys, numbers in results)
-
-    answers = deliver(asked.where(F.col("kind") == _REQUEST), teams, answer, PACKET_SCHEMA, stored)
-    reports = deliver(asked.where(F.col("kind") == ROWS).union(answers), teams, train, PACKET_SCHEMA)
-    schema = "table int, code bigint, numbers array<float>"
-    if assignment.step:
-        return deliver(reports, teams, add_up, schema, stored)
-    return deliver(reports, teams, lambda packets: add_up(packets, None), schema)
+            entries = _replaced(entries, totals.keys, assignment.merged(totals, entries), last_step)
+        yield shard, _ENTRIES, entries
 
 
 def _added(parts: Sequence[pa.Table]) -> Totals:
@@ -106,3 +144,13 @@ def _added(parts: Sequence[pa.Table]) -> Totals:
     for part in parts:
         totals.add(part, numbers_of(part), part["workers"].to_numpy())
     return totals
+
+
+def _replaced(entries: pa.Table, keys: pa.Table, merged: np.ndarray, last_step: int) -> pa.Table:
+    used, numbers = places(keys, entries), numbers_of(entries).copy()
+    numbers[used] = merged
+    for name in {_CHANGED, PENALIZED} & set(entries.column_names):
+        steps = entries[name].to_numpy().copy()
+        steps[used] = last_step
+        entries = entries.set_column(entries.column_names.index(name), name, pa.array(steps))
+    return with_numbers(entries.drop_columns("numbers"), numbers)

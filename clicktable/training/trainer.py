@@ -1,8 +1,8 @@
 """One pass over a table of rows, shared among workers.
 
 Rows are dealt to merges, steps and workers. For a merge, each worker gets its rows and just the embeddings they
-use. The workers' reports are added up by id, and the embeddings that changed are written, and no others. Large
-merges do that by shuffles (``teams``). Small ones share one lookup for a block of rows (``working_set``).
+use, and the workers' reports are added up by id. A stretch of merges looks up its embeddings once and then stores
+those that changed. In between, large merges keep them in shards (``teams``) and small ones in a ``working_set``.
 
 Workers are a setting, not cores: a run gives the same model on any cluster. A merge that is short of rows
 leaves workers idle rather than giving each of them fewer steps.
@@ -14,7 +14,6 @@ from math import ceil, isfinite
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +33,14 @@ from clicktable.sources.storage import (
     without_estimates,
 )
 from clicktable.training import merging, teams
-from clicktable.training.merging import NETWORK
 from clicktable.training.packets import ADDRESS, pack_rows
 from clicktable.training.settings import Settings
 from clicktable.training.worker import PENALIZED, STEP, Assignment, FlatNetwork, bind_examples
 from clicktable.training.working_set import WorkingSet
 
+# About the most bytes of embeddings that one shard holds.
+_SHARD_BYTES = 32 << 20
+
 
 class Merge(NamedTuple):
     """The steps that one merge covered, their number of rows, and their mean batch loss."""
@@ -77,6 +78,7 @@ class Trainer:
         self._table = ChangingTable(packed.withColumn("values", F.col("values").cast("array<float>")), KEY)
         self._assignment = Assignment(model, settings, self._flat)
         self._held: WorkingSet | None = None
+        self._shards: teams.Shards | None = None
 
     def _restored_state(self, weights: Weights) -> list[np.ndarray]:
         size = self._rule.state_size
@@ -97,9 +99,13 @@ class Trainer:
 
     def _store_held_changes(self) -> None:
         if self._held is not None and (changed := self._held.take_changes()).num_rows:
-            rows = self._spark.createDataFrame(self._assignment.stored(changed))
-            checkpoint = materialize(rows.select(*KEY, "values", *self._carried))
-            self._table.update(without_estimates(checkpoint), checkpoint)
+            self._store(self._spark.createDataFrame(self._assignment.stored(changed)))
+        if self._shards is not None and (rows := self._shards.take_changes()) is not None:
+            self._store(rows)
+
+    def _store(self, changed: DataFrame) -> None:
+        checkpoint = materialize(changed.select(*KEY, "values", *self._carried))
+        self._table.update(without_estimates(checkpoint), checkpoint)
 
     @property
     def weights(self) -> Weights:
@@ -156,9 +162,9 @@ class Trainer:
                 yield from self._run_small_merges(rows, stretch)
             return
         # A stretch gives each worker about one block of rows. Its merges look up their ids in the whole table once.
-        for stretch, rows in _laid_out(dealt, range(count), per_merge * max(1, block_rows // self._rows_per_worker)):
-            table = ChangingTable(self._used_by(rows), KEY) if per_merge < len(stretch) < count / 2 else self.table
-            yield from self._run_large_merges(rows, stretch, table)
+        per_stretch = per_merge * max(1, block_rows // self._rows_per_worker)
+        for stretch, rows in _laid_out(dealt, range(count), per_stretch):
+            yield from self._run_large_merges(rows, stretch)
 
     @property
     def _reported_vectors(self) -> int:
@@ -168,11 +174,12 @@ class Trainer:
         """A checkpoint of the embeddings that these rows use, and of a few others."""
         return without_estimates(materialize(releasing_shuffles(self.table.rows_among(self._layout.keys(bound)))))
 
-    def _look_up(self, table: ChangingTable, keys: DataFrame, shards: int) -> DataFrame:
+    def _look_up(self, keys: DataFrame, shards: int) -> DataFrame:
         """At least the embeddings of these keys, placed by their shard's address. New ones get starting values."""
         columns = {"values": "ARRAY<FLOAT>"} | self._carried
         new = keys.select(*KEY, *(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-        layers = [rows.withColumn(ADDRESS, teams.shard_of_key(shards)) for rows in (new, *table.layers_among(keys))]
+        found = self.table.layers_among(keys)
+        layers = [rows.withColumn(ADDRESS, teams.shard_of_key(shards)) for rows in (new, *found)]
         values = F.coalesce("values", merging.starting_values(self.settings, self._layout.width))
         return without_null_lists(newest_rows(layers, [ADDRESS, *KEY], shards).withColumn("values", values))
 
@@ -191,7 +198,7 @@ class Trainer:
         rows = rows.withColumn(ADDRESS, F.expr(f"INT((pos - {stretch.start}) DIV {per_merge} * {workers} + {BLOCK})"))
         keys, addresses = releasing_shuffles(self._layout.keys(rows, ADDRESS)).toArrow(), workers * len(firsts)
         distinct = self._spark.createDataFrame(merging.distinct_keys([keys]))
-        stored = releasing_shuffles(self._look_up(self.table, distinct, min(addresses, parallelism(self._spark))))
+        stored = releasing_shuffles(self._look_up(distinct, min(addresses, parallelism(self._spark))))
         self._held = WorkingSet(rows, addresses, keys, self._assignment.entries(stored.toArrow()))
         for number, first in enumerate(firsts):
             steps, assignment, network = self._next_merge(min(per_merge, len(stretch) - first))
@@ -207,8 +214,17 @@ class Trainer:
         cores = parallelism(self._spark)
         return min(self._workers_for(count), cores * max(1, ceil(count / (cores * rows_per_block(self._spark)))))
 
-    def _run_large_merges(self, rows: DataFrame, stretch: range, table: ChangingTable) -> Iterator[Merge]:
-        """Train on a stretch of rows, whose embeddings are all in ``table``."""
+    def _shards_for(self, rows: DataFrame, tasks: int) -> teams.Shards:
+        """The embeddings that these rows use, in at least ``tasks`` shards of bounded size."""
+        keys = materialize(releasing_shuffles(self._layout.keys(rows)))
+        entry_bytes = 28 + 4 * self._layout.width * (1 + self._rule.state_size)
+        count = tasks * max(1, ceil(keys.count() * entry_bytes / (tasks * _SHARD_BYTES)))
+        shards = teams.Shards(self._look_up(keys, count), count, self._assignment)
+        discard_checkpoint(keys)
+        return shards
+
+    def _run_large_merges(self, rows: DataFrame, stretch: range) -> Iterator[Merge]:
+        """Train on a stretch of rows, whose embeddings are looked up once and stored once."""
         per_merge, rest = self._rows_per_merge, len(stretch) % self._rows_per_merge
         usual, last = self._teams_for(per_merge), self._teams_for(rest)
         most, team = max(usual, last), f"{BLOCK} % IF(pos < {stretch.stop - rest}, {usual}, {last})"
@@ -216,36 +232,16 @@ class Trainer:
         first_position = F.expr(f"{stretch.start} + {ADDRESS} DIV {most} * {per_merge}")
         packed = pack_rows(rows.withColumn(ADDRESS, address))
         packed = packed.withColumns({"pos": first_position, ADDRESS: F.col(ADDRESS) % most})
+        self._shards = self._shards_for(rows, self._teams_for(min(len(stretch), per_merge)))
         for span, own in _laid_out(packed, stretch, per_merge, rebalance=False):
-            yield from self._merge_in_teams(own, len(span), usual if len(span) == per_merge else last, table)
-
-    def _merge_in_teams(self, packed: DataFrame, count: int, tasks: int, table: ChangingTable) -> Iterator[Merge]:
-        """Let ``tasks`` teams process ``count`` rows, adopt the new weights, and free what the merge shuffled."""
-        steps, assignment, network = self._next_merge(count)
-        shared, width = self._spark.sparkContext.broadcast(network), self._layout.width
-        asked = materialize(releasing_shuffles(teams.with_requests(packed, self._layout, tasks)))
-        keys = materialize(releasing_shuffles(teams.requested_keys(asked, tasks)))
-        reports = teams.merged_reports(asked, self._look_up(table, keys, tasks), tasks, assignment, shared)
-        checkpoint = materialize(releasing_shuffles(reports))
-        shared.destroy()
-        discard_checkpoint(asked)
-        discard_checkpoint(keys)
-
-        self.steps, merged, of_network = steps[-1], without_estimates(checkpoint), F.col("table") == NETWORK
-        pieces = merged.where(of_network).toArrow()
-        if not pieces.num_rows:
-            return
-        loss = self._update_network(merging.join_pieces(pieces), assignment.step, count)
-        columns = {
-            "values": F.slice("numbers", 1, width),
-            STATE: F.slice("numbers", width + 1, width * self._rule.state_size),
-            PENALIZED: F.lit(self.steps).cast("long"),
-        }
-        changed = merged.where(~of_network).withColumns(columns).select(*KEY, "values", *self._carried)
-        self._table.update(changed, checkpoint)
-        if table is not self._table:
-            table.update(changed)
-        yield Merge(steps, count, loss)
+            steps, assignment, network = self._next_merge(len(span))
+            mean = self._shards.merge(own, usual if len(span) == per_merge else last, assignment, network, steps[-1])
+            self.steps = steps[-1]
+            if mean is not None:
+                yield Merge(steps, len(span), self._update_network(mean, assignment.step, len(span)))
+        self._store_held_changes()
+        self._shards.discard()
+        self._shards = None
 
     def _update_network(self, reported: np.ndarray, step: int | None, count: int) -> float:
         """Take ``step`` on the workers' gradients of ``count`` rows, or else adopt their mean network."""

@@ -9,13 +9,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, Row
 
 from clicktable.models.blocks import KEY
 from clicktable.training.merging import Report, Totals, distinct_keys, in_key_order, numbers_of, places, with_numbers
-from clicktable.training.packets import ADDRESS, pack_rows, split_by, unpack
+from clicktable.training.packets import ADDRESS, pack_rows, split_by, unpack, worker_errors
 from clicktable.training.worker import PENALIZED, Assignment
 
 
@@ -48,13 +46,8 @@ class WorkingSet:
                 yield assignment.report(rows, entries[packets[0][ADDRESS]], *start)
 
         try:
-            reports = context.runJob(self._packets, work, addresses)
-        except Py4JJavaError as error:
-            # A worker's error reaches the caller as it does from a DataFrame action.
-            cause = error.java_exception.getCause()
-            if cause is None or cause.getClass().getSimpleName() != "PythonException":
-                raise
-            raise PythonException(cause.getMessage()) from None
+            with worker_errors():
+                reports = context.runJob(self._packets, work, addresses)
         finally:
             shared.destroy()
         if not reports:
