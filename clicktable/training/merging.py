@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicktable.functions.seeded import normal_draws
-from clicktable.models.blocks import KEY
+from clicktable.models.blocks import BLOCK, KEY
 from clicktable.models.inputs import Layout
 from clicktable.models.weights import list_array
 from clicktable.training.settings import Settings
@@ -26,11 +26,15 @@ _KEY_COLUMNS = pa.schema({"table": pa.int32(), "code": pa.int64()})
 
 
 class Report(NamedTuple):
-    """The ``network`` vectors end to end and then the loss; and a row of ``numbers`` for each of the ``keys``."""
+    """The ``network`` vectors end to end and then the loss; and a row of ``numbers`` for each of the ``keys``.
+
+    ``deferred`` has the key, step and gradient of each embedding whose update the worker left to others.
+    """
 
     network: np.ndarray
     keys: pa.Table
     numbers: np.ndarray
+    deferred: pa.Table | None = None
 
     def rows(self) -> pa.Table:
         """All of it as ``table, code, numbers``."""
@@ -74,11 +78,22 @@ def starting_values(settings: Settings, width: int) -> Column:
     return normal_draws(KEY, width, settings.init_deviation, settings.seed).cast("array<float>")
 
 
+def _slot_keys(layout: Layout, rows: pa.Table) -> pa.Table:
+    tables = np.tile(np.array(layout.slot_tables, np.int32), rows.num_rows)
+    return pa.table([tables, pc.list_flatten(rows["_ids"])], schema=_KEY_COLUMNS)
+
+
 def used_keys(layout: Layout, rows: pa.Table) -> pa.Table:
     """The distinct keys of bound rows, in order."""
-    ids = pc.list_flatten(rows["_ids"])
-    tables = np.tile(np.array(layout.slot_tables, np.int32), rows.num_rows)
-    return distinct_keys([pa.table([tables, ids], schema=_KEY_COLUMNS).drop_null()])
+    return distinct_keys([_slot_keys(layout, rows).drop_null()])
+
+
+def key_uses(layout: Layout, rows: pa.Table) -> pa.Table:
+    """As ``used_keys``, with the number of each key's ``uses`` and of the ``workers`` that use it."""
+    workers = pa.array(np.repeat(rows[BLOCK].to_numpy(), len(layout.slot_tables)))
+    slots = _slot_keys(layout, rows).append_column(BLOCK, workers).drop_null()
+    counted = slots.group_by(KEY, use_threads=False).aggregate([(BLOCK, "count"), (BLOCK, "count_distinct")])
+    return in_key_order(counted.rename_columns({f"{BLOCK}_count": "uses", f"{BLOCK}_count_distinct": "workers"}))
 
 
 def distinct_keys(tables: Sequence[pa.Table]) -> pa.Table:
@@ -125,6 +140,17 @@ class Totals:
         self.sums[rows] += numbers
         self.workers[rows] += workers
 
+    def add_repeated(self, rows: np.ndarray, numbers: np.ndarray) -> None:
+        """Add one worker's numbers to each of these rows, which may come several times."""
+        if self.sums is None:
+            self.sums = np.zeros((self.keys.num_rows, numbers.shape[1]))
+        order = np.argsort(rows, kind="stable")
+        turns = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+        for turn in range(turns.max(initial=0) + 1):
+            own = order[turns == turn]
+            self.sums[rows[own]] += numbers[own]
+            self.workers[rows[own]] += 1
+
     def means(self) -> np.ndarray:
         return (self.sums / self.workers[:, None]).astype(np.float32)
 

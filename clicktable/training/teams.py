@@ -5,6 +5,8 @@ id that its rows use, the shards answer, the team's workers train one after the
 teams' totals. Totals keep double precision, so it does not matter how workers are grouped.
 
 Only requests, answers and totals are shuffled. They meet the rows and the shards where those already lie.
+Most ids are rare, and a worker that uses one once never reads its updated value. Its optimizer state therefore
+stays with the shard, which gets the gradient and takes the worker's step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,18 +19,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktable.models.blocks import BLOCK
+from clicktable.models.blocks import BLOCK, KEY
 from clicktable.sources.storage import discard_checkpoint, materialize, releasing_shuffles, ship_package
 from clicktable.training import merging, packets
 from clicktable.training.merging import Totals, distinct_keys, in_key_order, numbers_of, places, with_numbers
 from clicktable.training.packets import ADDRESS, PACKET_SCHEMA, ROWS, Received, Sent, deliver, replies, split_by
-from clicktable.training.worker import PENALIZED, Assignment
+from clicktable.training.worker import DEFERRED, PENALIZED, Assignment
 
 _ENTRIES, _REQUEST, _ANSWER, _EMBEDDINGS, _NETWORK = "entries", "request", "answer", "embeddings", "network"
 
 # This column of a shard's entries holds the last step of the merge that last changed each.
 _CHANGED = "changed_at"
 
+# Beyond so many uses in a team, an embedding's gradients take more room than its state and its totals.
+_MOST_DEFERRED_USES = 6
+
 # Codes are reduced by a prime first, so that regular ones, such as multiples of ten, reach all shards.
 _PRIME = 1_000_003
 
@@ -102,45 +107,67 @@ def _to_shards(kind: str, table: pa.Table, shards: int) -> Sent:
 
 
 def _ask(assignment: Assignment, shards: int, team: int, received: Received) -> Sent:
-    keys = merging.used_keys(assignment.layout, pa.concat_tables(received[ROWS]))
+    keys = merging.key_uses(assignment.layout, pa.concat_tables(received[ROWS]))
+    uses, workers = keys["uses"].to_numpy(), keys["workers"].to_numpy()
+    is_deferred = (uses == workers) & (uses <= _MOST_DEFERRED_USES) & (not assignment.step)
+    keys = keys.select(KEY).append_column(DEFERRED, pa.array(is_deferred))
     return _to_shards(_REQUEST, keys.append_column("team", pa.repeat(team, len(keys))), shards)
 
 
+def _resized(entries: pa.Table, width: int) -> pa.Table:
+    """Cut the entries' numbers to ``width``, or fill them up with zeros."""
+    numbers = numbers_of(entries)[:, :width]
+    return with_numbers(entries.drop_columns("numbers"), np.pad(numbers, ((0, 0), (0, width - numbers.shape[1]))))
+
+
 def _answer(assignment: Assignment, shard: int, received: Received) -> Sent:
     entries = received[_ENTRIES][0].drop_columns(_CHANGED)
     for keys in received[_REQUEST]:
-        yield keys["team"][0].as_py(), _ANSWER, entries.take(places(keys, entries))
+        team, found, is_deferred = keys["team"][0].as_py(), places(keys, entries), keys[DEFERRED].to_numpy()
+        yield team, _ANSWER, entries.take(found[~is_deferred])
+        yield team, DEFERRED, _resized(entries.take(found[is_deferred]), assignment.layout.width)
 
 
 def _train(assignment: Assignment, shards: int, network: Broadcast, team: int, received: Received) -> Sent:
     rows = pa.concat_tables(received[ROWS])
-    entries = in_key_order(pa.concat_tables(received[_ANSWER] or [assignment.entries(None)]))
-    of_embeddings, of_network = Totals(entries), None
+    whole, bare = (pa.concat_tables(received.pop(kind, [assignment.entries(None)])) for kind in (_ANSWER, DEFERRED))
+    bare = _resized(bare, whole["numbers"].type.list_size).select(whole.column_names)
+    is_deferred = pa.array(np.repeat([False, True], [len(whole), len(bare)]))
+    entries = in_key_order(pa.concat_tables([whole, bare]).append_column(DEFERRED, is_deferred))
+    of_embeddings, of_network, deferred = Totals(in_key_order(whole.select(KEY))), None, []
+    del whole, bare
     for _, own in split_by(rows, rows[BLOCK].to_numpy()):
         needed = entries.take(places(merging.used_keys(assignment.layout, own), entries))
         report = assignment.report(own, needed, *network.value)
         of_embeddings.add(report.keys, report.numbers)
+        if report.deferred is not None:
+            deferred.append(report.deferred)
         keys, pieces = merging.network_pieces(report.network)
         of_network = of_network or Totals(keys)
         of_network.add(keys, pieces)
     for kind, totals in ((_EMBEDDINGS, of_embeddings), (_NETWORK, of_network)):
         for part in totals.parts():
             yield from _to_shards(kind, part, shards)
+    if deferred:
+        yield from _to_shards(DEFERRED, in_key_order(pa.concat_tables(deferred, promote_options="permissive")), shards)
 
 
 def _add_up(assignment: Assignment, last_step: int, shard: int, received: Received) -> Sent:
     if parts := received[_NETWORK]:
-        totals = _added(parts)
+        totals = _added(distinct_keys(parts), parts)
         yield shard, _NETWORK, with_numbers(totals.keys, totals.means())
     for entries in received[_ENTRIES]:
-        if parts := received[_EMBEDDINGS]:
-            totals = _added(parts)
+        parts, deferred = received[_EMBEDDINGS], received[DEFERRED]
+        if parts or deferred:
+            totals = _added(distinct_keys(parts + deferred), parts)
+            if deferred:
+                assignment.add_deferred(totals, deferred, entries)
             entries = _replaced(entries, totals.keys, assignment.merged(totals, entries), last_step)
         yield shard, _ENTRIES, entries
 
 
-def _added(parts: Sequence[pa.Table]) -> Totals:
-    totals = Totals(distinct_keys(parts))
+def _added(keys: pa.Table, parts: Sequence[pa.Table]) -> Totals:
+    totals = Totals(keys)
     for part in parts:
         totals.add(part, numbers_of(part), part["workers"].to_numpy())
     return totals

@@ -24,6 +24,9 @@ STEP = "_step"
 # With penalties, this column of the embeddings tells up to which step each has been penalized.
 PENALIZED = "penalized_to"
 
+# This column marks embeddings that came without their optimizer state. A worker may use them in one step only.
+DEFERRED = "deferred"
+
 _STATISTICS_PACE = 0.1
 
 # The gradients by slot of so many chunks are held before they are added up by embedding.
@@ -138,19 +141,33 @@ class Worker:
         return report([of_network], loss, self._entries.others.take(used), of_embeddings)
 
     def weight_report(self, network: np.ndarray, network_state: list[np.ndarray]) -> Report:
-        """Take a step for each of the worker's batches. Report the resulting weights and their state."""
-        settings, values, rule = self._settings, self._entries.values, self._settings.rule()
-        state = matrix(self._entries.others[STATE], rule.state_size * values.shape[1], values.dtype)
+        """Take a step for each of the worker's batches. Report the resulting weights and their state.
+
+        Of a deferred embedding the gradient is reported instead, as no later step here reads the result.
+        """
+        settings, values, rule, keys = self._settings, self._entries.values, self._settings.rule(), self._entries.others
+        state = matrix(keys[STATE], rule.state_size * values.shape[1], values.dtype)
+        is_deferred = keys[DEFERRED].to_numpy() if DEFERRED in keys.column_names else np.zeros(len(keys), bool)
+        left = []
         for step, start, stop in self._batches:
             of_network, used, of_embeddings = self._gradient(network, step, start, stop)
-            size, before = stop - start, values[used]
+            size, before, later = stop - start, values[used], is_deferred[used]
             network, network_state = self._flat.step(network, of_network / size, network_state, settings, step)
-            slots = np.hsplit(state[used], rule.state_size) if rule.state_size else []
             gradient = of_embeddings / size + settings.weight_decay * before
+            if later.any():
+                left.append((used[later], np.full(later.sum(), step), gradient[later]))
+                used, before, gradient = used[~later], before[~later], gradient[~later]
+            slots = np.hsplit(state[used], rule.state_size) if rule.state_size else []
             values[used], slots = rule.update(before, gradient, slots, step)
             state[used] = np.hstack([before[:, :0], *slots])
-        numbers = np.hstack([values[: len(state)], state])
-        return report([network, *network_state], np.mean(self._losses_of_batches), self._entries.others, numbers)
+        stepped = np.flatnonzero(~is_deferred)
+        numbers = np.hstack([values[stepped], state[stepped]])
+        own = report([network, *network_state], np.mean(self._losses_of_batches), keys.take(stepped), numbers)
+        if not left:
+            return own
+        used, steps, gradient = map(np.concatenate, zip(*left))
+        deferred = keys.select(KEY).take(used).append_column(STEP, pa.array(steps))
+        return own._replace(deferred=merging.with_numbers(deferred, gradient))
 
     def _gradient(self, network: np.ndarray, step: int, start: int, stop: int) -> tuple[np.ndarray, ...]:
         """A batch's summed loss, derived by the network and by the embedding rows that the batch uses."""
@@ -229,6 +246,18 @@ class Assignment:
         worker = Worker(self.model, self.settings, self.flat, rows, self.stored(entries))
         return worker.gradient_report(network) if self.step else worker.weight_report(network, state)
 
+    def add_deferred(self, totals: Totals, deferred: Sequence[pa.Table], entries: pa.Table) -> None:
+        """Take the steps that workers deferred, exactly as they would have, and count the results as theirs."""
+        rule, former = self.settings.rule(), numbers_of(entries)[merging.places(totals.keys, entries)]
+        rows = np.concatenate([merging.places(part, totals.keys) for part in deferred])
+        steps = np.concatenate([part[STEP].to_numpy() for part in deferred])
+        gradient = np.concatenate([numbers_of(part) for part in deferred])
+        for step in np.unique(steps).tolist():
+            own = np.flatnonzero(steps == step)
+            values, *state = map(np.ascontiguousarray, np.hsplit(former[rows[own]], 1 + rule.state_size))
+            values, state = rule.update(values, gradient[own], state, step)
+            totals.add_repeated(rows[own], np.hstack([values, *state], dtype=np.float32))
+
     def merged(self, totals: Totals, entries: pa.Table | None) -> np.ndarray:
         """The new values and state of the reported embeddings. Only a shared step needs their former ``entries``."""
         if not self.step:

@@ -32,3 +32,46 @@ def test_the_merges_of_a_stretch_share_one_lookup_and_can_be_read_in_between(spa
         assert_same_rows(found.embeddings, rows_of(wanted.embeddings), 1e-7)
         assert found.layers["bias"] == pytest.approx(wanted.layers["bias"], abs=1e-7)
     assert (len(expected), len(lookups)) == (3, 1)
+
+
+def _merge_of_one_team(model, optimizer: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """The merged embeddings, the mean of the workers' own results, and how many embedding numbers were sent."""
+    random, layers, pos = np.random.default_rng(0), model.starting_layers(0), np.arange(240)
+    flat, settings = worker.FlatNetwork(layers), Settings(optimizer=optimizer, l2=0.01, weight_decay=0.01)
+    assignment, state_size = worker.Assignment(model, settings, flat, len(pos)), settings.rule().state_size
+    lists = {"_ids": np.stack([pos % 211, pos % 2], 1), "_dense": pos[:, None] / 240, "_labels": pos[:, None] % 5 / 4}
+    numbers = {"_key": pos, "pos": pos, worker.BLOCK: pos % 3, worker.STEP: 5 + pos // 60}
+    rows = pa.table(numbers | {name: list_array(matrix) for name, matrix in lists.items()})
+    keys, network = merging.used_keys(model.layout(), rows), (flat.join(layers), [0 * flat.join(layers)] * state_size)
+    former = random.random((len(keys), model.layout().width * (1 + state_size)), np.float32)
+    entries = merging.with_numbers(keys, former).append_column(worker.PENALIZED, pa.repeat(2, len(keys)))
+
+    totals = merging.Totals(keys)
+    for _, own in packets.split_by(rows, pos % 3):
+        needed = entries.take(merging.places(merging.used_keys(model.layout(), own), entries))
+        report = assignment.report(own, needed, *network)
+        totals.add(report.keys, report.numbers)
+
+    def received(sent, **held) -> dict:
+        kinds = {kind: [] for kind in ("request", "answer", "deferred", "embeddings", "network", "entries")}
+        for _, kind, table in sent:
+            kinds[kind].append(table)
+        return kinds | held
+
+    class Shared:
+        value = network
+
+    shard = [entries.append_column("changed_at", pa.repeat(0, len(keys)))]
+    requests = teams._ask(assignment, 1, 0, {"rows": [rows]})
+    answers = list(teams._answer(assignment, 0, received(requests, entries=shard)))
+    reports = list(teams._train(assignment, 1, Shared, 0, received(answers, rows=[rows])))
+    (merged,) = received(teams._add_up(assignment, 8, 0, received(reports, entries=shard)))["entries"]
+    sent = sum(merging.numbers_of(table).size for _, kind, table in answers + reports if kind != "network")
+    return merging.numbers_of(merged), totals.means(), sent
+
+
+@pytest.mark.parametrize("optimizer", ["adam", "adagrad", "sgd"])
+def test_the_optimizer_state_of_rare_ids_stays_with_their_shard(optimizer):
+    model = factorized.Hybrid(_FEATURES, hidden=(8,))
+    found, expected, sent = _merge_of_one_team(model, optimizer)
+    assert np.array_equal(found, expected) and sent < 2.3 * len(found) * model.layout().width
