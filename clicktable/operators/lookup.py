@@ -178,7 +178,8 @@ class FieldValues:
             names = list(dict.fromkeys(reads[column] for column in group))
             # With the field's number as part of the key, all joins of a group share a single broadcast.
             numbered_key = F.struct(F.expr(sql.place_of(names, "field")).cast("int"), key)
-            shared = F.broadcast(entries.where(F.col("field").isin(names)).select(numbered_key, "_value"))
+            of_group = entries.where(F.col("field").isin(names))
+            shared = F.broadcast(of_group.select(F.xxhash64(numbered_key), numbered_key, "_value"))
             self._small |= {column: (names.index(reads[column]), shared) for column in group}
         large_fields = {column: field for column, field in reads.items() if column not in self._small}
         self._large = FieldTable(entries, key, large_fields) if large_fields else None
@@ -200,8 +201,11 @@ class FieldValues:
             values = {field: f"_values[{slot}]" for slot, field in enumerate(large.fields)}
         for place, (field, (number, shared)) in enumerate(self._small.items()):
             own_key = f"struct({number}, CAST({sql.name(field)} AS {self._key_type.simpleString()}))"
-            rows = rows.join(shared.toDF(f"_key{place}", f"_value{place}"), F.expr(f"_key{place} = {own_key}"), "left")
-            values[field] = f"_value{place}"
+            digest, key, values[field] = f"_digest{place}", f"_key{place}", f"_value{place}"
+            # A broadcast joined on one number takes the room of its entries; any other takes a memory page of up to
+            # 64 MB at least. So the keys are compared without ``=``, which would make them part of the join key.
+            matches = f"{digest} = xxhash64({own_key}) AND {key} >= {own_key} AND {key} <= {own_key}"
+            rows = rows.join(shared.toDF(digest, key, values[field]), F.expr(matches), "left")
         return rows, [values[field] for field in self.fields]
 
     def look_up(self, rows: DataFrame, row_key: str, output: str, absent: str) -> DataFrame:
