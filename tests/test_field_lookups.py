@@ -49,3 +49,7 @@ def test_keys_with_the_same_hash_are_told_apart(spark):
     assert rows.where("c IS NOT NULL").selectExpr("xxhash64(c)").distinct().count() == 1
     found = FieldValues(table, "token", "id", ["c"]).look_up(rows, "row_id", "ids", "0")
     assert sorted(map(tuple, found.collect())) == [(0, [1]), (1, [2]), (2, [0]), (3, [0])]
+
+
+def test_streamed_tokens_join_on_one_number(spark, tiny_dir, lookup_plan):
+    assert _key_types(lookup_plan(streams.stream_encode_tokens, spark, tiny_dir)) == {"bigint"}
