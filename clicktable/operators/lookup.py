@@ -24,6 +24,10 @@ _PROBED_SHARE = 0.01
 # The share of the broadcast limit that a broadcast of several fields may take, counted once for each of them.
 _SHARED_SHARE = 0.25
 
+# Spark fuses a chain of joins into one piece of code, which runs slowly if it is long. A ``coalesce`` to more
+# partitions than there are ends the chain and moves no row.
+_FUSED_JOINS, _ANY_PARTITIONS = 4, 1 << 24
+
 
 class TableSize(NamedTuple):
     """Bytes in memory: of the whole table, and of the largest row without its key."""
@@ -200,6 +204,8 @@ class FieldValues:
             rows = rows.join(folded, row_key)
             values = {field: f"_values[{slot}]" for slot, field in enumerate(large.fields)}
         for place, (field, (number, shared)) in enumerate(self._small.items()):
+            if place and place % _FUSED_JOINS == 0:
+                rows = rows.coalesce(_ANY_PARTITIONS)
             own_key = f"struct({number}, CAST({sql.name(field)} AS {self._key_type.simpleString()}))"
             digest, key, values[field] = f"_digest{place}", f"_key{place}", f"_value{place}"
             # A broadcast joined on one number takes the room of its entries; any other takes a memory page of up to

@@ -53,3 +53,9 @@ def test_keys_with_the_same_hash_are_told_apart(spark):
 
 def test_streamed_tokens_join_on_one_number(spark, tiny_dir, lookup_plan):
     assert _key_types(lookup_plan(streams.stream_encode_tokens, spark, tiny_dir)) == {"bigint"}
+
+
+def test_linear_weights_join_on_one_number_in_short_chains_without_a_shuffle(spark, tiny_dir, lookup_plan):
+    plan = lookup_plan(linear.score_linear, spark, tiny_dir)
+    assert _key_types(plan) == {"bigint"} and "ENSURE_REQUIREMENTS" not in plan
+    assert max(chain.count("BroadcastHashJoin") for chain in plan.split("Coalesce")) == 4
