@@ -59,3 +59,9 @@ def test_linear_weights_join_on_one_number_in_short_chains_without_a_shuffle(spa
     plan = lookup_plan(linear.score_linear, spark, tiny_dir)
     assert _key_types(plan) == {"bigint"} and "ENSURE_REQUIREMENTS" not in plan
     assert max(chain.count("BroadcastHashJoin") for chain in plan.split("Coalesce")) == 4
+
+
+def test_a_saved_dictionary_of_all_tokens_joins_on_one_number(spark, tiny_dir, tmp_path, lookup_plan):
+    lines = read_table(spark, tiny_dir, "impressions").withColumnRenamed("row_id", "line_id")
+    encoders = preparation.fit_encoders(lines, str(tmp_path), min_count=None)
+    assert _key_types(lookup_plan(preparation.apply_encoders, lines, encoders, "line_id")) == {"bigint"}
