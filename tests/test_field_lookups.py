@@ -65,3 +65,7 @@ def test_a_saved_dictionary_of_all_tokens_joins_on_one_number(spark, tiny_dir, t
     lines = read_table(spark, tiny_dir, "impressions").withColumnRenamed("row_id", "line_id")
     encoders = preparation.fit_encoders(lines, str(tmp_path), min_count=None)
     assert _key_types(lookup_plan(preparation.apply_encoders, lines, encoders, "line_id")) == {"bigint"}
+
+
+def test_held_out_tokens_join_on_one_number(spark, tiny_dir, lookup_plan):
+    assert _key_types(lookup_plan(encoding.encode_holdout_from_train, spark, tiny_dir)) == {"bigint"}
