@@ -84,13 +84,20 @@ class ChangingTable:
     def changed_rows(self) -> DataFrame:
         return newest_rows(self._runs or [self._base.limit(0)], self._keys)
 
+    def _has_unchanged_rows(self) -> bool:
+        """Decided by the keys alone, so that a base which is replaced altogether does not have its values shuffled."""
+        base, *runs = (rows.select(*self._keys) for rows in (self._base, *self._runs))
+        unchanged = base.join(reduce(DataFrame.union, runs), self._keys, "left_anti")
+        return bool(releasing_shuffles(unchanged.agg(F.count("*"))).collect()[0][0])
+
     def compact(self, discard_runs: bool = False) -> None:
         """Write all rows as the new base.
 
         ``discard_runs`` frees the updates' files, and so ends whatever was read from the table since its last base.
         """
         if self._runs:
-            base = without_estimates(materialize(releasing_shuffles(self.rows())))
+            rows = self.rows() if self._has_unchanged_rows() else self.changed_rows()
+            base = without_estimates(materialize(releasing_shuffles(rows)))
             self._base, self._runs, self._updates = base, [], 0
         superseded, self._checkpoints = self._checkpoints, []
         if discard_runs:

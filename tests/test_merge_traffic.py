@@ -75,3 +75,13 @@ def test_the_optimizer_state_of_rare_ids_stays_with_their_shard(optimizer):
     model = factorized.Hybrid(_FEATURES, hidden=(8,))
     found, expected, sent = _merge_of_one_team(model, optimizer)
     assert np.array_equal(found, expected) and sent < 2.3 * len(found) * model.layout().width
+
+
+def test_compacting_does_not_read_the_values_of_a_base_that_is_replaced_altogether(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = ChangingTable(spark.range(9).selectExpr("id", "IF(id < 0, 0, raise_error('read')) AS version"), ["id"])
+    table.update(spark.range(9).selectExpr("id", "1 AS version"))
+    table.compact()
+    table.update(spark.range(5, 12).selectExpr("id", "2 AS version"))
+    table.compact()
+    assert sorted(map(tuple, table.rows().collect())) == [(key, 1 if key < 5 else 2) for key in range(12)]
