@@ -4,6 +4,7 @@ Millions of short vectors cost more to sort and convert row by row than to compu
 the same other task therefore travel as one compressed packet.
 """
 
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ ROWS = "rows"
 
 _COLUMNS = pa.schema({ADDRESS: pa.int32(), "kind": pa.string(), "content": pa.binary()})
 
+# A packet starts with its uncompressed size and its number of byte planes.
+_HEADER = struct.Struct("<QB")
+
 # The tables that a task received, by their kind; and those that it sends, each after its address and kind.
 Received = dict[str, list[pa.Table]]
 Sent = Iterator[tuple[int, str, pa.Table]]
@@ -38,7 +42,7 @@ def split_by(table: pa.Table, numbers: np.ndarray) -> Iterator[tuple[int, pa.Tab
 
 def pack(kind: str, parts: Iterable[tuple[int, pa.Table]]) -> pa.Table:
     """One packet for each pair of an address and a table."""
-    packets = [{ADDRESS: address, "kind": kind, "content": _encode(table)} for address, table in parts]
+    packets = [{ADDRESS: address, "kind": kind, "content": _encode(kind, table)} for address, table in parts]
     return pa.Table.from_pylist(packets, _COLUMNS)
 
 
@@ -46,15 +50,20 @@ def unpack(contents: Iterable[bytes | pa.Buffer]) -> list[pa.Table]:
     return [_decode(pa.py_buffer(content)) for content in contents]
 
 
-def _encode(table: pa.Table) -> bytes:
-    stream, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(stream, table.schema, options=options) as writer:
+def _encode(kind: str, table: pa.Table) -> bytes:
+    """Rows repeat whole values. Keys and weights agree only in their high bytes, so those are laid side by side."""
+    stream, planes = pa.BufferOutputStream(), 1 if kind == ROWS else 8
+    with pa.ipc.new_stream(stream, table.schema) as writer:
         writer.write_table(table)
-    return stream.getvalue().to_pybytes()
+    plain = np.frombuffer(stream.getvalue(), np.uint8).reshape(-1, planes)
+    frames = (pa.compress(np.ascontiguousarray(plane), "zstd", asbytes=True) for plane in plain.T)
+    return b"".join([_HEADER.pack(plain.size, planes), *frames])
 
 
 def _decode(content: pa.Buffer) -> pa.Table:
-    return pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    size, planes = _HEADER.unpack_from(content)
+    by_plane = np.frombuffer(pa.decompress(content[_HEADER.size :], size, "zstd"), np.uint8).reshape(planes, -1)
+    return pa.ipc.open_stream(pa.py_buffer(np.stack(list(by_plane), axis=1).ravel())).read_all()
 
 
 def pack_rows(rows: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def replies(spark: SparkSession, work: Callable[[int, Received], Sent], own: RDD
         for packet in packets:
             received[packet.kind] += unpack([packet.content])
         for address, kind, table in work(packets[0][ADDRESS], received):
-            yield address, kind, _encode(table)
+            yield address, kind, _encode(kind, table)
 
     paired = own if more is None else own.zip(more).map(lambda pair: pair[0] + pair[1])
     return spark.createDataFrame(paired.filter(len).flatMap(reply), PACKET_SCHEMA, verifySchema=False)

@@ -85,3 +85,12 @@ def test_compacting_does_not_read_the_values_of_a_base_that_is_replaced_altogeth
     table.update(spark.range(5, 12).selectExpr("id", "2 AS version"))
     table.compact()
     assert sorted(map(tuple, table.rows().collect())) == [(key, 1 if key < 5 else 2) for key in range(12)]
+
+
+def test_a_packet_of_embeddings_is_smaller_than_their_numbers_alone():
+    random = np.random.default_rng(0)
+    keys = pa.table({"table": np.zeros(5000, np.int32), "code": np.cumsum(random.integers(1, 200, 5000))})
+    numbers = random.normal(0, 0.01, (5000, 5)).astype(np.float32)
+    entries = merging.with_numbers(keys, numbers)
+    (content,) = packets.pack("answer", [(0, entries)])["content"].to_pylist()
+    assert packets.unpack([content]) == [entries] and len(content) < 0.97 * numbers.nbytes
