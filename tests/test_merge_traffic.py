@@ -94,3 +94,9 @@ def test_a_packet_of_embeddings_is_smaller_than_their_numbers_alone():
     entries = merging.with_numbers(keys, numbers)
     (content,) = packets.pack("answer", [(0, entries)])["content"].to_pylist()
     assert packets.unpack([content]) == [entries] and len(content) < 0.97 * numbers.nbytes
+
+
+def test_a_region_mixture_sends_one_vector_each_way_for_a_rare_id():
+    model = factorized.RegionMixture(_FEATURES)
+    found, expected, sent = _merge_of_one_team(model, "adam")
+    assert np.array_equal(found, expected) and sent < 2.3 * len(found) * model.layout().width
