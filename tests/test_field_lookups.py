@@ -69,3 +69,7 @@ def test_a_saved_dictionary_of_all_tokens_joins_on_one_number(spark, tiny_dir, t
 
 def test_held_out_tokens_join_on_one_number(spark, tiny_dir, lookup_plan):
     assert _key_types(lookup_plan(encoding.encode_holdout_from_train, spark, tiny_dir)) == {"bigint"}
+
+
+def test_the_training_table_joins_on_one_number(spark, tiny_dir, lookup_plan):
+    assert _key_types(lookup_plan(encoding.prepare_training_table, spark, tiny_dir)) == {"bigint"}
