@@ -73,3 +73,7 @@ def test_held_out_tokens_join_on_one_number(spark, tiny_dir, lookup_plan):
 
 def test_the_training_table_joins_on_one_number(spark, tiny_dir, lookup_plan):
     assert _key_types(lookup_plan(encoding.prepare_training_table, spark, tiny_dir)) == {"bigint"}
+
+
+def test_the_log_of_a_checkpoint_evaluation_joins_on_one_number(spark, tiny_dir, lookup_plan):
+    assert _key_types(lookup_plan(networks.evaluate_checkpoint, spark, tiny_dir)) == {"bigint"}
