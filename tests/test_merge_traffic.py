@@ -100,3 +100,8 @@ def test_a_region_mixture_sends_one_vector_each_way_for_a_rare_id():
     model = factorized.RegionMixture(_FEATURES)
     found, expected, sent = _merge_of_one_team(model, "adam")
     assert np.array_equal(found, expected) and sent < 2.3 * len(found) * model.layout().width
+
+
+def test_a_linear_model_sends_one_number_each_way_for_a_rare_id():
+    found, expected, sent = _merge_of_one_team(factorized.Linear(_FEATURES), "adam")
+    assert np.array_equal(found, expected) and sent < 2.3 * len(found)
