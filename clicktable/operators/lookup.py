@@ -196,23 +196,32 @@ class FieldValues:
 
     def attach(self, rows: DataFrame, row_key: str) -> tuple[DataFrame, list[str]]:
         """Join the values to ``rows``, and give SQL for each field's value, which is null where there is none."""
-        values = {}
+        values = {field: f"_value{place}" for place, field in enumerate(self._small)}
         if large := self._large:
             is_number = isinstance(self._value_type, NumericType)
             by_slot = numbers_by_slot("_value", len(large.fields), "NULL") if is_number else values_by_slot("_value")
             folded = large.fold_fields(rows.select(row_key, *large.fields), row_key, {"_values": by_slot})
-            rows = rows.join(folded, row_key)
-            values = {field: f"_values[{slot}]" for slot, field in enumerate(large.fields)}
+            values |= {field: f"_values[{slot}]" for slot, field in enumerate(large.fields)}
+            # Rows are shuffled and sorted in their narrower form: ids rather than tokens, codes rather than vectors.
+            if is_number and not isinstance(self._key_type, NumericType):
+                joined = self._join_small(rows).join(folded, row_key)
+            else:
+                joined = self._join_small(rows.join(folded, row_key))
+        else:
+            joined = self._join_small(rows)
+        return joined, [values[field] for field in self.fields]
+
+    def _join_small(self, rows: DataFrame) -> DataFrame:
         for place, (field, (number, shared)) in enumerate(self._small.items()):
             if place and place % _FUSED_JOINS == 0:
                 rows = rows.coalesce(_ANY_PARTITIONS)
             own_key = f"struct({number}, CAST({sql.name(field)} AS {self._key_type.simpleString()}))"
-            digest, key, values[field] = f"_digest{place}", f"_key{place}", f"_value{place}"
+            digest, key, value = f"_digest{place}", f"_key{place}", f"_value{place}"
             # A broadcast joined on one number takes the room of its entries; any other takes a memory page of up to
             # 64 MB at least. So the keys are compared without ``=``, which would make them part of the join key.
             matches = f"{digest} = xxhash64({own_key}) AND {key} >= {own_key} AND {key} <= {own_key}"
-            rows = rows.join(shared.toDF(digest, key, values[field]), F.expr(matches), "left")
-        return rows, [values[field] for field in self.fields]
+            rows = rows.join(shared.toDF(digest, key, value), F.expr(matches), "left")
+        return rows
 
     def look_up(self, rows: DataFrame, row_key: str, output: str, absent: str) -> DataFrame:
         """Replace the field columns by one array of their values, with the SQL value ``absent`` for the others."""

@@ -7,6 +7,7 @@ import pytest
 from clicktable.jobs import preparation
 from clicktable.operators.lookup import FieldValues
 from clicktable.plans import encoding, linear, networks, streams
+from clicktable.session import BROADCAST_LIMIT
 from clicktable.sources.tables import read_table
 
 
@@ -77,3 +78,14 @@ def test_the_training_table_joins_on_one_number(spark, tiny_dir, lookup_plan):
 
 def test_the_log_of_a_checkpoint_evaluation_joins_on_one_number(spark, tiny_dir, lookup_plan):
     assert _key_types(lookup_plan(networks.evaluate_checkpoint, spark, tiny_dir)) == {"bigint"}
+
+
+def test_rows_are_sorted_without_their_tokens_and_apart_from_the_broadcasts(spark, configure, capsys):
+    configure({BROADCAST_LIMIT: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table = spark.range(103).selectExpr("IF(id < 3, 'city', 'item') AS field", "STRING(id) AS token", "id + 1 AS id")
+    rows = spark.range(2, 4).selectExpr("id AS row_id", "STRING(id) AS city", "STRING(id) AS item")
+    found = FieldValues(table, "token", "id", ["item", "city"]).look_up(rows, "row_id", "ids", "0")
+    found.explain()
+    after_sort, before_sort = capsys.readouterr().out.split("SortMergeJoin [row_id", 1)
+    assert "Broadcast" not in after_sort and "city#" not in after_sort and "_digest0" in before_sort
+    assert dict(found.collect()) == {2: [0, 3], 3: [4, 0]}
