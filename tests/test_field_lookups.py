@@ -89,3 +89,10 @@ def test_rows_are_sorted_without_their_tokens_and_apart_from_the_broadcasts(spar
     after_sort, before_sort = capsys.readouterr().out.split("SortMergeJoin [row_id", 1)
     assert "Broadcast" not in after_sort and "city#" not in after_sort and "_digest0" in before_sort
     assert dict(found.collect()) == {2: [0, 3], 3: [4, 0]}
+
+
+def test_a_large_training_table_is_sorted_with_ids_in_place_of_tokens(spark, tiny_dir, lookup_plan, configure):
+    configure({BROADCAST_LIMIT: 30_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = lookup_plan(encoding.prepare_training_table, spark, tiny_dir)
+    after_sort, before_sort = plan.split("SortMergeJoin [row_id", 1)
+    assert "Broadcast" not in after_sort and "_digest0" in before_sort
