@@ -29,10 +29,14 @@ CHUNK_ROWS = 512
 
 
 def plan_blocks(spark: SparkSession, count: int, row_key: str) -> tuple[int, Column]:
-    """How many tasks ``count`` rows keep busy, and each row's block. All tasks get equally many blocks."""
+    """How many tasks ``count`` rows keep busy, and each row's block.
+
+    A task sorts all its rows and their embeddings before it works on any, so it gets a single block.
+    """
     needed = ceil(count / rows_per_block(spark))
-    tasks = min(max(needed, parallelism(spark)), shuffle_width(spark))
-    return tasks, F.expr(f"INT(pmod(xxhash64({sql.name(row_key)}), {tasks * max(1, ceil(needed / tasks))}))")
+    wave = min(max(needed, parallelism(spark)), shuffle_width(spark))
+    tasks = wave * max(1, ceil(needed / wave))
+    return tasks, F.expr(f"INT(pmod(xxhash64({sql.name(row_key)}), {tasks}))")
 
 
 def apply_to_blocks(
