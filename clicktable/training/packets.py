@@ -8,10 +8,13 @@ import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.types import is_fixed_size_list, is_floating, is_integer, is_list
 from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,8 +28,14 @@ ROWS = "rows"
 
 _COLUMNS = pa.schema({ADDRESS: pa.int32(), "kind": pa.string(), "content": pa.binary()})
 
-# A packet starts with its uncompressed size and its number of byte planes.
-_HEADER = struct.Struct("<QB")
+# A packet starts with its number of sections, and the rows, values per row and bytes per value of each.
+_HEADER, _SHAPE = struct.Struct("<I"), struct.Struct("<QIB")
+
+# A shorter buffer does not repay a section of its own.
+_SHORTEST_SECTION = 1024
+
+# Keys travel in order, so the gaps between their codes take fewer bits than the codes.
+_GAP = "_code_gap"
 
 # The tables that a task received, by their kind; and those that it sends, each after its address and kind.
 Received = dict[str, list[pa.Table]]
@@ -51,19 +60,55 @@ def unpack(contents: Iterable[bytes | pa.Buffer]) -> list[pa.Table]:
 
 
 def _encode(kind: str, table: pa.Table) -> bytes:
-    """Rows repeat whole values. Keys and weights agree only in their high bytes, so those are laid side by side."""
-    stream, planes = pa.BufferOutputStream(), 1 if kind == ROWS else 8
+    """Numbers agree mostly in their high bytes, so each byte position of each column is compressed by itself."""
+    if kind != ROWS and "code" in table.column_names:
+        gaps = pa.array(np.diff(table["code"].to_numpy(), prepend=0))
+        table = table.set_column(table.column_names.index("code"), _GAP, gaps)
+    stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, table.schema) as writer:
         writer.write_table(table)
-    plain = np.frombuffer(stream.getvalue(), np.uint8).reshape(-1, planes)
-    frames = (pa.compress(np.ascontiguousarray(plane), "zstd", asbytes=True) for plane in plain.T)
-    return b"".join([_HEADER.pack(plain.size, planes), *frames])
+    sections = list(_sections(kind, stream.getvalue()))
+    planes = (np.ascontiguousarray(plane) for section in sections for plane in section.T)
+    frames = (pa.compress(plane, "zstd", asbytes=True) for plane in planes)
+    return b"".join([_HEADER.pack(len(sections)), *(_SHAPE.pack(*section.shape) for section in sections), *frames])
+
+
+def _sections(kind: str, stream: pa.Buffer) -> Iterator[np.ndarray]:
+    """All bytes of an Arrow stream, in order. Those of a column of numbers are shaped by row, value and position."""
+    plain, done = np.frombuffer(stream, np.uint8), 0
+    for batch in pa.ipc.open_stream(stream):
+        for column in batch.columns:
+            for buffer, shape in _number_buffers(kind, column):
+                start, size = buffer.address - stream.address, prod(shape)
+                if _SHORTEST_SECTION <= size <= buffer.size and done <= start < len(plain):
+                    if done < start:
+                        yield plain[done:start, None, None]
+                    done = start + size
+                    yield plain[start:done].reshape(shape)
+    yield plain[done:, None, None]
+
+
+def _number_buffers(kind: str, column: pa.Array) -> Iterator[tuple[pa.Buffer, tuple[int, int, int]]]:
+    """A column's buffers of numbers with their shapes. The fractions in rows repeat as a whole and are left out."""
+    rows, values = len(column), column.values if is_list(column.type) or is_fixed_size_list(column.type) else column
+    if rows and is_list(column.type):
+        yield column.buffers()[1], (rows + 1, 1, 4)
+    if rows and len(values) and (is_integer(values.type) or (kind != ROWS and is_floating(values.type))):
+        yield values.buffers()[1], (rows, len(values) // rows, values.type.byte_width)
 
 
 def _decode(content: pa.Buffer) -> pa.Table:
-    size, planes = _HEADER.unpack_from(content)
-    by_plane = np.frombuffer(pa.decompress(content[_HEADER.size :], size, "zstd"), np.uint8).reshape(planes, -1)
-    return pa.ipc.open_stream(pa.py_buffer(np.stack(list(by_plane), axis=1).ravel())).read_all()
+    frames = _HEADER.size + _HEADER.unpack_from(content)[0] * _SHAPE.size
+    shapes = list(_SHAPE.iter_unpack(content[_HEADER.size : frames]))
+    *cuts, size = accumulate(map(prod, shapes))
+    by_plane, plain = np.frombuffer(pa.decompress(content[frames:], size, "zstd"), np.uint8), np.empty(size, np.uint8)
+    for shape, planes, section in zip(shapes, np.split(by_plane, cuts), np.split(plain, cuts)):
+        for target, plane in zip(section.reshape(shape).T, planes.reshape(shape[::-1])):
+            target[:] = plane
+    table = pa.ipc.open_stream(pa.py_buffer(plain)).read_all()
+    if _GAP in table.column_names:
+        table = table.set_column(table.column_names.index(_GAP), "code", pa.array(np.cumsum(table[_GAP].to_numpy())))
+    return table
 
 
 def pack_rows(rows: DataFrame) -> DataFrame:
