@@ -90,19 +90,22 @@ class ChangingTable:
         unchanged = base.join(reduce(DataFrame.union, runs), self._keys, "left_anti")
         return bool(releasing_shuffles(unchanged.agg(F.count("*"))).collect()[0][0])
 
-    def compact(self, discard_runs: bool = False) -> None:
-        """Write all rows as the new base.
+    def compact(self, discard_runs: bool = False, is_replaced: bool = False) -> bool:
+        """Write all rows as the new base, and tell whether the updates had replaced every row of the former one.
 
         ``discard_runs`` frees the updates' files, and so ends whatever was read from the table since its last base.
+        ``is_replaced`` spares comparing their keys where that answer is known.
         """
         if self._runs:
-            rows = self.rows() if self._has_unchanged_rows() else self.changed_rows()
+            is_replaced = is_replaced or not self._has_unchanged_rows()
+            rows = self.changed_rows() if is_replaced else self.rows()
             base = without_estimates(materialize(releasing_shuffles(rows)))
             self._base, self._runs, self._updates = base, [], 0
         superseded, self._checkpoints = self._checkpoints, []
         if discard_runs:
             for checkpoint in superseded:
                 discard_checkpoint(checkpoint)
+        return is_replaced
 
 
 def _bit(number: Column) -> Column:

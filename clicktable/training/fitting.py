@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
@@ -20,7 +21,7 @@ from clicktable.operators.splits import split_by_hash
 from clicktable.session import rows_per_block, small_table
 from clicktable.sources.storage import materialize, releasing_shuffles
 from clicktable.training.settings import Settings
-from clicktable.training.trainer import Trainer, mean_loss
+from clicktable.training.trainer import Trainer
 
 log = logging.getLogger(__name__)
 
@@ -132,18 +133,19 @@ def fit(
     if last.number >= settings.epochs:
         return replace(last, predictions=evaluation(last.weights)[1], model=model)
 
-    for number in range(last.number + 1, settings.epochs + 1):
-        began = time.monotonic()
-        loss = mean_loss(list(trainer.run(trainer.order(bound, count, number), count)))
-        trainer.table.compact(discard_runs=True)
-        values = {"epoch": number, "loss": loss, "samples_per_second": count / (time.monotonic() - began)}
-        weights = trainer.weights
-        measured, predictions = evaluation(weights)
-        last = Epoch(number, weights, [*last.history, values | measured], predictions, model)
-        log.info("finished an epoch: %s", last.values)
-        stops = [hook(last) for hook in hooks]
-        if any(stops):
-            break
+    with ExitStack() as cleanup:
+        cleanup.callback(trainer.release)
+        for number in range(last.number + 1, settings.epochs + 1):
+            began = time.monotonic()
+            loss = trainer.run_epoch(bound, count, number)
+            values = {"epoch": number, "loss": loss, "samples_per_second": count / (time.monotonic() - began)}
+            weights = trainer.weights
+            measured, predictions = evaluation(weights)
+            last = Epoch(number, weights, [*last.history, values | measured], predictions, model)
+            log.info("finished an epoch: %s", last.values)
+            stops = [hook(last) for hook in hooks]
+            if any(stops):
+                break
     return last
 
 

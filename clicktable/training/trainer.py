@@ -3,6 +3,7 @@
 Rows are dealt to merges, steps and workers. For a merge, each worker gets its rows and just the embeddings they
 use, and the workers' reports are added up by id. A stretch of merges looks up its embeddings once and then stores
 those that changed. In between, large merges keep them in shards (``teams``) and small ones in a ``working_set``.
+An epoch that is a single stretch leaves its shards to the next one, which uses the same ids.
 
 Workers are a setting, not cores: a run gives the same model on any cluster. A merge that is short of rows
 leaves workers idle rather than giving each of them fewer steps.
@@ -79,6 +80,7 @@ class Trainer:
         self._assignment = Assignment(model, settings, self._flat)
         self._held: WorkingSet | None = None
         self._shards: teams.Shards | None = None
+        self._epochs_use_all = False
 
     def _restored_state(self, weights: Weights) -> list[np.ndarray]:
         size = self._rule.state_size
@@ -150,8 +152,26 @@ class Trainer:
     def _workers_for(self, rows: int) -> int:
         return max(1, ceil(rows / self._rows_per_worker))
 
-    def run(self, ordered: DataFrame, count: int) -> Iterator[Merge]:
-        """Train once on every bound row, by ``pos`` below ``count``, and yield after each merge."""
+    def run_epoch(self, bound: DataFrame, count: int, epoch: int) -> float | None:
+        """Train once on the same ``count`` bound rows as in any earlier epoch, and give the mean batch loss.
+
+        Call ``release`` after the last epoch.
+        """
+        merges = list(self.run(self.order(bound, count, epoch), count, keep_shards=True))
+        self._epochs_use_all = self.table.compact(discard_runs=True, is_replaced=self._epochs_use_all)
+        return mean_loss(merges)
+
+    def release(self) -> None:
+        """Free the shards, if there are any."""
+        if self._shards is not None:
+            self._shards.discard()
+            self._shards = None
+
+    def run(self, ordered: DataFrame, count: int, keep_shards: bool = False) -> Iterator[Merge]:
+        """Train once on every bound row, by ``pos`` below ``count``, and yield after each merge.
+
+        ``keep_shards`` promises that all passes until ``release`` take the same rows.
+        """
         worker = F.expr(f"INT(pos % {self._workers_at_position(count)})")
         dealt = ordered.withColumns({STEP: self.step_of_position(count), BLOCK: worker})
         block_rows, per_merge = rows_per_block(self._spark), self._rows_per_merge
@@ -165,6 +185,8 @@ class Trainer:
         per_stretch = per_merge * max(1, block_rows // self._rows_per_worker)
         for stretch, rows in _laid_out(dealt, range(count), per_stretch):
             yield from self._run_large_merges(rows, stretch)
+            if not keep_shards or len(stretch) < count:
+                self.release()
 
     @property
     def _reported_vectors(self) -> int:
@@ -232,7 +254,7 @@ class Trainer:
         first_position = F.expr(f"{stretch.start} + {ADDRESS} DIV {most} * {per_merge}")
         packed = pack_rows(rows.withColumn(ADDRESS, address))
         packed = packed.withColumns({"pos": first_position, ADDRESS: F.col(ADDRESS) % most})
-        self._shards = self._shards_for(rows, self._teams_for(min(len(stretch), per_merge)))
+        self._shards = self._shards or self._shards_for(rows, self._teams_for(min(len(stretch), per_merge)))
         for span, own in _laid_out(packed, stretch, per_merge, rebalance=False):
             steps, assignment, network = self._next_merge(len(span))
             mean = self._shards.merge(own, usual if len(span) == per_merge else last, assignment, network, steps[-1])
@@ -240,8 +262,6 @@ class Trainer:
             if mean is not None:
                 yield Merge(steps, len(span), self._update_network(mean, assignment.step, len(span)))
         self._store_held_changes()
-        self._shards.discard()
-        self._shards = None
 
     def _update_network(self, reported: np.ndarray, step: int | None, count: int) -> float:
         """Take ``step`` on the workers' gradients of ``count`` rows, or else adopt their mean network."""
