@@ -26,10 +26,7 @@ class Scorer:
     def __init__(self, model: Model, weights: Weights):
         spark = weights.embeddings.sparkSession
         self._model, self._layout = model, model.layout()
-        self._outputs = [
-            StructField(name, ArrayType(DoubleType()) if shape else DoubleType())
-            for name, shape in output_shapes(model, weights.layers).items()
-        ]
+        self._outputs = output_columns(model, weights)
         self._layers = spark.sparkContext.broadcast(weights.layers)
         self._embeddings, self._entries = LookupTable(self._layout.pack(weights.embeddings), KEY), None
         if self._embeddings.size.total <= broadcast_limit(spark):
@@ -53,13 +50,8 @@ class Scorer:
         model, layout, shared_layers, shared_entries = self._model, self._layout, self._layers, self._entries
 
         def predict(own_rows: pa.Table, entries: Entries) -> pa.Table:
-            block, layers = Block(layout, own_rows, entries), Layers(shared_layers.value)
-            parts = [model.forward(layers, block.batch(chunk)[0]) for chunk in chunks(0, own_rows.num_rows)]
-            result = own_rows.select(kept)
-            for name in parts[0]:
-                values = np.concatenate([part[name].value for part in parts], dtype=np.float64)
-                result = result.append_column(name, list_array(values) if values.ndim > 1 else pa.array(values))
-            return result
+            block = Block(layout, own_rows, entries)
+            return with_outputs(own_rows.select(kept), model, Layers(shared_layers.value), block)
 
         def predict_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -75,6 +67,23 @@ class Scorer:
         return apply_to_blocks(dealt, layout, self._embeddings.table, tasks, predict_block, schema)
 
 
+def output_columns(model: Model, weights: Weights) -> list[StructField]:
+    """The columns that scoring adds. Refuses tensors that do not fit the model."""
+    return [
+        StructField(name, ArrayType(DoubleType()) if shape else DoubleType())
+        for name, shape in output_shapes(model, weights.layers).items()
+    ]
+
+
+def with_outputs(kept: pa.Table, model: Model, layers: Layers, block: Block) -> pa.Table:
+    """Add the model's outputs to the ``kept`` columns of a block's rows."""
+    parts = [model.forward(layers, block.batch(chunk)[0]) for chunk in chunks(0, kept.num_rows)]
+    for name in parts[0]:
+        values = np.concatenate([part[name].value for part in parts], dtype=np.float64)
+        kept = kept.append_column(name, list_array(values) if values.ndim > 1 else pa.array(values))
+    return kept
+
+
 def score(rows: DataFrame, row_key: str, model: Model, weights: Weights, keep: Sequence[str] = ()) -> DataFrame:
     """Score one table; see ``Scorer.score``."""
     return Scorer(model, weights).score(rows, row_key, keep)

@@ -9,18 +9,25 @@ from functools import reduce
 from itertools import product
 from math import inf, prod
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktable.functions import sql
 from clicktable.models.base import Model
-from clicktable.models.scoring import Scorer
+from clicktable.models.blocks import Block, Entries, plan_blocks
+from clicktable.models.layers import Layers
+from clicktable.models.scoring import Scorer, output_columns, with_outputs
 from clicktable.models.weights import Weights, fresh_weights
 from clicktable.operators.metrics import evaluate, require_metrics
 from clicktable.operators.splits import split_by_hash
 from clicktable.session import rows_per_block, small_table
-from clicktable.sources.storage import materialize, releasing_shuffles
+from clicktable.sources.storage import discard_checkpoint, materialize, releasing_shuffles
+from clicktable.training.packets import ADDRESS, pack_rows
 from clicktable.training.settings import Settings
+from clicktable.training.teams import Shards
 from clicktable.training.trainer import Trainer
 
 log = logging.getLogger(__name__)
@@ -86,13 +93,18 @@ class _Evaluation:
         marked = (rows.withColumn("_prefix", F.lit(prefix)) for prefix, rows in sets.items())
         self._rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), marked)
         self._count = self._rows.count()
+        self._packed: DataFrame | None = None
+        self._blocks = 0
 
-    def __call__(self, weights: Weights) -> tuple[dict, DataFrame | None]:
-        """The metric values by name, and the validation rows' predictions."""
+    def __call__(self, weights: Weights, shards: Shards | None = None) -> tuple[dict, DataFrame | None]:
+        """The metric values by name, and the validation rows' predictions. ``shards`` hold the same embeddings."""
         labels = [task.label for task in self._model.tasks]
-        scorer = Scorer(self._model, weights)
-        predictions = scorer.score(self._rows, self._row_key, [*labels, "_prefix"], self._count)
-        scored = materialize(releasing_shuffles(predictions))
+        if shards is not None and self._count:
+            scored = self._score_from(shards, weights, [self._row_key, *labels, "_prefix"])
+        else:
+            scorer = Scorer(self._model, weights)
+            predictions = scorer.score(self._rows, self._row_key, [*labels, "_prefix"], self._count)
+            scored = materialize(releasing_shuffles(predictions))
         small = self._count <= rows_per_block(scored.sparkSession)
         measured = task_metrics(self._model, scored, self._metrics, ["_prefix"], small).collect()
         found = {(row["_prefix"], row.task): row.asDict() for row in measured}
@@ -103,6 +115,30 @@ class _Evaluation:
         validated = scored.where(F.col("_prefix") == VALIDATION).drop("_prefix")
         return values, validated if VALIDATION in self._prefixes else None
 
+    def _score_from(self, shards: Shards, weights: Weights, kept: list[str]) -> DataFrame:
+        """The rows are dealt into blocks once. After each epoch only their ids and those ids' values are shuffled."""
+        spark, model, layout = self._rows.sparkSession, self._model, self._model.layout()
+        if self._packed is None:
+            self._blocks, block = plan_blocks(spark, self._count, self._row_key)
+            packed = pack_rows(layout.bind(self._rows, kept).withColumn(ADDRESS, block))
+            self._packed = materialize(releasing_shuffles(packed.repartitionById(self._blocks, ADDRESS)))
+        layers = spark.sparkContext.broadcast(weights.layers)
+
+        def predict(rows: pa.Table, embeddings: pa.Table) -> pa.Table:
+            own = Block(layout, rows, Entries(layout, embeddings, np.float64))
+            return with_outputs(rows.select(kept), model, Layers(layers.value), own)
+
+        schema = StructType([self._rows.schema[name] for name in kept] + output_columns(model, weights))
+        scored = shards.apply_to_blocks(self._packed, self._blocks, predict, schema)
+        layers.destroy()
+        return scored
+
+    def release(self) -> None:
+        """Free the blocks, if there are any."""
+        if self._packed is not None:
+            discard_checkpoint(self._packed)
+            self._packed = None
+
 
 def fit(
     model: Model,
@@ -129,18 +165,20 @@ def fit(
     trainer = Trainer(model, settings, last.weights)
     bound = trainer.bind(rows, row_key)
     sets = ({"": rows} if training_metrics else {}) | ({} if validation is None else {VALIDATION: validation})
-    evaluation = _Evaluation(model, row_key, metrics, sets) if sets else lambda weights: ({}, None)
+    evaluation = _Evaluation(model, row_key, metrics, sets) if sets else lambda *_: ({}, None)
     if last.number >= settings.epochs:
         return replace(last, predictions=evaluation(last.weights)[1], model=model)
 
     with ExitStack() as cleanup:
         cleanup.callback(trainer.release)
+        if sets:
+            cleanup.callback(evaluation.release)
         for number in range(last.number + 1, settings.epochs + 1):
             began = time.monotonic()
             loss = trainer.run_epoch(bound, count, number)
             values = {"epoch": number, "loss": loss, "samples_per_second": count / (time.monotonic() - began)}
             weights = trainer.weights
-            measured, predictions = evaluation(weights)
+            measured, predictions = evaluation(weights, trainer.whole_shards)
             last = Epoch(number, weights, [*last.history, values | measured], predictions, model)
             log.info("finished an epoch: %s", last.values)
             stops = [hook(last) for hook in hooks]

@@ -9,7 +9,7 @@ Most ids are rare, and a worker that uses one once never reads its updated value
 stays with the shard, which gets the gradient and takes the worker's step.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktable.models.blocks import BLOCK, KEY
 from clicktable.sources.storage import discard_checkpoint, materialize, releasing_shuffles, ship_package
@@ -81,6 +82,23 @@ class Shards:
         pieces = packets.unpack(packet.content for packet in self._of_kind(_NETWORK).collect())
         return numbers_of(in_key_order(pa.concat_tables(pieces))).ravel() if pieces else None
 
+    def apply_to_blocks(
+        self, packed: DataFrame, blocks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    ) -> DataFrame:
+        """A checkpoint of ``work(rows, embeddings)`` for each block, with the values of those of its ids that are here.
+
+        The ``packed`` rows must lie in the partition of their block. Neither they nor the shards move.
+        """
+        spark, shards, assignment = packed.sparkSession, self._count, self._assignment
+        with packets.worker_errors():
+            entries, rows = packets.inboxes(self._of_kind(_ENTRIES), shards), packets.inboxes(packed, blocks)
+            requests = deliver(replies(spark, partial(_ask_for_values, assignment, shards), rows), shards)
+            answers = deliver(replies(spark, partial(_answer_with_values, assignment), entries, requests), blocks)
+            results = replies(spark, partial(_apply, assignment, work), rows, answers)
+            checkpoint = materialize(results.mapInArrow(_unpacked, schema))
+        answers.cleanShuffleDependencies()
+        return checkpoint
+
     def take_changes(self) -> DataFrame | None:
         """The embeddings that changed since the last call, to be read before the next merge."""
         since, self._taken_to = self._taken_to, self._merged_to
@@ -128,6 +146,31 @@ def _answer(assignment: Assignment, shard: int, received: Received) -> Sent:
         yield team, DEFERRED, _resized(entries.take(found[is_deferred]), assignment.layout.width)
 
 
+def _ask_for_values(assignment: Assignment, shards: int, block: int, received: Received) -> Sent:
+    keys = merging.used_keys(assignment.layout, pa.concat_tables(received[ROWS]))
+    return _to_shards(_REQUEST, keys.append_column(BLOCK, pa.repeat(block, len(keys))), shards)
+
+
+def _answer_with_values(assignment: Assignment, shard: int, received: Received) -> Sent:
+    for entries in received[_ENTRIES]:
+        for keys in received[_REQUEST]:
+            nearest = entries.select([*KEY, "numbers"]).take(np.minimum(places(keys, entries), len(entries) - 1))
+            found = nearest.filter(pc.and_(*(pc.equal(nearest[column], keys[column]) for column in KEY)))
+            if len(found):
+                yield keys[BLOCK][0].as_py(), _ANSWER, _resized(found, assignment.layout.width)
+
+
+def _apply(assignment: Assignment, work: Callable, block: int, received: Received) -> Sent:
+    entries = pa.concat_tables(received[_ANSWER] or [assignment.entries(None)])
+    yield block, ROWS, work(pa.concat_tables(received[ROWS]), assignment.stored(entries))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for table in packets.unpack(content.as_buffer() for content in batch["content"]):
+            yield from table.to_batches()
+
+
 def _train(assignment: Assignment, shards: int, network: Broadcast, team: int, received: Received) -> Sent:
     rows = pa.concat_tables(received[ROWS])
     whole, bare = (pa.concat_tables(received.pop(kind, [assignment.entries(None)])) for kind in (_ANSWER, DEFERRED))

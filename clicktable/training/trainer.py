@@ -117,6 +117,11 @@ class Trainer:
         state = {name: np.hstack([array[:, :0], *(slot[name] for slot in slots)]) for name, array in layers.items()}
         return Weights(self._layout.unpack(self.table.rows(), *self._carried), layers, state, self.steps)
 
+    @property
+    def whole_shards(self) -> teams.Shards | None:
+        """The shards that the last epoch left, if they hold every embedding."""
+        return self._shards if self._epochs_use_all else None
+
     def weights_for(self, rows: DataFrame) -> Weights:
         """As much of the current weights as scoring ``rows`` needs. The other embeddings are not shuffled."""
         embeddings = self._layout.unpack(self._used_by(self._layout.bind(rows, [])))
