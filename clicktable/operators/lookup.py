@@ -2,12 +2,13 @@
 
 Rows with many keys, such as 26 token fields or a list of items, are unfolded to one row per *slot*, joined
 once, and folded back by an aggregation. The slots of a row lie next to each other, so they are combined
-before any shuffle.
+before any shuffle, unless they are only listed. Large shuffles get more partitions rather than larger ones.
 """
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from clicktable.functions import sql
-from clicktable.session import broadcast_limit, shuffle_width
+from clicktable.session import broadcast_limit, bytes_per_task, parallelism, shuffle_width
 from clicktable.sources.storage import materialize
 
 # The share of the rows that is counted to find popular keys. It decides their route, never the result.
@@ -73,6 +74,16 @@ def _bytes(value: str, kind: DataType) -> str:
     return "8"
 
 
+def _spread(rows: DataFrame, size: float, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` to enough tasks for a join or aggregation of ``size`` bytes by ``keys``.
+
+    Spark merges small partitions by itself, but never adds any. The other side of a join follows this one.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(size / bytes_per_task(spark))
+    return rows.repartition(max(tasks, shuffle_width(spark)), *keys) if tasks > parallelism(spark) else rows
+
+
 class LookupTable:
     """A table with one row per key, measured once and then attached to any number of DataFrames.
 
@@ -104,15 +115,17 @@ class LookupTable:
             return rows.join(F.broadcast(self.table), self.keys, "left")
 
         key_hash = F.xxhash64(*(F.col(key).cast(self.table.schema[key].dataType) for key in self.keys))
-        popular, is_popular = F.broadcast(self._popular_hashes(rows, key_hash, limit)), key_hash == F.col("_hash")
+        hashes, tail_size = self._probe(rows, key_hash, limit)
+        popular, is_popular = F.broadcast(hashes), key_hash == F.col("_hash")
         head = F.broadcast(self.table.join(popular, is_popular, "left_semi"))
         answered_here = rows.join(popular, is_popular, "left_semi").join(head, self.keys, "left")
-        tail = rows.join(popular, is_popular, "left_anti")
+        tail = _spread(rows.join(popular, is_popular, "left_anti"), tail_size + self.size.total, self.keys)
         return answered_here.unionByName(tail.join(self.table.hint("merge"), self.keys, "left"))
 
-    def _popular_hashes(self, rows: DataFrame, key_hash: Column, limit: int) -> DataFrame:
-        """The keys whose share of the requests exceeds their entry's share of ``limit`` bytes.
+    def _probe(self, rows: DataFrame, key_hash: Column, limit: int) -> tuple[DataFrame, float]:
+        """The hashes of the popular keys, and about how many bytes the rows with other keys take.
 
+        A key is popular if its share of the requests exceeds its entry's share of ``limit`` bytes.
         Shares add up to 1, so these entries together stay below the limit. Null keys and keys that the
         table lacks count like any other.
         """
@@ -120,14 +133,22 @@ class LookupTable:
         probe = rows.sample(_PROBED_SHARE, seed=0)
         demand = materialize(probe.groupBy(key_hash.alias("_hash"), entry_bytes.alias("bytes")).count())
         requests = demand.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        return demand.where(F.col("count") > F.col("bytes") * (requests / limit)).select("_hash")
-
-    def fold(self, rows: DataFrame, row_key: str, slots: str, aggregates: Mapping[str, str]) -> DataFrame:
+        is_popular = F.col("count") > F.col("bytes") * (requests / limit)
+        row_bytes = F.col("bytes") - self.size.largest_value + 8 * (len(rows.columns) - len(self.keys))
+        others = demand.where(~is_popular).agg(F.zeroifnull(F.sum(F.col("count") * row_bytes))).first()[0]
+        return demand.where(is_popular).select("_hash"), others / _PROBED_SHARE
+
+    def fold(
+        self, rows: DataFrame, row_key: str, slots: str, aggregates: Mapping[str, str], size: int = 0
+    ) -> DataFrame:
         """Look up every entry of the array column ``slots`` and aggregate what is found per unique ``row_key``.
 
         The entries match the table's last key. ``aggregates`` are SQL over the table's columns, the
         0-based ``slot`` and the row's other columns, which are all kept. A row with no entries is
         aggregated over one null slot.
+
+        Aggregates that only list values gain little from being combined before the shuffle. For those, give the
+        ``size`` of the folded rows in bytes: if it is large, the slots travel singly, to as many tasks as it takes.
         """
         kept = [column for column in rows.schema if column.name != slots]
         unfolded = rows.selectExpr(
@@ -137,7 +158,8 @@ class LookupTable:
         # Numbers are cheaper to carry as aggregates than as part of the grouping key.
         numbers = [c.name for c in kept if isinstance(c.dataType, NumericType) and c.name != row_key]
         carried = {name: f"max({sql.name(name)})" for name in numbers}
-        grouped = self.attach(unfolded).groupBy(*(c.name for c in kept if c.name not in numbers))
+        found = _spread(self.attach(unfolded), size, [row_key])
+        grouped = found.groupBy(*(c.name for c in kept if c.name not in numbers))
         outputs = {**carried, **aggregates}
         return grouped.agg(*(F.expr(f"{value} AS {sql.name(name)}") for name, value in outputs.items()))
 
@@ -158,11 +180,11 @@ class FieldTable(LookupTable):
         by_slot = wanted.selectExpr("* EXCEPT (field)", f"explode(map({slots_of})[field]) AS slot")
         super().__init__(by_slot, ["slot", key])
 
-    def fold_fields(self, rows: DataFrame, row_key: str, aggregates: Mapping[str, str]) -> DataFrame:
+    def fold_fields(self, rows: DataFrame, row_key: str, aggregates: Mapping[str, str], size: int = 0) -> DataFrame:
         """Replace the field columns by ``aggregates``; a field's slot is its place in ``fields``."""
         others = [sql.name(column) for column in rows.columns if column not in self.fields]
         packed = rows.selectExpr(*others, f"{sql.array(map(sql.name, self.fields))} AS _slots")
-        return self.fold(packed, row_key, "_slots", aggregates)
+        return self.fold(packed, row_key, "_slots", aggregates, size)
 
 
 class FieldValues:
@@ -200,7 +222,9 @@ class FieldValues:
         if large := self._large:
             is_number = isinstance(self._value_type, NumericType)
             by_slot = numbers_by_slot("_value", len(large.fields), "NULL") if is_number else values_by_slot("_value")
-            folded = large.fold_fields(rows.select(row_key, *large.fields), row_key, {"_values": by_slot})
+            # The tasks that fold the slots also sort the whole rows, to join the two.
+            size = rows.count() * (8 * len(rows.columns) + len(large.fields) * large.size.largest_value)
+            folded = large.fold_fields(rows.select(row_key, *large.fields), row_key, {"_values": by_slot}, size)
             values |= {field: f"_values[{slot}]" for slot, field in enumerate(large.fields)}
             # Rows are shuffled and sorted in their narrower form: ids rather than tokens, codes rather than vectors.
             if is_number and not isinstance(self._key_type, NumericType):

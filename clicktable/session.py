@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT = "spark.clicktable.broadcastBytes"
+BYTES_PER_TASK = "spark.clicktable.bytesPerTask"
 ROWS_PER_BLOCK = "spark.clicktable.rowsPerBlock"
 
 
@@ -39,6 +40,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(64 << 20)))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """About how many bytes of rows a task of a large lookup sorts or regroups."""
+    return int(spark.conf.get(BYTES_PER_TASK, str(64 << 20)))
+
+
 def rows_per_block(spark: SparkSession) -> int:
     """About how many rows a Python task holds at once while it scores or trains."""
     return int(spark.conf.get(ROWS_PER_BLOCK, "65536"))
